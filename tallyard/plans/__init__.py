@@ -7,9 +7,31 @@ SQL can state a job's result, ``sql/<job>.sql`` does, for DuckDB over the same t
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job by name: the public functions of this package's public modules."""
+    names = [found.name for found in iter_modules(__path__) if not found.name.startswith("_")]
+    return {
+        name: job
+        for module in (import_module(f"{__name__}.{name}") for name in names)
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def jobs_with_sql() -> list[str]:
+    """The names of the jobs whose result is stated in SQL."""
+    return sorted(path.name.removesuffix(".sql") for path in (files(__name__) / "sql").iterdir())
 
 
 def result_sql(job: str) -> str:
     """The DuckDB query that states what a job returns."""
-    return files(__name__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
+    return (files(__name__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
