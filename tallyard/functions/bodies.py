@@ -17,7 +17,7 @@ from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
@@ -37,6 +37,14 @@ def shape(*attributes: str, **children: StructType) -> StructType:
     )
 
 
+def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column made by one of the functions below, so that later steps can filter on it.
+
+    With ``withColumn`` Catalyst would copy the parse into each such filter; a generator stops that.
+    """
+    return rows.withColumn(name, F.explode(F.array(parsed)))
+
+
 def xml_problem(body: Column) -> Column:
     """Why a body is not one well-formed XML document; null if it is."""
     return _each_body(body, _parse, StringType(), "xml_problem")

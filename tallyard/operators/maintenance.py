@@ -17,6 +17,7 @@ from tallyard.operators.writes import exchange_rows
 from tallyard.sources.period_table import PeriodTable
 from tallyard.sources.scratch import stage
 
+ACCOUNT_KEY = ("old_member", "new_member")
 LEFT_BEHIND = "left_behind"
 
 
@@ -27,7 +28,7 @@ def refile_misplaced_rows(table: PeriodTable, job: str) -> DataFrame:
     member name. Returns the ledger: each misplaced row, whole, with its ``home_member`` and a
     ``status`` of moved or removed.
     """
-    table.finish_swaps()
+    table.refresh()
     rows = table.rows().withColumn("home_member", table.home(table.members()))
     at_home = F.col("member_name") == F.col("home_member")
     strays = stage(rows.where(~at_home))
@@ -48,14 +49,15 @@ def refile_misplaced_rows(table: PeriodTable, job: str) -> DataFrame:
     return decided
 
 
-def certify_ranges(table: PeriodTable) -> PeriodTable:
+def certify_ranges(table: PeriodTable) -> None:
     """Check that every row lies in its member's range, so that later jobs may skip members."""
+    table.refresh()
     members = table.members()
     require_ranges(table, members)
     layout = table.layout._replace(ranges_hold=True)
     with table.warehouse.registry.edit() as registry:
         registry.put_table(layout, members)
-    return PeriodTable(table.warehouse, layout)
+    table.refresh()
 
 
 def resplit_table(table: PeriodTable, months: int, sum_columns: Sequence[str] = ()) -> DataFrame:
@@ -63,19 +65,20 @@ def resplit_table(table: PeriodTable, months: int, sum_columns: Sequence[str] =
 
     Rows go by their date; of rows that share a key, the one from the least member name is copied.
     The switch happens only if the new members' counts and sums match the old view's, and the old
-    members stay readable as a backup view. Open the table again afterwards.
+    members stay readable as a backup view.
 
     Returns the account: rows and sums per ``old_member`` and ``new_member``.
     """
     warehouse, old_members = table.warehouse, table.members()
+    if not old_members:
+        nothing = table.rows([]).withColumns(dict.fromkeys(ACCOUNT_KEY, F.col("member_name")))
+        return _figures(nothing, ACCOUNT_KEY, sum_columns)
     with warehouse.logging_failures("split", f"new split of '{table.name}' undone"):
-        if not old_members:
-            raise ValueError("the view has no members, and so no range to split")
-        table.finish_swaps()
+        table.refresh()
         spec = SplitSpec(months, old_members[0].range_start, max(m.range_end for m in old_members))
         members = spec.members(table.name)
         rows = _with_new_member(table, [member.member_name for member in old_members], spec)
-        account = stage(_figures(rows, ["old_member", "new_member"], sum_columns))
+        account = stage(_figures(rows, ACCOUNT_KEY, sum_columns))
 
         storage = warehouse.free_name(f"{table.name}_members")
         layout = table.layout._replace(storage=storage, ranges_hold=True)
@@ -98,6 +101,7 @@ def resplit_table(table: PeriodTable, months: int, sum_columns: Sequence[str] =
             warehouse.detach(backup_view)
             warehouse.detach(storage)
             raise
+    table.refresh()
     return account
 
 
@@ -108,7 +112,7 @@ def retire_old_periods(table: PeriodTable, as_of: date, keep_months: int) -> Per
     they leave the view. Returns the archive.
     """
     warehouse, name = table.warehouse, f"{table.name}_archive"
-    table.finish_swaps()
+    table.refresh()
     archive = PeriodTable(
         warehouse,
         table.layout._replace(view_name=name, storage=f"{name}_members", ranges_hold=False),

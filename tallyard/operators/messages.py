@@ -200,17 +200,15 @@ def judge_messages(
 def run_loader(routed: DataFrame, loader: Loader) -> DataFrame:
     """A loader's typed rows from stored messages, which it gets whole and with their device id."""
     envelope = bodies.read_envelope(F.col("body"), {loader.entity: loader.shape})
-    return loader.load(routed.withColumn("payload", envelope["payload_0"]))
+    return loader.load(bodies.with_parsed(routed, "payload", envelope["payload_0"]))
 
 
 def _opened(messages: DataFrame, shapes: Mapping[str, StructType] | None = None) -> DataFrame:
-    """Messages with the fields of their envelope.
-
-    Going through a generator stops Catalyst from copying the parse into later filters.
-    """
+    """Messages with the fields of their envelope."""
     envelope = bodies.read_envelope(F.col("body"), shapes or {})
+    parsed = bodies.with_parsed(messages, "_envelope", envelope)
     raw_id = F.substring("raw_id", 1, NAME_CHARS)
-    return messages.select("*", F.inline(F.array(envelope))).withColumns(
+    return parsed.select(*messages.columns, "_envelope.*").withColumns(
         {
             "raw_id": raw_id,
             "device_id": read_padded_int(raw_id),

@@ -20,9 +20,8 @@ from tallyard.sources.scratch import stage
 
 def ignored_payloads(messages: DataFrame, types: MessageTypes = STANDARD_TYPES) -> DataFrame:
     """Every payload after a message's first; no loader ever sees these."""
-    listed = of_type(messages, types.data).select(
-        "seq", F.explode(F.array(bodies.list_payloads(F.col("body")))).alias("payloads")
-    )
+    data = of_type(messages, types.data)
+    listed = bodies.with_parsed(data, "payloads", bodies.list_payloads(F.col("body")))
     return (
         listed.where(F.size("payloads") > 1)
         .withColumn("first", F.get("payloads", 0)["name"])

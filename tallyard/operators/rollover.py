@@ -82,6 +82,7 @@ def provision_periods(table: PeriodTable, periods: Sequence[Member]) -> list[Mem
 
     The view's last covered day moves along, so that the next roll starts after them.
     """
+    table.refresh()
     members = table.members()
     names = {member.member_name for member in members}
     new = [period for period in periods if period.member_name not in names]

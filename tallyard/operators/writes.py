@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.calendar import Member
 from tallyard.operators.checks import has_null
+from tallyard.operators.rollover import provision_periods
+from tallyard.sources.batches import BatchTable
 from tallyard.sources.period_table import PeriodTable, member_names
 from tallyard.sources.scratch import stage
 
@@ -27,12 +29,9 @@ def append_rows(
     Returns the ledger: every incoming row with its ``status`` (null_key, no_period,
     duplicate_key or inserted) and, if inserted, its ``member_name``. No member is created.
     """
-    ledger = table.ledger("appends")
-    resumed = ledger.has(job)
     members = table.members()
-    decided = ledger.write(job, decide_appends(table, incoming, order, members, table.home(members)))
-    store_appends(table, decided, resumed)
-    return decided
+    decided = decide_appends(table, incoming, order, members, table.home(members))
+    return store_appends(table, decided, table.ledger("appends"), job)
 
 
 def decide_appends(
@@ -59,12 +58,28 @@ def decide_appends(
     )
 
 
-def store_appends(table: PeriodTable, decided: DataFrame, resumed: bool) -> None:
-    """Insert the rows that a ledger accepts. A resumed job skips those that it had stored."""
+def store_appends(
+    table: PeriodTable,
+    decided: DataFrame,
+    ledger: BatchTable,
+    job: str,
+    new_members: Sequence[Member] = (),
+) -> DataFrame:
+    """Record decisions, create ``new_members`` and insert the accepted rows, in that order.
+
+    A resumed job keeps to the decisions that it had recorded and skips the rows that it had stored.
+    """
+    resumed = ledger.has(job)
+    decided = ledger.write(job, decided)
+    if ledger.is_applied(job):
+        return decided
+    provision_periods(table, new_members)
     accepted = decided.where(F.col("status") == "inserted")
     if resumed:
         accepted = accepted.join(table.rows(member_names(accepted)), table.key, "left_anti")
     table.insert(accepted)
+    ledger.mark_applied(job)
+    return decided
 
 
 def retry_without_period(
@@ -162,7 +177,7 @@ def exchange_rows(table: PeriodTable, job: str, remove: DataFrame, add: DataFram
 def _begin(table: PeriodTable) -> None:
     if not table.layout.key_columns:
         raise ValueError(f"{table.name} has no key, so it cannot be written through its view")
-    table.finish_swaps()
+    table.refresh()
 
 
 def _refusal(table: PeriodTable) -> Column:

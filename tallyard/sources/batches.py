@@ -51,7 +51,7 @@ class BatchTable:
     ) -> DataFrame:
         """Write a batch unless it is there already, and return the batch as it is stored."""
         if not self.has(batch):
-            folder = f"{self.path}/batch={quote(batch, safe='')}/attempt={uuid4().hex[:12]}"
+            folder = self._attempt(quote(batch, safe=""), uuid4().hex[:12])
             rows.write.partitionBy(*partition_by).parquet(folder)
             header = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
             files.write_text(self.spark, f"{folder}/_batch.json", json.dumps(header))
@@ -62,6 +62,18 @@ class BatchTable:
         """What the writer noted about a batch."""
         return self._header(self.folder(batch))["notes"]
 
+    def mark_applied(self, batch: str) -> None:
+        """Record that the changes which a batch describes have been carried out."""
+        files.write_text(self.spark, f"{self.folder(batch)}/_APPLIED")
+
+    def is_applied(self, batch: str) -> bool:
+        """Whether a batch was marked as applied."""
+        return bool(self._folders(quote(batch, safe=""), "_APPLIED"))
+
+    def unapplied(self) -> list[str]:
+        """The finished batches that were not marked as applied."""
+        return sorted(self._folders("*").keys() - self._folders("*", "_APPLIED").keys())
+
     def since_last(self, note: str) -> list[str]:
         """The batches from the last one that has a note on; all of them if none has it."""
         names = self.names()
@@ -89,10 +101,13 @@ class BatchTable:
     def _header(self, folder: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{folder}/_batch.json"))
 
-    def _folders(self, pattern: str) -> dict[str, str]:
-        markers = files.find(self.spark, f"{self.path}/batch={pattern}/attempt=*/_FINISHED")
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        return {unquote(path.split("/")[-2].removeprefix("batch=")): path for path in folders}
+    def _attempt(self, batch: str, attempt: str) -> str:
+        return f"{self.path}/tallyard_batch={batch}/tallyard_attempt={attempt}"
+
+    def _folders(self, pattern: str, marker: str = "_FINISHED") -> dict[str, str]:
+        markers = files.find(self.spark, f"{self._attempt(pattern, '*')}/{marker}")
+        folders = [path.rpartition("/")[0] for path in markers]
+        return {unquote(path.split("/")[-2].partition("=")[2]): path for path in folders}
 
 
 class MergedTable:

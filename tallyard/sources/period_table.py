@@ -42,7 +42,6 @@ class PeriodTable:
         self.name = layout.view_name
         self.date_column = layout.date_column
         self.key = layout.key
-        self._storage = warehouse.qualified(layout.storage)
 
     @classmethod
     def open(cls, warehouse: Warehouse, name: str) -> PeriodTable:
@@ -61,6 +60,8 @@ class PeriodTable:
         Storage that a stopped attempt left under the same name is abandoned.
         """
         warehouse.abandon(layout.storage)
+        if warehouse.exists(layout.storage):
+            raise ValueError(f"the name {layout.storage} is taken")
         location = warehouse.new_location(layout.storage)
         by_member(rows).write.partitionBy("member_name").parquet(location)
         warehouse.attach(layout.storage, location, rows.schema, partition_by="member_name")
@@ -73,6 +74,11 @@ class PeriodTable:
         """The columns that the view shows."""
         return [name for name in self.rows().columns if name != "member_name"]
 
+    def refresh(self) -> None:
+        """Follow the registry to the present storage, and finish what a stopped job left undone."""
+        self.layout = self.warehouse.registry.layout(self.name) or self.layout
+        self._finish_swaps()
+
     def members(self) -> list[Member]:
         """The view's calendar as registered now."""
         return self.warehouse.registry.members(self.name)
@@ -143,20 +149,21 @@ class PeriodTable:
         stay, so a swap that is stopped halfway can always be finished.
         """
         self.ledger("rewrites").write(job, by_member(rows), ["member_name"], {"members": names})
-        self.finish_swaps()
+        self._finish_swaps()
 
-    def finish_swaps(self) -> None:
-        """Point members at any new contents that a stopped job wrote for them."""
+    def _finish_swaps(self) -> None:
         rewrites = self.ledger("rewrites")
-        for job in rewrites.names():
+        for job in rewrites.unapplied():
             folder = rewrites.folder(job)
-            if files.exists(self.spark, f"{folder}/_SWAPPED"):
-                continue
             paths = self._member_folders(folder)
             for number, name in enumerate(rewrites.notes(job)["members"]):
                 path = paths.get(name) or files.make_folder(self.spark, f"{folder}/empty-{number}")
                 self._alter(f"{_partition(name)} SET LOCATION {literal(path)}")
-            files.write_text(self.spark, f"{folder}/_SWAPPED")
+            rewrites.mark_applied(job)
+
+    @property
+    def _storage(self) -> str:
+        return self.warehouse.qualified(self.layout.storage)
 
     def _member_folders(self, folder: str) -> dict[str, str]:
         paths = files.find(self.spark, f"{folder}/member_name=*")

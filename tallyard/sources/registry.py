@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import lru_cache, reduce
 from threading import Lock
 from typing import NamedTuple
 
@@ -57,7 +57,7 @@ def members_of(members: DataFrame, view_name: str) -> list[Member]:
     """One view's calendar in time order, from a table of the members of all views."""
     listed = members.where(F.col("view_name") == view_name).select(*Member._fields)
     rows = collect_bounded(listed, MAX_MEMBERS, f"members in {view_name}")
-    return sorted((Member(*row) for row in rows), key=lambda m: (m.range_start, m.member_name))
+    return _in_time_order(Member(*row) for row in rows)
 
 
 def member_frame(spark: SparkSession, members: Sequence[Member]) -> DataFrame:
@@ -104,6 +104,7 @@ class Registry:
         self.spark = spark
         self.snapshots = BatchTable(spark, path)
         self._editing = Lock()
+        self._fetch_once = lru_cache(maxsize=64)(self._fetch)
 
     def current(self) -> Snapshot:
         """The snapshot in force; later changes do not affect it."""
@@ -132,9 +133,28 @@ class Registry:
 
     def members(self, view_name: str) -> list[Member]:
         """A view's calendar, in time order."""
-        return members_of(self.current().members, view_name)
+        return list(self._entry(view_name)[1])
 
     def layout(self, view_name: str) -> Layout | None:
         """How a view is stored, or None if it is not stored here."""
-        row = self.current().layouts.where(F.col("view_name") == view_name).first()
-        return Layout(*row) if row else None
+        return self._entry(view_name)[0]
+
+    def _entry(self, view_name: str) -> tuple[Layout | None, list[Member]]:
+        versions = self.snapshots.names()
+        return self._fetch_once(versions[-1], view_name) if versions else (None, [])
+
+    def _fetch(self, version: str, view_name: str) -> tuple[Layout | None, list[Member]]:
+        wanted = (F.col("view_name") == view_name) & (F.col("section") != "views")
+        own = self.snapshots.read_batch(version).where(wanted)
+        rows = collect_bounded(own, MAX_MEMBERS + 1, f"registry entries for {view_name}")
+
+        def records(section: str, record: type) -> list:
+            in_section = (row for row in rows if row.section == section)
+            return [record(*(row[field] for field in record._fields)) for row in in_section]
+
+        layouts = records("layouts", Layout)
+        return layouts[0] if layouts else None, _in_time_order(records("members", Member))
+
+
+def _in_time_order(members: Iterable[Member]) -> list[Member]:
+    return sorted(members, key=lambda member: (member.range_start, member.member_name))

@@ -80,13 +80,12 @@ class Warehouse:
         self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}")
 
     def abandon(self, name: str) -> None:
-        """Free a name held by a table that was written here, but never one of anybody else's."""
+        """Detach a table if it lies at a :meth:`new_location`; anybody else's is left alone."""
         if not self.exists(name):
             return
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0]
-        if not json.loads(details).get("location", "").startswith(f"{self.root}/tables/{name}/"):
-            raise ValueError(f"the name {name} is taken")
-        self.detach(name)
+        if json.loads(details).get("location", "").startswith(f"{self.root}/tables/{name}/"):
+            self.detach(name)
 
     def define_view(self, name: str, query: str) -> None:
         """Create a view, or switch an existing one in a single catalog call."""

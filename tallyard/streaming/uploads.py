@@ -51,15 +51,8 @@ class AppendAndRollStream(StreamJob):
             names, first_uploads = [m.member_name for m in openings], list(openings.values())
             opens_at = F.try_element_at(F.map_from_arrays(F.lit(names), F.lit(first_uploads)), home)
             home = F.when(opens_at.isNull() | (F.col("upload_no") >= opens_at), home)
-
-        # Deciding comes before provisioning, or a repeated batch would see its members too early.
-        resumed = self.ledger.has(batch)
-        decided = self.ledger.write(
-            batch, decide_appends(self.table, uploads, ["upload_no"], [*members, *openings], home)
-        )
-        if openings:
-            provision_periods(self.table, list(openings))
-        store_appends(self.table, decided, resumed)
+        decided = decide_appends(self.table, uploads, ["upload_no"], [*members, *openings], home)
+        store_appends(self.table, decided, self.ledger, batch, list(openings))
 
     def result(self) -> DataFrame:
         """Every upload so far with its ``status`` and, if inserted, its ``member_name``."""
