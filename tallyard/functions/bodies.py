@@ -9,6 +9,7 @@ that it declares can be expanded.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Mapping
@@ -25,6 +26,15 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 # The functions below travel with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How nearly every data body begins: plain parameters, then the payload. Such a body is still
+# checked to its end, but its sender and entity can be taken from here without building a tree.
+PLAIN_START = re.compile(
+    rb"<Data><Params><\w+>(\w*)</\w+>(?:<\w+>[^<]*</\w+>)*</Params><(?!Params)(\w+)[ />]"
+)
+
+# Results become Arrow data this many at a time, which keeps few Python objects alive.
+CHUNK_ROWS = 256
+
 
 def shape(*attributes: str, **children: StructType) -> StructType:
     """Declare what to read from an element: attributes as text, child elements as arrays.
@@ -64,6 +74,10 @@ def read_envelope(body: Column, payloads: Mapping[str, StructType]) -> Column:
         readers[entity] = (f"payload_{number}", _shape_reader(wanted))
 
     def read(text: bytes | None) -> dict:
+        plain = text and PLAIN_START.match(text)
+        if plain and plain[2].decode() not in readers:
+            problem = _parse(text)
+            return {"problem": problem} if problem else {"raw_id": plain[1], "entity": plain[2]}
         root, problem = _tree(text)
         if problem:
             return {"problem": problem}
@@ -114,7 +128,10 @@ def _each_body(body: Column, read: Callable, result: DataType, name: str) -> Col
     arrow_type = to_arrow_type(result)
 
     def read_batch(bodies: pa.Array) -> pa.Array:
-        return pa.array([read(text) for text in bodies.to_numpy(zero_copy_only=False)], arrow_type)
+        texts = bodies.to_numpy(zero_copy_only=False)
+        chunks = (texts[start : start + CHUNK_ROWS] for start in range(0, len(texts), CHUNK_ROWS))
+        results = [pa.array(list(map(read, chunk)), arrow_type) for chunk in chunks]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
 
     read_batch.__name__ = name
     return F.arrow_udf(read_batch, result)(body.cast("binary"))

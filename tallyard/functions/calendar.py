@@ -11,7 +11,7 @@ the DataFrame operators and the SQL table functions share one definition.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
@@ -41,6 +41,15 @@ class Member(NamedTuple):
         name = f"{table}_{start.year:04d}_{start.month:02d}_{last.month:02d}"
         return cls(name, start, first_day(first_month + months))
 
+    def overlaps(self, other: Member) -> bool:
+        """Whether some day lies in both members."""
+        return self.range_start < other.range_end and other.range_start < self.range_end
+
+
+def last_covered_day(members: Sequence[Member]) -> date:
+    """The last day that any of the members holds."""
+    return max(member.range_end for member in members) - timedelta(days=1)
+
 
 def month_of(day: date) -> int:
     """The month index of a Python date."""
@@ -76,14 +85,13 @@ def period_first_month(month: Column, months: Column | int, anchor: Column | int
 def period_columns(table: Column, first_month: Column, months: Column) -> dict[str, Column]:
     """The bounds of an anchored period and its name, ``TABLE_yyyy_MM_MM``."""
     last_month = first_month + months - 1
-    name_parts = ((F.floor(first_month / 12), 4), (first_month % 12 + 1, 2), (last_month % 12 + 1, 2))
+    year = F.lpad(F.floor(first_month / 12).cast("string"), 4, "0")
+    span = (F.lpad((month % 12 + 1).cast("string"), 2, "0") for month in (first_month, last_month))
     return {
         "period_start": month_start(first_month),
         "period_end": F.last_day(month_start(last_month)),
         "period_end_excl": month_start(last_month + 1),
-        "member_name": F.concat_ws(
-            "_", table, *(F.lpad(part.cast("string"), width, "0") for part, width in name_parts)
-        ),
+        "member_name": F.concat_ws("_", table, year, *span),
     }
 
 

@@ -41,6 +41,11 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def array_total(numbers: Column) -> Column:
+    """The sum of an array of integers; 0 if it is empty or null."""
+    return or_zero(F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, n: so_far + n))
+
+
 def or_no_value(label: str) -> Column:
     """A grouping column under its own name, with a visible placeholder in place of null."""
     return F.coalesce(label, F.lit(NO_VALUE)).alias(label)

@@ -24,7 +24,6 @@ from tallyard.operators.messages import (
 )
 from tallyard.operators.ordered import first_per_group
 from tallyard.operators.skew import join_lookup
-from tallyard.sources.scratch import stage
 
 
 def ending_of_message() -> Column:
@@ -197,7 +196,7 @@ def retry_chains(endpoints: DataFrame, messages: DataFrame) -> DataFrame:
     All of these are null for a conversation whose ``retry_of`` links run into a cycle.
     """
     traffic = messages.groupBy(F.col("conversation_id").alias("node")).count()
-    links = endpoints.select(F.col("conversation_id").alias("node"), F.col("retry_of").alias("parent"))
+    links = endpoints.select("conversation_id", "retry_of").toDF("node", "parent")
     roots = find_roots(links)
     chains = (
         roots.join(traffic, "node", "left")

@@ -20,69 +20,69 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.times import MICROSECOND, ticks
+from tallyard.operators.ordered import running_in_groups
+from tallyard.operators.skew import parts_per_key, salted_join
 
-HALF = ("conversation_id", "cell", "reaches_back")
+CELL = ("conversation_id", "cell")
+HALF = (*CELL, "reaches_back")
 
 
 def error_context(errors: DataFrame, data: DataFrame, window: timedelta) -> DataFrame:
     """Per error: ``context_count``, ``first_data_seq`` and ``last_data_seq``.
 
     Both inputs have ``seq``, ``conversation_id`` and ``enqueued_at``. The window includes both of
-    its ends. The largest group that is sorted is one conversation's traffic in one cell.
+    its ends.
     """
-    questions = _halves(errors, window, is_error=True)
-    answers = _halves(data, window, is_error=False).join(questions, list(HALF), "left_semi")
-
-    half = Window.partitionBy(*HALF)
-    in_time_order = half.orderBy("offset", "is_error", "seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = questions.unionByName(answers).withColumns(
-        {
-            "rank": F.count_if("is_error").over(in_time_order),
-            "bits": F.length(F.bin(F.count_if("is_error").over(half))),
-        }
-    )
+    halves, has_hot_cell = _halves(errors, data, window)
+    is_error = F.col("is_error")
+    rank = {"rank": (F.sum, is_error.cast("long"))}
     grouped = (
-        ranked.withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("bits") - 1)))
-        .where(F.getbit("rank", "bit") == F.col("is_error").cast("byte"))
-        .withColumn("higher_bits", F.expr("shiftright(rank, bit + 1)"))
+        running_in_groups(halves, HALF, ["offset", "is_error", "seq"], rank, has_hot_cell)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("bits") - 1)))
+        .where(F.getbit("rank", "bit") == is_error.cast("byte"))
+        .select(*HALF, "bit", F.expr("shiftright(rank, bit + 1) AS higher_bits"), "seq", "is_error")
     )
 
-    earlier = Window.partitionBy(*HALF, "bit", "higher_bits").orderBy("seq")
-    data_seq = F.when(~F.col("is_error"), F.col("seq"))
+    data_seq = F.when(~is_error, F.col("seq"))
+    figures = {
+        "context_count": (F.sum, (~is_error).cast("long")),
+        "first_data_seq": (F.min, data_seq),
+        "last_data_seq": (F.max, data_seq),
+    }
     return (
-        grouped.withColumns(
-            {
-                "found": F.count(data_seq).over(earlier),
-                "first": F.min(data_seq).over(earlier),
-                "last": F.max(data_seq).over(earlier),
-            }
-        )
-        .where("is_error")
+        running_in_groups(grouped, [*HALF, "bit", "higher_bits"], ["seq"], figures, has_hot_cell)
+        .where(is_error)
         .groupBy("seq", "conversation_id")
-        .agg(
-            F.sum("found").alias("context_count"),
-            F.min("first").alias("first_data_seq"),
-            F.max("last").alias("last_data_seq"),
-        )
+        .agg(*(how(name).alias(name) for name, (how, _) in figures.items()))
     )
 
 
-def _halves(messages: DataFrame, window: timedelta, is_error: bool) -> DataFrame:
-    """Two rows per message. In the half that reaches back a cell, ``offset`` runs backwards."""
+def _halves(errors: DataFrame, data: DataFrame, window: timedelta) -> tuple[DataFrame, bool]:
+    """The errors and messages of every half that an error asks about, and whether a cell is hot.
+
+    In a half that reaches back into the cell before an error's, ``offset`` runs backwards.
+    """
     time, back = F.col("enqueued_at"), F.col("reaches_back")
-    cell = ticks(time, window)
-    offset = F.pmod(ticks(time), F.lit(window // MICROSECOND))
-    return messages.withColumn("reaches_back", F.explode(F.lit([False, True]))).select(
+    offset = F.pmod(ticks(time), F.lit(window // MICROSECOND)).alias("offset")
+    placed = ("seq", "conversation_id", ticks(time, window).alias("cell"), offset)
+    questions = errors.select(*placed, F.explode(F.lit([False, True])).alias("reaches_back"))
+    questions = questions.withColumn("cell", F.col("cell") - back.cast("int"))
+    asked = questions.groupBy(*HALF).agg(F.length(F.bin(F.count("*"))).alias("bits"))
+
+    rows = questions.withColumnRenamed("reaches_back", "asks_back").unionByName(
+        data.select(*placed), allowMissingColumns=True
+    )
+    parts = parts_per_key(rows, CELL)
+    met = salted_join(rows, asked, CELL, ["seq"], "inner", parts)
+    halves = met.where(F.isnull("asks_back") | (F.col("asks_back") == back)).select(
+        *HALF,
         "seq",
-        "conversation_id",
-        "reaches_back",
-        (cell - back.cast("int") if is_error else cell).alias("cell"),
-        F.when(back, -offset).otherwise(offset).alias("offset"),
-        F.lit(is_error).alias("is_error"),
+        "bits",
+        F.when(back, -F.col("offset")).otherwise(F.col("offset")).alias("offset"),
+        F.isnotnull("asks_back").alias("is_error"),
     )
+    return halves, parts is not None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ from tallyard.session import cached, run_together
 from tallyard.sources.batches import BatchTable, MergedTable, numbered
 from tallyard.sources.error_log import ErrorLog
 
+VERDICT_COLUMNS = ("outcome", "device_id", "entity", "detail", "closed_by_seq")
+
+# Marks, in its name, a batch that judges the quarantine again.
+REPLAY = "-replay-"
+
 
 def dispatch(
     messages: DataFrame, settings: ListenerSettings, target: BatchTable, batch: str
@@ -68,15 +74,14 @@ class Listener:
 
     def drain(self, queue: DataFrame) -> None:
         """Consume, as one batch, all messages after the greatest ``seq`` consumed so far."""
-        number, earlier_endings = 0, None
-        if last := self._finish_last_batch():
-            number, earlier_endings = int(last.partition("-")[0]) + 1, self._tallies.read()
-            (consumed,) = earlier_endings.agg(F.max("last_seq")).first()
+        earlier = None
+        if self._finish_last_batch():
+            earlier, consumed = self._tallies.read(), self._last_seq()
             if consumed is not None:
                 queue = queue.where(F.col("seq") > consumed)
             if queue.isEmpty():
                 return
-        self._consume(numbered(number), queue.select(*QUEUE_COLUMNS), earlier_endings)
+        self._consume(self._messages.next_number(), queue, earlier)
 
     def replay(self) -> DataFrame:
         """Judge the quarantine again under the present settings, and return the new verdicts.
@@ -85,23 +90,26 @@ class Listener:
         also frees the messages that were stuck behind the ones that it takes.
         """
         last = self._finish_last_batch()
-        letters = self.quarantine().select(*QUEUE_COLUMNS)
-        batch = f"{last.partition('-')[0]}-replay-{numbered(len(self._messages.names()))}"
+        if last is None:
+            raise ValueError("nothing has been consumed, so there is nothing to replay")
+        # The name sorts after every batch so far and before the next numbered one.
+        after, _, replays = last.partition(REPLAY)
+        batch = f"{after}{REPLAY}{numbered(int(replays or 0) + 1)}"
         closed = self._tallies.read().where(F.col("ending.outcome") == "end_dialog")
-        self._consume(batch, letters, closed, replay=True)
-        return self._messages.read_batch(batch).drop("table_name")
+        self._consume(batch, self.quarantine(), closed, {"last_seq": self._last_seq()})
+        return self._messages.read([batch]).drop("table_name")
 
-    def save(self, batch: str, settled: DataFrame, replay: bool = False) -> None:
-        """Store settled messages and everything that follows from them, at most once."""
-        table_name = F.when(destination() == "loaded", F.concat(F.lit("loaded_"), "entity"))
-        rows = settled.select(
-            *QUEUE_COLUMNS,
-            *("outcome", "device_id", "entity", "detail", "closed_by_seq"),
-            destination().alias("destination"),
-            table_name.otherwise(destination()).alias("table_name"),
-        )
-        self._messages.write(batch, rows, ["table_name"], {"replay": replay})
-        self._derive(batch)
+    def save(self, batch: str, judged: DataFrame, endings: DataFrame) -> None:
+        """Store judged messages, given the endings of their conversations, at most once.
+
+        This is for a caller that remembers endings itself. It cannot know of a failure that a
+        replay has lifted since, so where one may be among them, the stored states are used.
+        """
+        if replay := self._messages.last(f"*{REPLAY}*"):
+            replayed = F.col("ending.seq") <= self._messages.notes(replay)["last_seq"]
+            if not endings.where(replayed & (F.col("ending.outcome") != "end_dialog")).isEmpty():
+                endings = conversations.find_endings(judged, self._tallies.read())
+        self._store(batch, conversations.settle(judged, endings))
 
     def loaded(self, entity: str) -> DataFrame:
         """The messages that went to one loader, with their whole body and device id."""
@@ -113,7 +121,9 @@ class Listener:
 
     def quarantine(self) -> DataFrame:
         """The dead letters, whole; ``outcome`` is the reason. A replay replaces earlier ones."""
-        return _table(self._messages.read(self._messages.since_last("replay")), "quarantined")
+        replay = self._messages.last(f"*{REPLAY}*")
+        current = replay and takewhile(lambda batch: batch >= replay, self._messages.backwards())
+        return _table(self._messages.read(current), "quarantined")
 
     def outcomes(self) -> DataFrame:
         """Every consumed message, from wherever it is kept now."""
@@ -128,56 +138,65 @@ class Listener:
         """The present state of every conversation."""
         return conversations.describe_states(self._tallies.read())
 
+    def _last_seq(self) -> int | None:
+        return self._tallies.read().agg(F.max("last_seq")).first()[0]
+
+    def _finish_last_batch(self) -> str | None:
+        """Derive whatever a stopped run still owed for its batch, and return that batch."""
+        if last := self._messages.last():
+            self._derive(last)
+        return last
+
     def _consume(
-        self, batch: str, messages: DataFrame, earlier: DataFrame | None, replay: bool = False
+        self, batch: str, messages: DataFrame, earlier: DataFrame | None, notes: dict | None = None
     ) -> None:
         """Verdicts are settled without their bodies, which rejoin them on the unique ``seq``."""
-        with cached(judge_messages(messages, self.settings).drop("body")) as judged:
-            settled = conversations.settle(judged, conversations.find_endings(judged, earlier))
-            self.save(batch, messages.select("seq", "body").join(settled, "seq"), replay)
+        verdicts = judge_messages(messages.select(*QUEUE_COLUMNS), self.settings).drop("body")
+        with cached(verdicts):
+            settled = conversations.settle(verdicts, conversations.find_endings(verdicts, earlier))
+            self._store(batch, messages.select("seq", "body").join(settled, "seq"), notes)
 
-    def _finish_last_batch(self) -> str | None:
-        """Derive whatever a stopped run still owed for its batch, and return that batch."""
-        batches = self._messages.names()
-        if not batches:
-            return None
-        if not self._tallies.batches.has(batches[-1]):
-            self._derive(batches[-1])
-        return batches[-1]
+    def _store(self, batch: str, settled: DataFrame, notes: dict | None = None) -> None:
+        table_name = F.when(destination() == "loaded", F.concat(F.lit("loaded_"), "entity"))
+        rows = settled.select(
+            *QUEUE_COLUMNS,
+            *VERDICT_COLUMNS,
+            destination().alias("destination"),
+            table_name.otherwise(destination()).alias("table_name"),
+        )
+        self._messages.write(batch, rows, ["table_name"], notes)
+        self._derive(batch)
 
     def _derive(self, batch: str) -> None:
-        """The states are written last: once they are there, the batch is complete."""
-        written = self._messages.read_batch(batch)
-        replay = self._messages.notes(batch)["replay"]
-        typed = [loader for loader in self.settings.loaders if loader.load]
-        run_together(
-            self.spark,
-            [
-                partial(self._log_failures, batch, written, replay),
-                *(partial(self._load, batch, written, loader) for loader in typed),
-            ],
-        )
-        self._update_states(batch, written, replay)
+        if self._messages.is_applied(batch):
+            return
+        written = self._messages.read([batch])
+        loads = [partial(self._load, loader) for loader in self.settings.loaders if loader.load]
+        steps = (*loads, self._update_states, self._log_failures)
+        run_together(self.spark, [partial(step, batch, written) for step in steps])
+        self._messages.mark_applied(batch)
 
-    def _load(self, batch: str, written: DataFrame, loader: Loader) -> None:
+    def _load(self, loader: Loader, batch: str, written: DataFrame) -> None:
         routed = _table(written, f"loaded_{loader.entity}")
         self._typed(loader.entity).write(batch, run_loader(routed, loader))
 
-    def _log_failures(self, batch: str, written: DataFrame, replay: bool) -> None:
-        failed = _table(written, "quarantined").withColumn("ending", conversations.ending_of_message())
-        entries = conversations.failure_log_entries(failed)
-        if replay:
+    def _log_failures(self, batch: str, written: DataFrame) -> None:
+        letters = _table(written, "quarantined")
+        entries = conversations.failure_log_entries(
+            letters.withColumn("ending", conversations.ending_of_message())
+        )
+        if REPLAY in batch:
             self.log.append_missing(entries)
         else:
             # The log may be shared, so its batch is named after this very write.
             attempt = self._messages.folder(batch).rpartition("=")[2]
             self.log.append(f"listener-{attempt}", entries)
 
-    def _update_states(self, batch: str, written: DataFrame, replay: bool) -> None:
+    def _update_states(self, batch: str, written: DataFrame) -> None:
         tallies = conversations.tally(
             written, conversations.ending_of_message(), F.col("outcome") == "after_close"
         )
-        if not replay:
+        if REPLAY not in batch:
             self._tallies.update(batch, tallies)
             return
         # A replay brings no new message, but it decides every failure and late message anew.

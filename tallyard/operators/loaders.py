@@ -116,11 +116,9 @@ def merge_sessions(sessions: DataFrame, reports: DataFrame) -> DataFrame:
 
 def stock_counts(routed: DataFrame) -> DataFrame:
     """One row per Item that has a device, an article and a readable quantity."""
-    item = F.col("item")
-    counts = _children(routed, "payload.Item", "item").select(
-        "seq", "item_no", "device_id", item["sku"].alias("sku"), read_integer(item["qty"]).alias("qty")
-    )
-    return counts.dropna()
+    qty = read_integer(F.col("item.qty")).alias("qty")
+    items = _children(routed, "payload.Item", "item")
+    return items.select("seq", "item_no", "device_id", "item.sku", qty).dropna()
 
 
 def current_stock(counts: DataFrame) -> DataFrame:

@@ -48,24 +48,21 @@ def log_templates(log: DataFrame) -> DataFrame:
 def cluster_log_messages(log: DataFrame, new_since: date, similarity: float = 0.5) -> DataFrame:
     """Give every entry that has a text the cluster of its likely cause, whatever its module.
 
-    Entries collapse into wordings (their set of words), wordings into signatures (the words that
-    are typical rather than incidental), and similar signatures into clusters. A cluster's id is
-    its least ``log_id``, and its label the template of its commonest wording. ``is_new`` marks the
-    clusters that first appeared on or after ``new_since``.
+    Entries collapse into wordings (their template), wordings into signatures (the words that are
+    typical rather than incidental), and similar signatures into clusters. A cluster's id is its
+    least ``log_id``, and its label its commonest wording. ``is_new`` marks the clusters that first
+    appeared on or after ``new_since``.
     """
-    entries = stage(
-        log.dropna(subset="log_text")
-        .withColumn("template", template(F.col("log_text")))
-        .select("log_id", "logged_at", "module_name", "template", _words(F.col("template")))
-    )
-    wordings = entries.groupBy("words").agg(
+    masked = template(F.col("log_text")).alias("template")
+    with_text = log.dropna(subset="log_text")
+    entries = stage(with_text.select("log_id", "logged_at", "module_name", masked))
+    wordings = entries.groupBy("template").agg(
         F.count("*").alias("entries"),
         F.min("log_id").alias("wording_id"),
         F.min("logged_at").alias("first_seen_at"),
-        F.min_by("template", "log_id").alias("template"),
     )
     wordings = stage(_with_signature(stage(wordings)))
-    roots = find_roots(_links(wordings, similarity)).withColumnRenamed("node", "signature")
+    roots = find_roots(stage(_links(wordings, similarity))).withColumnRenamed("node", "signature")
     placed = stage(join_lookup(wordings, roots, ["signature"], ["wording_id"]))
 
     commonest = F.struct("entries", -F.col("wording_id"))
@@ -75,9 +72,8 @@ def cluster_log_messages(log: DataFrame, new_since: date, similarity: float = 0.
         F.sum("entries").alias("cluster_size"),
         F.min("first_seen_at").alias("first_seen_at"),
     )
-    members = placed.select("words", "wording_id", "root")
-    by_wording = join_lookup(members, clusters, ["root"], ["wording_id"])
-    return join_lookup(entries, by_wording, ["words"], ["log_id"]).select(
+    by_wording = join_lookup(placed.select("template", "root"), clusters, ["root"], ["template"])
+    return join_lookup(entries, by_wording, ["template"], ["log_id"]).select(
         "log_id",
         "module_name",
         *clusters.columns[1:],
@@ -88,7 +84,7 @@ def cluster_log_messages(log: DataFrame, new_since: date, similarity: float = 0.
 def _words(masked: Column) -> Column:
     plain = F.lower(F.regexp_replace(masked, "<(?:id|name|n)>", " "))
     words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]{2,}"), 0)
-    return F.sort_array(F.array_except(words, F.lit(FILLER_WORDS))).alias("words")
+    return F.array_except(words, F.lit(FILLER_WORDS))
 
 
 def _with_signature(wordings: DataFrame) -> DataFrame:
@@ -98,7 +94,8 @@ def _with_signature(wordings: DataFrame) -> DataFrame:
     less often. A word or two may be shared with commoner messages, so the measure is the third
     most frequent word, and a word is typical if it is at least half as frequent as that.
     """
-    uses = wordings.select("wording_id", "entries", F.explode("words").alias("word"))
+    word = F.explode(_words(F.col("template"))).alias("word")
+    uses = wordings.select("wording_id", "entries", word)
     frequency = uses.groupBy("word").agg(F.sum("entries").alias("frequency"))
     ranked = F.sort_array(F.collect_list(F.struct("frequency", "word")), asc=False)
     measure = F.array_min(F.slice("ranked.frequency", 1, 3))

@@ -1,4 +1,4 @@
-"""Repairing, re-cutting and retiring the members of a partitioned table."""
+"""Repairing, compacting, re-cutting and retiring the members of a partitioned table."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import calendar
 from tallyard.functions.values import total
-from tallyard.operators.periods import SplitSpec, period_of
+from tallyard.operators.periods import SplitSpec
 from tallyard.operators.split import backup_name, require_ranges
 from tallyard.operators.writes import exchange_rows
-from tallyard.sources.period_table import PeriodTable
+from tallyard.sources.period_table import PeriodTable, member_names
 from tallyard.sources.scratch import stage
 
 ACCOUNT_KEY = ("old_member", "new_member")
@@ -60,6 +60,35 @@ def certify_ranges(table: PeriodTable) -> None:
     table.refresh()
 
 
+def member_files(table: PeriodTable) -> DataFrame:
+    """Per stored member with rows: its rows, files, bytes and the writes that made the files."""
+    # Spark puts one id into the names of all the files of a write.
+    write_id = F.regexp_extract("file_path", r"part-\d+-([0-9a-f-]{36})[^/]*$", 1)
+    return (
+        table.rows()
+        .select("member_name", "_metadata.file_path", "_metadata.file_size")
+        .groupBy("member_name", "file_path", "file_size")
+        .count()
+        .groupBy("member_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("file_count"),
+            F.sum("file_size").alias("byte_count"),
+            F.count_distinct(write_id).alias("write_count"),
+        )
+    )
+
+
+def compact_members(table: PeriodTable, job: str, small_file_bytes: int = 8 << 20) -> list[str]:
+    """Rewrite the members that several appends have left in small files, and return their names."""
+    table.refresh()
+    small_files = F.col("byte_count") / F.col("file_count") < small_file_bytes
+    names = member_names(member_files(table).where((F.col("write_count") > 1) & small_files))
+    if names:
+        table.replace_members(f"compact-{job}", names, table.rows(names))
+    return names
+
+
 def resplit_table(table: PeriodTable, months: int, sum_columns: Sequence[str] = ()) -> DataFrame:
     """Cut a view's whole range into periods of another width and switch the view to them.
 
@@ -158,7 +187,7 @@ def _with_new_member(table: PeriodTable, old_names: Sequence[str], spec: SplitSp
         )
         rows = rows.join(repeated, table.key, "left")
         is_copied &= F.isnull("_keeper") | (F.col("_keeper") == F.col("old_member"))
-    new_member = period_of(table.name, table.date_column, spec)["member_name"]
+    new_member = spec.member_name(table.name, table.date_column)
     return rows.withColumn("new_member", F.when(is_copied, new_member).otherwise(LEFT_BEHIND))
 
 

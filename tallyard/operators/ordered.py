@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.session import shuffle_partitions
+from tallyard.sources.scratch import stage
 
 MAX_RANGES = 20_000
 
@@ -33,6 +34,46 @@ def first_per_group(
     return rows.withColumn(place, number).where(F.col(place) <= count)
 
 
+def running_in_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    figures: Mapping[str, tuple[Callable, Column]],
+    split_groups: bool,
+) -> DataFrame:
+    """Add, per name in ``figures``, an ``F.sum``, ``F.min`` or ``F.max`` of a value so far.
+
+    "So far" is up to and including a row, within its group and in an ``order`` without ties. With
+    ``split_groups`` the rows are first cut into even ranges, so that a large group is shared among
+    tasks, and each of its pieces is then told what the pieces before it come to.
+    """
+    if not split_groups:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({n: how(value).over(so_far) for n, (how, value) in figures.items()})
+
+    piece = [*keys, "_piece"]
+    ranged = rows.repartitionByRange(_range_count(rows), *keys, *order)
+    cut = stage(ranged.withColumn("_piece", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a group that crosses a cut has an earlier piece, so this is at most one row per cut.
+    carried = (
+        cut.groupBy(*piece)
+        .agg(*(how(value).alias(name) for name, (how, value) in figures.items()))
+        .select(
+            *piece,
+            F.count("*").over(earlier).alias("_earlier"),
+            F.struct(*(how(n).over(earlier).alias(n) for n, (how, _) in figures.items())),
+        )
+        .toDF(*piece, "_earlier", "_carried")
+        .where(F.col("_earlier") > 0)
+    )
+    combine = {F.sum: _add_skipping_null, F.min: F.least, F.max: F.greatest}
+    whole = {n: combine[how](F.col(n), F.col("_carried")[n]) for n, (how, _) in figures.items()}
+    within = running_in_groups(cut, piece, order, figures, split_groups=False)
+    joined = within.join(F.broadcast(carried), piece, "left")
+    return joined.withColumns(whole).select(*rows.columns, *figures)
+
+
 def sum_before(rows: DataFrame, position: str, value: Column, name: str) -> DataFrame:
     """Add the sum of an integer ``value`` over all rows with a smaller ``position``; 0 if none.
 
@@ -49,13 +90,24 @@ def max_before(rows: DataFrame, position: str, value: Column, name: str) -> Data
     return ranged.withColumn(name, F.greatest(earlier_ranges, within_range)).drop("_range")
 
 
-def _prefix(rows: DataFrame, position: str, aggregate: Column, combine):
+def _range_count(rows: DataFrame) -> int:
+    """Ranges are dealt to tasks by hash, so it takes several per task to load them evenly."""
+    return min(4 * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+
+
+def _add_skipping_null(first: Column, second: Column) -> Column:
+    return F.coalesce(first + second, first, second)
+
+
+def _prefix(
+    rows: DataFrame, position: str, aggregate: Column, combine: Callable[[int, int], int]
+) -> tuple[DataFrame, Column, Column]:
     """Split a running aggregate into the part from earlier ranges and the part from a row's own.
 
     The ranges are cut at quantiles, so they are even however the positions are bunched. Only one
     number per range is fetched, and the cuts are constants, so a retried task sees the same rows.
     """
-    count = min(4 * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+    count = _range_count(rows)
     cuts = rows.approxQuantile(position, [n / count for n in range(1, count)], 0.25 / count)
     splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
     ranged = Bucketizer(splits=splits, inputCol=position, outputCol="_range").transform(rows)

@@ -66,6 +66,12 @@ class SplitSpec:
         starts = (self.first_month + number * self.months for number in range(self.period_count))
         return [Member.of(table, start, self.months) for start in starts]
 
+    def member_name(self, table: str, date_column: str) -> Column:
+        """The name of the member that holds a row; null if the row is not covered."""
+        names = F.lit([member.member_name for member in self.members(table)])
+        number = F.floor((calendar.month_index(date_column) - self.first_month) / self.months)
+        return F.get(names, number.cast("int"))
+
     def covers(self, moment: Column) -> Column:
         """Whether a time lies in one of the periods."""
         return (moment >= F.lit(self.covered_from)) & (moment < F.lit(self.covered_until))
@@ -143,16 +149,15 @@ def refused_requests(requests: DataFrame) -> DataFrame:
 
 def assign_period(rows: DataFrame, table: str, date_column: str, spec: SplitSpec) -> DataFrame:
     """Keep the rows that a split covers, and add the bounds and name of each one's period."""
-    return rows.where(spec.covers(F.col(date_column))).withColumns(
-        period_of(table, date_column, spec)
-    )
-
-
-def period_of(table: str, date_column: str, spec: SplitSpec) -> dict[str, Column]:
-    """The columns that :func:`assign_period` adds, by name."""
     month = calendar.month_index(date_column)
-    first = calendar.period_first_month(month, spec.months, spec.first_month)
-    return calendar.period_columns(F.lit(table), first, F.lit(spec.months))
+    start = calendar.month_start(calendar.period_first_month(month, spec.months, spec.first_month))
+    end = F.add_months("period_start", spec.months)
+    return (
+        rows.where(spec.covers(F.col(date_column)))
+        .withColumn("period_start", start)
+        .withColumns({"period_end": F.date_sub(end, 1), "period_end_excl": end})
+        .withColumn("member_name", spec.member_name(table, date_column))
+    )
 
 
 def rows_left_behind(rows: DataFrame, date_column: str, spec: SplitSpec) -> DataFrame:

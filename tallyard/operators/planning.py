@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions import calendar
-from tallyard.functions.values import or_zero
+from tallyard.functions.values import array_total, or_zero
 from tallyard.operators.periods import period_calendar
 from tallyard.session import collect_bounded, small_frame
 
@@ -45,12 +45,12 @@ def split_dry_run(requests: DataFrame, sources: Mapping[tuple[str, str], DataFra
     )
     known = small_frame(requests.sparkSession, sources, "table_name string, date_column string")
     first = calendar.month_index("period_start")
-    inside = F.filter("months", lambda m: m.month.between(first, first + F.col("interval_months") - 1))
-    row_count = F.aggregate(inside, F.lit(0).cast("long"), lambda sum_, m: sum_ + m.row_count)
+    last = first + F.col("interval_months") - 1
+    inside = F.filter("months", lambda entry: entry.month.between(first, last))
     return (
         period_calendar(requests.join(known, source, "left_semi"))
         .join(histograms, source, "left")
-        .withColumn("row_count", or_zero(row_count))
+        .withColumn("row_count", array_total(inside.row_count))
         .select(
             "split_id",
             "period_start",

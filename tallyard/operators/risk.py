@@ -42,7 +42,8 @@ def train_risk_model(labelled: DataFrame, path: str, features: Sequence[str] = F
         F.count("*").cast("double").alias("weight")
     )
     # Half a featureless example of each label keeps the fit defined when one label never occurs.
-    prior = small_frame(labelled.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
+    halves = [(0.0, 0.5), (1.0, 0.5)]
+    prior = small_frame(labelled.sparkSession, halves, "label double, weight double")
     examples = cells.unionByName(prior, allowMissingColumns=True).orderBy(*features, "label")
     pipeline = Pipeline(
         stages=[

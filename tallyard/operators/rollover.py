@@ -15,7 +15,7 @@ from tallyard.functions import calendar
 from tallyard.functions.calendar import Member
 from tallyard.operators.periods import require_width
 from tallyard.session import collect_bounded
-from tallyard.sources.period_table import PeriodTable
+from tallyard.sources.period_table import PeriodTable, member_names
 from tallyard.sources.registry import MAX_MEMBERS, MAX_TABLES, Layout, Snapshot, members_of
 from tallyard.sources.warehouse import Warehouse
 
@@ -41,8 +41,12 @@ def periods_through(due: DataFrame, day: date, months: int | None = None) -> Dat
     """Like :func:`next_period`, with one row for every period that it takes to cover ``day``."""
     width = _width(months)
     missing_months = calendar.month_of(day) - calendar.month_index("last_date")
-    count = F.greatest(F.ceil(missing_months / width), F.lit(1)).cast("int")
-    return _periods_after(due, width, count)
+    return _periods_after(due, width, periods_needed(missing_months, width))
+
+
+def periods_needed(missing_months: Column, width: Column | int) -> Column:
+    """How many periods a due view must gain to reach that many months further; at least one."""
+    return F.greatest(F.ceil(missing_months / width), F.lit(1)).cast("int")
 
 
 def roll_forward(
@@ -61,40 +65,44 @@ def roll_forward(
 
     Returns the periods gained, with ``period_no`` and with ``existed`` for reused members.
     """
-    with warehouse.logging_failures("rollover", f"roll as of {as_of} undone"):
-        with warehouse.registry.edit() as registry:
-            due = due_views(registry.views, as_of, lead_days)
-            if view_name is not None:
-                due = due.where(F.col("view_name") == view_name)
-            horizon = as_of + timedelta(days=lead_days)
-            periods = periods_through(due, horizon, months) if catch_up else next_period(due, months)
-
-            known = registry.members.select("member_name", F.lit(True).alias("existed"))
-            gained = periods.join(known, "member_name", "left").fillna({"existed": False})
-            registry.members = registry.members.unionByName(_as_members(gained))
-            registry.views = _advanced(registry.views, periods)
-            _extend_tables(warehouse, registry, due)
+    horizon = as_of + timedelta(days=lead_days)
+    with (
+        warehouse.logging_failures("rollover", f"roll as of {as_of} undone"),
+        warehouse.registry.edit() as registry,
+    ):
+        due = due_views(registry.views, as_of, lead_days)
+        if view_name is not None:
+            due = due.where(F.col("view_name") == view_name)
+        periods = periods_through(due, horizon, months) if catch_up else next_period(due, months)
+
+        known = registry.members.select("member_name", F.lit(True).alias("existed"))
+        gained = periods.join(known, "member_name", "left").fillna({"existed": False})
+        registry.members = registry.members.unionByName(_as_members(gained))
+        registry.views = _advanced(registry.views, periods)
+        _extend_tables(warehouse, registry, due)
     return gained
 
 
 def provision_periods(table: PeriodTable, periods: Sequence[Member]) -> list[Member]:
-    """Create, empty, those of the members that the view does not have yet, and return them.
+    """Create, empty, those of the members whose name is not registered yet, and return them.
 
     The view's last covered day moves along, so that the next roll starts after them.
     """
+    if not periods:
+        return []
     table.refresh()
-    members = table.members()
-    names = {member.member_name for member in members}
-    new = [period for period in periods if period.member_name not in names]
-    if len(members) + len(new) > MAX_MEMBERS:
+    is_wanted = F.col("member_name").isin([period.member_name for period in periods])
+    registered = member_names(table.warehouse.registry.current().members.where(is_wanted))
+    new = [period for period in periods if period.member_name not in registered]
+    members = [*table.members(), *new]
+    if len(members) > MAX_MEMBERS:
         raise ValueError(f"a view has at most {MAX_MEMBERS} members")
     if new:
         table.create_members(member.member_name for member in new)
-        table.show([*members, *new])
+        table.show(members)
         with table.warehouse.registry.edit() as registry:
-            registry.put_table(table.layout, [*members, *new])
-            reach = max(member.range_end for member in (*members, *new))
-            registry.put_coverage(table.name, reach - timedelta(days=1))
+            registry.put_table(table.layout, members)
+            registry.put_coverage(table.name, calendar.last_covered_day(members))
     return new
 
 

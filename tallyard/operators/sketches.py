@@ -12,7 +12,7 @@ from tallyard.functions import calendar
 from tallyard.functions.times import SECOND, whole_units
 from tallyard.operators.skew import join_lookup
 from tallyard.operators.takings import REPORT_WIDTHS, at_each_width
-from tallyard.sources.batches import BatchTable, numbered
+from tallyard.sources.batches import BatchTable
 
 # 2**15 registers: at most 32 KiB per sketch, and a standard error of 0.6%.
 DISTINCT_PRECISION = 15
@@ -43,13 +43,12 @@ def upload_lag(uploads: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> Da
     """Percentiles of the seconds from sale to upload per month, to within 0.01% in rank."""
     lag = whole_units(F.col("received_at") - F.col("sold_at"), SECOND)
     lags = F.percentile_approx(lag, [percent / 100 for percent in percents], 10_000)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "lags")
     return (
         uploads.dropna(subset="sold_at")
         .groupBy(calendar.floor_to_month("received_at").alias("month_start"))
         .agg(F.count("*").alias("upload_count"), lags.alias("lags"))
-        .select(
-            "*", F.explode(F.map_from_arrays(F.lit(list(percents)), "lags")).alias("pct", "lag_seconds")
-        )
+        .select("*", F.explode(by_percent).alias("pct", "lag_seconds"))
         .select("month_start", "pct", "upload_count", "lag_seconds")
     )
 
@@ -93,16 +92,16 @@ class KeyScreen:
         words = max(1, ceil(rows.count() / self.KEYS_PER_WORD))
         summary = rows.groupBy(self._word(words)).agg(F.bit_or(self._mask()).alias("_bits"))
         notes = {"words": words, "key_types": rows.select(*self.key).schema.simpleString()}
-        self.versions.write(numbered(len(self.versions.names())), summary, notes=notes)
+        self.versions.write(self.versions.next_number(), summary, notes=notes)
 
     def screen(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add ``maybe_stored``, which is false only for keys that the summary never saw."""
-        version = self.versions.names()[-1]
+        version = self.versions.last()
         notes = self.versions.notes(version)
         if rows.select(*self.key).schema.simpleString() != notes["key_types"]:
             raise TypeError(f"the summary holds keys of type {notes['key_types']}")
         probes = rows.select("*", self._word(notes["words"]))
-        found = join_lookup(probes, self.versions.read_batch(version), ["_word"], spread_by)
+        found = join_lookup(probes, self.versions.read([version]), ["_word"], spread_by)
         has_all_bits = F.col("_bits").bitwiseAND(self._mask()).eqNullSafe(self._mask())
         return found.select(*rows.columns, has_all_bits.alias("maybe_stored"))
 

@@ -16,6 +16,26 @@ MAX_SLOTS = 1 << 18
 MIN_ROWS_PER_PART = 1_000
 
 
+def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression for the number of parts that a key must be cut into; None if no key is hot.
+
+    One pass over the keys counts rows per hash slot, which gives a table of bounded size. A part
+    is at most a quarter of what a shuffle partition would hold if all were even, so a hot key gets
+    more parts on a larger cluster, while all other keys stay in one.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    slots = min(SLOTS_PER_PARTITION * partitions, MAX_SLOTS)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
+    counts = dict(rows.groupBy(slot).count().collect())
+
+    part_rows = max(sum(counts.values()) / min(4 * partitions, slots // 4), MIN_ROWS_PER_PART)
+    hot = sorted((number, ceil(n / part_rows)) for number, n in counts.items() if n > part_rows)
+    if not hot:
+        return None
+    parts_by_slot = F.create_map(*map(F.lit, chain.from_iterable(hot)))
+    return F.coalesce(F.try_element_at(parts_by_slot, slot), F.lit(1))
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -26,38 +46,30 @@ def join_lookup(
 ) -> DataFrame:
     """Join facts to a table with few rows per key, salting only the keys that are hot.
 
-    A first pass counts the facts per hash slot of the key, which gives a table of bounded size.
-    The facts of an overfull slot are then spread by a hash of ``spread_by``, and its lookup rows
-    are copied to every part. Neither side has to be small, and the salt is the same when a task
-    is run again. If ``facts`` is costly to compute, stage it first, or give as ``count_on`` a
-    cheaper table with the same keys.
+    The facts of a hot key are spread by a hash of ``spread_by``, and its lookup rows are copied to
+    every part. Neither side has to be small, and the salt is the same when a task is run again.
+    The facts' keys are counted first: if ``facts`` is costly to compute, stage it, or give as
+    ``count_on`` a cheaper table with the same keys.
     """
+    parts = parts_per_key(facts if count_on is None else count_on, keys)
+    return salted_join(facts, lookup, keys, spread_by, how, parts)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
+    parts: Column | None,
+) -> DataFrame:
+    """:func:`join_lookup` for a caller that has the result of :func:`parts_per_key` already."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"the key {list(keys)} must have the same types on both sides")
-
-    partitions = shuffle_partitions(facts.sparkSession)
-    slots = min(SLOTS_PER_PARTITION * partitions, MAX_SLOTS)
-    slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
-    counted = facts if count_on is None else count_on
-    hot = _hot_slots(counted, slot, most_parts=min(4 * partitions, slots // 4))
-    if not hot:
+    if parts is None:
         return facts.join(lookup, list(keys), how)
-
-    parts_by_slot = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
-    parts = F.coalesce(F.try_element_at(parts_by_slot, slot), F.lit(1))
     spread = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_slots(facts: DataFrame, slot: Column, most_parts: int) -> dict[int, int]:
-    """For each slot with more than one part's worth of rows, the number of parts it needs."""
-    counts = dict(facts.groupBy(slot).count().collect())
-    rows_per_part = max(sum(counts.values()) / most_parts, MIN_ROWS_PER_PART)
-    return {
-        number: ceil(rows / rows_per_part)
-        for number, rows in sorted(counts.items())
-        if rows > rows_per_part
-    }

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,7 @@ from tallyard.functions.quoting import identifier, identifiers
 from tallyard.functions.times import instant
 from tallyard.functions.values import or_zero, total
 from tallyard.operators.checks import check_bounds, check_keys
-from tallyard.operators.periods import SplitSpec, period_of
+from tallyard.operators.periods import SplitSpec
 from tallyard.sources.period_table import PeriodTable
 from tallyard.sources.registry import Layout, member_frame
 from tallyard.sources.warehouse import Warehouse
@@ -72,7 +72,7 @@ def stage_split(
     warehouse: Warehouse, rows: DataFrame, layout: Layout, spec: SplitSpec
 ) -> PeriodTable:
     """Copy the covered rows into new, unpublished members, in one pass over the source."""
-    member = period_of(layout.view_name, layout.date_column, spec)["member_name"]
+    member = spec.member_name(layout.view_name, layout.date_column)
     covered = rows.where(spec.covers(F.col(layout.date_column))).withColumn("member_name", member)
     return PeriodTable.stage(warehouse, layout, covered, spec.members(layout.view_name))
 
@@ -171,7 +171,7 @@ def read_range(table: PeriodTable, start: date | datetime, end: date | datetime)
     return rows.where((moment >= instant(start)) & (moment < instant(end)))
 
 
-def manifest(table: PeriodTable, **sums) -> DataFrame:
+def manifest(table: PeriodTable, **sums: Column) -> DataFrame:
     """One row per member, empty ones too: its period, ``row_count`` and time span.
 
     Each keyword adds a column with the member's sum of the given expression.
@@ -197,6 +197,36 @@ def manifest(table: PeriodTable, **sums) -> DataFrame:
     )
 
 
+def verify_split(table: PeriodTable, original: DataFrame) -> DataFrame:
+    """Per member, whether it is ``intact``: holds just the original's rows for its period.
+
+    Both sides are reduced to a count and a sum of row hashes where they lie, so no row is
+    shuffled. Run it before giving up a backup.
+    """
+    members = table.members()
+    # A hash skips nulls and takes no maps, so nulls are hashed as flags and maps as text.
+    values = [
+        F.col(identifier(name)).cast("string") if "map<" in kind else F.col(identifier(name))
+        for name, kind in original.dtypes
+    ]
+    digest = F.sum(F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(28, 0)"))
+
+    def summary(rows: DataFrame, side: str) -> DataFrame:
+        counted = F.count("*").alias(f"{side}_rows")
+        return rows.groupBy("member_name").agg(counted, digest.alias(f"{side}_digest"))
+
+    expected = summary(original.withColumn("member_name", table.home(members)), "original")
+    same_rows = F.col("original_rows") == F.col("stored_rows")
+    intact = same_rows & F.col("original_digest").eqNullSafe(F.col("stored_digest"))
+    return (
+        member_frame(table.spark, members)
+        .join(expected, "member_name", "left")
+        .join(summary(table.rows(), "stored"), "member_name", "left")
+        .fillna(0, ["original_rows", "stored_rows"])
+        .select("member_name", "original_rows", "stored_rows", intact.alias("intact"))
+    )
+
+
 def _check_source(warehouse: Warehouse, layout: Layout, spec: SplitSpec) -> None:
     """Fail before anything is copied if the arguments or the covered rows' keys are unusable."""
     name = layout.view_name

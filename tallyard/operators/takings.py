@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import calendar
 from tallyard.functions.calendar import Member
-from tallyard.functions.values import or_no_value, or_zero, total
+from tallyard.functions.values import array_total, or_no_value, or_zero, total
 from tallyard.operators.checks import rows_with_reused_ids
 from tallyard.operators.periods import period_bounds
 from tallyard.operators.skew import join_lookup
@@ -51,11 +51,14 @@ def member_profile(receipts: DataFrame, members: Sequence[Member]) -> DataFrame:
         F.max(device_rows).alias("top_rows"),
     )
     listed = member_frame(receipts.sparkSession, members).join(per_member, "member_name", "left")
-    view_rows = F.sum("rows").over(Window.partitionBy())
-    return listed.select(
+    # The calendar's length is checked when it is fetched, so all members fit in one row.
+    beside_total = listed.agg(
+        F.collect_list(F.struct("*")).alias("members"), F.sum("rows").alias("view_rows")
+    ).select(F.inline("members"), "view_rows")
+    return beside_total.select(
         "member_name",
         or_zero("rows").alias("row_count"),
-        or_zero(F.try_divide("rows", view_rows)).alias("view_share"),
+        or_zero(F.try_divide("rows", "view_rows")).alias("view_share"),
         "first_sold_at",
         "last_sold_at",
         or_zero("cents").alias("total_cents"),
@@ -104,14 +107,11 @@ def period_statements(requests: DataFrame, receipts: DataFrame) -> DataFrame:
         {"first": calendar.month_index("start_date"), "last": calendar.month_index("end_date")}
     )
     asked = F.filter("months", lambda entry: entry.month.between(F.col("first"), F.col("last")))
-    sums = {
-        name: F.aggregate(F.col("asked")[name], F.lit(0).cast("long"), lambda a, b: a + b)
-        for name in figures
-    }
+    sums = (array_total(F.col("asked")[name]).alias(name) for name in figures)
     return (
         join_lookup(periods, histories, ["device_id"], ["request_id"])
         .withColumn("asked", asked)
-        .select("request_id", "start_date", "end_date", *(or_zero(sums[n]).alias(n) for n in figures))
+        .select("request_id", "start_date", "end_date", *sums)
     )
 
 

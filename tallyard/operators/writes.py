@@ -7,7 +7,7 @@ Running a job again under the same name finishes it if it was stopped and otherw
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def decide_appends(
     _begin(table)
     rows = incoming.withColumn("member_name", home)
     candidates = rows.where(_refusal(table).isNull())
-    firsts = candidates.groupBy(*table.key).agg(F.min(F.struct(*order)).alias("first"))
+    firsts = candidates.groupBy(*table.key).agg(_extreme(F.min, order).alias("first"))
     taken = _stored_near(table, candidates, members).join(firsts, table.key, "left_semi")
     accepted = firsts.join(taken, table.key, "left_anti").select(
         "first.*", F.lit("inserted").alias("status")
@@ -86,7 +86,7 @@ def retry_without_period(
     table: PeriodTable, earlier_job: str, order: Sequence[str], job: str
 ) -> DataFrame:
     """Append again the rows that an earlier append refused for lack of a member."""
-    earlier = table.ledger("appends").read_batch(earlier_job)
+    earlier = table.ledger("appends").read([earlier_job])
     waiting = earlier.where(F.col("status") == "no_period").drop("status", "member_name")
     return append_rows(table, waiting, order, job)
 
@@ -103,7 +103,7 @@ def upsert_rows(
     members = table.members()
     rows = incoming.withColumn("member_name", table.home(members))
     candidates = rows.where(_refusal(table).isNull())
-    lasts = candidates.groupBy(*table.key).agg(F.max(F.struct(*order)).alias("last"))
+    lasts = candidates.groupBy(*table.key).agg(_extreme(F.max, order).alias("last"))
     holders = (
         _stored_near(table, candidates, members)
         .join(lasts, table.key, "left_semi")
@@ -143,7 +143,7 @@ def apply_corrections(table: PeriodTable, corrections: DataFrame, job: str) -> D
     ledger = table.ledger("corrections")
     if not ledger.has(job):
         ledger.write(job, _decide_corrections(table, corrections))
-    decided = ledger.read_batch(job)
+    decided = ledger.read([job])
     exchange_rows(
         table,
         f"correct-{job}",
@@ -180,6 +180,11 @@ def _begin(table: PeriodTable) -> None:
     table.refresh()
 
 
+def _extreme(pick: Callable, order: Sequence[str]) -> Column:
+    """A group's least or greatest ``order`` as a struct; a single column needs no sort for it."""
+    return F.struct(pick(order[0]).alias(order[0])) if len(order) == 1 else pick(F.struct(*order))
+
+
 def _refusal(table: PeriodTable) -> Column:
     """Why a row, tagged with its home as ``member_name``, cannot be stored; null if it can."""
     return F.when(has_null(table.key), "null_key").when(F.isnull("member_name"), "no_period")
@@ -195,11 +200,7 @@ def _stored_near(table: PeriodTable, rows: DataFrame, members: Sequence[Member])
     if table.layout.ranges_hold:
         touched = set(member_names(rows))
         homes = [member for member in members if member.member_name in touched]
-        names = [
-            member.member_name
-            for member in members
-            if any(h.range_start < member.range_end and member.range_start < h.range_end for h in homes)
-        ]
+        names = [member.member_name for member in members if any(map(member.overlaps, homes))]
     return table.rows(names).select(*table.key, "member_name")
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.functions.calendar import Member
 from tallyard.operators.split import import_table
+from tallyard.session import small_frame
 from tallyard.sources.batches import BatchTable, numbered
 from tallyard.sources.period_table import PeriodTable
 from tallyard.sources.registry import members_of
 from tallyard.sources.scratch import new_folder
-from tallyard.sources.tables import read_table, table_path
+from tallyard.sources.tables import SCHEMAS, read_table, table_path
 from tallyard.sources.warehouse import Warehouse
 
 # The tables are a snapshot taken at the start of this day.
@@ -30,12 +31,13 @@ def warehouse_with(spark: SparkSession, data_dir: str, *tables: str) -> Warehous
     return warehouse
 
 
-def registered_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse whose registry holds the back office's views and members."""
+def registered_warehouse(spark: SparkSession, data_dir: str, views: bool = True) -> Warehouse:
+    """A scratch warehouse whose registry holds the back office's members, and its views too."""
     warehouse = Warehouse.scratch(spark)
     with warehouse.registry.edit() as registry:
-        registry.views = read_table(spark, data_dir, "view_control")
         registry.members = read_table(spark, data_dir, "view_members")
+        if views:
+            registry.views = read_table(spark, data_dir, "view_control")
     return warehouse
 
 
@@ -48,14 +50,18 @@ def receipt_table(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> PeriodTable:
     """The stored receipts as a partitioned table, each row in the member that it was found in."""
-    return import_table(
-        warehouse or Warehouse.scratch(spark),
-        RECEIPTS,
-        ["receipt_id"],
-        "sold_at",
-        read_table(spark, data_dir, RECEIPTS),
-        receipt_members(spark, data_dir),
-    )
+    rows = read_table(spark, data_dir, RECEIPTS)
+    return _import_receipts(warehouse or Warehouse.scratch(spark), data_dir, rows)
+
+
+def warehouse_to_roll(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The registry, and the receipt view with its members but no rows, as a roll reads none.
+
+    The columns of the other views are not known here, so they exist in the registry alone.
+    """
+    warehouse = registered_warehouse(spark, data_dir)
+    _import_receipts(warehouse, data_dir, small_frame(spark, [], SCHEMAS[RECEIPTS]))
+    return warehouse
 
 
 def distinct_uploads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -68,3 +74,8 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows as the first batch of a new output table, and read them back."""
     spark = rows.sparkSession
     return BatchTable(spark, new_folder(spark, name)).write(numbered(0), rows)
+
+
+def _import_receipts(warehouse: Warehouse, data_dir: str, rows: DataFrame) -> PeriodTable:
+    members = receipt_members(warehouse.spark, data_dir)
+    return import_table(warehouse, RECEIPTS, ["receipt_id"], "sold_at", rows, members)

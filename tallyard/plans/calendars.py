@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.calendar import register_sql_functions
 from tallyard.operators import periods, planning, rollover
 from tallyard.operators.periods import SplitSpec
 from tallyard.plans._setting import RECEIPTS, TODAY
@@ -27,7 +28,11 @@ PERIOD_COLUMNS = ("period_start", "period_end", "period_end_excl", "member_name"
 
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and last day of the period that each statement request asks for."""
+    """The first and last day of the period that each statement request asks for.
+
+    Afterwards the session's SQL can ask the same through ``period_bounds(width, year, part)``.
+    """
+    register_sql_functions(spark)
     requests = read_table(spark, data_dir, "period_requests")
     bounds = periods.period_bounds(requests, "interval_months", "report_year", "year_part")
     return bounds.select("request_id", "start_date", "end_date")
@@ -37,8 +42,10 @@ def period_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The January-aligned period of each session, at five widths.
 
     ``midnight_match`` tells whether the session would also be found under the strict rule that
-    ends a period at 00:00:00 of its last day.
+    ends a period at 00:00:00 of its last day. Afterwards the session's SQL can ask the same
+    through ``period_lookup(width, time)``.
     """
+    register_sql_functions(spark)
     sessions = read_table(spark, data_dir, "device_sessions")
     at_widths = sessions.withColumn("interval_months", F.explode(F.lit(LOOKUP_WIDTHS)))
     return periods.period_lookup(at_widths, "created_on", "interval_months").select(

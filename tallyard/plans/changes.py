@@ -53,6 +53,19 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*PLACE, "total_cents", "effect")
 
 
+def compact_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the uploads, merge the small files that this leaves, and list the members."""
+    table = receipt_table(spark, data_dir)
+    writes.append_rows(table, distinct_uploads(spark, data_dir), ["upload_no"], job="uploads")
+    compacted = maintenance.compact_members(table, job="after-uploads")
+    return maintenance.member_files(table).select(
+        "member_name",
+        F.col("member_name").isin(compacted).alias("compacted"),
+        "row_count",
+        "write_count",
+    )
+
+
 def refile_misplaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move misplaced receipts to their right members, and return the table with each move."""
     table = receipt_table(spark, data_dir)

@@ -45,10 +45,8 @@ def ingest_loader_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_sales_to_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the queue and insert its sales into the partitioned receipt table."""
-    drained, table = run_together(
-        spark,
-        [partial(_drained, spark, data_dir, loaders.SALES), partial(receipt_table, spark, data_dir)],
-    )
+    drain = partial(_drained, spark, data_dir, loaders.SALES)
+    drained, table = run_together(spark, [drain, partial(receipt_table, spark, data_dir)])
     sales = drained.rows("Sales").withColumn("remark", F.lit(None).cast("string"))
     ledger = writes.append_rows(table, sales, ["seq", "sale_no"], job="queue")
     return ledger.select("seq", "sale_no", "receipt_id", "status", "member_name")
@@ -60,9 +58,8 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     before = first_run.quarantine().select("seq", F.col("outcome").alias("old_outcome"))
     with_refunds = DEVICE_SETTINGS.with_loader(Loader("Refunds"))
     after = Listener(spark, first_run.folder, with_refunds).replay()
-    return after.join(before, "seq").select(
-        "seq", "conversation_id", "old_outcome", F.col("outcome").alias("new_outcome"), "destination"
-    )
+    both = after.withColumnRenamed("outcome", "new_outcome").join(before, "seq")
+    return both.select("seq", "conversation_id", "old_outcome", "new_outcome", "destination")
 
 
 def conversation_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +84,8 @@ def error_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the listener's failures and the refused split requests to the existing error log."""
     history = read_table(spark, data_dir, "app_log").withColumnRenamed("log_id", "source_id")
-    endings = conversations.find_endings(judge_messages(read_queue(spark, data_dir), DEVICE_SETTINGS))
+    judged = judge_messages(read_queue(spark, data_dir), DEVICE_SETTINGS)
+    failures = conversations.failure_log_entries(conversations.find_endings(judged))
     refusals = refused_requests(read_table(spark, data_dir, "split_requests")).select(
         F.lit("split").alias("origin"),
         F.col("split_id").alias("source_id"),
@@ -96,9 +94,7 @@ def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     log = ErrorLog(spark, new_folder(spark, "error_log"))
     log.append("history", history.withColumn("origin", F.lit("old")))
-    log.append_missing(
-        conversations.failure_log_entries(endings).unionByName(refusals, allowMissingColumns=True)
-    )
+    log.append_missing(failures.unionByName(refusals, allowMissingColumns=True))
     return log.read().select("origin", "source_id", "module_name", "log_text")
 
 
@@ -112,6 +108,11 @@ def load_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(_loaded(spark, data_dir, loaders.SALE_LINES), "sale_lines")
 
 
+def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every battery and signal reading in the queue as a typed row."""
+    return stored(_loaded(spark, data_dir, loaders.STATUS), "status_readings")
+
+
 def merge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the shifts that devices report into the session table, setting aside unusable ones."""
     reports = stored(_loaded(spark, data_dir, loaders.SESSIONS), "session_reports")

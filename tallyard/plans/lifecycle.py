@@ -11,7 +11,13 @@ from tallyard.functions.values import or_zero
 from tallyard.operators import maintenance, rollover, split, writes
 from tallyard.operators.periods import SplitSpec
 from tallyard.operators.rollover import HALF_YEAR
-from tallyard.plans._setting import TODAY, receipt_table, registered_warehouse, warehouse_with
+from tallyard.plans._setting import (
+    TODAY,
+    receipt_table,
+    registered_warehouse,
+    warehouse_to_roll,
+    warehouse_with,
+)
 from tallyard.plans.splits import ORDER_HALF_YEARS
 from tallyard.session import small_frame
 from tallyard.sources.registry import member_frame
@@ -21,7 +27,7 @@ RETENTION_MONTHS = 18
 
 def roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every due view its next half-year, and return the registry afterwards."""
-    warehouse = registered_warehouse(spark, data_dir)
+    warehouse = warehouse_to_roll(spark, data_dir)
     gained = rollover.roll_forward(warehouse, TODAY, months=HALF_YEAR)
     registry = warehouse.registry.current()
     return (
@@ -39,7 +45,7 @@ def roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make up for missed rolls in one run, and list every half-year that a view gains."""
-    warehouse = registered_warehouse(spark, data_dir)
+    warehouse = warehouse_to_roll(spark, data_dir)
     return rollover.roll_forward(warehouse, TODAY, months=HALF_YEAR, catch_up=True).select(
         "view_id",
         F.col("period_no").alias("round_no"),
@@ -52,7 +58,7 @@ def roll_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provision_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the receipt members up to the end of 2017 ahead of time, and list all members."""
-    table = receipt_table(spark, data_dir)
+    table = receipt_table(spark, data_dir, registered_warehouse(spark, data_dir, views=False))
     wanted = SplitSpec(HALF_YEAR, date(2015, 7, 1), date(2018, 1, 1)).members(table.name)
     new = [member.member_name for member in rollover.provision_periods(table, wanted)]
     name = F.col("member_name")

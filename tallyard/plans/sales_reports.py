@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.functions.calendar import register_sql_functions
 from tallyard.operators import sketches, takings
 from tallyard.operators.loaders import DEVICE_SETTINGS, SALES, load_entity
 from tallyard.operators.takings import RECEIPT_KEY
@@ -11,6 +12,15 @@ from tallyard.plans._setting import RECEIPTS, distinct_uploads, receipt_members,
 from tallyard.sources.scratch import new_folder
 from tallyard.sources.tables import read_queue, read_table
 
+MIDNIGHT_GAP_TAKINGS = """
+    SELECT start_date, end_date, count(*) AS receipt_count,
+        coalesce(sum(total_cents), 0) AS total_cents,
+        count_if(sold_at > end_date) AS lost_count,
+        coalesce(sum(total_cents) FILTER (WHERE sold_at > end_date), 0) AS lost_cents
+    FROM {receipts} JOIN LATERAL period_lookup(3, sold_at)
+    GROUP BY start_date, end_date
+"""
+
 
 def period_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested statement: a device's receipts, takings and selling days in a period."""
@@ -24,6 +34,12 @@ def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return takings.period_rollup(read_table(spark, data_dir, RECEIPTS), devices)
 
 
+def midnight_gap_takings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, the takings that a report loses by ending it at midnight of its last day."""
+    register_sql_functions(spark)
+    return spark.sql(MIDNIGHT_GAP_TAKINGS, receipts=read_table(spark, data_dir, RECEIPTS))
+
+
 def session_takings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The takings of every work shift, including receipts that fell into another member."""
     sessions = read_table(spark, data_dir, "device_sessions")
@@ -32,7 +48,8 @@ def session_takings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much still arrives for each receipt member after its period is over."""
-    uploads = distinct_uploads(spark, data_dir, "received_at", "sold_at", "device_id", "total_cents")
+    needed = ("received_at", "sold_at", "device_id", "total_cents")
+    uploads = distinct_uploads(spark, data_dir, *needed)
     return takings.late_uploads(uploads, receipt_members(spark, data_dir))
 
 

@@ -36,15 +36,17 @@ class RehearsedFailure(RuntimeError):
 
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the sessions into months, publish them under their name and list the members."""
-    warehouse = warehouse_with(spark, data_dir, "device_sessions")
-    table = split.split_table(
-        warehouse, "device_sessions", ["session_id"], "created_on", SESSION_MONTHS
-    )
-    return split.manifest(table).withColumnsRenamed(
+    return split.manifest(_split_sessions(spark, data_dir, SESSION_MONTHS)).withColumnsRenamed(
         {"first_time": "first_created_on", "last_time": "last_created_on"}
     )
 
 
+def verify_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the sessions into months, and prove each member equal to its share of the backup."""
+    table = _split_sessions(spark, data_dir, SESSION_MONTHS)
+    return split.verify_split(table, table.warehouse.read(split.backup_name(table.name)))
+
+
 def rows_left_behind(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that the monthly split leaves only in the backup, and why."""
     sessions = read_table(spark, data_dir, "device_sessions")
@@ -99,13 +101,16 @@ def union_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the sessions into quarters and read four and a half months from just two members."""
-    warehouse = warehouse_with(spark, data_dir, "device_sessions")
-    quarters = SplitSpec(3, date(2014, 2, 1), date(2016, 8, 1))
-    table = split.split_table(warehouse, "device_sessions", ["session_id"], "created_on", quarters)
+    table = _split_sessions(spark, data_dir, SplitSpec(3, date(2014, 2, 1), date(2016, 8, 1)))
     found = split.read_range(table, datetime(2015, 3, 15, 12), datetime(2015, 8, 1))
     return found.select("session_id", "created_on", "device_id", "train_no", "member_name")
 
 
+def _split_sessions(spark: SparkSession, data_dir: str, spec: SplitSpec) -> PeriodTable:
+    warehouse = warehouse_with(spark, data_dir, "device_sessions")
+    return split.split_table(warehouse, "device_sessions", ["session_id"], "created_on", spec)
+
+
 def _split_and_report(
     warehouse: Warehouse, spec: SplitSpec, name: str, key_column: str, date_column: str
 ) -> DataFrame:

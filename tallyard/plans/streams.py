@@ -35,7 +35,8 @@ def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each data body once, dropping the copies that devices send again."""
     passed = _over_queue(ingest.DropResentStream(spark, new_folder(spark, "passed")), data_dir)
-    return passed.select("seq", "conversation_id", "enqueued_at", F.length("body").alias("body_chars"))
+    body_chars = F.length("body").alias("body_chars")
+    return passed.select("seq", "conversation_id", "enqueued_at", body_chars)
 
 
 def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

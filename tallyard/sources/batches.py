@@ -1,14 +1,14 @@
 """Parquet outputs that are safe to write twice.
 
 Every attempt at a batch goes to a folder of its own and counts only once its marker file exists.
-A stopped write is never seen, a repeated one does nothing, and nothing is overwritten or renamed,
+A stopped write is never seen, a repeated one does nothing, and no batch is overwritten or renamed,
 so the same holds on object stores.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -30,18 +30,6 @@ class BatchTable:
         self.spark = spark
         self.path = path
 
-    def names(self) -> list[str]:
-        """The finished batches, in name order."""
-        return sorted(self._folders("*"))
-
-    def folder(self, batch: str) -> str | None:
-        """Where a batch's files lie, or None if it is not finished."""
-        return self._folders(quote(batch, safe="")).get(batch)
-
-    def has(self, batch: str) -> bool:
-        """Whether a batch is finished."""
-        return self.folder(batch) is not None
-
     def write(
         self,
         batch: str,
@@ -50,62 +38,74 @@ class BatchTable:
         notes: Mapping[str, object] | None = None,
     ) -> DataFrame:
         """Write a batch unless it is there already, and return the batch as it is stored."""
-        if not self.has(batch):
-            folder = self._attempt(quote(batch, safe=""), uuid4().hex[:12])
-            rows.write.partitionBy(*partition_by).parquet(folder)
-            header = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
-            files.write_text(self.spark, f"{folder}/_batch.json", json.dumps(header))
-            files.write_text(self.spark, f"{folder}/_FINISHED")
-        return self.read_batch(batch)
+        if self.has(batch):
+            return self.read([batch])
+        folder = self._attempt(batch, uuid4().hex[:12])
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        header = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
+        files.write_text(self.spark, f"{folder}/_batch.json", json.dumps(header))
+        files.write_text(self.spark, f"{folder}/_FINISHED")
+        return self._scan([folder], rows.schema)
+
+    def read(self, batches: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all."""
+        folders = list(self._folders().values() if batches is None else map(self.folder, batches))
+        if not folders or None in folders:
+            raise FileNotFoundError(f"there is no such finished batch in {self.path}")
+        return self._scan(folders, StructType.fromJson(self._header(folders[-1])["schema"]))
+
+    def has(self, batch: str) -> bool:
+        """Whether a batch is finished."""
+        return self.folder(batch) is not None
+
+    def folder(self, batch: str) -> str | None:
+        """Where a batch's files lie, or None if it is not finished."""
+        return self._folders(batch).get(batch)
 
     def notes(self, batch: str) -> dict:
         """What the writer noted about a batch."""
         return self._header(self.folder(batch))["notes"]
 
+    def backwards(self, pattern: str = "*") -> Iterator[str]:
+        """The finished batches, last name first. Only those that are taken are looked into."""
+        for path in files.find_backwards(self.spark, f"{self.path}/tallyard_batch={pattern}"):
+            if self.has(batch := unquote(path.rpartition("=")[2])):
+                yield batch
+
+    def last(self, pattern: str = "*") -> str | None:
+        """The finished batch with the last name, if there is any."""
+        return next(self.backwards(pattern), None)
+
+    def next_number(self) -> str:
+        """The name that follows the last :func:`numbered` batch."""
+        last = self.last("[0-9]" * len(numbered(0)))
+        return numbered(int(last) + 1 if last else 0)
+
     def mark_applied(self, batch: str) -> None:
-        """Record that the changes which a batch describes have been carried out."""
+        """Record that everything which follows from a batch has been carried out."""
         files.write_text(self.spark, f"{self.folder(batch)}/_APPLIED")
 
     def is_applied(self, batch: str) -> bool:
         """Whether a batch was marked as applied."""
-        return bool(self._folders(quote(batch, safe=""), "_APPLIED"))
+        return bool(self._folders(batch, "_APPLIED"))
 
     def unapplied(self) -> list[str]:
         """The finished batches that were not marked as applied."""
-        return sorted(self._folders("*").keys() - self._folders("*", "_APPLIED").keys())
-
-    def since_last(self, note: str) -> list[str]:
-        """The batches from the last one that has a note on; all of them if none has it."""
-        names = self.names()
-        for position in reversed(range(len(names))):
-            if self.notes(names[position]).get(note):
-                return names[position:]
-        return names
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows of one batch."""
-        return self._read(list(self._folders(quote(batch, safe="")).values()))
+        return sorted(self._folders().keys() - self._folders(marker="_APPLIED").keys())
 
-    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        folders = self._folders("*")
-        return self._read([folders[name] for name in (folders if batches is None else batches)])
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"there is no finished batch to read in {self.path}")
-        schema = StructType.fromJson(self._header(folders[-1])["schema"])
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).to(schema.toNullable())
 
     def _header(self, folder: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{folder}/_batch.json"))
 
-    def _attempt(self, batch: str, attempt: str) -> str:
-        return f"{self.path}/tallyard_batch={batch}/tallyard_attempt={attempt}"
+    def _attempt(self, batch: str | None, attempt: str) -> str:
+        name = "*" if batch is None else quote(batch, safe="")
+        return f"{self.path}/tallyard_batch={name}/tallyard_attempt={attempt}"
 
-    def _folders(self, pattern: str, marker: str = "_FINISHED") -> dict[str, str]:
-        markers = files.find(self.spark, f"{self._attempt(pattern, '*')}/{marker}")
+    def _folders(self, batch: str | None = None, marker: str = "_FINISHED") -> dict[str, str]:
+        markers = files.find(self.spark, f"{self._attempt(batch, '*')}/{marker}")
         folders = [path.rpartition("/")[0] for path in markers]
         return {unquote(path.split("/")[-2].partition("=")[2]): path for path in folders}
 
@@ -123,7 +123,7 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = 32,
+        fold_every: int = 100,
     ):
         self.batches = BatchTable(spark, path)
         self.merge = merge
@@ -131,7 +131,7 @@ class MergedTable:
 
     def update(self, batch: str, changes: DataFrame) -> None:
         """Apply changes, one row per key, at most once. Batch names must ascend."""
-        live = self.batches.since_last("whole")
+        live = self.live_batches()
         if len(live) < self.fold_every:
             self.batches.write(batch, changes)
         else:
@@ -143,6 +143,15 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self.batches.since_last("whole")
+        live = self.live_batches()
         rows = self.batches.read(live)
         return rows if len(live) == 1 else self.merge(rows)
+
+    def live_batches(self) -> list[str]:
+        """The last whole table and the changes after it."""
+        live = []
+        for batch in self.batches.backwards():
+            live.insert(0, batch)
+            if self.batches.notes(batch).get("whole"):
+                break
+        return live

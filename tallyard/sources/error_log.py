@@ -25,7 +25,7 @@ class ErrorLog:
 
     def read(self) -> DataFrame:
         """All entries."""
-        return self.batches.read() if self.batches.names() else self._no_entries()
+        return self.batches.read() if self.batches.last() else self._no_entries()
 
     def append(self, batch: str, entries: DataFrame) -> None:
         """Add a batch of entries once. A missing time is now; other missing columns are null."""

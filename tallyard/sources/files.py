@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
@@ -14,6 +15,13 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def find_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Like :func:`find`, last name first, and cheap to abandon after a few."""
+    system, location = _locate(spark, pattern)
+    for status in reversed(system.globStatus(location) or ()):
+        yield status.getPath().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     system, location = _locate(spark, path)

@@ -16,6 +16,9 @@ from tallyard.sources.batches import BatchTable
 from tallyard.sources.registry import MAX_MEMBERS, Layout
 from tallyard.sources.warehouse import Warehouse
 
+# Spark stores an empty partition value under this name, and reads it back as null.
+BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def by_member(rows: DataFrame) -> DataFrame:
     """Cluster rows for writing. Spark splits a large member over as many tasks as it needs."""
@@ -72,7 +75,7 @@ class PeriodTable:
     @property
     def columns(self) -> list[str]:
         """The columns that the view shows."""
-        return [name for name in self.rows().columns if name != "member_name"]
+        return self.warehouse.read(self.layout.storage).drop("member_name").columns
 
     def refresh(self) -> None:
         """Follow the registry to the present storage, and finish what a stopped job left undone."""
@@ -87,7 +90,7 @@ class PeriodTable:
         """The members that exist in the storage table, empty and unlisted ones too."""
         partitions = self.spark.sql(f"SHOW PARTITIONS {self._storage}")
         specs = collect_bounded(partitions, MAX_MEMBERS, f"members in {self.name}")
-        return [unquote(spec.removeprefix("member_name=")) for (spec,) in specs]
+        return [_member_in(spec) for (spec,) in specs]
 
     def home(self, members: Sequence[Member], time: str | None = None) -> Column:
         """The member that a row belongs in, by its date column or by another column."""
@@ -99,8 +102,11 @@ class PeriodTable:
 
     def rows(self, names: Iterable[str] | None = None) -> DataFrame:
         """Stored rows with their ``member_name``; given names, no other member is touched."""
-        rows = self.warehouse.read(self.layout.storage)
-        return rows if names is None else rows.where(F.col("member_name").isin(list(names)))
+        rows, member = self.warehouse.read(self.layout.storage), F.col("member_name")
+        if names is not None:
+            names = list(names)
+            rows = rows.where(member.isin(names) | (member.isNull() & F.lit("" in names)))
+        return rows.withColumn("member_name", F.coalesce(member, F.lit("")))
 
     def ledger(self, kind: str) -> BatchTable:
         """Where jobs of one kind record what they decided, one batch per job."""
@@ -167,7 +173,7 @@ class PeriodTable:
 
     def _member_folders(self, folder: str) -> dict[str, str]:
         paths = files.find(self.spark, f"{folder}/member_name=*")
-        return {unquote(path.rpartition("/member_name=")[2]): path for path in paths}
+        return {_member_in(path): path for path in paths}
 
     def _add_partitions(self, clauses: Sequence[str]) -> None:
         if clauses:
@@ -178,4 +184,9 @@ class PeriodTable:
 
 
 def _partition(name: str) -> str:
-    return f"PARTITION (member_name = {literal(name)})"
+    return f"PARTITION (member_name = {literal(name or BLANK_PARTITION)})"
+
+
+def _member_in(partition_path: str) -> str:
+    name = unquote(partition_path.rpartition("=")[2])
+    return "" if name == BLANK_PARTITION else name

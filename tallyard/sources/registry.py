@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tallyard.functions.calendar import Member
 from tallyard.functions.values import or_zero
 from tallyard.session import collect_bounded, small_frame
-from tallyard.sources.batches import BatchTable, numbered
+from tallyard.sources.batches import BatchTable
 from tallyard.sources.tables import SCHEMAS
 
 # A view's calendar goes into query plans and DDL, so its size is checked wherever it is fetched.
@@ -108,10 +108,10 @@ class Registry:
 
     def current(self) -> Snapshot:
         """The snapshot in force; later changes do not affect it."""
-        versions = self.snapshots.names()
-        if not versions:
+        version = self.snapshots.last()
+        if version is None:
             return Snapshot(*(small_frame(self.spark, [], ddl) for ddl in SECTIONS.values()))
-        stored = self.snapshots.read_batch(versions[-1])
+        stored = self.snapshots.read([version])
         return Snapshot(
             *(
                 stored.where(F.col("section") == section).select(StructType.fromDDL(ddl).names)
@@ -127,9 +127,7 @@ class Registry:
             yield snapshot
             sections = [getattr(snapshot, s).withColumn("section", F.lit(s)) for s in SECTIONS]
             rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
-            versions = self.snapshots.names()
-            version = int(versions[-1]) + 1 if versions else 0
-            self.snapshots.write(numbered(version), rows.hint("rebalance"))
+            self.snapshots.write(self.snapshots.next_number(), rows.hint("rebalance"))
 
     def members(self, view_name: str) -> list[Member]:
         """A view's calendar, in time order."""
@@ -140,12 +138,12 @@ class Registry:
         return self._entry(view_name)[0]
 
     def _entry(self, view_name: str) -> tuple[Layout | None, list[Member]]:
-        versions = self.snapshots.names()
-        return self._fetch_once(versions[-1], view_name) if versions else (None, [])
+        version = self.snapshots.last()
+        return self._fetch_once(version, view_name) if version else (None, [])
 
     def _fetch(self, version: str, view_name: str) -> tuple[Layout | None, list[Member]]:
         wanted = (F.col("view_name") == view_name) & (F.col("section") != "views")
-        own = self.snapshots.read_batch(version).where(wanted)
+        own = self.snapshots.read([version]).where(wanted)
         rows = collect_bounded(own, MAX_MEMBERS + 1, f"registry entries for {view_name}")
 
         def records(section: str, record: type) -> list:

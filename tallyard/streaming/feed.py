@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from tallyard.sources.scratch import new_folder
 from tallyard.streaming.job import StreamJob
 
+# Small row groups let a delivery of a few files be read by many tasks.
+ROW_GROUP_BYTES = 4 << 20
+
 
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
@@ -41,6 +44,6 @@ def play_back(job: StreamJob, rows: DataFrame, position: str, deliveries: int =
     """
     inbox = new_folder(job.spark, "inbox")
     for part in ascending_parts(rows, position, deliveries):
-        part.write.mode("append").parquet(inbox)
+        part.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(inbox)
         job.start(read_inbox(job.spark, inbox, rows.schema)).awaitTermination()
     return job.result()

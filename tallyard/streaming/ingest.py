@@ -42,8 +42,7 @@ class ListenerStream(StreamJob):
         return alongside(judged, _running_endings(judged))
 
     def save(self, rows: DataFrame, batch: str) -> None:
-        judged, endings = apart(rows)
-        self.listener.save(batch, conversations.settle(judged, endings))
+        self.listener.save(batch, *apart(rows))
 
     def result(self) -> DataFrame:
         return self.listener.outcomes()

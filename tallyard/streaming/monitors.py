@@ -67,7 +67,7 @@ class HourlyOutcomesStream(StreamJob):
         return self.hours.read().drop("tick")
 
     def _newest_tick(self) -> int | None:
-        live = self.hours.batches.since_last("whole")
+        live = self.hours.live_batches()
         return self.hours.batches.read(live).agg(F.max("tick")).first()[0] if live else None
 
     @classmethod
@@ -112,7 +112,7 @@ class ErrorContextStream(StreamJob):
 
     def _months_asked(self, errors: DataFrame) -> Column:
         time = F.col("enqueued_at")
-        span = F.sequence(calendar.month_index(time - F.lit(self.window)), calendar.month_index(time))
+        span = F.sequence(*map(calendar.month_index, (time - F.lit(self.window), time)))
         months = errors.select(F.explode(span)).distinct()
         asked = collect_bounded(months, calendar.CALENDAR_MONTHS, "months")
         return F.col("month").isin([month for (month,) in asked])

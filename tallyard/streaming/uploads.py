@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.functions import calendar
 from tallyard.functions.calendar import Member
 from tallyard.functions.values import or_no_value, total
-from tallyard.operators.rollover import HALF_YEAR, LEAD_DAYS, provision_periods
+from tallyard.operators.rollover import HALF_YEAR, LEAD_DAYS, periods_needed
 from tallyard.operators.takings import RECEIPT_KEY
 from tallyard.operators.writes import decide_appends, store_appends
 from tallyard.session import collect_bounded
@@ -60,8 +59,8 @@ class AppendAndRollStream(StreamJob):
 
     def _unseen(self, uploads: DataFrame, batch: str) -> DataFrame:
         """Leave out repeats of uploads that an earlier batch has judged."""
-        for earlier in reversed([name for name in self.ledger.names() if name < batch]):
-            (last,) = self.ledger.read_batch(earlier).agg(F.max("upload_no")).first()
+        for earlier in (name for name in self.ledger.backwards() if name < batch):
+            (last,) = self.ledger.read([earlier]).agg(F.max("upload_no")).first()
             if last is not None:
                 return uploads.where(F.col("upload_no") > last)
         return uploads
@@ -70,10 +69,10 @@ class AppendAndRollStream(StreamJob):
         """The members that this batch adds, each with the first upload that finds it there."""
         if not members:
             return {}
-        last_day = max(m.range_end for m in members) - timedelta(days=1)
+        last_day = calendar.last_covered_day(members)
         covered = calendar.month_of(last_day)
         horizon = F.date_add(F.to_date("received_at"), self.lead_days)
-        needed = F.greatest(F.ceil((calendar.month_index(horizon) - covered) / self.months), F.lit(1))
+        needed = periods_needed(calendar.month_index(horizon) - covered, self.months)
         demands = uploads.where(horizon > F.lit(last_day)).groupBy(needed).agg(F.min("upload_no"))
 
         openings: dict[Member, int] = {}
@@ -89,7 +88,9 @@ class PeriodTotalsStream(StreamJob):
     """Keeps takings per month and pay method; uploads may come in any order, and again.
 
     A ledger records, per batch, each key's new winning upload and the one that it displaced. The
-    totals change by the difference, so they are never recomputed.
+    totals change by the difference, so they are never recomputed. Spark's state store cannot tell
+    what an aggregate was before a batch, so the ledger is searched instead, in the years of sale
+    that the batch touches.
     """
 
     FIGURES = ("receipt_count", "total_cents", "refund_count")
@@ -105,14 +106,15 @@ class PeriodTotalsStream(StreamJob):
 
     def save(self, rows: DataFrame, batch: str) -> None:
         newest = rows.groupBy(*RECEIPT_KEY).agg(F.max("upload").alias("upload"))
-        earlier = self.winners.read() if self.winners.names() else newest.limit(0)
         displaced = (
-            earlier.join(newest, RECEIPT_KEY, "left_semi")
+            self._earlier_winners(rows)
+            .join(newest, RECEIPT_KEY, "left_semi")
             .groupBy(*RECEIPT_KEY)
             .agg(F.max("upload").alias("displaced"))
         )
         wins = F.isnull("displaced") | (F.col("upload.upload_no") > F.col("displaced.upload_no"))
-        changed = self.winners.write(batch, newest.join(displaced, RECEIPT_KEY, "left").where(wins))
+        changed = newest.join(displaced, RECEIPT_KEY, "left").where(wins)
+        changed = self.winners.write(batch, changed.withColumn("year", F.year("sold_at")), ["year"])
 
         sides = F.create_map(F.lit(1), "upload", F.lit(-1), "displaced")
         sign, cents = F.col("sign"), F.col("side.total_cents")
@@ -132,6 +134,13 @@ class PeriodTotalsStream(StreamJob):
     def result(self) -> DataFrame:
         return self.totals.read().where(F.col("receipt_count") > 0)
 
+    def _earlier_winners(self, rows: DataFrame) -> DataFrame:
+        if self.winners.last() is None:
+            return rows.limit(0)
+        years = rows.select(F.year("sold_at")).distinct()
+        touched = [year for (year,) in collect_bounded(years, calendar.LAST_YEAR, "years")]
+        return self.winners.read().where(F.col("year").isin(touched))
+
     @classmethod
     def _add_up(cls, shares: DataFrame) -> DataFrame:
         return shares.groupBy("month_start", "pay_method").agg(

@@ -18,7 +18,10 @@ import pyarrow.parquet as pq
 from tallyard.sources.tables import SCHEMAS
 from tests.support import DATA, END, ERROR
 
-ALL_SCHEMAS = {**SCHEMAS, "orders": "o_orderkey bigint, o_totalprice double, o_orderdate timestamp_ntz"}
+ALL_SCHEMAS = {
+    **SCHEMAS,
+    "orders": "o_orderkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
+}
 
 INT_MAX = 2**31 - 1
 DEVICES = [777, 777, 777, 0, 1, 2, 3, 4, 99, None]
@@ -31,8 +34,10 @@ RECEIPT_MEMBERS = [
     ("stored_receipts_2015_07_12", date(2015, 7, 1), date(2016, 1, 1)),
     ("stored_receipts_2016_01_06", date(2016, 1, 1), date(2016, 6, 20)),
 ]
+UNLISTED_MEMBERS = ["import", "Import", "other_2014_01_06", "Übernahme", ""]
 
-# Deliberately corrupted bodies.
+# Deliberately corrupted times and bodies.
+BAD_TIMES = ("2016-02-30T00:00:00", "2016-01-01 00:00:00", "2016-01-01T24:00:00", "2016-01-01")
 BROKEN_BODIES = [
     None,
     "",
@@ -105,7 +110,7 @@ class _Maker:
         for _ in self.numbers[::2]:
             key = self.key()
             homes = [name for name, start, end in RECEIPT_MEMBERS if start <= key[1].date() < end]
-            anywhere = [name for name, _, _ in RECEIPT_MEMBERS[1:]] + ["import", "other_2014_01_06"]
+            anywhere = [name for name, _, _ in RECEIPT_MEMBERS[1:]] + UNLISTED_MEMBERS
             member = self.mostly(self.pick(*homes or anywhere), *anywhere, chance=0.3)
             rows[key, member] = (*key, *self.receipt_values(), member)
         return rows.values()
@@ -179,7 +184,8 @@ class _Maker:
 
     def device_sessions(self):
         for number in self.numbers:
-            created, closed = (self.mostly(self.moment(), None, datetime(2036, 2, 29)) for _ in "ab")
+            created = self.mostly(self.moment(), None, datetime(2036, 2, 29))
+            closed = self.mostly(self.moment(), None, datetime(2036, 2, 29))
             stops = self.pick(None, [], ["A", None])
             yield number, created, self.pick(*DEVICES), closed, 5, Decimal("1.50"), stops, None
 
@@ -198,7 +204,8 @@ class _Maker:
 
     def dialog_endpoints(self):
         for number, handle in enumerate(["hot", *self.handles]):
-            retry_of = self.mostly(self.handles[number - 2], None, handle, "hot", *self.handles[::40])
+            odd_links = (None, handle, "hot", *self.handles[::40])
+            retry_of = self.mostly(self.handles[number - 2], *odd_links)
             expires = self.pick(None, datetime(2016, 7, 22), self.moment())
             link = self.pick("wifi", "radio", None)
             if self.mostly(True, False, chance=0.04):
@@ -235,7 +242,8 @@ class _Maker:
     def data_body(self, faults: float) -> str | None:
         odd_ids = ["", " \n", " +3 ", "-0", "7<x>7</x>&#55;", "<![CDATA[2]]>", "4" + " " * 49 + "x"]
         bad_ids = ["4.2", "2147483648", "٤", "1 2", " 1", "+"]
-        device = self.mostly(self.mostly(self.pick(*DEVICES[:-1]), *odd_ids), *bad_ids, chance=faults)
+        readable = self.mostly(self.pick(*DEVICES[:-1]), *odd_ids)
+        device = self.mostly(readable, *bad_ids, chance=faults)
         params = f"<Params><Unit>{device}</Unit><DeviceID>5</DeviceID></Params>"
         parts = [
             self.mostly(params, "", f"<p:Params/>{params}", f"{params}<Params><D>x</D></Params>"),
@@ -247,9 +255,8 @@ class _Maker:
 
     def payload(self, faults: float) -> str:
         def element(name, children=(), **values):
-            spelled = "".join(
-                f' {key}="{value}"' for key, value in values.items() if self.mostly(1, 0, chance=faults)
-            )
+            present = [key for key in values if self.mostly(True, False, chance=faults)]
+            spelled = "".join(f' {key}="{values[key]}"' for key in present)
             name = self.mostly(name, f"v:{name}")
             return f"<{name}{spelled}>{''.join(children)}</{name}>"
 
@@ -258,9 +265,8 @@ class _Maker:
             return self.mostly(value, *odd, chance=faults)
 
         def time(value=None):
-            odd = ("2016-02-30T00:00:00", "2016-01-01 00:00:00", "2016-01-01T24:00:00", "2016-01-01")
             value = value or self.pick(*self.sale_times)
-            return self.mostly(value.isoformat(timespec="seconds"), *odd, chance=faults)
+            return self.mostly(value.isoformat(timespec="seconds"), *BAD_TIMES, chance=faults)
 
         def several(make):
             return [make() for _ in range(self.random.randrange(4))] + [self.mostly("", "<Note/>")]

@@ -45,7 +45,8 @@ class Node:
         return "".join(part if isinstance(part, str) else part.text for part in self.content)
 
     def children(self, name=None):
-        return [part for part in self.content if isinstance(part, Node) and name in (None, part.name)]
+        elements = (part for part in self.content if isinstance(part, Node))
+        return [element for element in elements if name in (None, element.name)]
 
     def integer(self, attribute):
         return integer(self.attributes.get(attribute))
@@ -279,7 +280,8 @@ def audit_device_ids(data_dir):
 
 
 def dispatch(data_dir):
-    return [(m.seq, m.entity, m.device_id, m.body) for m in judged(data_dir) if m.outcome == "routed"]
+    routed = (m for m in judged(data_dir) if m.outcome == "routed")
+    return [(m.seq, m.entity, m.device_id, m.body) for m in routed]
 
 
 def ingest_batch(data_dir):
@@ -292,7 +294,8 @@ ingest_stream = ingest_batch
 
 def ingest_loader_failures(data_dir):
     for m in consumed(data_dir, strict=True):
-        saved = m.payloads[0].children("Sale") if (m.outcome, m.entity) == ("routed", "Sales") else []
+        has_sales = (m.outcome, m.entity) == ("routed", "Sales")
+        saved = m.payloads[0].children("Sale") if has_sales else []
         yield m.seq, m.conversation_id, m.outcome, len(saved)
 
 
@@ -363,9 +366,25 @@ def load_sale_lines(data_dir):
             yield m.seq, number, place, sale.integer("id"), *values, balanced
 
 
+def load_status(data_dir):
+    return _readings(consumed(data_dir))
+
+
+def _readings(messages):
+    return [
+        (m.device_id, status.time("at"), m.seq, status.integer("battery"), status.integer("signal"))
+        for m in messages
+        if (m.outcome, m.entity) == ("routed", "Status") and m.device_id is not None
+        if (status := m.payloads[0]).time("at")
+    ]
+
+
 def merge_sessions(data_dir):
     stored = by_key(data_dir, "device_sessions")
-    table = {k: (s["created_on"], s["closed_on"], s["device_id"], "kept") for k, s in stored.items()}
+    table = {
+        key: (row["created_on"], row["closed_on"], row["device_id"], "kept")
+        for key, row in stored.items()
+    }
     for m, _, report in loaded_children(data_dir, "Sessions", "Session"):
         if (key := report.integer("id")) is not None:
             origin = "updated" if key in stored else "inserted"
@@ -391,7 +410,8 @@ class ReceiptView:
     def __init__(self, data_dir):
         listed = read_records(data_dir, "view_members")
         self.members = [tuple(m.values()) for m in listed if m["view_name"] == "stored_receipts"]
-        self.keys = {(r["receipt_id"], r["sold_at"]) for r in read_records(data_dir, "stored_receipts")}
+        stored = read_records(data_dir, "stored_receipts")
+        self.keys = {(row["receipt_id"], row["sold_at"]) for row in stored}
 
     def insert(self, receipt_id, sold_at):
         if None in (receipt_id, sold_at):
@@ -443,7 +463,8 @@ def reconcile_sales(data_dir):
 def poison_runs(data_dir):
     for failing, messages in groupby(judged(data_dir), lambda m: m.outcome in FAILURES):
         if failing and len(run := list(messages)) >= 5:
-            yield run[0].seq, run[-1].seq, len(run), len({m.conversation_id for m in run}), run[4].seq
+            handles = {m.conversation_id for m in run}
+            yield run[0].seq, run[-1].seq, len(run), len(handles), run[4].seq
 
 
 def failure_rates(data_dir):
@@ -451,7 +472,8 @@ def failure_rates(data_dir):
 
     def group(m):
         endpoint = endpoints.get(m.conversation_id, {})
-        labels = (devices.get(endpoint.get("peer_id"), {}).get("firmware"), endpoint.get("link_kind"))
+        device = devices.get(endpoint.get("peer_id"), {})
+        labels = (device.get("firmware"), endpoint.get("link_kind"))
         quarter = date(m.enqueued_at.year, (m.enqueued_at.month - 1) // 3 * 3 + 1, 1)
         return quarter, *("(none)" if label is None else label for label in labels)
 
@@ -480,12 +502,7 @@ def stale_conversations(data_dir):
 
 
 def stream_device_status(data_dir):
-    readings = [
-        (m.device_id, status.time("at"), m.seq, status.integer("battery"), status.integer("signal"))
-        for m in judged(data_dir)
-        if (m.outcome, m.entity) == ("routed", "Status") and m.device_id is not None
-        if (status := m.payloads[0]).time("at")
-    ]
+    readings = _readings(judged(data_dir))
     return [(*max(own), len(own)) for own in grouped(readings, lambda reading: reading[0]).values()]
 
 

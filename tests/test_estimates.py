@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.functions.calendar import first_day
+from tallyard.functions.times import SECOND
 from tallyard.operators import conversations, planning, risk, sketches
 from tallyard.plans import calendars, monitoring, sales_reports
 from tallyard.session import small_frame
@@ -22,7 +23,8 @@ from tests.support import assert_same_rows, read_records, rows_of
 
 
 def test_distinct_counts_are_close(spark, data_dir):
-    estimates = {row[:2]: row[2:] for row in rows_of(sales_reports.approx_period_distincts(spark, data_dir))}
+    found = rows_of(sales_reports.approx_period_distincts(spark, data_dir))
+    estimates = {row[:2]: row[2:] for row in found}
     receipts = read_records(data_dir, "stored_receipts")
 
     def period(use):
@@ -48,12 +50,12 @@ def test_sketches_of_large_overlapping_months_merge(spark):
 
 
 def test_lag_percentiles_have_the_right_rank(spark, data_dir):
-    uploads = [upload for upload in by_key(data_dir, "receipt_uploads").values() if upload["sold_at"]]
+    uploads = [row for row in by_key(data_dir, "receipt_uploads").values() if row["sold_at"]]
     months = grouped(uploads, lambda upload: month(upload["received_at"]))
     found = rows_of(sales_reports.approx_upload_lag(spark, data_dir))
     assert_same_rows([row[:2] for row in found], [(m, pct) for m in months for pct in (50, 90, 99)])
     for start, pct, count, lag in found:
-        lags = sorted((u["received_at"] - u["sold_at"]) // timedelta(seconds=1) for u in months[start])
+        lags = sorted((u["received_at"] - u["sold_at"]) // SECOND for u in months[start])
         assert count == len(lags) and lag in lags
         assert bisect_left(lags, lag) <= (pct / 100 + 0.005) * count
         assert bisect_right(lags, lag) >= (pct / 100 - 0.005) * count
@@ -61,7 +63,8 @@ def test_lag_percentiles_have_the_right_rank(spark, data_dir):
 
 def assert_heavy_senders(found, exact):
     total = sum(exact.values())
-    assert {device for device, n in exact.items() if n >= 0.004 * total} <= {row[0] for row in found}
+    heavy = {device for device, count in exact.items() if count >= 0.004 * total}
+    assert heavy <= {row[0] for row in found}
     for device, estimate, reported_total in found:
         assert exact[device] >= 0.003 * total
         assert abs(estimate - exact[device]) <= 0.001 * total
@@ -69,20 +72,22 @@ def assert_heavy_senders(found, exact):
 
 
 def test_heavy_senders(spark, data_dir):
-    sent = Counter(m.device_id for m in plain_listener.data_messages(data_dir) if m.id_status == "ok")
+    messages = plain_listener.data_messages(data_dir)
+    sent = Counter(m.device_id for m in messages if m.id_status == "ok")
     assert_heavy_senders(rows_of(monitoring.approx_heavy_senders(spark, data_dir)), sent)
 
 
 def test_heavy_senders_among_more_devices_than_the_sketch_holds(spark):
     device = "INT(CASE WHEN id % 1000 < 4 THEN -1 WHEN id % 1003 < 3 THEN -2 ELSE id END)"
     sent = spark.range(500_000).select(F.expr(device).alias("device_id"))
-    exact = dict(zip(*sent.groupBy("device_id").count().toArrow().to_pydict().values(), strict=True))
+    exact = Counter(sent.toArrow()["device_id"].to_pylist())
     assert_heavy_senders(rows_of(sketches.heavy_senders(sent, 0.004, 0.001)), exact)
 
 
 def test_key_screen_misses_no_stored_key(spark, data_dir):
     stored = {(r["receipt_id"], r["sold_at"]) for r in read_records(data_dir, "stored_receipts")}
-    uploads = [(n, u["receipt_id"], u["sold_at"]) for n, u in by_key(data_dir, "receipt_uploads").items()]
+    records = read_records(data_dir, "receipt_uploads")
+    uploads = {(row["upload_no"], row["receipt_id"], row["sold_at"]) for row in records}
     found = rows_of(sales_reports.approx_key_screen(spark, data_dir))
     assert_same_rows([row[:3] for row in found], [row for row in uploads if None not in row])
     keys, suspects = {row[1:3] for row in found}, {row[1:3] for row in found if row[3]}
@@ -176,7 +181,8 @@ def test_risk_ranks_held_out_conversations_better_than_firmware_alone(spark, sam
     failed = {row[0] for row in plain_listener.conversation_state(data_dir) if row[1] == "errored"}
     devices, endpoints = by_key(data_dir, "devices"), by_key(data_dir, "dialog_endpoints")
     past = {handle for handle, e in endpoints.items() if e["opened_at"] < datetime(2016, 6, 1)}
-    assert_same_rows([row[:2] for row in scored], [(h, h in failed) for h in endpoints.keys() - past])
+    labels = [(handle, handle in failed) for handle in endpoints.keys() - past]
+    assert_same_rows([row[:2] for row in scored], labels)
 
     def firmware(handle):
         return devices.get(endpoints[handle]["peer_id"], {}).get("firmware")

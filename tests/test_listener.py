@@ -10,7 +10,17 @@ from tallyard.operators.loaders import DEVICE_SETTINGS, STRICT_SALES
 from tallyard.operators.messages import Loader
 from tallyard.sources.batches import BatchTable, MergedTable
 from tallyard.sources.error_log import ErrorLog
-from tests.support import DATA, END, ERROR, Stop, assert_same_rows, body_of, fail_at, queue_of, rows_of
+from tests.support import (
+    DATA,
+    END,
+    ERROR,
+    Stop,
+    assert_same_rows,
+    body_of,
+    fail_at,
+    queue_of,
+    rows_of,
+)
 
 SETTINGS = DEVICE_SETTINGS.with_loader(STRICT_SALES)
 REFUNDS = Loader("Refunds", shape("cents"), lambda routed: routed.select("seq", "payload.cents"))
@@ -50,7 +60,12 @@ def assert_drained(listener):
     assert rows_of(listener.rows("Sales"), "seq", "total_cents") == [(1, 5)]
     assert_same_rows(
         listener.states().select("conversation_id", "state", "message_count", "after_close_count"),
-        [("a", "closed", 5, 1), ("b", "errored", 4, 3), ("c", "errored", 1, 0), ("d", "open", 1, 0)],
+        [
+            ("a", "closed", 5, 1),
+            ("b", "errored", 4, 3),
+            ("c", "errored", 1, 0),
+            ("d", "open", 1, 0),
+        ],
     )
     assert_same_rows(
         listener.log.read().select("source_id", "module_name", "log_text"),
@@ -83,7 +98,7 @@ def test_a_growing_queue_is_drained_in_steps(listener, queue):
     [(BatchTable, "write"), (ErrorLog, "append"), (Listener, "_load"), (MergedTable, "update")],
     ids=lambda step: step[1],
 )
-def test_a_stopped_drain_is_finished_although_the_queue_has_grown(listener, queue, monkeypatch, step):
+def test_a_stopped_drain_is_finished_on_a_longer_queue(listener, queue, monkeypatch, step):
     fail_at(monkeypatch, *step, Stop())
     with pytest.raises(Stop):
         listener.drain(queue.where("seq <= 5"))
@@ -114,4 +129,5 @@ def test_dispatch_writes_one_folder_per_registered_entity(spark, tmp_path, queue
     for _ in range(2):
         dispatch(queue, DEVICE_SETTINGS, target, "first")
     assert_same_rows(target.read().select("seq"), zip([1, 6, 7, 8, 11]))
-    assert {path.name for path in tmp_path.glob("*/*/entity=*")} == {"entity=Sales", "entity=Status"}
+    folders = {path.name for path in tmp_path.glob("*/*/entity=*")}
+    assert folders == {"entity=Sales", "entity=Status"}

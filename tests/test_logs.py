@@ -14,7 +14,9 @@ WORDINGS = {
     + ["Lock held by job 4: WAITED too long", "still waiting for lock held by job 9"],
     "loader": [f"no loader is known for payload '{name}'" for name in "abcdef"]
     + ["payload 'x' has no known loader"],
-    "gave up": [f"gave up after 3 tries: {word}" for word in ("kora", "miv dal", "pux rem tol ves")],
+    "gave up": [
+        f"gave up after 3 tries: {words}" for words in ("kora", "miv dal", "pux rem tol ves")
+    ],
     "certificate": ["certificate of job 12 expired"],
     "no words": ["", "404"],
 }
@@ -39,7 +41,7 @@ def test_wordings_of_one_cause_come_together_and_a_new_cause_stands_out(spark):
 
 def test_every_entry_with_a_text_is_in_one_cluster(spark, data_dir):
     found = monitoring.cluster_log_messages(spark, data_dir).collect()
-    entries = [entry for entry in read_records(data_dir, "app_log") if entry["log_text"] is not None]
+    entries = [row for row in read_records(data_dir, "app_log") if row["log_text"] is not None]
     assert_same_rows([[row.log_id] for row in found], [[entry["log_id"]] for entry in entries])
     clusters = grouped(found, lambda row: row.cluster_id)
     assert 1 < len(clusters) <= 20

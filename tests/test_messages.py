@@ -31,6 +31,10 @@ JUDGED = {
     "<Other><Sales/></Other>": ("no_payload", None, None),
     body_of("<Refund/><Sales/>"): ("no_handler", 7, "Refund"),
     body_of(f"<{'S' * 51}/>"): ("no_handler", 7, "S" * 50),
+    body_of("<Params/><Sales/>"): ("routed", 7, "Sales"),
+    body_of("<Sales-2/>"): ("no_handler", 7, "Sales-2"),
+    body_of("<Salesé/>"): ("no_handler", 7, "Salesé"),
+    body_of("<Sales>"): ("malformed_xml", None, None),
     "<Data><Sales></Data>": ("malformed_xml", None, None),
 }
 
@@ -116,8 +120,8 @@ def test_unusable_loaders_are_refused():
 
 def test_the_first_messages_of_every_conversation(spark):
     queue = queue_of(spark, *((handle, DATA, None) for handle in "abaa"))
-    heads = messages.next_messages(queue, count=2).select("conversation_id", "seq", "waiting_behind")
-    assert_same_rows(heads, [("a", 1, 2), ("a", 3, 1), ("b", 2, 0)])
+    heads = messages.next_messages(queue, count=2).drop("enqueued_at", "message_type", "body")
+    assert_same_rows(heads, [(1, "a", 2), (3, "a", 1), (2, "b", 0)])
 
 
 def test_only_exactly_written_values_are_readable(spark):

@@ -45,7 +45,8 @@ def test_a_salted_join_equals_a_plain_one(shuffling, how):
     key = "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN NULL ELSE id END AS key"
     facts = shuffling.range(9_000).selectExpr(key, "id")
     lookup = shuffling.range(0, 9_000, 2).selectExpr("id AS key", "-id AS value")
-    assert_same_rows(join_lookup(facts, lookup, ["key"], ["id"], how), facts.join(lookup, "key", how))
+    salted = join_lookup(facts, lookup, ["key"], ["id"], how)
+    assert_same_rows(salted, facts.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize("hot", ["7", "NULL"])
@@ -95,24 +96,33 @@ def test_roots_of_a_long_chain_a_star_and_cycles(spark):
     assert_same_rows(roots, expected + [(node, 1_000, int(node > 1_000)) for node, _ in star])
 
 
-def test_error_context_equals_the_count_over_all_pairs(spark):
+def test_running_figures_of_a_split_group_equal_those_of_a_window(shuffling):
+    value = "if(id % 5 = 0 OR id < 3000, NULL, hash(id) % 1000 + id) AS value"
+    rows = shuffling.range(20_000).selectExpr("if(id % 2 = 0, 50, id % 100) AS key", "id", value)
+    figures = {how.__name__: (how, F.col("value")) for how in (F.sum, F.min, F.max)}
+    whole, split = (ordered.running_in_groups(rows, ["key"], ["id"], figures, s) for s in (0, 1))
+    assert_same_rows(split, whole)
+    assert largest_share(split.where("sum > 0")) < 0.35 < largest_share(whole.where("sum > 0"))
+
+
+@pytest.mark.parametrize(("count", "minutes"), [(1_500, 35), (4_000, 12)], ids=["calm", "burst"])
+def test_error_context_equals_the_count_over_all_pairs(spark, count, minutes):
     random, window = Random(0), timedelta(minutes=10)
     messages = [
-        (seq, random.choice("aaab"), datetime(1969, 12, 31, 23, 45) + offset, random.random() < 0.3)
-        for seq in range(1_500)
-        for offset in [timedelta(minutes=random.randrange(35), microseconds=random.randint(-1, 1))]
+        (seq, random.choice("aaab"), datetime(1969, 12, 31, 23, 55) + shift, random.random() < 0.3)
+        for seq in range(count)
+        for shift in [timedelta(0, 60 * random.randrange(minutes), random.randint(-1, 1))]
     ]
+
+    def context(seq, handle, moment):
+        before = [m for m in messages[:seq] if m[1] == handle and not m[3]]
+        found = [m[0] for m in before if moment - window <= m[2] <= moment]
+        return seq, handle, len(found), min(found, default=None), max(found, default=None)
+
     schema = "seq long, conversation_id string, enqueued_at timestamp_ntz, is_error boolean"
-    queue, expected = small_frame(spark, messages, schema), []
-    for seq, handle, moment, is_error in messages:
-        if is_error:
-            found = [
-                other
-                for other, other_handle, other_moment, also_error in messages[:seq]
-                if not also_error and other_handle == handle and moment - window <= other_moment <= moment
-            ]
-            expected.append((seq, handle, len(found), min(found, default=None), max(found, default=None)))
-    assert_same_rows(error_context(queue.where("is_error"), queue.where("NOT is_error"), window), expected)
+    queue = small_frame(spark, messages, schema)
+    contexts = error_context(queue.where("is_error"), queue.where("NOT is_error"), window)
+    assert_same_rows(contexts, [context(*message[:3]) for message in messages if message[3]])
 
 
 @pytest.mark.parametrize(
@@ -142,7 +152,8 @@ def test_loaders_parse_bodies_once(spark, sample_root, loader):
 
 
 @pytest.mark.parametrize(
-    "name", ["assign_period", "classify_messages", "period_bounds", "period_lookup", "rows_left_behind"]
+    "name",
+    ["assign_period", "classify_messages", "period_bounds", "period_lookup", "rows_left_behind"],
 )
 def test_row_by_row_jobs_do_not_shuffle(spark, sample_root, name):
     assert "Exchange" not in plan_of(all_jobs()[name](spark, f"{sample_root}/sf0.001"))

@@ -21,12 +21,12 @@ def test_a_batch_counts_only_when_finished_and_only_once(spark, tmp_path, monkey
     fail_at(monkeypatch, files, "write_text", Stop(), call=2)
     with pytest.raises(Stop):
         table.write("a/b *", spark.range(5))
-    assert table.names() == []
+    assert table.last() is None
 
     table.write("a/b *", spark.range(2))
     table.write("a/b *", spark.range(9))
     table.write("c", spark.range(2, 3))
-    assert table.names() == ["a/b *", "c"]
+    assert list(table.backwards()) == ["c", "a/b *"]
     assert_same_rows(table.read(), spark.range(3))
 
 
@@ -45,7 +45,7 @@ def test_folding_bounds_what_a_reader_merges(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), add_up, fold_every=2)
     for number in (0, 1, 1, 2, 2, 3, 4):
         table.update(numbered(number), spark.range(number + 1).groupBy("id").count())
-        assert len(table.batches.since_last("whole")) <= 2
+        assert len(table.live_batches()) <= 2
     assert_same_rows(table.read(), [(key, 5 - key) for key in range(5)])
 
 
@@ -67,7 +67,8 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
+    configured = cluster({"spark.checkpoint.dir": "hdfs:///work"})
+    assert scratch.shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster({}))
 

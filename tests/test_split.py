@@ -52,7 +52,19 @@ def test_split_changes_no_value_and_loses_no_row(spark, warehouse, sample_root):
     warehouse.attach(name, table_path(data_dir, name), source.schema)
     view = split.split_table(warehouse, name, ["session_id"], "created_on", spec).view()
     assert view.dtypes == source.dtypes
-    assert_same_rows(view.union(rows_left_behind(source, "created_on", spec).drop("reason")), source)
+    left_behind = rows_left_behind(source, "created_on", spec).drop("reason")
+    assert_same_rows(view.union(left_behind), source)
+
+
+@pytest.mark.parametrize(
+    "may_rows",
+    [[(2, MAY, 21), COVERED[2]], [COVERED[1], (None, shifts.END_OF_MAY, 2)], [COVERED[1]], []],
+    ids=["changed value", "moved null", "lost row", "lost all"],
+)
+def test_verification_finds_the_member_that_differs(spark, warehouse, may_rows):
+    original = small_frame(spark, [COVERED[0], *may_rows, *UNCOVERED], shifts.SCHEMA)
+    verdicts = split.verify_split(shifts.partitioned(warehouse), original).orderBy("member_name")
+    assert [row.intact for row in verdicts.collect()] == [True, False, True]
 
 
 @pytest.mark.parametrize("step", SPLIT_STEPS, ids=lambda step: step[1])
@@ -129,7 +141,8 @@ def test_a_managed_partitioned_original_stays_readable_as_backup(spark, warehous
 
 def test_split_on_a_date_column_that_is_part_of_the_key(spark, warehouse):
     rows = [("a", date(2014, 4, 30)), ("a", date(2014, 5, 1))]
-    small_frame(spark, rows, "`the id` string, day date").write.saveAsTable(warehouse.qualified("t"))
+    frame = small_frame(spark, rows, "`the id` string, day date")
+    frame.write.saveAsTable(warehouse.qualified("t"))
     table = split.split_table(warehouse, "t", ["the id", "day"], "day", shifts.SPEC)
     assert rows_of(split.read_range(table, MAY, JULY)) == [(*rows[1], "t_2014_05_05")]
 
@@ -144,7 +157,8 @@ def test_a_range_read_opens_no_other_member(warehouse):
 
 def test_a_range_read_finds_misplaced_rows_of_an_imported_table(spark, warehouse):
     rows = small_frame(spark, [(1, MAY, 0, MEMBERS[0])], f"{shifts.SCHEMA}, member_name string")
-    table = split.import_table(warehouse, "shifts", ["id"], "at", rows, shifts.SPEC.members("shifts"))
+    members = shifts.SPEC.members("shifts")
+    table = split.import_table(warehouse, "shifts", ["id"], "at", rows, members)
     assert_same_rows(split.read_range(table, MAY, JULY), rows)
 
 
@@ -161,7 +175,7 @@ def assert_rolled_once(warehouse):
     assert table.stored_members() == [*MEMBERS, "shifts_2014_07_07"]
     assert [member.member_name for member in table.members()] == table.stored_members()
     assert rows_of(registry.views.where("view_id = 1"), "last_date") == [(date(2014, 7, 31),)]
-    assert set(rows_of(audit_members(registry.members, registry.views), "registry_fit")) == {("ok",)}
+    assert audit_members(registry.members, registry.views).where("registry_fit <> 'ok'").isEmpty()
 
 
 def test_roll_touches_only_the_named_view_and_only_when_due(warehouse):
@@ -206,4 +220,5 @@ def test_audit_tells_a_calendar_that_ends_too_soon(spark):
         table_frame(spark, "view_members", members),
         table_frame(spark, "view_control", [(1, "shifts", 1, date(2014, 7, 1))]),
     )
-    assert_same_rows(audit.drop("member_name", "view_name"), [(None, "first", "ok"), (31, "gap", "short")])
+    findings = audit.select("gap_days", "fit", "registry_fit")
+    assert_same_rows(findings, [(None, "first", "ok"), (31, "gap", "short")])

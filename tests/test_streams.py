@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyard.operators.loaders import DEVICE_SETTINGS
+from tallyard.operators.messages import Loader
 from tallyard.plans import all_jobs, jobs_with_sql, result_sql, streams
 from tallyard.sources.tables import SCHEMAS
 from tallyard.streaming.feed import read_inbox
@@ -63,18 +64,27 @@ def test_uneven_batches_and_a_crash_after_writing(spark, tmp_path, monkeypatch,
     assert_same_rows(getattr(streams, name)(spark, tables), expected)
 
 
-def test_a_new_listener_resumes_where_a_running_one_was_stopped(spark, tmp_path):
+def test_a_listener_resumes_after_a_stop_and_after_a_replay(spark, tmp_path):
     inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "listener")
-    status = body_of("<Status/>")
-    queue = queue_of(spark, ("a", DATA, status), ("a", END, None), ("a", DATA, status))
+    status, refund = body_of("<Status/>"), body_of("<Refunds/>")
+    queue = queue_of(
+        spark, ("a", END, None), ("b", DATA, refund), ("a", DATA, status), ("b", DATA, status)
+    )
 
-    for arrived in ("seq <= 2", "seq > 2"):
-        queue.where(arrived).write.mode("append").parquet(inbox)
-        job = ListenerStream(spark, folder, DEVICE_SETTINGS)
+    def run_until_idle(job, arrived):
+        queue.where(arrived).coalesce(1).write.mode("append").parquet(inbox)
         query = job.start(read_inbox(spark, inbox, SCHEMAS["queue_messages"]), every="1 second")
         try:
             query.processAllAvailable()
         finally:
             query.stop()
-    outcomes = job.result().select("seq", "outcome")
-    assert_same_rows(outcomes, [(1, "routed"), (2, "end_dialog"), (3, "after_close")])
+
+    run_until_idle(ListenerStream(spark, folder, DEVICE_SETTINGS), "seq <= 2")
+    resumed = ListenerStream(spark, folder, DEVICE_SETTINGS.with_loader(Loader("Refunds")))
+    resumed.listener.replay()
+    run_until_idle(resumed, "seq > 2")
+
+    outcomes = resumed.result().select("seq", "outcome")
+    assert_same_rows(outcomes, enumerate(["end_dialog", "routed", "after_close", "routed"], 1))
+    assert list(tmp_path.glob("listener/checkpoint/state/*/*/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

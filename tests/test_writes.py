@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from tallyard.operators import maintenance, rollover, writes
 from tallyard.operators.split import import_table
+from tallyard.plans import changes, result_sql
 from tallyard.session import small_frame
 from tallyard.sources import files
 from tallyard.sources.batches import BatchTable
 from tallyard.sources.period_table import PeriodTable
 from tests import shifts
 from tests.shifts import APRIL, COVERED, END_OF_MAY, JULY, JUNE, MAY, MEMBERS
-from tests.support import Stop, assert_same_rows, fail_at, rows_of
+from tests.support import Stop, assert_same_rows, fail_at, read_records, rows_of, run_sql
 
 CORRECTIONS = (
     "change_no int, change_kind string, id bigint, at timestamp_ntz, new_at timestamp_ntz,"
@@ -47,7 +49,7 @@ def test_append_refuses_bad_rows_and_takes_them_after_a_roll(spark, warehouse, t
     rows = [(5, JUNE, 1), (5, JUNE, 2), (1, APRIL, 3), (1, MAY, 4), (None, MAY, 5), (6, JULY, 6)]
     incoming = shifts.incoming(spark, *rows)
     first = statuses(writes.append_rows(table, incoming, ["no"], "first"))
-    assert first == ["inserted", "duplicate_key", "duplicate_key", "inserted", "null_key", "no_period"]
+    assert first == ["inserted", *["duplicate_key"] * 2, "inserted", "null_key", "no_period"]
     assert statuses(writes.append_rows(table, incoming, ["no"], "first")) == first
     assert "inserted" not in statuses(writes.append_rows(table, incoming, ["no"], "again"))
     assert table.stored_members() == MEMBERS
@@ -74,11 +76,11 @@ def test_an_append_stopped_halfway_stores_each_row_once(spark, table, monkeypatc
 
 def test_repeating_an_old_job_undoes_nothing_that_came_after_it(spark, table):
     appended, merged = shifts.incoming(spark, (5, JUNE, 1)), shifts.incoming(spark, (6, JUNE, 1))
-    changes = [(1, "delete", 5, JUNE, None, None), (2, "update", 6, JUNE, None, 9)]
+    later = [(1, "delete", 5, JUNE, None, None), (2, "update", 6, JUNE, None, 9)]
     for _ in range(2):
         writes.append_rows(table, appended, ["no"], "old")
         writes.upsert_rows(table, merged, ["no"], "old")
-        writes.apply_corrections(table, small_frame(spark, changes, CORRECTIONS), "later")
+        writes.apply_corrections(table, small_frame(spark, later, CORRECTIONS), "later")
     assert_same_rows(table.view(), [*COVERED, (6, JUNE, 9)])
 
 
@@ -122,7 +124,7 @@ def test_another_job_first_finishes_a_stopped_move(spark, table, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("changes", "expected"),
+    ("asked", "expected"),
     [
         ([("update", 2, MAY, JULY, 1)], ["no_period"]),
         ([("update", 2, MAY, END_OF_MAY, 1)], ["duplicate_key"]),
@@ -131,8 +133,8 @@ def test_another_job_first_finishes_a_stopped_move(spark, table, monkeypatch):
         ([("DELETE", 2, MAY, None, None), ("delete", 9, MAY, None, None)], []),
     ],
 )
-def test_corrections_that_change_nothing(spark, table, changes, expected):
-    corrections = small_frame(spark, [(n, *rest) for n, rest in enumerate(changes)], CORRECTIONS)
+def test_corrections_that_change_nothing(spark, table, asked, expected):
+    corrections = small_frame(spark, [(n, *rest) for n, rest in enumerate(asked)], CORRECTIONS)
     ledger = writes.apply_corrections(table, corrections, "job")
     assert [row.status for row in ledger.collect()] == expected
     assert_same_rows(table.view(), COVERED)
@@ -149,6 +151,25 @@ def test_refiling_repairs_a_table_once(untidy):
     assert untidy.layout.ranges_hold
 
 
+def test_compaction_merges_small_files_once_and_keeps_every_row(spark, table):
+    for number in (5, 6):
+        writes.append_rows(table, shifts.incoming(spark, (number, MAY, 0)), ["no"], str(number))
+    assert len(table.rows().inputFiles()) == 4
+    assert maintenance.compact_members(table, "large enough", small_file_bytes=10) == []
+    assert maintenance.compact_members(table, "first") == [MEMBERS[1]]
+    assert maintenance.compact_members(table, "second") == []
+    assert len(table.rows().inputFiles()) == 2
+    assert_same_rows(table.view(), [*COVERED, (5, MAY, 0), (6, MAY, 0)])
+
+
+def test_compacted_receipt_members_hold_the_stored_and_the_inserted_rows(spark, data_dir):
+    stored = Counter(row["member_name"] for row in read_records(data_dir, "stored_receipts"))
+    homes = run_sql(data_dir, result_sql("append_rows"))["member_name"]
+    added = Counter(homes.drop_null().to_pylist())
+    expected = [(m, m in stored and m in added, rows, 1) for m, rows in (stored + added).items()]
+    assert_same_rows(changes.compact_members(spark, data_dir), expected)
+
+
 def test_resplit_switches_the_view_and_keeps_the_old_members(warehouse, table):
     maintenance.resplit_table(table, 2, ["cents"])
     new = PeriodTable.open(warehouse, "shifts")
