@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # What a readable value looks like. Spark's casts alone also take padding, fractions and zones.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-
-XML_WHITE_SPACE = " \t\r\n"
+PADDED_INTEGER_PATTERN = r"\A[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*\z"
+BLANK_PATTERN = r"\A[ \t\r\n]*\z"
 
 # How reports show a grouping value that is null or cannot be found.
 NO_VALUE = "(none)"
@@ -22,8 +22,8 @@ def read_integer(text: Column, data_type: str = "bigint") -> Column:
 
 def read_padded_int(text: Column) -> Column:
     """An element's text as a 32-bit integer, ignoring white space around it; blank gives 0."""
-    trimmed = F.btrim(text, F.lit(XML_WHITE_SPACE))
-    return F.when(trimmed == "", 0).otherwise(read_integer(trimmed, "int"))
+    number = F.when(text.rlike(PADDED_INTEGER_PATTERN), text.try_cast("int"))
+    return number.when(text.rlike(BLANK_PATTERN), 0)
 
 
 def read_time(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.skew import join_lookup
+from tallyard.operators.skew import MIN_PART_ROWS, join_lookup, parts_per_key, salted_join
 from tallyard.sources.scratch import stage
 
 
@@ -28,15 +28,15 @@ def find_roots(links: DataFrame) -> DataFrame:
         )
     )
     rooted, climbing = latest.where("rooted"), latest.where("NOT rooted")
-    while latest.select("rooted").distinct().count() == 2:
-        pointers = rooted.unionByName(climbing).toDF("ancestor", "next", "distance", "rooted")
+    waiting, waited = climbing.count(), None
+    while waiting not in (0, waited):
+        pointers = rooted.unionByName(climbing).toDF("ancestor", "next", "distance", "arrived")
+        parts = parts_per_key(climbing, ["ancestor"]) if waiting > MIN_PART_ROWS else None
         latest = stage(
-            join_lookup(climbing.drop("rooted"), pointers, ["ancestor"], ["node"], "inner").select(
-                "node",
-                F.col("next").alias("ancestor"),
-                (F.col("depth") + F.col("distance")).alias("depth"),
-                "rooted",
-            )
+            salted_join(climbing, pointers, ["ancestor"], ["node"], "inner", parts)
+            .select("node", "next", F.col("depth") + F.col("distance"), "arrived")
+            .toDF(*climbing.columns)
         )
         rooted, climbing = rooted.unionByName(latest.where("rooted")), latest.where("NOT rooted")
+        waiting, waited = climbing.count(), waiting
     return rooted.select("node", F.col("ancestor").alias("root"), "depth")

@@ -17,6 +17,7 @@ from tallyard.operators.periods import require_width
 from tallyard.session import collect_bounded
 from tallyard.sources.period_table import PeriodTable, member_names
 from tallyard.sources.registry import MAX_MEMBERS, MAX_TABLES, Layout, Snapshot, members_of
+from tallyard.sources.scratch import stage
 from tallyard.sources.warehouse import Warehouse
 
 LEAD_DAYS = 10
@@ -76,10 +77,10 @@ def roll_forward(
         periods = periods_through(due, horizon, months) if catch_up else next_period(due, months)
 
         known = registry.members.select("member_name", F.lit(True).alias("existed"))
-        gained = periods.join(known, "member_name", "left").fillna({"existed": False})
+        gained = stage(periods.join(known, "member_name", "left").fillna({"existed": False}))
         registry.members = registry.members.unionByName(_as_members(gained))
-        registry.views = _advanced(registry.views, periods)
-        _extend_tables(warehouse, registry, due)
+        registry.views = _advanced(registry.views, gained)
+        _extend_tables(warehouse, registry, gained)
     return gained
 
 

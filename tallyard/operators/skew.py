@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import chain
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,26 +12,32 @@ from tallyard.session import shuffle_partitions
 
 SLOTS_PER_PARTITION = 64
 MAX_SLOTS = 1 << 18
-MIN_ROWS_PER_PART = 1_000
+MIN_PART_ROWS = 1_000
 
 
 def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of parts that a key must be cut into; None if no key is hot.
 
-    One pass over the keys counts rows per hash slot, which gives a table of bounded size. A part
-    is at most a quarter of what a shuffle partition would hold if all were even, so a hot key gets
-    more parts on a larger cluster, while all other keys stay in one.
+    One pass over the keys counts rows per hash slot, which gives a table of bounded size, and only
+    the overfull slots are fetched. A part is about a quarter of what a shuffle partition would
+    hold if all were even, so a hot key gets more parts on a larger cluster.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     slots = min(SLOTS_PER_PARTITION * partitions, MAX_SLOTS)
     slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
-    counts = dict(rows.groupBy(slot).count().collect())
+    counts = rows.groupBy(slot.alias("slot")).count()
 
-    part_rows = max(sum(counts.values()) / min(4 * partitions, slots // 4), MIN_ROWS_PER_PART)
-    hot = sorted((number, ceil(n / part_rows)) for number, n in counts.items() if n > part_rows)
+    part_rows = F.greatest(F.sum("count") / min(4 * partitions, slots // 4), F.lit(MIN_PART_ROWS))
+    hot = (
+        counts.agg(F.collect_list(F.struct("*")).alias("slots"), part_rows.alias("part_rows"))
+        .select(F.inline("slots"), "part_rows")
+        .select("slot", F.ceil(F.col("count") / F.col("part_rows")).cast("int").alias("parts"))
+        .where(F.col("parts") > 1)
+        .collect()
+    )
     if not hot:
         return None
-    parts_by_slot = F.create_map(*map(F.lit, chain.from_iterable(hot)))
+    parts_by_slot = F.create_map(*map(F.lit, chain.from_iterable(sorted(hot))))
     return F.coalesce(F.try_element_at(parts_by_slot, slot), F.lit(1))
 
 

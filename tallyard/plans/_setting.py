@@ -64,10 +64,9 @@ def warehouse_to_roll(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def distinct_uploads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The uploads, or some of their columns, with repeated deliveries counted once."""
-    uploads = read_table(spark, data_dir, "receipt_uploads")
-    return (uploads.select("upload_no", *columns) if columns else uploads).distinct()
+def distinct_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload once. Rows with the same number are exact repeats, so any of them will do."""
+    return read_table(spark, data_dir, "receipt_uploads").dropDuplicates(["upload_no"])
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:

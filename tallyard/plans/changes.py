@@ -53,7 +53,7 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*PLACE, "total_cents", "effect")
 
 
-def compact_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the uploads, merge the small files that this leaves, and list the members."""
     table = receipt_table(spark, data_dir)
     writes.append_rows(table, distinct_uploads(spark, data_dir), ["upload_no"], job="uploads")

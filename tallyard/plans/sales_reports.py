@@ -48,9 +48,7 @@ def session_takings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much still arrives for each receipt member after its period is over."""
-    needed = ("received_at", "sold_at", "device_id", "total_cents")
-    uploads = distinct_uploads(spark, data_dir, *needed)
-    return takings.late_uploads(uploads, receipt_members(spark, data_dir))
+    return takings.late_uploads(distinct_uploads(spark, data_dir), receipt_members(spark, data_dir))
 
 
 def reconcile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +70,12 @@ def approx_period_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_upload_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the delay from sale to upload: how long old members must stay writable."""
-    return sketches.upload_lag(distinct_uploads(spark, data_dir, "received_at", "sold_at"))
+    return sketches.upload_lag(distinct_uploads(spark, data_dir))
 
 
 def approx_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploads may be stored already, told from a compact summary of the stored keys."""
     screen = sketches.KeyScreen(spark, new_folder(spark, "key_screen"), RECEIPT_KEY)
     screen.build(read_table(spark, data_dir, RECEIPTS))
-    uploads = distinct_uploads(spark, data_dir, *RECEIPT_KEY).dropna()
+    uploads = distinct_uploads(spark, data_dir).select("upload_no", *RECEIPT_KEY).dropna()
     return screen.screen(uploads, spread_by=["upload_no"])

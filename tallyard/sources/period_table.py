@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import dropwhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -140,8 +141,8 @@ class PeriodTable:
     def location(self, name: str) -> str:
         """Where a member's files lie."""
         details = self.spark.sql(f"DESCRIBE EXTENDED {self._storage} {_partition(name)}")
-        is_location = (F.col("col_name") == "Location") & F.col("data_type").contains("/")
-        return details.where(is_location).first()["data_type"]
+        about_partition = dropwhile(lambda line: "# Detailed" not in line[0], details.collect())
+        return next(value for label, value, _ in about_partition if label == "Location")
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows to the members that they name, without any check."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.session import cached, default_settings
+from tallyard.session import cached, default_settings, is_local
 from tallyard.sources.batches import numbered
 
 # State here has no time limit, so unless the session says otherwise it is kept off the heap.
@@ -42,7 +42,12 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
-        with default_settings(self.spark, STATE_ON_DISK):
+        defaults = dict(STATE_ON_DISK)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and Spark's 200 would swamp one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+        with default_settings(self.spark, defaults):
             return writer.start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:

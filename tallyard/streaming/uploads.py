@@ -41,7 +41,7 @@ class AppendAndRollStream(StreamJob):
         self.ledger = BatchTable(self.spark, f"{self.folder}/ledger")
 
     def save(self, rows: DataFrame, batch: str) -> None:
-        uploads = self._unseen(rows, batch).distinct()
+        uploads = self._unseen(rows, batch).dropDuplicates(["upload_no"])
         members = self.table.members()
         openings = self._openings(uploads, members)
 

@@ -20,13 +20,13 @@ FREE_WORDS = {
 
 # These have no single right answer, or are checked by search; other test modules cover them.
 CHECKED_ELSEWHERE = {
+    "append_and_compact",
     "approx_heavy_senders",
     "approx_key_screen",
     "approx_period_distincts",
     "approx_upload_lag",
     "balanced_period_plan",
     "cluster_log_messages",
-    "compact_members",
     "forecast_period_rows",
     "predict_conversation_failure",
     "sample_dead_letters",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from itertools import pairwise
 from random import Random
 
@@ -27,6 +28,14 @@ def tables(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("streams"), seed=2)
 
 
+def assert_right_result(spark, tables, name):
+    if name in jobs_with_sql():
+        expected = [row.values() for row in run_sql(tables, result_sql(name)).to_pylist()]
+    else:
+        expected = getattr(plain_listener, name)(tables)
+    assert_same_rows(getattr(streams, name)(spark, tables), expected)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_uneven_batches_and_a_crash_after_writing(spark, tmp_path, monkeypatch, tables, name):
     def rough_play_back(job, rows, position):
@@ -57,11 +66,14 @@ def test_uneven_batches_and_a_crash_after_writing(spark, tmp_path, monkeypatch,
         return job.result()
 
     monkeypatch.setattr(streams, "play_back", rough_play_back)
-    if name in jobs_with_sql():
-        expected = [row.values() for row in run_sql(tables, result_sql(name)).to_pylist()]
-    else:
-        expected = getattr(plain_listener, name)(tables)
-    assert_same_rows(getattr(streams, name)(spark, tables), expected)
+    assert_right_result(spark, tables, name)
+
+
+@pytest.mark.parametrize("name", ["ingest_stream", "stream_drop_resent"])
+def test_a_batch_can_be_recomputed_from_its_state(spark, monkeypatch, tables, name):
+    """With no cache, every use of a batch computes it anew, as after a lost executor."""
+    monkeypatch.setattr("tallyard.streaming.job.cached", nullcontext)
+    assert_right_result(spark, tables, name)
 
 
 def test_a_listener_resumes_after_a_stop_and_after_a_replay(spark, tmp_path):

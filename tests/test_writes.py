@@ -167,7 +167,7 @@ def test_compacted_receipt_members_hold_the_stored_and_the_inserted_rows(spark,
     homes = run_sql(data_dir, result_sql("append_rows"))["member_name"]
     added = Counter(homes.drop_null().to_pylist())
     expected = [(m, m in stored and m in added, rows, 1) for m, rows in (stored + added).items()]
-    assert_same_rows(changes.compact_members(spark, data_dir), expected)
+    assert_same_rows(changes.append_and_compact(spark, data_dir), expected)
 
 
 def test_resplit_switches_the_view_and_keeps_the_old_members(warehouse, table):
