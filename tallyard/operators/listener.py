@@ -81,7 +81,7 @@ class Listener:
                 queue = queue.where(F.col("seq") > consumed)
             if queue.isEmpty():
                 return
-        self._consume(self._messages.next_number(), queue, earlier)
+        self._consume(self._messages.next_number(), queue, earlier, {"drained": True})
 
     def replay(self) -> DataFrame:
         """Judge the quarantine again under the present settings, and return the new verdicts.
@@ -105,6 +105,8 @@ class Listener:
         This is for a caller that remembers endings itself. It cannot know of a failure that a
         replay has lifted since, so where one may be among them, the stored states are used.
         """
+        if self._messages.has(batch) and self._messages.notes(batch).get("drained"):
+            raise ValueError(f"{self.folder} was filled by drain; a stream needs its own folder")
         if replay := self._messages.last(f"*{REPLAY}*"):
             replayed = F.col("ending.seq") <= self._messages.notes(replay)["last_seq"]
             if not endings.where(replayed & (F.col("ending.outcome") != "end_dialog")).isEmpty():
@@ -148,7 +150,7 @@ class Listener:
         return last
 
     def _consume(
-        self, batch: str, messages: DataFrame, earlier: DataFrame | None, notes: dict | None = None
+        self, batch: str, messages: DataFrame, earlier: DataFrame | None, notes: dict
     ) -> None:
         """Verdicts are settled without their bodies, which rejoin them on the unique ``seq``."""
         verdicts = judge_messages(messages.select(*QUEUE_COLUMNS), self.settings).drop("body")

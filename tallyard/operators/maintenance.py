@@ -13,7 +13,7 @@ from tallyard.functions import calendar
 from tallyard.functions.values import total
 from tallyard.operators.periods import SplitSpec
 from tallyard.operators.split import backup_name, require_ranges
-from tallyard.operators.writes import exchange_rows
+from tallyard.operators.writes import exchange_rows, has_status
 from tallyard.sources.period_table import PeriodTable, member_names
 from tallyard.sources.scratch import stage
 
@@ -26,27 +26,16 @@ def refile_misplaced_rows(table: PeriodTable, job: str) -> DataFrame:
 
     Of several rows with one key, the one already at home is kept, else the one from the least
     member name. Returns the ledger: each misplaced row, whole, with its ``home_member`` and a
-    ``status`` of moved or removed.
+    ``write_status`` of moved or removed.
     """
-    table.refresh()
-    rows = table.rows().withColumn("home_member", table.home(table.members()))
-    at_home = F.col("member_name") == F.col("home_member")
-    strays = stage(rows.where(~at_home))
-    occupied = rows.where(at_home).join(strays, table.key, "left_semi")
-    # A key is unique within a member, so this window holds at most one row per member.
-    place = F.row_number().over(Window.partitionBy(*table.key).orderBy("member_name"))
-    status = F.when(F.isnull("_occupied") & (place == 1), "moved").otherwise("removed")
-    decided = table.ledger("refiles").write(
-        job,
-        strays.join(occupied.select(*table.key, F.lit(True).alias("_occupied")), table.key, "left")
-        .withColumn("status", status)
-        .drop("_occupied"),
+    home = F.col("home_member")
+    return exchange_rows(
+        table,
+        f"refile-{job}",
+        decide=lambda: _decide_refiling(table),
+        remove=lambda decided: decided,
+        add=lambda decided: decided.where(has_status("moved")).withColumn("member_name", home),
     )
-    moved = decided.where(F.col("status") == "moved")
-    exchange_rows(
-        table, f"refile-{job}", decided, moved.withColumn("member_name", F.col("home_member"))
-    )
-    return decided
 
 
 def certify_ranges(table: PeriodTable) -> None:
@@ -166,6 +155,22 @@ def retire_old_periods(table: PeriodTable, as_of: date, keep_months: int) -> Per
     return archive
 
 
+def _decide_refiling(table: PeriodTable) -> DataFrame:
+    rows = table.rows().withColumn("home_member", table.home(table.members()))
+    at_home = F.col("member_name") == F.col("home_member")
+    strays = stage(rows.where(~at_home))
+    occupied = (
+        rows.where(at_home)
+        .join(strays, table.key, "left_semi")
+        .select(*table.key, F.lit(True).alias("_occupied"))
+    )
+    # A key is unique within a member, so this window holds at most one row per member.
+    place = F.row_number().over(Window.partitionBy(*table.key).orderBy("member_name"))
+    status = F.when(F.isnull("_occupied") & (place == 1), "moved").otherwise("removed")
+    judged = strays.join(occupied, table.key, "left").withColumn("write_status", status)
+    return judged.drop("_occupied")
+
+
 def _months_before(day: date, months: int) -> date:
     first = calendar.first_day(calendar.month_of(day) - months)
     return first.replace(day=min(day.day, monthrange(first.year, first.month)[1]))

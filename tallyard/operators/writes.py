@@ -1,8 +1,8 @@
 """Inserting, merging, updating and deleting through a partitioned view.
 
-Each job has a name and works in two steps. It first writes what it decided about every row to a
-ledger, refusals and their reasons included, and only then changes members, from that ledger.
-Running a job again under the same name finishes it if it was stopped and otherwise does nothing.
+Each job has a name and works in two steps. It first writes to a ledger what it decided about every
+row, as ``write_status``, and only then changes members, from that ledger. Running a job again under
+the same name finishes it if it was stopped and otherwise does nothing.
 """
 
 from __future__ import annotations
@@ -20,41 +20,38 @@ from tallyard.sources.period_table import PeriodTable, member_names
 from tallyard.sources.scratch import stage
 
 
+def has_status(*statuses: str) -> Column:
+    """Whether a ledger row has one of the statuses."""
+    return F.col("write_status").isin(*statuses)
+
+
 def append_rows(
     table: PeriodTable, incoming: DataFrame, order: Sequence[str], job: str
 ) -> DataFrame:
     """Insert rows into their members, refusing bad keys and dates that no member takes.
 
-    ``order`` names columns that identify an incoming row and say which of two came first.
-    Returns the ledger: every incoming row with its ``status`` (null_key, no_period,
-    duplicate_key or inserted) and, if inserted, its ``member_name``. No member is created.
+    ``order`` names the filled columns that say which of two rows came first; rows that agree in
+    them and in the key are repeats and count once. No member is created.
+
+    Returns the ledger: every incoming row with its status (null_key, no_period, duplicate_key or
+    inserted) and, if inserted, its ``member_name``.
     """
-    members = table.members()
-    decided = decide_appends(table, incoming, order, members, table.home(members))
+    decided = decide_appends(table, incoming, order, table.home(table.members()))
     return store_appends(table, decided, table.ledger("appends"), job)
 
 
 def decide_appends(
-    table: PeriodTable,
-    incoming: DataFrame,
-    order: Sequence[str],
-    members: Sequence[Member],
-    home: Column,
+    table: PeriodTable, incoming: DataFrame, order: Sequence[str], home: Column
 ) -> DataFrame:
-    """The ledger of :func:`append_rows`; ``home`` picks each row's member from ``members``."""
+    """The ledger of :func:`append_rows`, if ``home`` gives each row its member."""
     _begin(table)
-    rows = incoming.withColumn("member_name", home)
-    candidates = rows.where(_refusal(table).isNull())
-    firsts = candidates.groupBy(*table.key).agg(_extreme(F.min, order).alias("first"))
-    taken = _stored_near(table, candidates, members).join(firsts, table.key, "left_semi")
-    accepted = firsts.join(taken, table.key, "left_anti").select(
-        "first.*", F.lit("inserted").alias("status")
-    )
-    # Joining back on the row's identity, not on its key, keeps a much-repeated key from piling up.
-    return (
-        rows.join(accepted, list(order), "left")
-        .withColumn("status", F.coalesce(_refusal(table), "status", F.lit("duplicate_key")))
-        .withColumn("member_name", F.when(F.col("status") == "inserted", F.col("member_name")))
+    rows = table.with_own_types(incoming).withColumn("member_name", home)
+    firsts = _one_per_key(table, rows, order, F.min)
+    taken = _stored_near(table, rows).select(*table.key).join(firsts, table.key, "left_semi")
+    accepted = firsts.join(taken, table.key, "left_anti")
+    verdicts = accepted.withColumn("write_status", F.lit("inserted"))
+    return _with_verdicts(table, rows, order, verdicts, otherwise="duplicate_key").withColumn(
+        "member_name", F.when(has_status("inserted"), F.col("member_name"))
     )
 
 
@@ -67,16 +64,17 @@ def store_appends(
 ) -> DataFrame:
     """Record decisions, create ``new_members`` and insert the accepted rows, in that order.
 
-    A resumed job keeps to the decisions that it had recorded and skips the rows that it had stored.
+    A resumed job keeps to the decisions that it had recorded and skips the keys stored by now.
     """
     resumed = ledger.has(job)
     decided = ledger.write(job, decided)
     if ledger.is_applied(job):
         return decided
     provision_periods(table, new_members)
-    accepted = decided.where(F.col("status") == "inserted")
+    accepted = decided.where(has_status("inserted"))
     if resumed:
-        accepted = accepted.join(table.rows(member_names(accepted)), table.key, "left_anti")
+        accepted = accepted.withColumn("member_name", table.home(table.members()))
+        accepted = accepted.join(_stored_near(table, accepted), table.key, "left_anti")
     table.insert(accepted)
     ledger.mark_applied(job)
     return decided
@@ -87,45 +85,26 @@ def retry_without_period(
 ) -> DataFrame:
     """Append again the rows that an earlier append refused for lack of a member."""
     earlier = table.ledger("appends").read([earlier_job])
-    waiting = earlier.where(F.col("status") == "no_period").drop("status", "member_name")
+    waiting = earlier.where(has_status("no_period")).drop("write_status", "member_name")
     return append_rows(table, waiting, order, job)
 
 
 def upsert_rows(
     table: PeriodTable, incoming: DataFrame, order: Sequence[str], job: str
 ) -> DataFrame:
-    """Merge rows by key: the last one replaces all stored rows with its key, or is added.
+    """Merge rows by key: the last in ``order`` replaces all stored rows with its key, or is added.
 
-    Returns the ledger: every incoming row with its ``status`` (null_key, no_period, superseded,
+    Returns the ledger: every incoming row with its status (null_key, no_period, superseded,
     inserted or updated). Only the members that gain or lose a row are written again.
     """
-    _begin(table)
-    members = table.members()
-    rows = incoming.withColumn("member_name", table.home(members))
-    candidates = rows.where(_refusal(table).isNull())
-    lasts = candidates.groupBy(*table.key).agg(_extreme(F.max, order).alias("last"))
-    holders = (
-        _stored_near(table, candidates, members)
-        .join(lasts, table.key, "left_semi")
-        .groupBy(*table.key)
-        .agg(F.collect_set("member_name").alias("replaces_in"))
-    )
-    winners = lasts.join(holders, table.key, "left").select(
-        "last.*",
-        F.when(F.col("replaces_in").isNull(), "inserted").otherwise("updated").alias("status"),
-        "replaces_in",
-    )
-    status = F.coalesce(_refusal(table), "status", F.lit("superseded"))
-    decided = table.ledger("upserts").write(
-        job, rows.join(winners, list(order), "left").withColumn("status", status)
-    )
-    exchange_rows(
+    replaced = F.explode("replaces_in").alias("member_name")
+    return exchange_rows(
         table,
         f"upsert-{job}",
-        remove=decided.select(*table.key, F.explode("replaces_in").alias("member_name")),
-        add=decided.where(F.col("status").isin("inserted", "updated")),
+        decide=lambda: _decide_upserts(table, incoming, order),
+        remove=lambda decided: decided.select(*table.key, replaced),
+        add=lambda decided: decided.where(has_status("inserted", "updated")),
     )
-    return decided
 
 
 def apply_corrections(table: PeriodTable, corrections: DataFrame, job: str) -> DataFrame:
@@ -137,71 +116,116 @@ def apply_corrections(table: PeriodTable, corrections: DataFrame, job: str) -> D
     if no member takes the date, or if another row has the new key or is asked to take it too.
 
     Returns the ledger: each targeted row as it was, with its correction, its ``new_member_name``
-    and a ``status`` of deleted, updated, no_period or duplicate_key.
+    and a status of deleted, updated, no_period or duplicate_key.
     """
-    _begin(table)
-    ledger = table.ledger("corrections")
-    if not ledger.has(job):
-        ledger.write(job, _decide_corrections(table, corrections))
-    decided = ledger.read([job])
-    exchange_rows(
+    return exchange_rows(
         table,
         f"correct-{job}",
-        remove=decided.where(F.col("status").isin("deleted", "updated")),
-        add=corrected_rows(table, decided),
+        decide=lambda: _decide_corrections(table, corrections),
+        remove=lambda decided: decided.where(has_status("deleted", "updated")),
+        add=lambda decided: corrected_rows(table, decided),
     )
-    return decided
 
 
 def corrected_rows(table: PeriodTable, decided: DataFrame) -> DataFrame:
     """The updated rows in a ledger of corrections, as they are stored afterwards."""
-    changed = {
-        column: F.coalesce(f"new_{column}", column)
-        for column in (*table.columns, "member_name")
-        if f"new_{column}" in decided.columns
-    }
-    return decided.where(F.col("status") == "updated").withColumns(changed)
-
-
-def exchange_rows(table: PeriodTable, job: str, remove: DataFrame, add: DataFrame) -> None:
-    """Take rows out of members, by key and member name, and put others in, once per job."""
-    if table.ledger("rewrites").has(job):
-        return
+    stored = [*table.columns, "member_name"]
+    new_values = set(decided.columns) - set(stored)
+    changed = {c: F.coalesce(f"new_{c}", c) for c in stored if f"new_{c}" in new_values}
+    return decided.where(has_status("updated")).withColumns(changed)
+
+
+def exchange_rows(
+    table: PeriodTable,
+    job: str,
+    decide: Callable[[], DataFrame],
+    remove: Callable[[DataFrame], DataFrame],
+    add: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Take rows out of members and put others in, once per job, and return the job's ledger.
+
+    ``decide`` makes the ledger. From it ``remove`` gives the keys and member names that go, and
+    ``add`` the rows that come. A ledger counts only together with the members written from it, so
+    a job that was stopped before then decides anew, against the table as it is by that time.
+    """
+    _begin(table)
+    ledger, rewrites = table.ledger("exchanges"), table.ledger("rewrites")
+    if rewrites.has(job):
+        return ledger.read([rewrites.notes(job)["ledger"]])
+    batch = ledger.next_number()
+    decided = ledger.write(batch, decide())
+
     place = [*table.key, "member_name"]
-    changed = member_names(remove.select("member_name").union(add.select("member_name")))
-    kept = table.rows(changed).join(remove.select(*place), place, "left_anti")
-    rows = add.select(*table.columns, "member_name").unionByName(kept)
-    table.replace_members(job, changed, rows)
+    going, coming = remove(decided).select(*place), add(decided)
+    changed = member_names(going.union(coming.select(*place)))
+    kept = table.rows(changed).join(going, place, "left_anti")
+    rows = kept.unionByName(table.with_own_types(coming).select(*kept.columns))
+    table.replace_members(job, changed, rows, ledger=batch)
+    return decided
 
 
 def _begin(table: PeriodTable) -> None:
     if not table.layout.key_columns:
-        raise ValueError(f"{table.name} has no key, so it cannot be written through its view")
+        raise ValueError(f"{table.name} has no key, so its rows cannot be changed one by one")
     table.refresh()
 
 
-def _extreme(pick: Callable, order: Sequence[str]) -> Column:
-    """A group's least or greatest ``order`` as a struct; a single column needs no sort for it."""
-    return F.struct(pick(order[0]).alias(order[0])) if len(order) == 1 else pick(F.struct(*order))
-
-
 def _refusal(table: PeriodTable) -> Column:
     """Why a row, tagged with its home as ``member_name``, cannot be stored; null if it can."""
     return F.when(has_null(table.key), "null_key").when(F.isnull("member_name"), "no_period")
 
 
-def _stored_near(table: PeriodTable, rows: DataFrame, members: Sequence[Member]) -> DataFrame:
-    """The keys in every member that may share a key with ``rows``.
+def _one_per_key(
+    table: PeriodTable, rows: DataFrame, order: Sequence[str], pick: Callable
+) -> DataFrame:
+    """Each storable key with the ``order`` columns of its first or last row."""
+    keys = rows.where(_refusal(table).isNull())
+    rest = [column for column in order if column not in table.key]
+    if not rest:
+        return keys.select(*table.key).distinct()
+    if len(rest) == 1:
+        # Unlike a struct, a plain number can be aggregated without sorting.
+        return keys.groupBy(*table.key).agg(pick(rest[0]).alias(rest[0]))
+    picked = keys.groupBy(*table.key).agg(pick(F.struct(*rest)).alias("_picked"))
+    return picked.select(*table.key, "_picked.*")
+
+
+def _with_verdicts(
+    table: PeriodTable, rows: DataFrame, order: Sequence[str], verdicts: DataFrame, otherwise: str
+) -> DataFrame:
+    """Give every row its status. Joining on the order too keeps a hot key from piling up."""
+    identity = list(dict.fromkeys([*order, *table.key]))
+    status = F.coalesce(_refusal(table), "write_status", F.lit(otherwise))
+    judged = rows.dropDuplicates(identity).join(verdicts, identity, "left")
+    return judged.withColumn("write_status", status)
+
+
+def _stored_near(table: PeriodTable, rows: DataFrame) -> DataFrame:
+    """The stored rows of every member that may share a key with ``rows``.
 
     The date is part of the key, so where ranges hold only the members around the rows' homes are
     read. Otherwise a key could be anywhere.
     """
-    names = None
-    if table.layout.ranges_hold:
-        touched = set(member_names(rows))
-        homes = [member for member in members if member.member_name in touched]
-        names = [member.member_name for member in members if any(map(member.overlaps, homes))]
-    return table.rows(names).select(*table.key, "member_name")
+    if not table.layout.ranges_hold:
+        return table.rows()
+    members = table.members()
+    touched = set(member_names(rows.select(table.home(members).alias("member_name"))))
+    homes = [member for member in members if member.member_name in touched]
+    return table.rows(m.member_name for m in members if any(map(m.overlaps, homes)))
+
+
+def _decide_upserts(table: PeriodTable, incoming: DataFrame, order: Sequence[str]) -> DataFrame:
+    rows = table.with_own_types(incoming).withColumn("member_name", table.home(table.members()))
+    lasts = _one_per_key(table, rows, order, F.max)
+    holders = (
+        _stored_near(table, rows)
+        .join(lasts, table.key, "left_semi")
+        .groupBy(*table.key)
+        .agg(F.collect_set("member_name").alias("replaces_in"))
+    )
+    status = F.when(F.isnull("replaces_in"), "inserted").otherwise("updated")
+    verdicts = lasts.join(holders, table.key, "left").withColumn("write_status", status)
+    return _with_verdicts(table, rows, order, verdicts, otherwise="superseded")
 
 
 def _decide_corrections(table: PeriodTable, corrections: DataFrame) -> DataFrame:
@@ -212,11 +236,11 @@ def _decide_corrections(table: PeriodTable, corrections: DataFrame) -> DataFrame
     latest = (
         corrections.where(F.col("change_kind").isin("update", "delete") & ~has_null(table.key))
         .groupBy(*table.key)
-        .agg(F.max_by(F.struct(*fields), "change_no").alias("latest"))
-        .select(*table.key, "latest.*")
+        .agg(F.max_by(F.struct(*fields), "change_no").alias("_latest"))
+        .select(*table.key, "_latest.*")
     )
     targets = stage(
-        table.rows()
+        _stored_near(table, corrections)
         .join(latest, table.key)
         .withColumn("new_member_name", table.home(table.members(), new_date))
     )
@@ -227,14 +251,16 @@ def _decide_corrections(table: PeriodTable, corrections: DataFrame) -> DataFrame
         F.col(new_date).alias(date_column),
         "change_no",
         # A row that keeps its key is counted below, as the holder of that key.
-        (F.col(new_date) != F.col(date_column)).cast("int").alias("claims"),
+        (F.col(new_date) != F.col(date_column)).cast("int").alias("_claims"),
     )
-    held = table.rows().join(asked.select(*table.key).distinct(), table.key, "left_semi")
+    wanted_keys = asked.select(*table.key).distinct()
+    held = _stored_near(table, asked).join(wanted_keys, table.key, "left_semi")
     uncontested = (
-        asked.unionByName(held.select(*table.key, F.lit(1).alias("claims")), True)
+        held.select(*table.key, F.lit(1).alias("_claims"))
+        .unionByName(asked, allowMissingColumns=True)
         .groupBy(*table.key)
-        .agg(F.sum("claims").alias("claims"), F.min("change_no").alias("change_no"))
-        .where(F.col("claims") == 1)
+        .agg(F.sum("_claims").alias("_claims"), F.min("change_no").alias("change_no"))
+        .where(F.col("_claims") == 1)
         .select("change_no", F.lit(True).alias("_uncontested"))
     )
     status = (
@@ -244,5 +270,5 @@ def _decide_corrections(table: PeriodTable, corrections: DataFrame) -> DataFrame
         .when(F.col("_uncontested"), "updated")
         .otherwise("duplicate_key")
     )
-    judged = targets.join(uncontested, "change_no", "left").withColumn("status", status)
+    judged = targets.join(uncontested, "change_no", "left").withColumn("write_status", status)
     return judged.drop("_uncontested")

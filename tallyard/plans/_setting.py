@@ -64,11 +64,6 @@ def warehouse_to_roll(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def distinct_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each upload once. Rows with the same number are exact repeats, so any of them will do."""
-    return read_table(spark, data_dir, "receipt_uploads").dropDuplicates(["upload_no"])
-
-
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows as the first batch of a new output table, and read them back."""
     spark = rows.sparkSession

@@ -6,37 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators import maintenance, rollover, writes
-from tallyard.plans._setting import TODAY, distinct_uploads, receipt_table, registered_warehouse
+from tallyard.operators.writes import has_status
+from tallyard.plans._setting import TODAY, receipt_table, registered_warehouse
 from tallyard.sources.tables import read_table
 
-VERDICT_COLUMNS = ("upload_no", "receipt_id", "sold_at", "status", "member_name")
-
 # What identifies one stored row.
 PLACE = ["receipt_id", "sold_at", "member_name"]
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the uploads through the view, and say what became of each."""
-    table, uploads = receipt_table(spark, data_dir), distinct_uploads(spark, data_dir)
-    return writes.append_rows(table, uploads, ["upload_no"], job="uploads").select(*VERDICT_COLUMNS)
+    table, uploads = receipt_table(spark, data_dir), _uploads(spark, data_dir)
+    return _verdicts(writes.append_rows(table, uploads, ["upload_no"], job="uploads"))
 
 
 def roll_and_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the uploads, roll the view, and try again those that had found no member."""
     warehouse = registered_warehouse(spark, data_dir)
     table = receipt_table(spark, data_dir, warehouse)
-    writes.append_rows(table, distinct_uploads(spark, data_dir), ["upload_no"], job="uploads")
+    writes.append_rows(table, _uploads(spark, data_dir), ["upload_no"], job="uploads")
     rollover.roll_forward(warehouse, TODAY, view_name=table.name, months=rollover.HALF_YEAR)
-    retried = writes.retry_without_period(table, "uploads", ["upload_no"], job="retry")
-    return retried.select(*VERDICT_COLUMNS)
+    return _verdicts(writes.retry_without_period(table, "uploads", ["upload_no"], job="retry"))
 
 
 def upsert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the uploads, the last of each key winning, and return the table with each origin."""
-    table, uploads = receipt_table(spark, data_dir), distinct_uploads(spark, data_dir)
+    table, uploads = receipt_table(spark, data_dir), _uploads(spark, data_dir)
     ledger = writes.upsert_rows(table, uploads, ["upload_no"], job="uploads")
-    merged = ledger.where(F.col("status").isin("inserted", "updated")).select(*PLACE, "status")
-    origin = F.coalesce("status", F.lit("kept")).alias("origin")
+    merged = ledger.where(has_status("inserted", "updated")).select(*PLACE, "write_status")
+    origin = F.coalesce("write_status", F.lit("kept")).alias("origin")
     rows = table.rows().join(merged, PLACE, "left")
     return rows.select(*PLACE, "device_id", "pay_method", "total_cents", origin)
 
@@ -47,7 +45,7 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections = read_table(spark, data_dir, "receipt_corrections")
     ledger = writes.apply_corrections(table, corrections, job="corrections")
     updated = writes.corrected_rows(table, ledger).select(*PLACE, F.lit("updated").alias("effect"))
-    refused = ledger.where(F.col("status").isin("no_period", "duplicate_key"))
+    refused = ledger.where(has_status("no_period", "duplicate_key"))
     effects = updated.union(refused.select(*PLACE, F.lit("refused")))
     rows = table.rows().join(effects, PLACE, "left").fillna({"effect": "kept"})
     return rows.select(*PLACE, "total_cents", "effect")
@@ -56,7 +54,7 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the uploads, merge the small files that this leaves, and list the members."""
     table = receipt_table(spark, data_dir)
-    writes.append_rows(table, distinct_uploads(spark, data_dir), ["upload_no"], job="uploads")
+    writes.append_rows(table, _uploads(spark, data_dir), ["upload_no"], job="uploads")
     compacted = maintenance.compact_members(table, job="after-uploads")
     return maintenance.member_files(table).select(
         "member_name",
@@ -71,9 +69,18 @@ def refile_misplaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     table = receipt_table(spark, data_dir)
     ledger = maintenance.refile_misplaced_rows(table, job="repair")
     moves = (
-        ledger.where(F.col("status") == "moved")
+        ledger.where(has_status("moved"))
         .select("receipt_id", "sold_at", "home_member", "member_name")
         .toDF(*PLACE, "moved_from")
     )
     rows = table.rows().join(moves, PLACE, "left")
     return rows.select(*PLACE, "device_id", "total_cents", "moved_from")
+
+
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "receipt_uploads")
+
+
+def _verdicts(ledger: DataFrame) -> DataFrame:
+    status = F.col("write_status").alias("status")
+    return ledger.select("upload_no", "receipt_id", "sold_at", status, "member_name")

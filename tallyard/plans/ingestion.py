@@ -49,7 +49,8 @@ def ingest_sales_to_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     drained, table = run_together(spark, [drain, partial(receipt_table, spark, data_dir)])
     sales = drained.rows("Sales").withColumn("remark", F.lit(None).cast("string"))
     ledger = writes.append_rows(table, sales, ["seq", "sale_no"], job="queue")
-    return ledger.select("seq", "sale_no", "receipt_id", "status", "member_name")
+    status = F.col("write_status").alias("status")
+    return ledger.select("seq", "sale_no", "receipt_id", status, "member_name")
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

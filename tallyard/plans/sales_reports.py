@@ -8,7 +8,7 @@ from tallyard.functions.calendar import register_sql_functions
 from tallyard.operators import sketches, takings
 from tallyard.operators.loaders import DEVICE_SETTINGS, SALES, load_entity
 from tallyard.operators.takings import RECEIPT_KEY
-from tallyard.plans._setting import RECEIPTS, distinct_uploads, receipt_members, stored
+from tallyard.plans._setting import RECEIPTS, receipt_members, stored
 from tallyard.sources.scratch import new_folder
 from tallyard.sources.tables import read_queue, read_table
 
@@ -48,7 +48,8 @@ def session_takings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much still arrives for each receipt member after its period is over."""
-    return takings.late_uploads(distinct_uploads(spark, data_dir), receipt_members(spark, data_dir))
+    uploads = _distinct_uploads(spark, data_dir)
+    return takings.late_uploads(uploads, receipt_members(spark, data_dir))
 
 
 def reconcile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +71,17 @@ def approx_period_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_upload_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the delay from sale to upload: how long old members must stay writable."""
-    return sketches.upload_lag(distinct_uploads(spark, data_dir))
+    return sketches.upload_lag(_distinct_uploads(spark, data_dir))
 
 
 def approx_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploads may be stored already, told from a compact summary of the stored keys."""
     screen = sketches.KeyScreen(spark, new_folder(spark, "key_screen"), RECEIPT_KEY)
     screen.build(read_table(spark, data_dir, RECEIPTS))
-    uploads = distinct_uploads(spark, data_dir).select("upload_no", *RECEIPT_KEY).dropna()
+    uploads = _distinct_uploads(spark, data_dir).select("upload_no", *RECEIPT_KEY).dropna()
     return screen.screen(uploads, spread_by=["upload_no"])
+
+
+def _distinct_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload once. Rows with the same number are exact repeats, so any of them will do."""
+    return read_table(spark, data_dir, "receipt_uploads").dropDuplicates(["upload_no"])

@@ -54,7 +54,8 @@ def stream_error_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_append_and_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert arriving uploads, adding each next half-year member shortly before it is needed."""
     job = uploads.AppendAndRollStream(receipt_table(spark, data_dir), "uploads")
-    return _over_uploads(job, data_dir).select("upload_no", "status", "member_name")
+    ledger = _over_uploads(job, data_dir)
+    return ledger.select("upload_no", F.col("write_status").alias("status"), "member_name")
 
 
 def stream_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:

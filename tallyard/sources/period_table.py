@@ -20,6 +20,9 @@ from tallyard.sources.warehouse import Warehouse
 # Spark stores an empty partition value under this name, and reads it back as null.
 BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The columns that jobs put beside a table's own in their ledgers.
+LEDGER_COLUMNS = {"write_status", "replaces_in", "home_member", "old_member", "new_member"}
+
 
 def by_member(rows: DataFrame) -> DataFrame:
     """Cluster rows for writing. Spark splits a large member over as many tasks as it needs."""
@@ -63,6 +66,8 @@ class PeriodTable:
 
         Storage that a stopped attempt left under the same name is abandoned.
         """
+        if clashes := LEDGER_COLUMNS.intersection(map(str.lower, rows.columns)):
+            raise ValueError(f"the column names {sorted(clashes)} are reserved")
         warehouse.abandon(layout.storage)
         if warehouse.exists(layout.storage):
             raise ValueError(f"the name {layout.storage} is taken")
@@ -144,18 +149,27 @@ class PeriodTable:
         about_partition = dropwhile(lambda line: "# Detailed" not in line[0], details.collect())
         return next(value for label, value, _ in about_partition if label == "Location")
 
+    def with_own_types(self, rows: DataFrame) -> DataFrame:
+        """Cast the table's columns, all of which the rows must have, to the table's types."""
+        own = self.rows().drop("member_name").schema
+        return rows.withColumns({f.name: F.col(identifier(f.name)).cast(f.dataType) for f in own})
+
     def insert(self, rows: DataFrame) -> None:
-        """Add rows to the members that they name, without any check."""
-        rows = rows.select(*map(identifier, self.columns), "member_name")
+        """Add rows to the members that they name, without checking their keys or dates."""
+        member = F.coalesce("member_name", F.raise_error(f"a row names no member of {self.name}"))
+        rows = rows.select(*map(identifier, self.columns), member.alias("member_name"))
         by_member(rows).write.insertInto(self._storage)
 
-    def replace_members(self, job: str, names: Sequence[str], rows: DataFrame) -> None:
+    def replace_members(
+        self, job: str, names: Sequence[str], rows: DataFrame, **notes: str
+    ) -> None:
         """Give some members new contents, once per job; all other members stay untouched.
 
         The new files are complete before the first member is pointed at them, and the old files
         stay, so a swap that is stopped halfway can always be finished.
         """
-        self.ledger("rewrites").write(job, by_member(rows), ["member_name"], {"members": names})
+        rewrites = self.ledger("rewrites")
+        rewrites.write(job, by_member(rows), ["member_name"], {"members": names, **notes})
         self._finish_swaps()
 
     def _finish_swaps(self) -> None:

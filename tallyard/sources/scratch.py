@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.session import is_local
 from tallyard.sources import files
 
+_working_spaces: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -41,6 +42,8 @@ def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@cache
 def _working_space(spark: SparkSession) -> str:
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    application = spark.sparkContext.applicationId
+    if application not in _working_spaces:
+        _working_spaces[application] = files.make_temporary_folder(spark, shared_folder(spark))
+    return _working_spaces[application]

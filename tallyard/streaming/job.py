@@ -77,7 +77,8 @@ def alongside(rows: DataFrame, state: DataFrame) -> DataFrame:
     to ``save``, where :func:`apart` separates them again.
     """
     packed_rows = rows.select(F.struct("*").alias("row"))
-    return packed_rows.unionByName(state.select(F.struct("*").alias("state")), True)
+    packed_state = state.select(F.struct("*").alias("state"))
+    return packed_rows.unionByName(packed_state, allowMissingColumns=True)
 
 
 def apart(batch: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -41,7 +41,7 @@ class AppendAndRollStream(StreamJob):
         self.ledger = BatchTable(self.spark, f"{self.folder}/ledger")
 
     def save(self, rows: DataFrame, batch: str) -> None:
-        uploads = self._unseen(rows, batch).dropDuplicates(["upload_no"])
+        uploads = self._unseen(rows, batch)
         members = self.table.members()
         openings = self._openings(uploads, members)
 
@@ -50,20 +50,22 @@ class AppendAndRollStream(StreamJob):
             names, first_uploads = [m.member_name for m in openings], list(openings.values())
             opens_at = F.try_element_at(F.map_from_arrays(F.lit(names), F.lit(first_uploads)), home)
             home = F.when(opens_at.isNull() | (F.col("upload_no") >= opens_at), home)
-        decided = decide_appends(self.table, uploads, ["upload_no"], [*members, *openings], home)
+        decided = decide_appends(self.table, uploads, ["upload_no"], home)
         store_appends(self.table, decided, self.ledger, batch, list(openings))
 
     def result(self) -> DataFrame:
-        """Every upload so far with its ``status`` and, if inserted, its ``member_name``."""
+        """Every upload so far with its ``write_status`` and, if inserted, its ``member_name``."""
         return self.ledger.read()
 
     def _unseen(self, uploads: DataFrame, batch: str) -> DataFrame:
         """Leave out repeats of uploads that an earlier batch has judged."""
-        for earlier in (name for name in self.ledger.backwards() if name < batch):
-            (last,) = self.ledger.read([earlier]).agg(F.max("upload_no")).first()
-            if last is not None:
-                return uploads.where(F.col("upload_no") > last)
-        return uploads
+        earlier = [name for name in self.ledger.backwards() if name < batch]
+        if not earlier:
+            return uploads
+        # Uploads ascend, so this bound lets Parquet skip all but the end of the ledger.
+        (first,) = uploads.agg(F.min("upload_no")).first()
+        judged = self.ledger.read(earlier).where(F.col("upload_no") >= F.lit(first))
+        return uploads.dropDuplicates(["upload_no"]).join(judged, "upload_no", "left_anti")
 
     def _openings(self, uploads: DataFrame, members: Sequence[Member]) -> dict[Member, int]:
         """The members that this batch adds, each with the first upload that finds it there."""

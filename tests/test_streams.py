@@ -13,10 +13,12 @@ from pyspark.errors import StreamingQueryException
 from tallyard.operators.loaders import DEVICE_SETTINGS
 from tallyard.operators.messages import Loader
 from tallyard.plans import all_jobs, jobs_with_sql, result_sql, streams
+from tallyard.sources.batches import numbered
 from tallyard.sources.tables import SCHEMAS
-from tallyard.streaming.feed import read_inbox
+from tallyard.streaming.feed import play_back, read_inbox
 from tallyard.streaming.ingest import ListenerStream
-from tests import awkward_tables, plain_listener
+from tallyard.streaming.uploads import AppendAndRollStream
+from tests import awkward_tables, plain_listener, shifts
 from tests.support import DATA, END, assert_same_rows, body_of, queue_of, run_sql
 
 STREAMS = [name for name, job in all_jobs().items() if job.__module__ == streams.__name__]
@@ -100,3 +102,21 @@ def test_a_listener_resumes_after_a_stop_and_after_a_replay(spark, tmp_path):
     assert_same_rows(outcomes, enumerate(["end_dialog", "routed", "after_close", "routed"], 1))
     assert list(tmp_path.glob("listener/checkpoint/state/*/*/*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_stream_refuses_a_folder_that_a_drain_has_filled(spark, tmp_path):
+    job = ListenerStream(spark, str(tmp_path), DEVICE_SETTINGS)
+    queue = queue_of(spark, ("a", END, None), ("b", END, None))
+    job.listener.drain(queue.where("seq = 1"))
+    with pytest.raises(StreamingQueryException, match="needs its own folder"):
+        play_back(job, queue, "seq", deliveries=1)
+
+
+def test_an_upload_that_arrives_out_of_order_is_not_lost(spark, warehouse):
+    table = shifts.partitioned(warehouse)
+    job, rows = AppendAndRollStream(table, "uploads"), [(7, shifts.MAY, 0), (8, shifts.MAY, 0)]
+    uploads = shifts.incoming(spark, *rows).selectExpr("no AS upload_no", "at AS received_at", "*")
+    job.save(uploads.where("upload_no = 1"), numbered(0))
+    job.save(uploads, numbered(1))
+    assert job.result().count() == 2
+    assert_same_rows(table.view(), shifts.COVERED + rows)

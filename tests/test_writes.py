@@ -42,7 +42,7 @@ def untidy(spark, warehouse):
 
 
 def statuses(ledger):
-    return [row.status for row in ledger.orderBy("no").collect()]
+    return [row.write_status for row in ledger.orderBy("no").collect()]
 
 
 def test_append_refuses_bad_rows_and_takes_them_after_a_roll(spark, warehouse, table):
@@ -84,6 +84,44 @@ def test_repeating_an_old_job_undoes_nothing_that_came_after_it(spark, table):
     assert_same_rows(table.view(), [*COVERED, (6, JUNE, 9)])
 
 
+@pytest.mark.parametrize("write", [writes.append_rows, writes.upsert_rows])
+def test_incoming_rows_keep_their_values_and_get_the_tables_types(spark, warehouse, write):
+    columns = "id bigint, at timestamp_ntz, status string, cents int"
+    stored = [(1, MAY, "paid", 1)]
+    small_frame(spark, stored, columns).write.saveAsTable(warehouse.qualified("shifts"))
+    table = shifts.split(warehouse)
+    wider = "cents double, status string, at date, id int"
+    write(table, small_frame(spark, [(2.0, "open", MAY.date(), 2)], wider), ["id"], "job")
+    assert_same_rows(table.view(), [*stored, (2, MAY, "open", 2)])
+
+
+@pytest.mark.parametrize("write", [writes.append_rows, writes.upsert_rows])
+def test_repeated_order_values_never_repeat_a_key(spark, table, write):
+    rows = [(5, MAY, 1), (5, JUNE, 2)]
+    write(table, small_frame(spark, rows * 2, shifts.SCHEMA), ["id"], "job")
+    assert_same_rows(table.view(), COVERED + rows)
+
+
+def test_a_job_that_stopped_before_changing_anything_decides_anew(spark, table, monkeypatch):
+    move = small_frame(spark, [(1, "update", 1, APRIL, JUNE, None)], CORRECTIONS)
+    fail_at(monkeypatch, PeriodTable, "replace_members", Stop())
+    with pytest.raises(Stop):
+        writes.apply_corrections(table, move, "job")
+    writes.append_rows(table, shifts.incoming(spark, (1, JUNE, 0)), ["no"], "meanwhile")
+    writes.apply_corrections(table, move, "job")
+    assert_same_rows(table.view(), [*COVERED, (1, JUNE, 0)])
+
+
+def test_an_append_resumed_after_a_resplit_goes_to_the_new_members(spark, table, monkeypatch):
+    incoming = shifts.incoming(spark, (5, JUNE, 1))
+    fail_at(monkeypatch, PeriodTable, "insert", Stop())
+    with pytest.raises(Stop):
+        writes.append_rows(table, incoming, ["no"], "job")
+    maintenance.resplit_table(table, 2)
+    writes.append_rows(table, incoming, ["no"], "job")
+    assert_same_rows(table.view(), [*COVERED, (5, JUNE, 1)])
+
+
 def test_upsert_rewrites_only_the_members_that_change(spark, table):
     april_files = set(table.rows().inputFiles())
     incoming = shifts.incoming(spark, (2, MAY, 1), (2, MAY, None), (7, JUNE, 2), (8, JULY, 3))
@@ -110,7 +148,7 @@ def test_a_stopped_move_neither_loses_nor_repeats_the_row(spark, table, monkeypa
     fail_at(monkeypatch, step[0], step[1], Stop(), call=step[2])
     with pytest.raises(Stop):
         writes.apply_corrections(table, move, "job")
-    assert rows_of(writes.apply_corrections(table, move, "job"), "status") == [("updated",)]
+    assert rows_of(writes.apply_corrections(table, move, "job"), "write_status") == [("updated",)]
     assert_same_rows(table.view(), [(1, JUNE, 10), *COVERED[1:]])
 
 
@@ -136,15 +174,15 @@ def test_another_job_first_finishes_a_stopped_move(spark, table, monkeypatch):
 def test_corrections_that_change_nothing(spark, table, asked, expected):
     corrections = small_frame(spark, [(n, *rest) for n, rest in enumerate(asked)], CORRECTIONS)
     ledger = writes.apply_corrections(table, corrections, "job")
-    assert [row.status for row in ledger.collect()] == expected
+    assert [row.write_status for row in ledger.collect()] == expected
     assert_same_rows(table.view(), COVERED)
 
 
 def test_refiling_repairs_a_table_once(untidy):
     with pytest.raises(ValueError, match="3 rows lie outside"):
         maintenance.certify_ranges(untidy)
-    ledger = maintenance.refile_misplaced_rows(untidy, "first")
-    assert_same_rows(ledger.select("cents", "status"), [(2, "removed"), (3, "moved"), (4, "moved")])
+    ledger = maintenance.refile_misplaced_rows(untidy, "first").select("cents", "write_status")
+    assert_same_rows(ledger, [(2, "removed"), (3, "moved"), (4, "moved")])
     assert_same_rows(untidy.view(), [(1, APRIL, 1), (2, JUNE, 3), (3, MAY, 4)])
     assert maintenance.refile_misplaced_rows(untidy, "second").isEmpty()
     maintenance.certify_ranges(untidy)
