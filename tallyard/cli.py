@@ -1,37 +1,148 @@
-"""Command line: list the ready-made jobs, or run one over a folder of tables."""
+"""Split and roll partitioned tables, consume device messages, or run a ready-made job."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from tallyard.operators import loaders, rollover, split
+from tallyard.operators.listener import Listener
+from tallyard.operators.messages import STANDARD_TYPES, ListenerSettings, Loader, MessageTypes
+from tallyard.operators.periods import SplitSpec
 from tallyard.plans import all_jobs
 from tallyard.session import local_session
+from tallyard.sources.registry import MAX_MEMBERS
+from tallyard.sources.tables import SCHEMAS
+from tallyard.sources.warehouse import Warehouse
+from tallyard.streaming.feed import read_inbox
+from tallyard.streaming.ingest import ListenerStream
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line."""
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="tallyard", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job and say what it does")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs, metavar="job")
-    run.add_argument("data_dir", help="the folder that holds the input tables")
-    run.add_argument("--output", help="write the result to this new folder instead of showing it")
-    run.add_argument("--local", action="store_true", help="use settings made for one machine")
-    options = parser.parse_args(arguments)
-
-    if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return
-    spark = local_session() if options.local else SparkSession.builder.getOrCreate()
-    result = jobs[options.job](spark, options.data_dir)
+    options = _parser().parse_args(arguments)
+    options.action(options)
+
+
+def _split(options: Namespace) -> None:
+    """Split a table into periods and publish them as a view under its name."""
+    spec = SplitSpec(options.months, options.start, options.end)
+    warehouse = Warehouse(_session(options), options.database, options.root)
+    table = split.split_table(warehouse, options.table, options.key, options.date_column, spec)
+    split.manifest(table).orderBy("period_start").show(MAX_MEMBERS, truncate=False)
+
+
+def _roll(options: Namespace) -> None:
+    """Give the views that are due their next period."""
+    warehouse = Warehouse(_session(options), options.database, options.root)
+    gained = rollover.roll_forward(
+        warehouse, options.as_of, options.lead_days, options.view, options.months, options.catch_up
+    )
+    gained.select("member_name", "period_start", "period_end").show(MAX_MEMBERS, truncate=False)
+
+
+def _drain(options: Namespace) -> None:
+    """Consume the messages of a queue table that are new since the last run."""
+    spark = _session(options)
+    listener = Listener(spark, options.folder, _listener_settings(options))
+    listener.drain(spark.read.schema(SCHEMAS["queue_messages"]).parquet(options.queue))
+
+
+def _listen(options: Namespace) -> None:
+    """Consume the message files that arrive in a folder."""
+    spark = _session(options)
+    job = ListenerStream(spark, options.folder, _listener_settings(options))
+    stream = read_inbox(spark, options.inbox, SCHEMAS["queue_messages"], options.files_per_batch)
+    job.start(stream, options.every).awaitTermination()
+
+
+def _replay(options: Namespace) -> None:
+    """Judge the quarantined messages again, for instance with one more payload accepted."""
+    listener = Listener(_session(options), options.folder, _listener_settings(options))
+    listener.replay().groupBy("destination", "outcome").count().show(truncate=False)
+
+
+def _list(_options: Namespace) -> None:
+    """Name every ready-made job and say what it does."""
+    for name, job in all_jobs().items():
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(options: Namespace) -> None:
+    """Run a ready-made job over a folder of tables."""
+    result = all_jobs()[options.job](_session(options), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=60)
+
+
+def _session(options: Namespace) -> SparkSession:
+    return local_session() if options.local else SparkSession.builder.getOrCreate()
+
+
+def _listener_settings(options: Namespace) -> ListenerSettings:
+    typed = (loaders.SALES, loaders.SESSIONS, loaders.STATUS, loaders.STOCK)
+    types = MessageTypes(options.data_type, options.error_type, options.end_dialog_type)
+    return ListenerSettings((*typed, *map(Loader, options.accept)), types)
+
+
+def _parser() -> ArgumentParser:
+    on_spark = ArgumentParser(add_help=False)
+    on_spark.add_argument("--local", action="store_true", help="use settings made for one machine")
+
+    on_warehouse = ArgumentParser(add_help=False, parents=[on_spark])
+    on_warehouse.add_argument("database", help="the database in Spark's catalog")
+    on_warehouse.add_argument("--root", required=True, help="folder for members, registry and log")
+
+    on_listener = ArgumentParser(add_help=False, parents=[on_spark])
+    on_listener.add_argument("folder", help="where the listener keeps its tables")
+    on_listener.add_argument("--accept", nargs="+", default=[], help="more payloads to store whole")
+    on_listener.add_argument("--data-type", default=STANDARD_TYPES.data)
+    on_listener.add_argument("--error-type", default=STANDARD_TYPES.error)
+    on_listener.add_argument("--end-dialog-type", default=STANDARD_TYPES.end_dialog)
+
+    parser = ArgumentParser(prog="tallyard", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, action: Callable, *shared: ArgumentParser) -> Callable:
+        words = action.__doc__
+        own = commands.add_parser(name, help=words, description=words, parents=shared)
+        own.set_defaults(action=action)
+        return own.add_argument
+
+    argument = command("split", _split, on_warehouse)
+    argument("table")
+    argument("date_column")
+    argument("--key", nargs="+", default=[], help="the table's key columns")
+    argument("--months", type=int, required=True, help="the width of a period")
+    argument("--start", type=datetime.fromisoformat, required=True)
+    argument("--end", type=datetime.fromisoformat, required=True)
+
+    argument = command("roll", _roll, on_warehouse)
+    argument("--as-of", type=date.fromisoformat, default=date.today(), help="by default, today")
+    argument("--lead-days", type=int, default=rollover.LEAD_DAYS)
+    argument("--view", help="roll only this view")
+    argument("--months", type=int, help="use this width instead of the registered one")
+    argument("--catch-up", action="store_true", help="add periods until no view is due")
+
+    argument = command("drain", _drain, on_listener)
+    argument("--queue", required=True, help="the queue's Parquet files")
+
+    argument = command("listen", _listen, on_listener)
+    argument("--inbox", required=True, help="the folder in which Parquet files arrive")
+    argument("--every", help='keep running and look this often, such as "1 minute"')
+    argument("--files-per-batch", type=int)
+
+    command("replay", _replay, on_listener)
+    command("list", _list)
+
+    argument = command("run", _run, on_spark)
+    argument("job", choices=all_jobs(), metavar="job")
+    argument("data_dir", help="the folder that holds the input tables")
+    argument("--output", help="write the result to this new folder instead of showing it")
+    return parser

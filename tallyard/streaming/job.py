@@ -28,6 +28,9 @@ class StreamJob(ABC):
     again on the same folder and start it on the same source.
     """
 
+    # Whether ``prepare`` keeps anything in Spark's state store.
+    keeps_state = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -64,8 +67,9 @@ class StreamJob(ABC):
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         with cached(rows):
-            # Spark commits a batch's state only when all of it is computed, stored already or not.
-            rows.count()
+            if self.keeps_state:
+                # State is committed only by computing all of a batch, even one that is stored.
+                rows.count()
             self.save(rows, numbered(number))
 
 

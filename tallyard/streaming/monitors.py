@@ -31,6 +31,7 @@ class HourlyOutcomesStream(StreamJob):
     """
 
     COUNTS = ("message_count", "late_count", "body_bytes")
+    keeps_state = False
 
     def __init__(
         self,
@@ -84,6 +85,8 @@ class ErrorContextStream(StreamJob):
     narrow table partitioned by month, of which a batch reads only the months that it asks about.
     """
 
+    keeps_state = False
+
     def __init__(
         self,
         spark: SparkSession,

@@ -27,6 +27,8 @@ class AppendAndRollStream(StreamJob):
     write to the same table.
     """
 
+    keeps_state = False
+
     def __init__(
         self,
         table: PeriodTable,
@@ -96,6 +98,7 @@ class PeriodTotalsStream(StreamJob):
     """
 
     FIGURES = ("receipt_count", "total_cents", "refund_count")
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
-from pyspark.sql import functions as F
 
 from tallyard.plans import all_jobs, jobs_with_sql, result_sql
 from tests import plain_listener
@@ -14,8 +15,8 @@ PLAIN = [name for name in JOBS if hasattr(plain_listener, name)]
 
 # Columns in free words, with the condition under which they must say something.
 FREE_WORDS = {
-    "validate_xml": ("problem", "NOT well_formed"),
-    "error_replies": ("description", "true"),
+    "validate_xml": ("problem", lambda row: not row["well_formed"]),
+    "error_replies": ("description", lambda row: True),
 }
 
 # These have no single right answer, or are checked by search; other test modules cover them.
@@ -33,25 +34,38 @@ CHECKED_ELSEWHERE = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs' results, as futures. They run side by side, as they must be able to."""
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(lambda n=name: JOBS[n](spark, data_dir).toArrow()) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def tuples(table):
+    return [row.values() for row in table.to_pylist()]
+
+
 def test_every_job_is_checked():
     assert set(JOBS) == {*jobs_with_sql(), *PLAIN, *CHECKED_ELSEWHERE}
 
 
 @pytest.mark.parametrize("name", jobs_with_sql())
-def test_job_matches_its_sql(spark, data_dir, name):
-    actual = JOBS[name](spark, data_dir).toArrow()
-    expected = run_sql(data_dir, result_sql(name))
+def test_job_matches_its_sql(results, data_dir, name):
+    actual, expected = results[name].result(), run_sql(data_dir, result_sql(name))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(*([row.values() for row in side.to_pylist()] for side in (actual, expected)))
+    assert_same_rows(tuples(actual), tuples(expected))
 
 
 @pytest.mark.parametrize("name", PLAIN)
-def test_job_matches_plain_python(spark, data_dir, name):
-    actual = JOBS[name](spark, data_dir)
+def test_job_matches_plain_python(results, data_dir, name):
+    actual = results[name].result()
     if name in FREE_WORDS:
         column, needed = FREE_WORDS[name]
-        wrong = F.when(F.expr(needed), F.coalesce(column, F.lit("")) == "")
-        assert actual.where(wrong.otherwise(F.isnotnull(column))).isEmpty()
-        actual = actual.drop(column)
-    assert_same_rows(actual, getattr(plain_listener, name)(data_dir))
+        for row in actual.to_pylist():
+            assert row[column] if needed(row) else row[column] is None
+        actual = actual.drop_columns(column)
+    assert_same_rows(tuples(actual), getattr(plain_listener, name)(data_dir))

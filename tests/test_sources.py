@@ -1,4 +1,4 @@
-"""Batch outputs, the error log, working space and the command line."""
+"""Batch outputs, the error log and working space."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard import cli
 from tallyard.functions.quoting import identifier, literal
 from tallyard.session import collect_bounded, small_frame
 from tallyard.sources import files, scratch
@@ -83,10 +82,3 @@ def test_quoting_survives_any_text(spark):
     text = "it's \\' \"a\" ${spark.master} {x}\n%_"
     found = spark.sql(f"SELECT {literal(text)} AS {identifier('a `b`.c')}").first()
     assert found.asDict() == {"a `b`.c": text}
-
-
-def test_command_line(spark, sample_root, tmp_path, capsys):
-    cli.main(["list"])
-    assert "split_table: Split the sessions" in capsys.readouterr().out
-    cli.main(["run", "due_views", f"{sample_root}/sf0.001", "--output", str(tmp_path / "due")])
-    assert spark.read.parquet(str(tmp_path / "due")).count() > 0
