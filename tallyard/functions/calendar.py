@@ -10,6 +10,8 @@ the DataFrame operators and the SQL table functions share one definition.
 
 from __future__ import annotations
 
+from bisect import bisect
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -17,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.quoting import literal
+from tallyard.functions.values import constant_array
 
 # The years in which a requested year part may lie.
 FIRST_YEAR = 1753
@@ -61,6 +63,12 @@ def first_day(month: int) -> date:
     return date(month // 12, month % 12 + 1, 1)
 
 
+def months_before(day: date, months: int) -> date:
+    """The same day of an earlier month, or that month's last day if it is too short."""
+    last = first_day(month_of(day) - months + 1) - timedelta(days=1)
+    return last.replace(day=min(day.day, last.day))
+
+
 def month_index(time: Column | str) -> Column:
     """The month index of a date or timestamp column."""
     return F.year(time).cast("long") * 12 + F.month(time) - 1
@@ -95,27 +103,29 @@ def period_columns(table: Column, first_month: Column, months: Column) -> dict[s
     }
 
 
-def home_member(time_sql: str, members: Sequence[Member]) -> Column:
+def home_member(date_column: str, members: Sequence[Member]) -> Column:
     """The name of the member whose range holds a time: null if none, the least if several.
 
-    The ranges become one balanced CASE tree, so a row costs ``log2(members)`` comparisons and
-    no join, whatever the widths, gaps and overlaps of the members.
+    The members' bounds cut time into stretches. A row finds its stretch in a constant table by
+    month, so it needs no join and no search, whatever the members' number, gaps and overlaps.
     """
     edges = sorted({day for member in members for day in (member.range_start, member.range_end)})
-    place = {day: number for number, day in enumerate(edges)}
-    owners = ["CAST(NULL AS STRING)"] * (len(edges) + 1)
+    if not edges:
+        return F.lit(None).cast("string")
+    owners = [None] * (len(edges) + 1)
     for name, start, end in sorted(members, reverse=True):
-        for stretch in range(place[start], place[end]):
-            owners[stretch + 1] = literal(name)
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return owners[low]
-        middle = (low + high) // 2
-        earlier, later = search(low, middle), search(middle + 1, high)
-        return f"CASE WHEN {time_sql} < DATE'{edges[middle]}' THEN {earlier} ELSE {later} END"
-
-    return F.expr(search(0, len(edges)))
+        for stretch in range(bisect(edges, start), bisect(edges, end)):
+            owners[stretch] = name
+
+    time, months = F.col(date_column), range(month_of(edges[0]), month_of(edges[-1]) + 1)
+    by_month = constant_array((bisect(edges, first_day(month)) for month in months), "int")
+    stretch = at_month_start = F.get(by_month, (month_index(time) - months.start).cast("int"))
+    # A bound in the middle of a month moves the later rows of that month on by one stretch.
+    mid_month = Counter(month_of(edge) for edge in edges if edge.day > 1)
+    for step in range(max(mid_month.values(), default=0)):
+        edge = F.get(constant_array(edges, "date"), at_month_start + step)
+        stretch = stretch + F.when(time >= edge, 1).otherwise(0)
+    return F.get(constant_array(owners, "string"), stretch)
 
 
 def year_part_bounds_sql(months: str, year: str, part: str) -> tuple[str, str]:

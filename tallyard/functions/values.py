@@ -1,7 +1,10 @@
-"""Strict reading of the numbers and times that devices send as text, and report defaults."""
+"""Strict reading of numbers and times sent as text, and other small helpers for values."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +34,11 @@ def read_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A lookup table of any length as one constant, which is passed to Spark in a single call."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
 def or_zero(value: Column | str) -> Column:
     """A count or sum, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))

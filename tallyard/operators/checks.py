@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.calendar import Member, home_member
-from tallyard.functions.quoting import identifier
 from tallyard.operators.skew import join_lookup
 from tallyard.sources.registry import member_frame
 
@@ -48,7 +47,7 @@ def check_bounds(rows: DataFrame, date_column: str, members: Sequence[Member]) -
         rows.join(F.broadcast(ranges), "member_name", "left")
         .withColumn("violation", violation)
         .where(F.col("violation").isNotNull())
-        .withColumn("home_member", home_member(identifier(date_column), members))
+        .withColumn("home_member", home_member(date_column, members))
         .drop("_start", "_end")
     )
 

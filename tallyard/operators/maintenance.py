@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,6 +13,7 @@ from tallyard.functions.values import total
 from tallyard.operators.periods import SplitSpec
 from tallyard.operators.split import backup_name, require_ranges
 from tallyard.operators.writes import exchange_rows, has_status
+from tallyard.sources import files
 from tallyard.sources.period_table import PeriodTable, member_names
 from tallyard.sources.scratch import stage
 
@@ -136,10 +136,10 @@ def retire_old_periods(table: PeriodTable, as_of: date, keep_months: int) -> Per
         table.layout._replace(view_name=name, storage=f"{name}_members", ranges_hold=False),
     )
     if not warehouse.exists(archive.layout.storage):
-        location = warehouse.new_location(archive.layout.storage)
+        location = files.make_folder(table.spark, warehouse.new_location(archive.layout.storage))
         warehouse.attach(archive.layout.storage, location, table.rows().schema, "member_name")
 
-    cutoff, members = _months_before(as_of, keep_months), table.members()
+    cutoff, members = calendar.months_before(as_of, keep_months), table.members()
     expired = [member for member in members if member.range_end <= cutoff]
     live = [member for member in members if member.range_end > cutoff]
     archived = [*archive.members(), *expired]
@@ -171,11 +171,6 @@ def _decide_refiling(table: PeriodTable) -> DataFrame:
     return judged.drop("_occupied")
 
 
-def _months_before(day: date, months: int) -> date:
-    first = calendar.first_day(calendar.month_of(day) - months)
-    return first.replace(day=min(day.day, monthrange(first.year, first.month)[1]))
-
-
 def _with_new_member(table: PeriodTable, old_names: Sequence[str], spec: SplitSpec) -> DataFrame:
     """The view's rows with ``old_member`` and ``new_member``.
 
@@ -192,7 +187,7 @@ def _with_new_member(table: PeriodTable, old_names: Sequence[str], spec: SplitSp
         )
         rows = rows.join(repeated, table.key, "left")
         is_copied &= F.isnull("_keeper") | (F.col("_keeper") == F.col("old_member"))
-    new_member = spec.member_name(table.name, table.date_column)
+    new_member = table.home(spec.members(table.name))
     return rows.withColumn("new_member", F.when(is_copied, new_member).otherwise(LEFT_BEHIND))
 
 

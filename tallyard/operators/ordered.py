@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyard.session import shuffle_partitions
@@ -43,35 +43,35 @@ def running_in_groups(
 ) -> DataFrame:
     """Add, per name in ``figures``, an ``F.sum``, ``F.min`` or ``F.max`` of a value so far.
 
-    "So far" is up to and including a row, within its group and in an ``order`` without ties. With
-    ``split_groups`` the rows are first cut into even ranges, so that a large group is shared among
-    tasks, and each of its pieces is then told what the pieces before it come to.
+    "So far" is up to and including a row, within its group of filled ``keys`` and in an ``order``
+    without ties. With ``split_groups`` the rows are first cut into even ranges, so that a large
+    group is shared among tasks, and each piece is then told what the pieces before it come to.
     """
     if not split_groups:
-        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({n: how(value).over(so_far) for n, (how, value) in figures.items()})
+        return rows.withColumns(_over(figures, _up_to(keys, order, Window.currentRow)))
 
     piece = [*keys, "_piece"]
     ranged = rows.repartitionByRange(_range_count(rows), *keys, *order)
     cut = stage(ranged.withColumn("_piece", F.spark_partition_id()))
-    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+
+    earlier = _up_to(keys, ["_piece"], -1)
+    of_pieces = {name: (how, F.col(name)) for name, (how, _) in figures.items()}
     # Only a group that crosses a cut has an earlier piece, so this is at most one row per cut.
     carried = (
         cut.groupBy(*piece)
         .agg(*(how(value).alias(name) for name, (how, value) in figures.items()))
-        .select(
-            *piece,
-            F.count("*").over(earlier).alias("_earlier"),
-            F.struct(*(how(n).over(earlier).alias(n) for n, (how, _) in figures.items())),
-        )
-        .toDF(*piece, "_earlier", "_carried")
+        .withColumns({**_over(of_pieces, earlier), "_earlier": F.count("*").over(earlier)})
         .where(F.col("_earlier") > 0)
+        .select(*piece, F.struct(*figures).alias("_carried"))
     )
     combine = {F.sum: _add_skipping_null, F.min: F.least, F.max: F.greatest}
     whole = {n: combine[how](F.col(n), F.col("_carried")[n]) for n, (how, _) in figures.items()}
-    within = running_in_groups(cut, piece, order, figures, split_groups=False)
-    joined = within.join(F.broadcast(carried), piece, "left")
-    return joined.withColumns(whole).select(*rows.columns, *figures)
+    return (
+        cut.withColumns(_over(figures, _up_to(piece, order, Window.currentRow)))
+        .join(F.broadcast(carried), piece, "left")
+        .withColumns(whole)
+        .select(*rows.columns, *figures)
+    )
 
 
 def sum_before(rows: DataFrame, position: str, value: Column, name: str) -> DataFrame:
@@ -90,6 +90,15 @@ def max_before(rows: DataFrame, position: str, value: Column, name: str) -> Data
     return ranged.withColumn(name, F.greatest(earlier_ranges, within_range)).drop("_range")
 
 
+def _up_to(keys: Sequence[str], order: Sequence[str], last_row: int) -> WindowSpec:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, last_row)
+
+
+def _over(figures: Mapping[str, tuple[Callable, Column]], window: WindowSpec) -> dict[str, Column]:
+    return {name: how(value).over(window) for name, (how, value) in figures.items()}
+
+
 def _range_count(rows: DataFrame) -> int:
     """Ranges are dealt to tasks by hash, so it takes several per task to load them evenly."""
     return min(4 * shuffle_partitions(rows.sparkSession), MAX_RANGES)
@@ -120,6 +129,5 @@ def _prefix(
         if per_range.get(number) is not None:
             so_far = per_range[number] if so_far is None else combine(so_far, per_range[number])
 
-    earlier = Window.partitionBy("_range").orderBy(position)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    return ranged, F.get(F.lit(carried).cast("array<bigint>"), "_range"), aggregate.over(earlier)
+    earlier_ranges = F.get(F.lit(carried).cast("array<bigint>"), "_range")
+    return ranged, earlier_ranges, aggregate.over(_up_to(["_range"], [position], -1))

@@ -66,12 +66,6 @@ class SplitSpec:
         starts = (self.first_month + number * self.months for number in range(self.period_count))
         return [Member.of(table, start, self.months) for start in starts]
 
-    def member_name(self, table: str, date_column: str) -> Column:
-        """The name of the member that holds a row; null if the row is not covered."""
-        names = F.lit([member.member_name for member in self.members(table)])
-        number = F.floor((calendar.month_index(date_column) - self.first_month) / self.months)
-        return F.get(names, number.cast("int"))
-
     def covers(self, moment: Column) -> Column:
         """Whether a time lies in one of the periods."""
         return (moment >= F.lit(self.covered_from)) & (moment < F.lit(self.covered_until))
@@ -156,7 +150,7 @@ def assign_period(rows: DataFrame, table: str, date_column: str, spec: SplitSpec
         rows.where(spec.covers(F.col(date_column)))
         .withColumn("period_start", start)
         .withColumns({"period_end": F.date_sub(end, 1), "period_end_excl": end})
-        .withColumn("member_name", spec.member_name(table, date_column))
+        .withColumn("member_name", calendar.home_member(date_column, spec.members(table)))
     )
 
 

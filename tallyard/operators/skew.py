@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.values import constant_array
 from tallyard.session import shuffle_partitions
 
 SLOTS_PER_PARTITION = 64
@@ -28,7 +28,7 @@ def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     counts = rows.groupBy(slot.alias("slot")).count()
 
     part_rows = F.greatest(F.sum("count") / min(4 * partitions, slots // 4), F.lit(MIN_PART_ROWS))
-    hot = (
+    hot = dict(
         counts.agg(F.collect_list(F.struct("*")).alias("slots"), part_rows.alias("part_rows"))
         .select(F.inline("slots"), "part_rows")
         .select("slot", F.ceil(F.col("count") / F.col("part_rows")).cast("int").alias("parts"))
@@ -37,8 +37,7 @@ def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     )
     if not hot:
         return None
-    parts_by_slot = F.create_map(*map(F.lit, chain.from_iterable(sorted(hot))))
-    return F.coalesce(F.try_element_at(parts_by_slot, slot), F.lit(1))
+    return F.get(constant_array((hot.get(number, 1) for number in range(slots)), "int"), slot)
 
 
 def join_lookup(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyard.functions.calendar import Member
+from tallyard.functions.calendar import Member, home_member
 from tallyard.functions.quoting import identifier, identifiers
 from tallyard.functions.times import instant
 from tallyard.functions.values import or_zero, total
@@ -72,9 +72,10 @@ def stage_split(
     warehouse: Warehouse, rows: DataFrame, layout: Layout, spec: SplitSpec
 ) -> PeriodTable:
     """Copy the covered rows into new, unpublished members, in one pass over the source."""
-    member = spec.member_name(layout.view_name, layout.date_column)
-    covered = rows.where(spec.covers(F.col(layout.date_column))).withColumn("member_name", member)
-    return PeriodTable.stage(warehouse, layout, covered, spec.members(layout.view_name))
+    members = spec.members(layout.view_name)
+    covered = rows.where(spec.covers(F.col(layout.date_column)))
+    placed = covered.withColumn("member_name", home_member(layout.date_column, members))
+    return PeriodTable.stage(warehouse, layout, placed, members)
 
 
 def require_ranges(table: PeriodTable, members: Sequence[Member]) -> None:

@@ -100,7 +100,7 @@ class PeriodTable:
 
     def home(self, members: Sequence[Member], time: str | None = None) -> Column:
         """The member that a row belongs in, by its date column or by another column."""
-        return home_member(identifier(time or self.date_column), members)
+        return home_member(time or self.date_column, members)
 
     def view(self) -> DataFrame:
         """The table as its users see it."""

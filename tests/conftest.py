@@ -41,4 +41,4 @@ def data_dir(request, sample_root, tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, f"test_{uuid4().hex}", str(tmp_path / "warehouse"))
+    return Warehouse(spark, f"test_{uuid4().hex}", str(tmp_path / "back office"))

@@ -142,7 +142,7 @@ def test_periods_are_unbroken_and_every_row_is_accounted_for(spark, months, inst
 @on_spark
 @given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 20)), max_size=8))
 def test_home_is_the_least_member_that_holds_the_day(spark, ranges):
-    days = [date(2016, 1, 1) + timedelta(days=number) for number in range(21)]
+    days = [date(2016, 1, 1) + timedelta(days=6 * number) for number in range(21)]
     members = [Member(f"m{9 - n}", days[a], days[b]) for n, (a, b) in enumerate(ranges)]
     homes = small_frame(spark, zip([*days, None]), "day date").select(home_member("day", members))
     expected = [min((name for name, a, b in members if a <= day < b), default=None) for day in days]
