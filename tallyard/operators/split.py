@@ -119,7 +119,10 @@ def import_table(
     rows: DataFrame,
     members: Sequence[Member],
 ) -> PeriodTable:
-    """Take over a table that was split elsewhere. Every row stays in the member that it names."""
+    """Take over a table that was split elsewhere, and whose key is unique within each member.
+
+    Every row stays in the member that its ``member_name`` names, rightly or not.
+    """
     if warehouse.exists(name):
         raise ValueError(f"there is a table or view {name} already")
     layout = Layout(name, f"{name}_members", list(key_columns), date_column, ranges_hold=False)

@@ -130,13 +130,11 @@ class PeriodTable:
 
     def create_members(self, names: Iterable[str]) -> None:
         """Create the members that do not exist yet, empty."""
-        self._add_partitions([_partition(name) for name in sorted(names)])
+        self._add_partitions(dict.fromkeys(names, ""))
 
     def link_members(self, locations: Mapping[str, str]) -> None:
-        """Create members over files that lie elsewhere, without copying them."""
-        self._add_partitions(
-            [f"{_partition(name)} LOCATION {literal(path)}" for name, path in locations.items()]
-        )
+        """Create the members that do not exist yet over files elsewhere, without copying them."""
+        self._add_partitions({name: f"LOCATION {literal(at)}" for name, at in locations.items()})
 
     def unlink_members(self, names: Sequence[str]) -> None:
         """Take members out of the storage table; their files stay."""
@@ -190,9 +188,10 @@ class PeriodTable:
         paths = files.find(self.spark, f"{folder}/member_name=*")
         return {_member_in(path): path for path in paths}
 
-    def _add_partitions(self, clauses: Sequence[str]) -> None:
-        if clauses:
-            self._alter("ADD IF NOT EXISTS " + " ".join(clauses))
+    def _add_partitions(self, clauses: Mapping[str, str]) -> None:
+        # Under IF NOT EXISTS, Spark's built-in catalog resets the location of one that exists.
+        if new := sorted(clauses.keys() - set(self.stored_members())):
+            self._alter("ADD " + " ".join(f"{_partition(name)} {clauses[name]}" for name in new))
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._storage} {change}")

@@ -133,6 +133,7 @@ class _Maker:
         yield from ((name, "stored_receipts", start, end) for name, start, end in RECEIPT_MEMBERS)
         yield "twice_2016_08_01", "twice", date(2016, 8, 1), date(2017, 2, 1)
         yield "other_2014_01_06", "other", date(2014, 1, 1), date(2014, 7, 1)
+        yield "stored_receipts_2017_01_06", "other", date(2017, 1, 1), date(2017, 7, 1)
         for number in range(30):
             start = self.moment((2015, 2016)).date()
             end = start + timedelta(days=self.pick(0, 30, 31, 61, 200))

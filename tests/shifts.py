@@ -9,6 +9,10 @@ from tallyard.operators.split import split_table
 from tallyard.session import small_frame
 
 SCHEMA = "id bigint, at timestamp_ntz, cents bigint"
+CORRECTIONS = (
+    "change_no int, change_kind string, id bigint, at timestamp_ntz, new_at timestamp_ntz,"
+    " new_cents bigint"
+)
 SPEC = SplitSpec(1, date(2014, 4, 22), date(2014, 6, 12))
 APRIL, MAY, JUNE, JULY = (datetime(2014, month, 1) for month in (4, 5, 6, 7))
 END_OF_MAY = datetime(2014, 5, 31, 23, 59, 59, 999_999)

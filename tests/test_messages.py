@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,24 @@ def test_well_formedness(spark, texts, verdict):
     assert outcomes == {("no_payload" if verdict else "malformed_xml",)}
 
 
+def test_a_leading_comment_changes_no_verdict_on_damaged_bodies(spark):
+    """A plainly written body takes a short cut; behind a comment the same body cannot."""
+    random, texts = Random(0), []
+    pieces = ["", "", "<", ">", "/", "&", " ", ":", "7", "é", "<a/>", "<Params/>", "&#48;"]
+    for _ in range(4_000):
+        text = "<Data><Params><Id>12</Id><Train>3</Train></Params><Sales n='1'><a/></Sales></Data>"
+        start = random.randrange(len(text))
+        texts.append(text[:start] + random.choice(pieces) + text[start + random.randrange(3) :])
+
+    def verdicts(prefix):
+        queue = data_queue(spark, [prefix + text for text in texts])
+        return rows_of(messages.judge_messages(queue, ONLY_SALES), "outcome", "device_id", "entity")
+
+    plain = verdicts("")
+    assert plain == verdicts("<!---->")
+    assert {"routed", "bad_device_id", "no_handler"} <= {outcome for outcome, _, _ in plain}
+
+
 def test_invalid_utf8_is_a_problem_and_not_a_crash(spark):
     raw = small_frame(spark, [(b"<a>\xff</a>",)], "body binary")
     (problem,) = raw.select(bodies.xml_problem(F.col("body").cast("string"))).first()

@@ -15,14 +15,9 @@ from tallyard.sources import files
 from tallyard.sources.batches import BatchTable
 from tallyard.sources.period_table import PeriodTable
 from tests import shifts
-from tests.shifts import APRIL, COVERED, END_OF_MAY, JULY, JUNE, MAY, MEMBERS
+from tests.shifts import APRIL, CORRECTIONS, COVERED, END_OF_MAY, JULY, JUNE, MAY, MEMBERS
 from tests.support import Stop, assert_same_rows, fail_at, read_records, rows_of, run_sql
 
-CORRECTIONS = (
-    "change_no int, change_kind string, id bigint, at timestamp_ntz, new_at timestamp_ntz,"
-    " new_cents bigint"
-)
-
 
 def step_name(step):
     return f"{step[1]}-{step[2]}"
@@ -132,6 +127,12 @@ def test_upsert_rewrites_only_the_members_that_change(spark, table):
     assert MEMBERS[0] in unchanged
 
 
+def test_a_roll_leaves_a_rewritten_member_as_it_is(spark, warehouse, table):
+    writes.upsert_rows(table, shifts.incoming(spark, (1, APRIL, 99)), ["no"], "job")
+    rollover.roll_forward(warehouse, date(2014, 6, 30))
+    assert_same_rows(table.view(), [(1, APRIL, 99), *COVERED[1:]])
+
+
 def test_rows_can_be_appended_to_a_rewritten_member(spark, table):
     writes.upsert_rows(table, shifts.incoming(spark, (7, JUNE, 2)), ["no"], "day 1/2: 100%")
     writes.append_rows(table, shifts.incoming(spark, (8, JUNE, 3)), ["no"], "day 1/2: 100%")
@@ -255,3 +256,8 @@ def test_retired_rows_are_always_readable_somewhere(warehouse, table, monkeypatc
         assert_same_rows(archive.view(), COVERED[:1])
         assert_same_rows(table.view(), COVERED[1:])
         assert [member.member_name for member in archive.members() + table.members()] == MEMBERS
+
+
+def test_an_archived_member_is_not_provisioned_again(table):
+    maintenance.retire_old_periods(table, date(2014, 7, 1), keep_months=2)
+    assert rollover.provision_periods(table, shifts.SPEC.members("shifts")) == []
