@@ -108,6 +108,7 @@ class Listener:
         if self._messages.has(batch) and self._messages.notes(batch).get("drained"):
             raise ValueError(f"{self.folder} was filled by drain; a stream needs its own folder")
         if replay := self._messages.last(f"*{REPLAY}*"):
+            self._derive(replay)
             replayed = F.col("ending.seq") <= self._messages.notes(replay)["last_seq"]
             if not endings.where(replayed & (F.col("ending.outcome") != "end_dialog")).isEmpty():
                 endings = conversations.find_endings(judged, self._tallies.read())

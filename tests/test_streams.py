@@ -10,16 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyard.operators.listener import Listener
 from tallyard.operators.loaders import DEVICE_SETTINGS
-from tallyard.operators.messages import Loader
+from tallyard.operators.messages import ListenerSettings, Loader
 from tallyard.plans import all_jobs, jobs_with_sql, result_sql, streams
-from tallyard.sources.batches import numbered
-from tallyard.sources.tables import SCHEMAS
-from tallyard.streaming.feed import play_back, read_inbox
+from tallyard.sources.batches import MergedTable, numbered
+from tallyard.sources.tables import SCHEMAS, read_table
+from tallyard.streaming.feed import ascending_parts, play_back, read_inbox
 from tallyard.streaming.ingest import ListenerStream
 from tallyard.streaming.uploads import AppendAndRollStream
 from tests import awkward_tables, plain_listener, shifts
-from tests.support import DATA, END, assert_same_rows, body_of, queue_of, run_sql
+from tests.support import DATA, END, Stop, assert_same_rows, body_of, fail_at, queue_of, run_sql
 
 STREAMS = [name for name, job in all_jobs().items() if job.__module__ == streams.__name__]
 ANY_ORDER = {"stream_device_status", "stream_period_totals"}
@@ -78,7 +79,7 @@ def test_a_batch_can_be_recomputed_from_its_state(spark, monkeypatch, tables, na
     assert_right_result(spark, tables, name)
 
 
-def test_a_listener_resumes_after_a_stop_and_after_a_replay(spark, tmp_path):
+def test_a_listener_resumes_after_a_stop_and_a_stopped_replay(spark, tmp_path, monkeypatch):
     inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "listener")
     status, refund = body_of("<Status/>"), body_of("<Refunds/>")
     queue = queue_of(
@@ -95,7 +96,9 @@ def test_a_listener_resumes_after_a_stop_and_after_a_replay(spark, tmp_path):
 
     run_until_idle(ListenerStream(spark, folder, DEVICE_SETTINGS), "seq <= 2")
     resumed = ListenerStream(spark, folder, DEVICE_SETTINGS.with_loader(Loader("Refunds")))
-    resumed.listener.replay()
+    fail_at(monkeypatch, MergedTable, "replace", Stop())
+    with pytest.raises(Stop):
+        resumed.listener.replay()
     run_until_idle(resumed, "seq > 2")
 
     outcomes = resumed.result().select("seq", "outcome")
@@ -120,3 +123,27 @@ def test_an_upload_that_arrives_out_of_order_is_not_lost(spark, warehouse):
     job.save(uploads, numbered(1))
     assert job.result().count() == 2
     assert_same_rows(table.view(), shifts.COVERED + rows)
+
+
+@pytest.mark.parametrize("as_stream", [False, True], ids=["drain", "stream"])
+def test_loaders_added_along_the_way_end_as_if_always_there(spark, tmp_path, tables, as_stream):
+    """One more loader is registered before each part of the queue, with or without a replay."""
+    random, inbox = Random(0), str(tmp_path / "inbox")
+    entities = random.sample([*DEVICE_SETTINGS.entities, "Refunds"], 5)
+    queue = read_table(spark, tables, "queue_messages")
+    for count, part in enumerate(ascending_parts(queue, "seq", 4), start=2):
+        settings = ListenerSettings([Loader(entity) for entity in entities[:count]])
+        job = ListenerStream(spark, str(tmp_path / "listener"), settings)
+        if count > 2 and random.random() < 0.7:
+            job.listener.replay()
+        if as_stream:
+            part.write.mode("append").parquet(inbox)
+            job.start(read_inbox(spark, inbox, queue.schema)).awaitTermination()
+        else:
+            job.listener.drain(part)
+    job.listener.replay()
+
+    at_once = Listener(spark, str(tmp_path / "at_once"), settings)
+    at_once.drain(queue)
+    assert_same_rows(job.listener.outcomes(), at_once.outcomes())
+    assert_same_rows(job.listener.states(), at_once.states())
