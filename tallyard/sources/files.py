@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -63,6 +63,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``; only that new folder goes when the block ends."""
+    folder = make_folder(spark, f"{parent}/block-{uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

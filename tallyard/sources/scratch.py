@@ -3,45 +3,81 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.session import is_local
+from tallyard.session import default_settings, is_local
 from tallyard.sources import files
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _working_spaces: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyard-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this application's working space, which goes when the application ends."""
-    return f"{_working_space(spark)}/{label}-{uuid4().hex[:12]}"
+    return _unused_path(_working_space(spark), label)
 
 
 def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Write rows once and read them back.
 
     This cuts their lineage in a way that survives lost executors, lets later steps read only the
-    columns that they need, and tells the optimizer their true size.
+    columns that they need, and tells the optimizer their true size. The files last until the
+    surrounding :func:`temporary_stages` block ends, or else until the application does.
+    """
+    return _stage_in(_block_folder.get(), rows, label)
+
+
+@contextmanager
+def temporary_stages(
+    spark: SparkSession, free_shuffles: bool = False
+) -> Iterator[Callable[..., DataFrame]]:
+    """Remove, at the end of a block, every table that was staged in it.
+
+    The block gets a function like :func:`stage` for results that must outlast it. With
+    ``free_shuffles``, each step's shuffle files go as soon as the step is written, so a long job
+    needs the disk of its largest step and not that of all steps together.
     """
+    keep = partial(_stage_in, _block_folder.get())
+    with (
+        files.folder_for_block(spark, _working_space(spark)) as folder,
+        default_settings(spark, _FREE_SHUFFLES if free_shuffles else {}),
+    ):
+        outside = _block_folder.set(folder)
+        try:
+            yield keep
+        finally:
+            _block_folder.reset(outside)
+
+
+def _stage_in(folder: str | None, rows: DataFrame, label: str = "stage") -> DataFrame:
     spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
+    path = _unused_path(folder or _working_space(spark), label)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _unused_path(folder: str, label: str) -> str:
+    return f"{folder}/{label}-{uuid4().hex[:12]}"
+
+
 def _working_space(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _working_spaces:
