@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm import bpe, language_id, token_files, warc
+from tallyard.llm.decontamination import find_contamination
 from tallyard.llm.frames import whole_text
+from tallyard.llm.jaccard import Similarity, similar_groups
+from tallyard.llm.lm_scoring import fit_corpus_model, score_texts
 from tallyard.llm.token_counts import count_tokens
 from tallyard.llm.vocabulary import read_vocabulary, tokenizer_path
 from tallyard.sources.scratch import new_folder, stage
@@ -41,6 +44,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a context tree from nine tenths of the documents, and score all of them."""
+    docs, held_out = _texts(spark, data_dir), _held_out(10, 0)
+    scores = score_texts(docs, fit_corpus_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     vocabulary = read_vocabulary(tokenizer_path(BYTE_VOCABULARY))
@@ -52,6 +62,20 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in a run of 13 words from a benchmark item."""
+    found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, and describe each from what is read back."""
     pages, folder = read_table(spark, data_dir, "pages"), new_folder(spark, "warc")
@@ -82,6 +106,11 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    return similar_groups(_texts(spark, data_dir), Similarity(shingle_words=3, threshold=0.9))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
