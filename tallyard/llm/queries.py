@@ -1,10 +1,13 @@
 """Ready-made jobs of ``(spark, data_dir)`` that apply one operator each to a whole table.
 
 They report digests and counts in place of texts and ids, so that two runs are easy to compare.
+Where SQL can state a result, a file in ``sql/`` does, for DuckDB over the same tables.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,12 +91,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
         "record_type",
-        "n_segments",
     )
     resolved = warc.resolve_revisits(stage(described, "records"), "payload_bytes", "payload_digest")
-    return resolved.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments"
-    )
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +111,11 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(_texts(spark, data_dir), Similarity(shingle_words=3, threshold=0.9))
 
 
+def result_sql(name: str) -> str:
+    """The DuckDB query of this name."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
