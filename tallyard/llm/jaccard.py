@@ -1,10 +1,11 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets become one *node*.
-2. Two similar sets lie in the same or in neighbouring *size bands*, and share one of their rarest
-   shingles. Most nodes share none of those with any other, and are done.
+2. Two similar sets lie in the same or in neighbouring *size bands*, and share several of their
+   rarest shingles (an extended prefix filter). Most nodes share too few with anyone, and are done.
 3. Each remaining node gets one *cell*: its band, and the most widely shared of its rare shingles.
-   Cells have to meet only if nodes of both have a rare shingle in common.
+   Cells have to meet only if their nodes have enough rare shingles in common. Each then moves in
+   with the most popular cell that it meets, which gathers a family of near copies in one.
 4. A pair of cells is cut into *tiles* of bounded size, which :mod:`tallyard.llm.tiles` compares.
 
 So a pair of nodes belongs to at most one tile, pairs are never shuffled, and nothing is capped.
@@ -40,6 +41,9 @@ from tallyard.llm.shingle_sets import Shingler, fit_shingler
 from tallyard.llm.tiles import LEFT, RIGHT, all_links, spanning_links
 from tallyard.sources.scratch import stage, temporary_stages
 
+# A prefix is longer than it must be by one shingle for every so many that a similar set shares.
+_SPARE_EVERY = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -53,7 +57,7 @@ class Similarity:
     shingle_words: int = 5
     threshold: float = 0.8
     tile_sets: int = 1024
-    tile_shingles: int = 1 << 20
+    tile_shingles: int = 1 << 21
     counters: int = 1 << 19
 
     def __post_init__(self) -> None:
@@ -144,12 +148,11 @@ class _Join:
         self.sketches = stage(numbered, "sketches")
 
         shared = stage(self._shared_shingles(), "shared")
-        self.cell_pairs = stage(self._cell_pairs(shared), "cell-pairs")
-        meeting = self.cell_pairs.select(F.explode(F.array("left", "right")).alias("cell"))
+        hosts, self.cell_pairs = _gather(stage(self._cell_pairs(shared), "cell-pairs"))
         members = (
-            shared.where("is_home")
-            .select("node", "cell", "size")
-            .join(meeting, "cell", "left_semi")
+            shared.where("is_first")
+            .join(hosts, "cell")
+            .select("node", F.col("host").alias("cell"), "size")
             .join(self.sketches.select(F.col("row").alias("node"), "key"), "node")
         )
         fetched = texts.join(members, "key").drop("key").dropDuplicates(["node"])
@@ -188,30 +191,46 @@ class _Join:
         return rows.select("key", "size", F.coalesce("root", "node").alias("root"))
 
     def _shared_shingles(self) -> DataFrame:
-        """The rare shingles that could be the first that a node shares with a similar one.
+        """The rare shingles through which a node may find a similar one, each with the node's cell.
 
-        ``reach`` is the largest set that is still similar if all shingles from this one on are
-        shared. The cell is set by the shingle that ``is_home``.
+        Similar nodes share more than ``spare`` of their rare shingles. Half of that margin is spent
+        on leaving out those with the most holders, which come from widespread passages, and the
+        rest is ``needed``. ``reach`` is the largest set for which the shingle can be among them.
         """
         nodes = self.sketches.groupBy("digest").agg(
             F.min("row").alias("node"), F.first("size").alias("size"), F.first("rarest").alias("all")
         )
-        over, under = self.threshold.as_integer_ratio()
-        reach = F.expr(f"(size - pos) * {over + under} div {over} - size").alias("reach")
         entries = nodes.select("node", "size", F.posexplode("all").alias("pos", "shingle"))
         holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"))
         repeated = stage(holders.where(F.col("holders") > 1), "repeated")
 
-        widest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-        band = _band(F.col("size"), self.threshold)
-        return entries.join(repeated, "shingle").select(
+        over, under = self.threshold.as_integer_ratio()
+        spare = F.expr(f"size * {over} div {under} * {over} div {under} div {_SPARE_EVERY}")
+        own_spare = f"(size * {over} div {under} + 1) div {_SPARE_EVERY}"
+        reach = F.expr(f"(size - pos + {own_spare}) * {over + under} div {over} - size")
+        left_out, band = F.floor(spare / 2), _band(F.col("size"), self.threshold)
+
+        of_node = Window.partitionBy("node")
+        widest_first = of_node.orderBy(F.desc("holders"), "shingle")
+        # A cell's number grows with its popularity, and leaves room to be doubled.
+        popularity = F.shiftleft(F.floor(4 * F.log2("holders")), 54)
+        cell = popularity + F.shiftrightunsigned(F.xxhash64("shingle", band), 10)
+        ranked = entries.join(repeated, "shingle").withColumns(
+            {
+                "place": F.row_number().over(widest_first) - left_out,
+                "cell": F.first(cell).over(widest_first),
+                "shared": F.count("*").over(of_node),
+            }
+        )
+        return ranked.where((F.col("shared") > spare) & (F.col("place") > 0)).select(
             "shingle",
             "node",
             "size",
-            reach,
+            "cell",
             band.alias("band"),
-            F.shiftright(F.xxhash64(F.first("shingle").over(widest_first), band), 1).alias("cell"),
-            (F.row_number().over(widest_first) == 1).alias("is_home"),
+            reach.alias("reach"),
+            (spare + 1 - left_out).alias("needed"),
+            (F.col("place") == 1).alias("is_first"),
         )
 
     def _cell_pairs(self, shared: DataFrame) -> DataFrame:
@@ -222,6 +241,7 @@ class _Join:
                 F.count("*").alias("nodes"),
                 F.min("size").alias("size"),
                 F.max("reach").alias("reach"),
+                F.min("needed").alias("needed"),
             ).alias("b")
         )
         from_below = visits.select(
@@ -233,8 +253,10 @@ class _Join:
             from_below.join(visits, ["shingle", "band"])
             .where("step = 1 OR a.cell < b.cell OR (a.cell = b.cell AND a.nodes > 1)")
             .where("a.size <= b.reach AND b.size <= a.reach")
-            .select(F.col("a.cell").alias("left"), F.col("b.cell").alias("right"))
-            .distinct()
+            .groupBy(F.col("a.cell").alias("left"), F.col("b.cell").alias("right"))
+            .agg((F.count("*") >= F.min(F.greatest("a.needed", "b.needed"))).alias("enough"))
+            .where("enough")
+            .drop("enough")
         )
 
     def _crowded(self, seated: DataFrame) -> DataFrame:
@@ -307,6 +329,16 @@ class _Join:
         )
 
 
+def _gather(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each cell's ``host``, the greatest among itself and those that it meets; and the hosts' pairs."""
+    lesser, greater = F.least("left", "right"), F.greatest("left", "right")
+    sides = pairs.select(F.explode(F.array("left", "right")).alias("cell"), greater.alias("host"))
+    hosts = stage(sides.groupBy("cell").agg(F.max("host").alias("host")), "hosts")
+    for side in ("left", "right"):
+        pairs = pairs.join(hosts.toDF(side, "host"), side).drop(side).withColumnRenamed("host", side)
+    return hosts, stage(pairs.select(lesser, greater).toDF("left", "right").distinct(), "host-pairs")
+
+
 def _band(size: Column, threshold: Fraction) -> Column:
     """Bands widen by a little more than ``1 / threshold``, so similar sets are at most one apart."""
     return F.floor(F.log(size) / (1e-6 - math.log(threshold)))
@@ -324,11 +356,12 @@ def _first_tiles(pairs: DataFrame) -> DataFrame:
 
 
 def _sketch(shingler: Shingler, threshold: Fraction, column: pa.Array) -> Iterator[Columns]:
-    """Each set's size and digest, and so many of its rarest shingles that a similar set has one."""
+    """Each set's size and digest, and so many of its rarest shingles that a similar set has some."""
     for sets in map(shingler.sets, Ragged.from_bytes(column).slices()):
         sizes = sets.lengths
         needed = -(-sizes * threshold.numerator // threshold.denominator)
-        rarest = ranges(sets.offsets[:-1], np.minimum(sizes - needed + 1, sizes))
+        lengths = sizes - needed + 1 + needed // _SPARE_EVERY
+        rarest = ranges(sets.offsets[:-1], np.minimum(lengths, sizes))
         digests = [hashlib.sha256(elements).digest()[:16] for elements in sets]
         yield sizes, digests, Ragged(sets.values[rarest.values].view("i8"), rarest.offsets).to_lists()
 

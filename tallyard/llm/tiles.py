@@ -26,7 +26,8 @@ class Tile:
     def __init__(self, sets: Ragged, sides: np.ndarray, threshold: Fraction):
         self.sets, self.sizes, self.sides = list(sets), sets.lengths, sides
         self.share = threshold.numerator, threshold.numerator + threshold.denominator
-        self.signatures = signatures(sets, max(64, 2 << int(self.sizes.max()).bit_length()))
+        bits = max(64, 2 << int(self.sizes.max()).bit_length())
+        self.signatures = np.concatenate([signatures(some, bits) for some in sets.slices()])
 
     def rows(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each left set with the right sets that it has to meet; every pair comes up once."""
