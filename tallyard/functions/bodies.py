@@ -1,6 +1,6 @@
 """Reading XML message bodies.
 
-This is the only per-row Python in the library. Spark's ``xpath_*`` functions fail the job on a
+This is the only per-row Python for messages. Spark's ``xpath_*`` functions fail the job on a
 broken body and parse it again for every path, and ``from_xml`` accepts trailing junk. Here expat
 parses each body once, in Arrow batches, and hands back plain text; every rule about that text is
 a Spark expression elsewhere. Elements go by local name, and a DOCTYPE is refused before anything
@@ -146,6 +146,7 @@ def _parse(text: bytes | None, builder: TreeBuilder | None = None) -> str | None
         return "the body holds a NUL character"
     parser = expat.ParserCreate("UTF-8")
     parser.StartDoctypeDeclHandler = _refuse_doctype
+    parser.XmlDeclHandler = _check_version
     if builder is not None:
         parser.StartElementHandler = builder.start
         parser.EndElementHandler = builder.end
@@ -161,6 +162,11 @@ def _refuse_doctype(*_declaration: object) -> None:
     raise expat.ExpatError("a DOCTYPE is not allowed")
 
 
+def _check_version(version: str, *_rest: object) -> None:
+    if not re.fullmatch(r"1\.[0-9]+", version):
+        raise expat.ExpatError(f"'{version}' is no version of XML 1")
+
+
 def _tree(text: bytes | None) -> tuple[Element | None, str | None]:
     builder = TreeBuilder()
     problem = _parse(text, builder)

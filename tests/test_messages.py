@@ -41,6 +41,7 @@ JUDGED = {
 
 WELL_FORMED = [
     "<a/>  \n",
+    "<?xml version='1.1'?><a/>",
     '<?xml version="1.0" encoding="no-such-encoding"?><a>é</a>',
     "<!-- <!DOCTYPE a> --><?target data?><u:a x:y='>'><![CDATA[&]]>&#x1F600;</u:a>",
     "<a>" * 50_000 + "</a>" * 50_000,
@@ -53,6 +54,7 @@ ILL_FORMED = [
     "<a/><a/>",
     "<a/>junk",
     " <?xml version='1.0'?><a/>",
+    *(f'<?xml version="{version}"?><a/>' for version in ("2.0", "abc", "", "1.")),
     "<a>&</a>",
     "<a>&undefined;</a>",
     "<a>&#0;</a>",
