@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.calendar import Member, home_member
+from tallyard.functions.quoting import identifier
 from tallyard.operators.skew import join_lookup
 from tallyard.sources.registry import member_frame
 
@@ -19,6 +20,16 @@ def has_null(columns: Sequence[str]) -> Column:
     return reduce(or_, map(F.isnull, columns))
 
 
+def checksum(rows: DataFrame) -> Column:
+    """An aggregate over all of these rows' columns that does not depend on the rows' order."""
+    # A hash skips nulls and takes no maps, so nulls are hashed as flags and maps as text.
+    values = [
+        F.col(identifier(name)).cast("string") if "map<" in kind else F.col(identifier(name))
+        for name, kind in sorted(rows.dtypes)
+    ]
+    return F.sum(F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(38, 0)"))
+
+
 def check_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per offending key value, with ``row_count`` and ``violation``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.skew import MIN_PART_ROWS, join_lookup, parts_per_key, salted_join
+from tallyard.operators.skew import join_lookup
 from tallyard.sources.scratch import stage
 
 
@@ -31,9 +31,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     waiting, waited = climbing.count(), None
     while waiting not in (0, waited):
         pointers = rooted.unionByName(climbing).toDF("ancestor", "next", "distance", "arrived")
-        parts = parts_per_key(climbing, ["ancestor"]) if waiting > MIN_PART_ROWS else None
         latest = stage(
-            salted_join(climbing, pointers, ["ancestor"], ["node"], "inner", parts)
+            join_lookup(climbing, pointers, ["ancestor"], ["node"], "inner")
             .select("node", "next", F.col("depth") + F.col("distance"), "arrived")
             .toDF(*climbing.columns)
         )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import count
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +13,13 @@ from pyspark.sql import functions as F
 from tallyard.functions import calendar
 from tallyard.functions.values import total
 from tallyard.operators.periods import SplitSpec
-from tallyard.operators.split import backup_name, require_ranges
+from tallyard.operators.reshape import mark_repeats
+from tallyard.operators.split import require_ranges
 from tallyard.operators.writes import exchange_rows, has_status
+from tallyard.session import collect_bounded
 from tallyard.sources import files
-from tallyard.sources.period_table import PeriodTable, member_names
+from tallyard.sources.period_table import PeriodTable, backup_name, member_names
+from tallyard.sources.registry import MAX_FETCHED_ROWS, Layout
 from tallyard.sources.scratch import stage
 
 ACCOUNT_KEY = ("old_member", "new_member")
@@ -40,12 +45,8 @@ def refile_misplaced_rows(table: PeriodTable, job: str) -> DataFrame:
 
 def certify_ranges(table: PeriodTable) -> None:
     """Check that every row lies in its member's range, so that later jobs may skip members."""
-    table.refresh()
-    members = table.members()
-    require_ranges(table, members)
-    layout = table.layout._replace(ranges_hold=True)
-    with table.warehouse.registry.edit() as registry:
-        registry.put_table(layout, members)
+    require_ranges(table, table.refresh())
+    table.commit(ranges_hold=True)
     table.refresh()
 
 
@@ -69,12 +70,15 @@ def member_files(table: PeriodTable) -> DataFrame:
 
 
 def compact_members(table: PeriodTable, job: str, small_file_bytes: int = 8 << 20) -> list[str]:
-    """Rewrite the members that several appends have left in small files, and return their names."""
+    """Rewrite the members that several appends have left in small files, and return their names.
+
+    Compacting twice does no harm, so ``job`` only labels the run and may be the same every time.
+    """
     table.refresh()
     small_files = F.col("byte_count") / F.col("file_count") < small_file_bytes
     names = member_names(member_files(table).where((F.col("write_count") > 1) & small_files))
     if names:
-        table.replace_members(f"compact-{job}", names, table.rows(names))
+        table.replace_members(f"compact-{job}-{uuid4().hex[:12]}", names, table.rows(names))
     return names
 
 
@@ -83,43 +87,38 @@ def resplit_table(table: PeriodTable, months: int, sum_columns: Sequence[str] =
 
     Rows go by their date; of rows that share a key, the one from the least member name is copied.
     The switch happens only if the new members' counts and sums match the old view's, and the old
-    members stay readable as a backup view. ``sum_columns`` must be integers or decimals.
+    members stay readable as a backup view. ``sum_columns`` must be integers or decimals. Writing the
+    registry is the switch: before it, readers and writers all use the old members.
 
     Returns the account: rows and sums per ``old_member`` and ``new_member``.
     """
-    warehouse, old_members = table.warehouse, table.members()
+    warehouse, old_members = table.warehouse, table.refresh()
     if not old_members:
         nothing = table.rows([]).withColumns(dict.fromkeys(ACCOUNT_KEY, F.col("member_name")))
         return _figures(nothing, ACCOUNT_KEY, sum_columns)
     with warehouse.logging_failures("split", f"new split of '{table.name}' undone"):
-        table.refresh()
         spec = SplitSpec(months, old_members[0].range_start, max(m.range_end for m in old_members))
         members = spec.members(table.name)
         rows = _with_new_member(table, [member.member_name for member in old_members], spec)
         account = stage(_figures(rows, ACCOUNT_KEY, sum_columns))
 
-        storage = warehouse.free_name(f"{table.name}_members")
+        storage, backup_view = _next_names(table)
         layout = table.layout._replace(storage=storage, ranges_hold=True)
         copied = rows.where(F.col("new_member") != LEFT_BEHIND).select(
             *table.columns, F.col("new_member").alias("member_name")
         )
         new = PeriodTable.stage(warehouse, layout, copied, members)
-        backup_view = warehouse.free_name(backup_name(table.name))
-        backup = PeriodTable(warehouse, table.layout._replace(view_name=backup_view))
         try:
             _require_match(new, account, sum_columns)
-            backup.show(old_members)
-            new.show(members)
             with warehouse.registry.edit() as registry:
-                registry.put_table(backup.layout, old_members)
-                registry.put_table(layout, members)
+                registry.put_table(_under_name(table, backup_view), old_members)
+                registry.put_table(new.layout, members)
                 registry.put_coverage(table.name, spec.last_date, months)
         except Exception:
-            table.show(old_members)
-            warehouse.detach(backup_view)
             warehouse.detach(storage)
             raise
     table.refresh()
+    PeriodTable.open(warehouse, backup_view)
     return account
 
 
@@ -130,31 +129,51 @@ def retire_old_periods(table: PeriodTable, as_of: date, keep_months: int) -> Per
     they leave the view. Returns the archive.
     """
     warehouse, name = table.warehouse, f"{table.name}_archive"
-    table.refresh()
-    archive = PeriodTable(
-        warehouse,
-        table.layout._replace(view_name=name, storage=f"{name}_members", ranges_hold=False),
-    )
-    if not warehouse.exists(archive.layout.storage):
-        location = files.make_folder(table.spark, warehouse.new_location(archive.layout.storage))
-        warehouse.attach(archive.layout.storage, location, table.rows().schema, "member_name")
-
-    cutoff, members = calendar.months_before(as_of, keep_months), table.members()
+    cutoff, members = calendar.months_before(as_of, keep_months), table.refresh()
     expired = [member for member in members if member.range_end <= cutoff]
     live = [member for member in members if member.range_end > cutoff]
-    archived = [*archive.members(), *expired]
-    still_linked = sorted({m.member_name for m in expired} & set(table.stored_members()))
-
-    archive.link_members({member: table.location(member) for member in still_linked})
-    archive.show(archived)
+    locations = table.locations()
+    leaving = {member.member_name: locations[member.member_name] for member in expired}
+
+    earlier, archived = warehouse.registry.entry(name)
+    location = files.make_folder(table.spark, f"{warehouse.root}/tables/{name}_members")
+    layout = _under_name(table, name)._replace(
+        storage=f"{name}_members",
+        ranges_hold=False,
+        location=location,
+        moved={**(earlier.moved if earlier else {}), **leaving},
+    )
+    archive = PeriodTable(warehouse, layout)
+    archive.attach_storage(archived + expired)
+    archive.show(archived + expired)
     table.show(live)
-    table.unlink_members(still_linked)
     with warehouse.registry.edit() as registry:
-        registry.put_table(archive.layout, archived)
-        registry.put_table(table.layout, live)
+        registry.put_table(layout, archived + expired)
+        gone = {**table.layout.moved, **dict.fromkeys(leaving)}
+        registry.put_table(table.layout._replace(moved=gone), live)
+    table.refresh()
     return archive
 
 
+def _under_name(table: PeriodTable, name: str) -> Layout:
+    """A table's layout for another view, which has no original of its own."""
+    return table.layout._replace(view_name=name, backup=None, copied=None)
+
+
+def _next_names(table: PeriodTable) -> tuple[str, str]:
+    """Names for a table's next storage and backup view that neither registry nor catalog has."""
+    warehouse, name = table.warehouse, table.name
+    related = warehouse.registry.current().layouts.where(F.col("view_name").startswith(name))
+    rows = collect_bounded(related.select("view_name", "storage"), MAX_FETCHED_ROWS, "tables")
+    taken = {each for row in rows for each in row}
+
+    def free(stem: str) -> str:
+        names = (f"{stem}{number if number > 1 else ''}" for number in count(1))
+        return next(each for each in names if each not in taken and not warehouse.exists(each))
+
+    return free(f"{name}_members"), free(backup_name(name))
+
+
 def _decide_refiling(table: PeriodTable) -> DataFrame:
     rows = table.rows().withColumn("home_member", table.home(table.members()))
     at_home = F.col("member_name") == F.col("home_member")
@@ -172,21 +191,9 @@ def _decide_refiling(table: PeriodTable) -> DataFrame:
 
 
 def _with_new_member(table: PeriodTable, old_names: Sequence[str], spec: SplitSpec) -> DataFrame:
-    """The view's rows with ``old_member`` and ``new_member``.
-
-    Repeated keys are found from the key columns alone and staged. They are normally few, and
-    since Spark then knows their size, it need not shuffle the full rows to mark them.
-    """
-    rows = table.rows(old_names).withColumnRenamed("member_name", "old_member")
-    is_copied = spec.covers(F.col(table.date_column))
-    if table.layout.key_columns:
-        repeated = stage(
-            rows.groupBy(*table.key)
-            .agg(F.min("old_member").alias("_keeper"), F.count("*").alias("_copies"))
-            .where(F.col("_copies") > 1)
-        )
-        rows = rows.join(repeated, table.key, "left")
-        is_copied &= F.isnull("_keeper") | (F.col("_keeper") == F.col("old_member"))
+    """The view's rows with ``old_member`` and ``new_member``."""
+    rows = mark_repeats(table, table.rows(old_names)).withColumnRenamed("member_name", "old_member")
+    is_copied = spec.covers(F.col(table.date_column)) & ~F.col("_repeat")
     new_member = table.home(spec.members(table.name))
     return rows.withColumn("new_member", F.when(is_copied, new_member).otherwise(LEFT_BEHIND))
 

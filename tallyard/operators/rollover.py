@@ -5,18 +5,21 @@ The day is always an argument, never the clock, so a run can be repeated or rehe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyard.functions import calendar
 from tallyard.functions.calendar import Member
 from tallyard.operators.periods import require_width
-from tallyard.session import collect_bounded
+from tallyard.session import collect_bounded, run_together, small_frame
 from tallyard.sources.period_table import PeriodTable, member_names
-from tallyard.sources.registry import MAX_MEMBERS, MAX_TABLES, Layout, Snapshot, members_of
+from tallyard.sources.registry import MAX_FETCHED_ROWS, MAX_MEMBERS, Snapshot, entry_from
 from tallyard.sources.scratch import stage
 from tallyard.sources.warehouse import Warehouse
 
@@ -57,31 +60,42 @@ def roll_forward(
     view_name: str | None = None,
     months: int | None = None,
     catch_up: bool = False,
+    confirm: Callable[[PeriodTable], None] | None = None,
 ) -> DataFrame:
     """Give every due view, or just the named one, its next member and advance the registry.
 
     A view gains one period however overdue it is; with ``catch_up`` it gains as many as it takes
-    not to be due. A member that is there already is reused. The registry is written last, so a
-    failure leaves the old one in force and the run can simply be repeated.
+    not to be due. A member that is registered already is reused. The registry is written last, so
+    after a stop the old one is in force and the run can simply be repeated.
 
-    Returns the periods gained, with ``period_no`` and with ``existed`` for reused members.
+    ``confirm`` may test each stored table once it has its new members. A table that fails there or
+    before is left as it was and is logged, and all other views still advance.
+
+    Returns the periods due, with ``period_no``, with ``existed`` for reused members, and with a
+    ``failure`` in words for those that were not gained.
     """
     horizon = as_of + timedelta(days=lead_days)
-    with (
-        warehouse.logging_failures("rollover", f"roll as of {as_of} undone"),
-        warehouse.registry.edit() as registry,
-    ):
-        due = due_views(registry.views, as_of, lead_days)
+    with warehouse.logging_failures("rollover", f"roll as of {as_of} undone"):
+        before = warehouse.registry.current()
+        due = due_views(before.views, as_of, lead_days)
         if view_name is not None:
             due = due.where(F.col("view_name") == view_name)
         periods = periods_through(due, horizon, months) if catch_up else next_period(due, months)
+        known = before.members.select("member_name", F.lit(True).alias("existed"))
+        planned = stage(periods.join(known, "member_name", "left").fillna({"existed": False}))
+
+        tables = _stored_tables(before, planned)
+        rolls = [partial(_extend, warehouse, rows, as_of, confirm) for rows in tables.values()]
+        outcomes = zip(tables, run_together(warehouse.spark, rolls), strict=True)
+        failures = [(name, failure) for name, failure in outcomes if failure]
+        failed = small_frame(warehouse.spark, failures, "view_name string, failure string")
+        reported = planned.join(failed, "view_name", "left")
 
-        known = registry.members.select("member_name", F.lit(True).alias("existed"))
-        gained = stage(periods.join(known, "member_name", "left").fillna({"existed": False}))
-        registry.members = registry.members.unionByName(_as_members(gained))
-        registry.views = _advanced(registry.views, gained)
-        _extend_tables(warehouse, registry, gained)
-    return gained
+        gained = reported.where(F.isnull("failure"))
+        with warehouse.registry.edit() as registry:
+            registry.members = registry.members.unionByName(_as_members(gained))
+            registry.views = _advanced(registry.views, gained)
+    return reported
 
 
 def provision_periods(table: PeriodTable, periods: Sequence[Member]) -> list[Member]:
@@ -91,15 +105,15 @@ def provision_periods(table: PeriodTable, periods: Sequence[Member]) -> list[Mem
     """
     if not periods:
         return []
-    table.refresh()
+    members = table.refresh()
     is_wanted = F.col("member_name").isin([period.member_name for period in periods])
     registered = member_names(table.warehouse.registry.current().members.where(is_wanted))
     new = [period for period in periods if period.member_name not in registered]
-    members = [*table.members(), *new]
+    members += new
     if len(members) > MAX_MEMBERS:
         raise ValueError(f"a view has at most {MAX_MEMBERS} members")
     if new:
-        table.create_members(member.member_name for member in new)
+        table.create_empty_members([member.member_name for member in new])
         table.show(members)
         with table.warehouse.registry.edit() as registry:
             registry.put_table(table.layout, members)
@@ -142,11 +156,39 @@ def _advanced(views: DataFrame, periods: DataFrame) -> DataFrame:
     return joined.withColumn("last_date", F.coalesce("reach", "last_date")).drop("reach")
 
 
-def _extend_tables(warehouse: Warehouse, registry: Snapshot, due: DataFrame) -> None:
-    """Create the new members of the due views that this warehouse stores, and show them."""
-    stored_here = registry.layouts.join(due, "view_name", "left_semi")
-    for row in collect_bounded(stored_here, MAX_TABLES, "due tables"):
-        table = PeriodTable(warehouse, Layout(*row))
-        members = members_of(registry.members, table.name)
-        table.create_members(member.member_name for member in members)
-        table.show(members)
+def _stored_tables(registry: Snapshot, planned: DataFrame) -> dict[str, list[Row]]:
+    """In one fetch, the layout, members and new members of each due view that is stored here."""
+    new = planned.where(~F.col("existed")).selectExpr("view_name", "member_name", "'new' section")
+    stored_here = registry.layouts.join(planned, "view_name", "left_semi")
+    everything = registry.rows().unionByName(new, allowMissingColumns=True)
+    wanted = everything.join(stored_here, "view_name", "left_semi")
+    tables = defaultdict(list)
+    for row in collect_bounded(wanted, MAX_FETCHED_ROWS, "members of due tables"):
+        tables[row.view_name].append(row)
+    return tables
+
+
+def _extend(
+    warehouse: Warehouse, rows: Sequence[Row], as_of: date, confirm: Callable | None
+) -> str | None:
+    """Create and show one table's new members. A failure is undone, logged and returned."""
+    layout, members = entry_from(rows)
+    table = PeriodTable(warehouse, layout)
+    names = sorted({row.member_name for row in rows if row.section == "new"})
+    try:
+        if len(members) + len(names) > MAX_MEMBERS:
+            raise ValueError(f"a view has at most {MAX_MEMBERS} members")
+        table.mirror(members)
+        table.create_empty_members(names)
+        table.show([*members, *(Member(name, None, None) for name in names)])
+        if confirm:
+            confirm(table)
+    except Exception as error:
+        # The new members are empty and unregistered, so they do no harm if they cannot be removed.
+        with suppress(Exception):
+            table.unlink_members(names)
+            table.show(members)
+        failure = f"roll of '{table.name}' as of {as_of} undone: {error}"
+        warehouse.log.record("rollover", failure, about=table.name)
+        return failure
+    return None

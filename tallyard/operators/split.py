@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
@@ -14,9 +15,9 @@ from tallyard.functions.calendar import Member, home_member
 from tallyard.functions.quoting import identifier, identifiers
 from tallyard.functions.times import instant
 from tallyard.functions.values import or_zero, total
-from tallyard.operators.checks import check_bounds, check_keys
+from tallyard.operators.checks import check_bounds, check_keys, checksum
 from tallyard.operators.periods import SplitSpec
-from tallyard.sources.period_table import PeriodTable
+from tallyard.sources.period_table import PeriodTable, backup_name
 from tallyard.sources.registry import Layout, member_frame
 from tallyard.sources.warehouse import Warehouse
 
@@ -31,11 +32,6 @@ class KeyViolation(ValueError):
         self.bad_rows = bad_rows
 
 
-def backup_name(table: str) -> str:
-    """The name that the original table has after a split."""
-    return f"{table}_bck"
-
-
 def split_table(
     warehouse: Warehouse, name: str, key_columns: Sequence[str], date_column: str, spec: SplitSpec
 ) -> PeriodTable:
@@ -49,14 +45,22 @@ def split_table(
     members = spec.members(name)
 
     def register() -> None:
+        stored = json.loads(warehouse.definition(layout.storage))
+        complete = layout._replace(
+            location=stored["location"],
+            structure=StructType.fromJson(stored["schema"])[:-1].json(),
+            backup=warehouse.definition(backup_name(name)),
+            copied=[members[0].range_start, members[-1].range_end],
+        )
         with warehouse.registry.edit() as registry:
-            registry.put_table(layout, members)
+            registry.put_table(complete, members)
             registry.put_coverage(name, spec.last_date, spec.months)
+        warehouse.attached[name] = (complete, members)
 
     with warehouse.logging_failures("split", f"split of '{name}' undone"):
-        restore_original(warehouse, name)
-        if warehouse.is_view(name):
+        if warehouse.is_view(name) or warehouse.registry.layout(name):
             return _resume(PeriodTable(warehouse, layout), members, register)
+        restore_original(warehouse, name)
         _check_source(warehouse, layout, spec)
         try:
             table = stage_split(warehouse, warehouse.read(name), layout, spec)
@@ -123,23 +127,22 @@ def import_table(
 
     Every row stays in the member that its ``member_name`` names, rightly or not.
     """
-    if warehouse.exists(name):
+    if warehouse.exists(name) or warehouse.registry.layout(name):
         raise ValueError(f"there is a table or view {name} already")
     layout = Layout(name, f"{name}_members", list(key_columns), date_column, ranges_hold=False)
     table = PeriodTable.stage(warehouse, layout, rows, members)
     with warehouse.registry.edit() as registry:
-        registry.put_table(layout, members)
-    table.show(members)
+        registry.put_table(table.layout, members)
+    table.mirror(members)
     return table
 
 
 def member_tables(table: PeriodTable, members: Sequence[Member]) -> list[str]:
     """Make each member a table of its own, over the same files, and return the tables' names."""
-    schema = table.rows().drop("member_name").schema
-    names = []
+    locations, names = table.locations(), []
     for member in members:
         name = table.warehouse.free_name(re.sub(r"[^A-Za-z0-9_]", "_", member.member_name))
-        table.warehouse.attach(name, table.location(member.member_name), schema)
+        table.warehouse.attach(name, locations[member.member_name], table.stored_schema)
         names.append(name)
     return names
 
@@ -162,7 +165,7 @@ def read_range(table: PeriodTable, start: date | datetime, end: date | datetime)
     A filter on the time alone prunes no partition, so the overlapping members are named as well.
     That is done only if the table's ranges are known to hold; otherwise rows could be missed.
     """
-    members = table.members()
+    members = table.refresh()
     if table.layout.ranges_hold:
         start_at, end_at = _as_time(start), _as_time(end)
         members = [
@@ -180,6 +183,7 @@ def manifest(table: PeriodTable, **sums: Column) -> DataFrame:
 
     Each keyword adds a column with the member's sum of the given expression.
     """
+    members = table.refresh()
     stored = table.rows().groupBy("member_name")
     figures = stored.agg(
         F.count("*").alias("row_count"),
@@ -188,7 +192,7 @@ def manifest(table: PeriodTable, **sums: Column) -> DataFrame:
         *(F.sum(value).alias(name) for name, value in sums.items()),
     )
     return (
-        member_frame(table.spark, table.members())
+        member_frame(table.spark, members)
         .join(figures, "member_name", "left")
         .select(
             "member_name",
@@ -207,13 +211,7 @@ def verify_split(table: PeriodTable, original: DataFrame) -> DataFrame:
     Both sides are reduced to a count and a sum of row hashes where they lie, so no row is
     shuffled. Run it before giving up a backup.
     """
-    members = table.members()
-    # A hash skips nulls and takes no maps, so nulls are hashed as flags and maps as text.
-    values = [
-        F.col(identifier(name)).cast("string") if "map<" in kind else F.col(identifier(name))
-        for name, kind in original.dtypes
-    ]
-    digest = F.sum(F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(28, 0)"))
+    members, digest = table.refresh(), checksum(original)
 
     def summary(rows: DataFrame, side: str) -> DataFrame:
         counted = F.count("*").alias(f"{side}_rows")
@@ -257,18 +255,18 @@ def _resume(
     table: PeriodTable, members: Sequence[Member], register: Callable[[], None]
 ) -> PeriodTable:
     """Accept a view that this same split published before, registering it if that is still due."""
-    warehouse = table.warehouse
-    registered = warehouse.registry.layout(table.name)
+    warehouse, asked = table.warehouse, table.layout
+    table.refresh()
     same_split = (
-        registered in (None, table.layout)
-        and warehouse.exists(table.layout.storage)
+        (table.layout.storage, table.layout.key) == (asked.storage, asked.key)
+        and warehouse.exists(asked.storage)
         and {member.member_name for member in members} <= set(table.stored_members())
     )
     if not same_split:
         raise ValueError(f"{table.name} is a view that this split did not make")
-    if registered is None:
+    if warehouse.registry.layout(table.name) is None:
         register()
-    return table
+    return PeriodTable.open(warehouse, table.name)
 
 
 def _as_time(moment: date | datetime) -> datetime:

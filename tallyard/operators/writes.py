@@ -2,18 +2,20 @@
 
 Each job has a name and works in two steps. It first writes to a ledger what it decided about every
 row, as ``write_status``, and only then changes members, from that ledger. Running a job again under
-the same name finishes it if it was stopped and otherwise does nothing.
+the same name finishes it if it was stopped and otherwise does nothing. The ledger also has a
+checksum of the job's input, and the same name with other input is an error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.calendar import Member
-from tallyard.operators.checks import has_null
+from tallyard.operators.checks import check_bounds, checksum, has_null
 from tallyard.operators.rollover import provision_periods
 from tallyard.sources.batches import BatchTable
 from tallyard.sources.period_table import PeriodTable, member_names
@@ -36,8 +38,10 @@ def append_rows(
     Returns the ledger: every incoming row with its status (null_key, no_period, duplicate_key or
     inserted) and, if inserted, its ``member_name``.
     """
+    ledger = table.ledger("appends")
+    notes = _claim(ledger, job, incoming)
     decided = decide_appends(table, incoming, order, table.home(table.members()))
-    return store_appends(table, decided, table.ledger("appends"), job)
+    return store_appends(table, decided, ledger, job, notes)
 
 
 def decide_appends(
@@ -47,7 +51,7 @@ def decide_appends(
     _begin(table)
     rows = table.with_own_types(incoming).withColumn("member_name", home)
     firsts = _one_per_key(table, rows, order, F.min)
-    taken = _stored_near(table, rows).select(*table.key).join(firsts, table.key, "left_semi")
+    taken = _keys_near(table, rows).join(firsts, table.key, "left_semi")
     accepted = firsts.join(taken, table.key, "left_anti")
     verdicts = accepted.withColumn("write_status", F.lit("inserted"))
     return _with_verdicts(table, rows, order, verdicts, otherwise="duplicate_key").withColumn(
@@ -60,6 +64,7 @@ def store_appends(
     decided: DataFrame,
     ledger: BatchTable,
     job: str,
+    notes: Mapping[str, object],
     new_members: Sequence[Member] = (),
 ) -> DataFrame:
     """Record decisions, create ``new_members`` and insert the accepted rows, in that order.
@@ -67,14 +72,14 @@ def store_appends(
     A resumed job keeps to the decisions that it had recorded and skips the keys stored by now.
     """
     resumed = ledger.has(job)
-    decided = ledger.write(job, decided)
+    decided = ledger.write(job, decided, notes=notes)
     if ledger.is_applied(job):
         return decided
     provision_periods(table, new_members)
     accepted = decided.where(has_status("inserted"))
     if resumed:
         accepted = accepted.withColumn("member_name", table.home(table.members()))
-        accepted = accepted.join(_stored_near(table, accepted), table.key, "left_anti")
+        accepted = accepted.join(_keys_near(table, accepted), table.key, "left_anti")
     table.insert(accepted)
     ledger.mark_applied(job)
     return decided
@@ -104,6 +109,7 @@ def upsert_rows(
         decide=lambda: _decide_upserts(table, incoming, order),
         remove=lambda decided: decided.select(*table.key, replaced),
         add=lambda decided: decided.where(has_status("inserted", "updated")),
+        incoming=incoming,
     )
 
 
@@ -124,6 +130,7 @@ def apply_corrections(table: PeriodTable, corrections: DataFrame, job: str) -> D
         decide=lambda: _decide_corrections(table, corrections),
         remove=lambda decided: decided.where(has_status("deleted", "updated")),
         add=lambda decided: corrected_rows(table, decided),
+        incoming=corrections,
     )
 
 
@@ -141,6 +148,7 @@ def exchange_rows(
     decide: Callable[[], DataFrame],
     remove: Callable[[DataFrame], DataFrame],
     add: Callable[[DataFrame], DataFrame],
+    incoming: DataFrame | None = None,
 ) -> DataFrame:
     """Take rows out of members and put others in, once per job, and return the job's ledger.
 
@@ -150,6 +158,7 @@ def exchange_rows(
     """
     _begin(table)
     ledger, rewrites = table.ledger("exchanges"), table.ledger("rewrites")
+    notes = {} if incoming is None else _claim(rewrites, job, incoming)
     if rewrites.has(job):
         return ledger.read([rewrites.notes(job)["ledger"]])
     batch = ledger.next_number()
@@ -160,10 +169,19 @@ def exchange_rows(
     changed = member_names(going.union(coming.select(*place)))
     kept = table.rows(changed).join(going, place, "left_anti")
     rows = kept.unionByName(table.with_own_types(coming).select(*kept.columns))
-    table.replace_members(job, changed, rows, ledger=batch)
+    table.replace_members(job, changed, rows, ledger=batch, **notes)
     return decided
 
 
+def _claim(ledger: BatchTable, job: str, incoming: DataFrame) -> dict[str, str]:
+    """The note that ties a job's name to its input; fails if the name went to other input."""
+    size, digest = incoming.agg(F.count("*"), checksum(incoming)).first()
+    identity = f"{size} rows, checksum {digest}"
+    if ledger.has(job) and (earlier := ledger.notes(job).get("input", identity)) != identity:
+        raise ValueError(f"the job '{job}' has run on other input ({earlier}); use a new name")
+    return {"input": identity}
+
+
 def _begin(table: PeriodTable) -> None:
     if not table.layout.key_columns:
         raise ValueError(f"{table.name} has no key, so its rows cannot be changed one by one")
@@ -206,8 +224,24 @@ def _stored_near(table: PeriodTable, rows: DataFrame) -> DataFrame:
     The date is part of the key, so where ranges hold only the members around the rows' homes are
     read. Otherwise a key could be anywhere.
     """
-    if not table.layout.ranges_hold:
-        return table.rows()
+    return _around_homes(table, rows) if table.layout.ranges_hold else table.rows()
+
+
+def _keys_near(table: PeriodTable, rows: DataFrame) -> DataFrame:
+    """Stored keys, among them all that ``rows`` may repeat, without a scan of the whole table.
+
+    A key lies in a member around its home or is misplaced. Appends misplace nothing, so the
+    misplaced keys are listed once and anew only after members have been rewritten.
+    """
+    keys, layout = _around_homes(table, rows).select(*table.key), table.layout
+    if layout.ranges_hold:
+        return keys
+    version = sha256(repr([layout.location, *sorted(layout.moved.items())]).encode()).hexdigest()
+    misplaced = check_bounds(table.rows(), table.date_column, table.members()).select(*table.key)
+    return keys.union(table.ledger("misplaced").write(version[:16], misplaced))
+
+
+def _around_homes(table: PeriodTable, rows: DataFrame) -> DataFrame:
     members = table.members()
     touched = set(member_names(rows.select(table.home(members).alias("member_name"))))
     homes = [member for member in members if member.member_name in touched]

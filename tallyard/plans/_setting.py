@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.functions.calendar import Member
 from tallyard.operators.split import import_table
 from tallyard.session import small_frame
 from tallyard.sources.batches import BatchTable, numbered
+from tallyard.sources.error_log import ErrorLog
 from tallyard.sources.period_table import PeriodTable
 from tallyard.sources.registry import members_of
 from tallyard.sources.scratch import new_folder
@@ -64,6 +66,13 @@ def warehouse_to_roll(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def log_with_history(log: ErrorLog, data_dir: str) -> ErrorLog:
+    """Start a log with the entries that earlier runs have left."""
+    history = read_table(log.spark, data_dir, "app_log")
+    log.append("history", history.withColumns({"origin": F.lit("old"), "source_id": F.col("log_id")}))
+    return log
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows as the first batch of a new output table, and read them back."""
     spark = rows.sparkSession

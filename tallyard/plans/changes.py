@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators import maintenance, rollover, writes
+from tallyard.operators import maintenance, reshape, rollover, writes
 from tallyard.operators.writes import has_status
 from tallyard.plans._setting import TODAY, receipt_table, registered_warehouse
 from tallyard.sources.tables import read_table
@@ -51,6 +51,16 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*PLACE, "total_cents", "effect")
 
 
+def evolve_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rename a column and add one, insert the uploads through the changed view, and return it."""
+    table = receipt_table(spark, data_dir)
+    reshape.evolve_columns(table, rename={"remark": "note"}, add="received_at timestamp_ntz")
+    uploads = _uploads(spark, data_dir).withColumnRenamed("remark", "note")
+    writes.append_rows(table, uploads, ["upload_no"], job="uploads")
+    rows = table.rows(member.member_name for member in table.members())
+    return rows.select(*PLACE, *rows.drop(*PLACE).columns)
+
+
 def append_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the uploads, merge the small files that this leaves, and list the members."""
     table = receipt_table(spark, data_dir)

@@ -3,27 +3,44 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.values import or_zero
-from tallyard.operators import maintenance, rollover, split, writes
+from tallyard.operators import maintenance, reshape, rollover, split, upkeep, writes
 from tallyard.operators.periods import SplitSpec
 from tallyard.operators.rollover import HALF_YEAR
 from tallyard.plans._setting import (
+    RECEIPTS,
     TODAY,
+    log_with_history,
     receipt_table,
     registered_warehouse,
     warehouse_to_roll,
     warehouse_with,
 )
-from tallyard.plans.splits import ORDER_HALF_YEARS
-from tallyard.session import small_frame
+from tallyard.plans.splits import ORDER_HALF_YEARS, RehearsedFailure
+from tallyard.session import run_together, small_frame
+from tallyard.sources.period_table import PeriodTable, backup_name
 from tallyard.sources.registry import member_frame
+from tallyard.sources.scratch import stage
+from tallyard.sources.tables import read_table, table_path
+from tallyard.sources.warehouse import Warehouse
 
 RETENTION_MONTHS = 18
 
+# The days that the first split of the receipts copied; the end is exclusive.
+RECEIPTS_COPIED = (date(2013, 7, 1), date(2015, 7, 1))
+
+# The tables under daily upkeep: name, key columns and date column.
+QUARTERLY_TABLES = (
+    ("device_sessions", ["session_id"], "created_on"),
+    ("dialog_endpoints", ["conversation_id"], "opened_at"),
+    ("receipt_corrections", ["change_no"], "changed_at"),
+)
+
 
 def roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every due view its next half-year, and return the registry afterwards."""
@@ -56,6 +73,24 @@ def roll_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def roll_unattended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split three tables, then run three days of upkeep, rehearsing a failure on the second.
+
+    Each day has a catalog database of its own and knows only the folder, as a new process would.
+    """
+    first = warehouse_with(spark, data_dir, *(name for name, _, _ in QUARTERLY_TABLES))
+    spec = SplitSpec(3, date(2014, 1, 1), date(2016, 7, 1))
+    splits = [partial(split.split_table, first, *table, spec) for table in QUARTERLY_TABLES]
+    run_together(spark, [*splits, partial(log_with_history, first.log, data_dir)])
+
+    reports = []
+    for day, failing in ((20, None), (21, "dialog_endpoints"), (22, None)):
+        warehouse, today = Warehouse.scratch(spark, first.root), date(2016, 6, day)
+        statuses = upkeep.run_daily(warehouse, today, HALF_YEAR, partial(_fail_if_named, failing))
+        reports.append(stage(_after_upkeep(warehouse, today, statuses)))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def provision_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the receipt members up to the end of 2017 ahead of time, and list all members."""
     table = receipt_table(spark, data_dir, registered_warehouse(spark, data_dir, views=False))
@@ -81,7 +116,7 @@ def split_roll_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with(spark, data_dir, "orders")
     table = split.split_table(warehouse, "orders", ["o_orderkey"], "o_orderdate", ORDER_HALF_YEARS)
     rollover.roll_forward(warehouse, date(1997, 9, 21), view_name="orders")
-    backup = warehouse.read(split.backup_name("orders"))
+    backup = warehouse.read(backup_name("orders"))
     ledger = writes.append_rows(table, backup, ["o_orderkey"], job="backfill")
     return (
         split.manifest(table)
@@ -101,6 +136,14 @@ def resplit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.resplit_table(receipt_table(spark, data_dir), 3, ["total_cents"])
 
 
+def undo_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the receipt view and what is left in its backup into one table, and return that."""
+    warehouse, original = receipt_table(spark, data_dir).warehouse, "receipt_backup"
+    schema = read_table(spark, data_dir, original).schema
+    warehouse.attach(backup_name(RECEIPTS), table_path(data_dir, original), schema)
+    return reshape.undo_split(warehouse, RECEIPTS, RECEIPTS_COPIED)
+
+
 def retire_old_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the receipt members that are past retention, and count both sides afterwards."""
     table = receipt_table(spark, data_dir)
@@ -119,3 +162,24 @@ def retire_old_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(archived, "member_name", "left")
         .fillna(0)
     )
+
+
+def _fail_if_named(name: str | None, table: PeriodTable) -> None:
+    if table.name == name:
+        raise RehearsedFailure("this roll is only a rehearsal")
+
+
+def _after_upkeep(warehouse: Warehouse, today: date, statuses: DataFrame) -> DataFrame:
+    registry = warehouse.registry.current()
+    views = (PeriodTable.open(warehouse, name) for name, _, _ in QUARTERLY_TABLES)
+    visible = (table.view().select(F.lit(table.name).alias("view_name")) for table in views)
+    failures = warehouse.log.read().where(F.col("origin") == "rollover")
+    counted = {
+        "member_count": registry.members.select("view_name"),
+        "visible_rows": reduce(DataFrame.union, visible),
+        "logged_failures": failures.select(F.col("detail").alias("view_name")),
+    }
+    tagged = reduce(DataFrame.union, (rows.withColumn("of", F.lit(n)) for n, rows in counted.items()))
+    counts = tagged.groupBy("view_name").agg(*(F.count_if(F.col("of") == n).alias(n) for n in counted))
+    report = statuses.join(counts, "view_name")
+    return report.select(F.lit(today).alias("run_day"), "view_name", "status", "last_date", *counted)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import takewhile
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -54,6 +55,23 @@ class BatchTable:
             raise FileNotFoundError(f"there is no such finished batch in {self.path}")
         return self._scan(folders, StructType.fromJson(self._header(folders[-1])["schema"]))
 
+    def names(self) -> list[str]:
+        """The finished batches in name order, from a single listing."""
+        return sorted(self._folders())
+
+    def reaching(self, note: str, least: object, before: str) -> list[str]:
+        """The latest batches before one, back as far as a running maximum in ``note`` is ``least``."""
+        earlier = (batch for batch in self.backwards() if batch < before)
+        marks = ((batch, self.notes(batch)[note]) for batch in earlier)
+        reached = takewhile(lambda mark: mark[1] is not None and mark[1] >= least, marks)
+        return [batch for batch, _ in reached]
+
+    def running_maximum(self, note: str, value: object, before: str) -> dict:
+        """The notes for a batch whose own greatest value is ``value``; see :meth:`reaching`."""
+        last = next((batch for batch in self.backwards() if batch < before), None)
+        values = [value, last and self.notes(last)[note]]
+        return {note: max((each for each in values if each is not None), default=None)}
+
     def has(self, batch: str) -> bool:
         """Whether a batch is finished."""
         return self.folder(batch) is not None

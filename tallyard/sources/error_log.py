@@ -11,8 +11,8 @@ from tallyard.session import small_frame
 from tallyard.sources.batches import BatchTable
 
 LOG_SCHEMA = (
-    "origin string, source_id bigint, logged_at timestamp_ntz, module_name string,"
-    " log_text string, detail string"
+    "log_id bigint, logged_at timestamp_ntz, module_name string, log_text string,"
+    " origin string, source_id bigint, detail string"
 )
 
 
@@ -28,7 +28,14 @@ class ErrorLog:
         return self.batches.read() if self.batches.last() else self._no_entries()
 
     def append(self, batch: str, entries: DataFrame) -> None:
-        """Add a batch of entries once. A missing time is now; other missing columns are null."""
+        """Add a batch of entries once. A missing time is now; other missing columns are null.
+
+        Entries without a ``log_id`` get a hashed one above 2**62, so that jobs need not take turns
+        and no id of an imported log is used again.
+        """
+        if "log_id" not in entries.columns:
+            drawn = F.xxhash64(F.lit(batch), F.monotonically_increasing_id())
+            entries = entries.withColumn("log_id", F.shiftrightunsigned(drawn, 2) + 2**62)
         if "logged_at" not in entries.columns:
             entries = entries.withColumn("logged_at", F.localtimestamp())
         empty = self._no_entries()
@@ -39,10 +46,11 @@ class ErrorLog:
         """Add the entries whose ``origin`` and ``source_id`` are not in the log yet."""
         self.append(uuid4().hex, entries.join(self.read(), ["origin", "source_id"], "left_anti"))
 
-    def record(self, module: str, message: str) -> None:
-        """Add one entry about a job as a whole."""
-        columns = "origin string, module_name string, log_text string"
-        self.append(uuid4().hex, small_frame(self.spark, [(module, module, message)], columns))
+    def record(self, module: str, message: str, about: str | None = None) -> None:
+        """Add one entry about a job as a whole; ``about`` names its table, as ``detail``."""
+        columns = "origin string, module_name string, log_text string, detail string"
+        entry = small_frame(self.spark, [(module, module, message, about)], columns)
+        self.append(uuid4().hex, entry)
 
     def _no_entries(self) -> DataFrame:
         return small_frame(self.spark, [], LOG_SCHEMA)

@@ -28,6 +28,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything that Spark would read."""
+    system, location = _locate(spark, folder)
+    listed = system.listStatus(location) if system.exists(location) else ()
+    return any(not status.getPath().getName().startswith(("_", ".")) for status in listed)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file; it is an error if there is one already."""
     system, location = _locate(spark, path)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import dropwhile
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyard.functions.calendar import Member, home_member
-from tallyard.functions.quoting import identifier, identifiers, literal
+from tallyard.functions.quoting import identifier, literal
 from tallyard.session import collect_bounded
 from tallyard.sources import files
 from tallyard.sources.batches import BatchTable
@@ -24,9 +26,9 @@ BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 LEDGER_COLUMNS = {"write_status", "replaces_in", "home_member", "old_member", "new_member"}
 
 
-def by_member(rows: DataFrame) -> DataFrame:
-    """Cluster rows for writing. Spark splits a large member over as many tasks as it needs."""
-    return rows.hint("rebalance", "member_name")
+def backup_name(table: str) -> str:
+    """The name that the original table has after a split."""
+    return f"{table}_bck"
 
 
 def member_names(rows: DataFrame) -> list[str]:
@@ -40,6 +42,9 @@ class PeriodTable:
 
     The storage table is partitioned by ``member_name``. The view shows the members that the
     registry lists, with the original columns; a partition that is not listed stays hidden.
+
+    A change takes effect when the registry is written. The catalog only mirrors the registry, and
+    :meth:`refresh` brings it into line after a change, after a stop or in a new session.
     """
 
     def __init__(self, warehouse: Warehouse, layout: Layout):
@@ -52,11 +57,13 @@ class PeriodTable:
 
     @classmethod
     def open(cls, warehouse: Warehouse, name: str) -> PeriodTable:
-        """The registered table of this name."""
+        """The registered table of this name, attached to the session's catalog if need be."""
         layout = warehouse.registry.layout(name)
         if layout is None:
             raise LookupError(f"{name} is not a partitioned table of this warehouse")
-        return cls(warehouse, layout)
+        table = cls(warehouse, layout)
+        table.refresh()
+        return table
 
     @classmethod
     def stage(
@@ -71,22 +78,71 @@ class PeriodTable:
         warehouse.abandon(layout.storage)
         if warehouse.exists(layout.storage):
             raise ValueError(f"the name {layout.storage} is taken")
+        structure = layout.structure or rows.drop("member_name").schema.toNullable().json()
         location = warehouse.new_location(layout.storage)
-        by_member(rows).write.partitionBy("member_name").parquet(location)
-        warehouse.attach(layout.storage, location, rows.schema, partition_by="member_name")
-        table = cls(warehouse, layout)
-        table.create_members({*table._member_folders(location), *(m.member_name for m in members)})
+        table = cls(warehouse, layout._replace(location=location, structure=structure, moved={}))
+        table._for_writing(rows).write.partitionBy("member_name").parquet(location)
+        table.attach_storage(members)
         return table
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns of the members' files."""
+        return StructType.fromJson(json.loads(self.layout.structure))
+
     @property
     def columns(self) -> list[str]:
         """The columns that the view shows."""
-        return self.warehouse.read(self.layout.storage).drop("member_name").columns
+        return [self.layout.renamed.get(name, name) for name in self.stored_schema.names]
+
+    def refresh(self) -> list[Member]:
+        """Follow the registry, finish what a stopped job left undone, and return the calendar.
 
-    def refresh(self) -> None:
-        """Follow the registry to the present storage, and finish what a stopped job left undone."""
-        self.layout = self.warehouse.registry.layout(self.name) or self.layout
+        The calendar and ``layout`` then come from the same snapshot.
+        """
         self._finish_swaps()
+        layout, members = self.warehouse.registry.entry(self.name)
+        if layout is not None:
+            self.layout = layout
+            self.mirror(members)
+        return members
+
+    def mirror(self, members: Sequence[Member]) -> None:
+        """Make the catalog's storage table, backup and view agree with the layout and a calendar."""
+        warehouse, backup = self.warehouse, backup_name(self.name)
+        known, shown = warehouse.attached.get(self.name, (None, None))
+        if (known, shown) == (self.layout, members):
+            return
+        self.attach_storage(members, known)
+        if self.layout.backup and not warehouse.exists(backup):
+            warehouse.attach_again(backup, self.layout.backup)
+        if not warehouse.is_view(self.name):
+            warehouse.abandon(self.name)
+        warehouse.define_view(self.name, self.view_query(members))
+        warehouse.attached[self.name] = (self.layout, list(members))
+
+    def attach_storage(self, members: Sequence[Member], known: Layout | None = None) -> None:
+        """Create or update the storage table, skipping what was done for a ``known`` layout."""
+        layout, schema = self.layout, self.stored_schema
+        names = {member.member_name for member in members}
+        if not self.warehouse.exists(layout.storage):
+            schema.add("member_name", "string")
+            self.warehouse.attach(layout.storage, layout.location, schema, ["member_name"])
+            names, known = names | self._member_folders(layout.location).keys(), None
+        elif added := schema[len(self.warehouse.read(layout.storage).columns) - 1 :]:
+            self._alter(f"ADD COLUMNS ({added.toDDL()})")
+        self.create_members(names - layout.moved.keys())
+
+        done = known.moved if known and known.location == layout.location else {}
+        if moved := dict(layout.moved.items() - done.items()):
+            self.unlink_members([name for name, path in moved.items() if path is None])
+            self._link_members({name: path for name, path in moved.items() if path})
+
+    def commit(self, **changes: object) -> None:
+        """Change fields of the layout in the registry; :meth:`refresh` then makes it visible."""
+        layout, members = self.warehouse.registry.entry(self.name)
+        with self.warehouse.registry.edit() as registry:
+            registry.put_table(layout._replace(**changes), members)
 
     def members(self) -> list[Member]:
         """The view's calendar as registered now."""
@@ -112,7 +168,13 @@ class PeriodTable:
         if names is not None:
             names = list(names)
             rows = rows.where(member.isin(names) | (member.isNull() & F.lit("" in names)))
-        return rows.withColumn("member_name", F.coalesce(member, F.lit("")))
+        return rows.selectExpr(*self._shown_columns(), "coalesce(member_name, '') AS member_name")
+
+    def as_shown(self, stored: DataFrame, *kept: str) -> DataFrame:
+        """Give rows that have the table's original columns those of the view, besides ``kept``."""
+        missing = [field for field in self.stored_schema if field.name not in stored.columns]
+        filled = stored.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
+        return filled.selectExpr(*map(identifier, kept), *self._shown_columns())
 
     def ledger(self, kind: str) -> BatchTable:
         """Where jobs of one kind record what they decided, one batch per job."""
@@ -122,30 +184,45 @@ class PeriodTable:
         """The definition of a view over these members."""
         names = ", ".join(literal(member.member_name) for member in members)
         condition = f"member_name IN ({names})" if members else "false"
-        return f"SELECT {identifiers(self.columns)} FROM {self._storage} WHERE {condition}"
+        return f"SELECT {', '.join(self._shown_columns())} FROM {self._storage} WHERE {condition}"
 
     def show(self, members: Sequence[Member]) -> None:
-        """Make the view show exactly these members."""
+        """Make the view show exactly these members, ahead of the registry."""
+        self.warehouse.attached.pop(self.name, None)
         self.warehouse.define_view(self.name, self.view_query(members))
 
     def create_members(self, names: Iterable[str]) -> None:
         """Create the members that do not exist yet, empty."""
         self._add_partitions(dict.fromkeys(names, ""))
 
-    def link_members(self, locations: Mapping[str, str]) -> None:
-        """Create the members that do not exist yet over files elsewhere, without copying them."""
-        self._add_partitions({name: f"LOCATION {literal(at)}" for name, at in locations.items()})
+    def create_empty_members(self, names: Sequence[str]) -> None:
+        """Create members that are not listed yet, making sure that they hold no row.
+
+        Rows that lie hidden under one of the names stay hidden, as ``<name>_unlisted``.
+        """
+        locations, moves = self.locations(), {}
+        for name in names:
+            if name in locations and files.has_data(self.spark, locations[name]):
+                spare = (f"{name}_unlisted{number or ''}" for number in count())
+                moves[next(free for free in spare if free not in locations)] = locations[name]
+            elif self.layout.moved.get(name, name):
+                continue
+            empty = self.warehouse.new_location(self.layout.storage)
+            moves[name] = files.make_folder(self.spark, empty)
+        if moves:
+            self.commit(moved={**self.layout.moved, **moves})
+            self.refresh()
+        self.create_members(names)
 
     def unlink_members(self, names: Sequence[str]) -> None:
         """Take members out of the storage table; their files stay."""
         if names:
             self._alter("DROP IF EXISTS " + ", ".join(map(_partition, names)))
 
-    def location(self, name: str) -> str:
-        """Where a member's files lie."""
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self._storage} {_partition(name)}")
-        about_partition = dropwhile(lambda line: "# Detailed" not in line[0], details.collect())
-        return next(value for label, value, _ in about_partition if label == "Location")
+    def locations(self) -> dict[str, str]:
+        """Where each member's files lie."""
+        everywhere = {**self._member_folders(self.layout.location), **self.layout.moved}
+        return {name: path for name, path in everywhere.items() if path}
 
     def with_own_types(self, rows: DataFrame) -> DataFrame:
         """Cast the table's columns, all of which the rows must have, to the table's types."""
@@ -155,31 +232,53 @@ class PeriodTable:
     def insert(self, rows: DataFrame) -> None:
         """Add rows to the members that they name, without checking their keys or dates."""
         member = F.coalesce("member_name", F.raise_error(f"a row names no member of {self.name}"))
-        rows = rows.select(*map(identifier, self.columns), member.alias("member_name"))
-        by_member(rows).write.insertInto(self._storage)
+        self._for_writing(rows.withColumn("member_name", member)).write.insertInto(self._storage)
 
     def replace_members(
         self, job: str, names: Sequence[str], rows: DataFrame, **notes: str
     ) -> None:
         """Give some members new contents, once per job; all other members stay untouched.
 
-        The new files are complete before the first member is pointed at them, and the old files
-        stay, so a swap that is stopped halfway can always be finished.
+        The new files are complete before the registry points all of the members at them at once,
+        and the old files stay, so a swap that is stopped halfway can always be finished.
         """
-        rewrites = self.ledger("rewrites")
-        rewrites.write(job, by_member(rows), ["member_name"], {"members": names, **notes})
-        self._finish_swaps()
+        notes = {"members": names, **notes}
+        self.ledger("rewrites").write(job, self._for_writing(rows), ["member_name"], notes)
+        self.refresh()
 
     def _finish_swaps(self) -> None:
         rewrites = self.ledger("rewrites")
         for job in rewrites.unapplied():
             folder = rewrites.folder(job)
             paths = self._member_folders(folder)
-            for number, name in enumerate(rewrites.notes(job)["members"]):
-                path = paths.get(name) or files.make_folder(self.spark, f"{folder}/empty-{number}")
-                self._alter(f"{_partition(name)} SET LOCATION {literal(path)}")
+            moves = {
+                name: paths.get(name) or files.make_folder(self.spark, f"{folder}/empty-{number}")
+                for number, name in enumerate(rewrites.notes(job)["members"])
+            }
+            self.commit(moved={**self.warehouse.registry.layout(self.name).moved, **moves})
             rewrites.mark_applied(job)
 
+    def _shown_columns(self) -> list[str]:
+        pairs = zip(self.stored_schema.names, self.columns, strict=True)
+        return [f"{identifier(stored)} AS {identifier(shown)}" for stored, shown in pairs]
+
+    def _for_writing(self, rows: DataFrame) -> DataFrame:
+        """Rows under their stored names, clustered by member and in date order within each file.
+
+        Spark splits a large member over as many tasks as it needs, and the order lets a narrow
+        range skip most row groups.
+        """
+        shown = rows.select(*map(identifier, self.columns), "member_name")
+        stored = shown.toDF(*self.stored_schema.names, "member_name")
+        clustered = stored.hint("rebalance", "member_name")
+        return clustered.sortWithinPartitions("member_name", identifier(self.date_column))
+
+    def _link_members(self, locations: Mapping[str, str]) -> None:
+        clauses = {name: f"LOCATION {literal(path)}" for name, path in locations.items()}
+        for name in sorted(clauses.keys() & set(self.stored_members())):
+            self._alter(f"{_partition(name)} SET {clauses[name]}")
+        self._add_partitions(clauses)
+
     @property
     def _storage(self) -> str:
         return self.warehouse.qualified(self.layout.storage)

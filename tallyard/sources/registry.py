@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -10,7 +10,7 @@ from functools import lru_cache, reduce
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,23 +22,29 @@ from tallyard.sources.tables import SCHEMAS
 
 # A view's calendar goes into query plans and DDL, so its size is checked wherever it is fetched.
 MAX_MEMBERS = 10_000
-MAX_TABLES = 100_000
+MAX_FETCHED_ROWS = 1_000_000
 
 SECTIONS = {
     "views": SCHEMAS["view_control"],
     "members": SCHEMAS["view_members"],
     "layouts": (
         "view_name string, storage string, key_columns array<string>, date_column string,"
-        " ranges_hold boolean"
+        " ranges_hold boolean, location string, structure string, renamed map<string, string>,"
+        " last_change string, moved map<string, string>, backup string, copied array<date>"
     ),
 }
 
 
 class Layout(NamedTuple):
-    """How a partitioned view is stored.
+    """How a partitioned view is stored: all that a new session needs to attach it again.
 
     ``storage`` is the catalog table that holds its members. ``ranges_hold`` is true when every
     row is known to lie inside its member's range, which lets writers skip the other members.
+
+    The members are folders in ``location``, except those in ``moved``, which lie elsewhere or, with
+    None, have left. ``structure`` is the files' schema as JSON, and ``renamed`` has the columns that
+    the view shows under another name. ``backup`` defines the original table, and ``copied`` is the
+    half-open range of days that the split took from it.
     """
 
     view_name: str
@@ -46,6 +52,13 @@ class Layout(NamedTuple):
     key_columns: Sequence[str]
     date_column: str
     ranges_hold: bool
+    location: str | None = None
+    structure: str | None = None
+    renamed: Mapping[str, str] = {}
+    last_change: str | None = None
+    moved: Mapping[str, str | None] = {}
+    backup: str | None = None
+    copied: Sequence[date] | None = None
 
     @property
     def key(self) -> list[str]:
@@ -60,6 +73,17 @@ def members_of(members: DataFrame, view_name: str) -> list[Member]:
     return _in_time_order(Member(*row) for row in rows)
 
 
+def entry_from(rows: Sequence[Row]) -> tuple[Layout | None, list[Member]]:
+    """One view's layout and calendar, from its fetched rows of :meth:`Snapshot.rows`."""
+
+    def records(section: str, record: type) -> list:
+        in_section = (row for row in rows if row.section == section)
+        return [record(*(row[field] for field in record._fields)) for row in in_section]
+
+    layouts = records("layouts", Layout)
+    return layouts[0] if layouts else None, _in_time_order(records("members", Member))
+
+
 def member_frame(spark: SparkSession, members: Sequence[Member]) -> DataFrame:
     """A calendar as a DataFrame."""
     return small_frame(spark, members, "member_name string, range_start date, range_end date")
@@ -73,6 +97,16 @@ class Snapshot:
     members: DataFrame
     layouts: DataFrame
 
+    def rows(self) -> DataFrame:
+        """All three tables as one, told apart by ``section``."""
+        sections = [getattr(self, name).withColumn("section", F.lit(name)) for name in SECTIONS]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
+
+    def remove(self, view_name: str) -> None:
+        """Forget a view, its members and its layout."""
+        for name in SECTIONS:
+            setattr(self, name, getattr(self, name).where(F.col("view_name") != view_name))
+
     def put_table(self, layout: Layout, members: Sequence[Member]) -> None:
         """Set a view's layout and its whole calendar."""
         spark = self.views.sparkSession
@@ -125,33 +159,25 @@ class Registry:
         with self._editing:
             snapshot = self.current()
             yield snapshot
-            sections = [getattr(snapshot, s).withColumn("section", F.lit(s)) for s in SECTIONS]
-            rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
-            self.snapshots.write(self.snapshots.next_number(), rows.hint("rebalance"))
+            self.snapshots.write(self.snapshots.next_number(), snapshot.rows().hint("rebalance"))
 
     def members(self, view_name: str) -> list[Member]:
         """A view's calendar, in time order."""
-        return list(self._entry(view_name)[1])
+        return self.entry(view_name)[1]
 
     def layout(self, view_name: str) -> Layout | None:
         """How a view is stored, or None if it is not stored here."""
-        return self._entry(view_name)[0]
+        return self.entry(view_name)[0]
 
-    def _entry(self, view_name: str) -> tuple[Layout | None, list[Member]]:
+    def entry(self, view_name: str) -> tuple[Layout | None, list[Member]]:
+        """A view's layout and calendar, both from the same snapshot."""
         version = self.snapshots.last()
-        return self._fetch_once(version, view_name) if version else (None, [])
+        return entry_from(self._fetch_once(version, view_name) if version else [])
 
-    def _fetch(self, version: str, view_name: str) -> tuple[Layout | None, list[Member]]:
+    def _fetch(self, version: str, view_name: str) -> list[Row]:
         wanted = (F.col("view_name") == view_name) & (F.col("section") != "views")
         own = self.snapshots.read([version]).where(wanted)
-        rows = collect_bounded(own, MAX_MEMBERS + 1, f"registry entries for {view_name}")
-
-        def records(section: str, record: type) -> list:
-            in_section = (row for row in rows if row.section == section)
-            return [record(*(row[field] for field in record._fields)) for row in in_section]
-
-        layouts = records("layouts", Layout)
-        return layouts[0] if layouts else None, _in_time_order(records("members", Member))
+        return collect_bounded(own, MAX_MEMBERS + 1, f"registry entries for {view_name}")
 
 
 def _in_time_order(members: Iterable[Member]) -> list[Member]:

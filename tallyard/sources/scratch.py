@@ -35,6 +35,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return _unused_path(_working_space(spark), label)
 
 
+def stage_folder(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as a table staged at this point would."""
+    return _unused_path(_block_folder.get() or _working_space(spark), label)
+
+
 def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Write rows once and read them back.
 

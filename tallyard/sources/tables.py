@@ -27,6 +27,7 @@ SCHEMAS = {
         " train_no int, cash_float decimal(10,2), stops array<string>, remark string"
     ),
     "stored_receipts": f"{RECEIPT_COLUMNS}, member_name string",
+    "receipt_backup": RECEIPT_COLUMNS,
     "receipt_uploads": f"upload_no bigint, received_at timestamp_ntz, {RECEIPT_COLUMNS}",
     "receipt_corrections": (
         "change_no bigint, changed_at timestamp_ntz, change_kind string, receipt_id bigint,"
@@ -57,13 +58,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the queue for a job that parses its bodies.
-
-    XML compresses so well that a queue too small to give every core a file split still takes long
-    to parse. Only such a queue is spread over the cores first; a large one is read as it lies.
-    """
-    messages = read_table(spark, data_dir, "queue_messages")
-    cores = spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() * 2 <= cores:
-        return messages.repartition(cores, "seq")
-    return messages
+    """Read the message queue."""
+    return read_table(spark, data_dir, "queue_messages")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import chain, count
 from uuid import uuid4
@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyard.functions.quoting import identifier, literal
+from tallyard.functions.quoting import identifier, identifiers, literal
 from tallyard.sources import files
 from tallyard.sources.error_log import ErrorLog
 from tallyard.sources.registry import Registry
@@ -19,7 +19,11 @@ from tallyard.sources.scratch import new_folder
 
 
 class Warehouse:
-    """The tables made here are external, so no catalog statement moves or removes their files."""
+    """The tables made here are external, so no catalog statement moves or removes their files.
+
+    The folder alone is enough: a session whose catalog lacks a partitioned table attaches it again
+    from the registry when it opens it.
+    """
 
     def __init__(self, spark: SparkSession, database: str, root: str):
         self.spark = spark
@@ -27,13 +31,15 @@ class Warehouse:
         self.root = root = files.absolute(spark, root)
         self.registry = Registry(spark, f"{root}/registry")
         self.log = ErrorLog(spark, f"{root}/error_log")
+        # Per view, the layout and calendar that the catalog is known to have.
+        self.attached: dict[str, tuple] = {}
         location = literal(f"{root}/managed")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {location}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the application's working space."""
-        return cls(spark, f"tallyard_{uuid4().hex[:12]}", new_folder(spark, "warehouse"))
+    def scratch(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+        """A new database over a folder, by default an empty one in the working space."""
+        return cls(spark, f"tallyard_{uuid4().hex[:12]}", root or new_folder(spark, "warehouse"))
 
     def qualified(self, name: str) -> str:
         """The SQL name of a table or view in this warehouse."""
@@ -61,15 +67,34 @@ class Warehouse:
         return f"{self.root}/tables/{name}/{uuid4().hex[:12]}"
 
     def attach(
-        self, name: str, path: str, schema: StructType, partition_by: str | None = None
+        self,
+        name: str,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        provider: str = "parquet",
     ) -> None:
-        """Give Parquet files a table name, without copying them."""
-        partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
+        """Give files a table name, without copying them."""
+        partitioning = f"PARTITIONED BY ({identifiers(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({schema.toNullable().toDDL()}) USING parquet"
+            f"CREATE TABLE {self.qualified(name)} ({schema.toNullable().toDDL()}) USING {provider}"
             f" {partitioning} LOCATION {literal(files.absolute(self.spark, path))}"
         )
 
+    def definition(self, name: str) -> str:
+        """What :meth:`attach_again` needs to know about a table, as JSON."""
+        details = self._details(name)
+        known = {key: details.get(key) for key in ("location", "provider", "partition_columns")}
+        return json.dumps({**known, "schema": self.read(name).schema.jsonValue()})
+
+    def attach_again(self, name: str, definition: str) -> None:
+        """Give a table that another session knew its name in this one."""
+        known = json.loads(definition)
+        schema, partitions = StructType.fromJson(known["schema"]), known["partition_columns"] or ()
+        self.attach(name, known["location"], schema, partitions, known["provider"])
+        if partitions:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+
     def detach(self, name: str) -> None:
         """Take the name from a view or an attached table, if there is one; files stay."""
         if not self.exists(name):
@@ -81,10 +106,8 @@ class Warehouse:
 
     def abandon(self, name: str) -> None:
         """Detach a table if it lies at a :meth:`new_location`; anybody else's is left alone."""
-        if not self.exists(name):
-            return
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0]
-        if json.loads(details).get("location", "").startswith(f"{self.root}/tables/{name}/"):
+        own = f"{self.root}/tables/{name}/"
+        if self.exists(name) and self._details(name).get("location", "").startswith(own):
             self.detach(name)
 
     def define_view(self, name: str, query: str) -> None:
@@ -109,6 +132,10 @@ class Warehouse:
             self.log.record(module, f"{subject}: {error}")
             raise
 
+    def _details(self, name: str) -> dict:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
+        return json.loads(described.first()[0])
+
     def _kind(self, name: str) -> str:
         return self.spark.catalog.getTable(self.qualified(name)).tableType
 

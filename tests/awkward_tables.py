@@ -35,6 +35,8 @@ RECEIPT_MEMBERS = [
     ("stored_receipts_2016_01_06", date(2016, 1, 1), date(2016, 6, 20)),
 ]
 UNLISTED_MEMBERS = ["import", "Import", "other_2014_01_06", "Übernahme", ""]
+# The name that the receipt view's next member will get.
+UNLISTED_MEMBERS += ["stored_receipts_2016_07_12"]
 
 # Deliberately corrupted times and bodies.
 BAD_TIMES = ("2016-02-30T00:00:00", "2016-01-01 00:00:00", "2016-01-01T24:00:00", "2016-01-01")
@@ -115,6 +117,11 @@ class _Maker:
             rows[key, member] = (*key, *self.receipt_values(), member)
         return rows.values()
 
+    def receipt_backup(self):
+        for number in self.numbers[:60]:
+            sold = self.mostly(self.pick(*self.sale_times), None, datetime(2015, 7, 1), chance=0.3)
+            yield number, sold, *self.receipt_values()
+
     def receipt_uploads(self):
         for number in self.numbers:
             late = self.pick(0, 0, -30, 2.5) + 400 * (number == len(self.numbers) - 20)

@@ -28,14 +28,16 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root():
     """The folder that holds the sample data at its three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward"])
-def data_dir(request, sample_root, tmp_path_factory):
+def data_dir(request, tmp_path_factory):
     """A folder of input tables: the sample data, then made-up tables full of edge cases."""
     if request.param == "sample":
-        return f"{sample_root}/sf0.01"
+        return f"{request.getfixturevalue('sample_root')}/sf0.01"
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), seed=1)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.functions.quoting import identifier, literal
-from tallyard.session import collect_bounded, small_frame
+from tallyard.session import collect_bounded, run_together, small_frame
 from tallyard.sources import files, scratch
 from tallyard.sources.batches import BatchTable, MergedTable, numbered
 from tallyard.sources.error_log import ErrorLog
@@ -61,6 +61,15 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(files.absolute(spark, path).startswith(f"{shared}/") for path in staged)
 
 
+def test_a_block_frees_what_was_staged_in_it(spark):
+    with scratch.temporary_stages(spark) as keep:
+        (inner,) = run_together(spark, [lambda: scratch.stage(spark.range(3))])
+        kept, paths = keep(inner), inner.inputFiles()
+    assert not any(files.exists(spark, path) for path in paths)
+    assert kept.count() == 3
+    assert spark.sparkContext.getCheckpointDir() is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -214,6 +214,42 @@ def test_provisioning_twice_creates_nothing_more(warehouse):
     assert_same_rows(table.view(), COVERED)
 
 
+@pytest.mark.parametrize("by_roll", [False, True], ids=["provision", "roll"])
+def test_a_new_member_is_empty_even_if_hidden_rows_have_its_name(spark, warehouse, by_roll):
+    table, hidden = shifts.partitioned(warehouse), (9, MAY, 0)
+    (july,) = SplitSpec(1, JULY, date(2014, 8, 1)).members("shifts")
+    table.insert(small_frame(spark, [(*hidden, july[0])], f"{shifts.SCHEMA}, member_name string"))
+    if by_roll:
+        rollover.roll_forward(warehouse, date(2014, 6, 21))
+    else:
+        rollover.provision_periods(table, [july])
+    for seen in (table, PeriodTable.open(Warehouse.scratch(spark, warehouse.root), "shifts")):
+        assert seen.members()[-1] == july
+        assert_same_rows(seen.view(), COVERED)
+        assert rows_of(seen.rows().where("id = 9")) == [(*hidden, "shifts_2014_07_07_unlisted")]
+
+
+def test_a_broken_view_is_reported_while_the_others_advance(spark, warehouse, monkeypatch):
+    shifts.partitioned(warehouse)
+    broken = shifts.partitioned(warehouse, "other")
+    warehouse.detach("other")
+    spark.range(1).write.saveAsTable(warehouse.qualified("other"))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.registry, "entry", pytest.fail)
+        due = rollover.roll_forward(warehouse, date(2014, 6, 21))
+    assert rows_of(due.where("failure IS NOT NULL"), "view_name") == [("other",)]
+    assert rows_of(warehouse.log.read(), "module_name", "detail") == [("rollover", "other")]
+    assert len(broken.members()) == len(broken.stored_members()) == 3
+    assert_rolled_once(warehouse)
+
+
+def test_members_are_written_in_date_order(spark, warehouse):
+    shifts.create(warehouse, [(n, datetime(2014, 5, 1 + 7 * n % 31), 0) for n in range(31)])
+    times = rows_of(shifts.split(warehouse).view(), "at")
+    assert times == sorted(times)
+
+
 def test_audit_tells_a_calendar_that_ends_too_soon(spark):
     members = [(name, "shifts", *bounds) for name, *bounds in shifts.SPEC.members("shifts")[::2]]
     audit = audit_members(

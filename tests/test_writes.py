@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tallyard.operators import maintenance, rollover, writes
+from tallyard.operators import maintenance, rollover, split, writes
 from tallyard.operators.split import import_table
 from tallyard.plans import changes, result_sql
 from tallyard.session import small_frame
 from tallyard.sources import files
 from tallyard.sources.batches import BatchTable
 from tallyard.sources.period_table import PeriodTable
+from tallyard.sources.warehouse import Warehouse
 from tests import shifts
 from tests.shifts import APRIL, CORRECTIONS, COVERED, END_OF_MAY, JULY, JUNE, MAY, MEMBERS
 from tests.support import Stop, assert_same_rows, fail_at, read_records, rows_of, run_sql
@@ -54,6 +56,34 @@ def test_append_refuses_bad_rows_and_takes_them_after_a_roll(spark, warehouse, t
     assert_same_rows(table.view(), [*COVERED, rows[0], rows[3], rows[5]])
 
 
+@pytest.mark.parametrize("write", [writes.append_rows, writes.upsert_rows])
+def test_a_used_job_name_with_other_input_is_an_error(spark, table, write):
+    rows = shifts.incoming(spark, (5, JUNE, 1), (6, JUNE, 1))
+    write(table, rows, ["no"], "daily")
+    write(table, rows.orderBy(rows.id.desc()), ["no"], "daily")
+    with pytest.raises(ValueError, match="other input"):
+        write(table, shifts.incoming(spark, (5, JUNE, 1), (7, JUNE, 1)), ["no"], "daily")
+
+
+def test_an_append_opens_only_the_home_members_of_an_imported_table(spark, untidy):
+    writes.append_rows(untidy, shifts.incoming(spark, (8, JUNE, 0)), ["no"], "first")
+    rows = shifts.incoming(spark, (2, JUNE, 0), (8, JUNE, 0), (9, JUNE, 0))
+    # Deliberately corrupted files: opening any other member would fail.
+    for name, folder in untidy.locations().items():
+        for file in Path(folder.removeprefix("file:")).glob("*.parquet") if name != MEMBERS[2] else ():
+            file.write_bytes(b"unreadable")
+    ledger = writes.append_rows(untidy, rows, ["no"], "second")
+    assert statuses(ledger) == ["duplicate_key", "duplicate_key", "inserted"]
+
+
+def test_a_deleted_misplaced_key_can_be_appended_again(spark, untidy):
+    row = shifts.incoming(spark, (2, JUNE, 0))
+    assert statuses(writes.append_rows(untidy, row, ["no"], "first")) == ["duplicate_key"]
+    deletion = small_frame(spark, [(1, "delete", 2, JUNE, None, None)], CORRECTIONS)
+    writes.apply_corrections(untidy, deletion, "job")
+    assert statuses(writes.append_rows(untidy, row, ["no"], "second")) == ["inserted"]
+
+
 def test_an_append_stopped_halfway_stores_each_row_once(spark, table, monkeypatch):
     rows, insert = [(5, JUNE, 1), (6, MAY, 2)], PeriodTable.insert
 
@@ -201,6 +231,13 @@ def test_compaction_merges_small_files_once_and_keeps_every_row(spark, table):
     assert_same_rows(table.view(), [*COVERED, (5, MAY, 0), (6, MAY, 0)])
 
 
+def test_compaction_under_a_used_name_still_compacts(spark, table):
+    for number in (5, 6):
+        writes.append_rows(table, shifts.incoming(spark, (number, MAY, 0)), ["no"], str(number))
+        assert maintenance.compact_members(table, "nightly") == [MEMBERS[1]]
+        assert len(table.rows().inputFiles()) == 2
+
+
 def test_compacted_receipt_members_hold_the_stored_and_the_inserted_rows(spark, data_dir):
     stored = Counter(row["member_name"] for row in read_records(data_dir, "stored_receipts"))
     homes = run_sql(data_dir, result_sql("append_rows"))["member_name"]
@@ -226,6 +263,32 @@ def test_a_table_opened_before_a_resplit_writes_to_the_new_members(spark, table)
     assert_same_rows(table.view(), [*COVERED, (9, JULY, 0)])
 
 
+def test_a_table_opened_before_a_resplit_reads_the_new_members(warehouse, table):
+    stale = [PeriodTable.open(warehouse, "shifts") for _ in range(3)]
+    maintenance.resplit_table(table, 2)
+    assert split.read_range(stale[0], MAY, JUNE).count() == 2
+    assert sorted(rows_of(split.manifest(stale[1]), "row_count")) == [(0,), (3,)]
+    assert split.verify_split(stale[2], warehouse.read("shifts_bck")).where("NOT intact").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        (Warehouse, "attach", 1),
+        (BatchTable, "write", 1),
+        (Warehouse, "define_view", 1),
+        (Warehouse, "define_view", 2),
+    ],
+    ids=step_name,
+)
+def test_an_append_after_a_stopped_resplit_shows_in_the_view(spark, table, monkeypatch, step):
+    fail_at(monkeypatch, step[0], step[1], Stop(), call=step[2])
+    with pytest.raises(Stop):
+        maintenance.resplit_table(table, 2)
+    writes.append_rows(table, shifts.incoming(spark, (9, JUNE, 0)), ["no"], "job")
+    assert_same_rows(table.view(), [*COVERED, (9, JUNE, 0)])
+
+
 def test_resplit_does_not_switch_to_members_that_lost_a_row(warehouse, table, monkeypatch):
     before, stage = shifts.names_in(warehouse), PeriodTable.stage
 
