@@ -6,15 +6,17 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators import loaders, rollover, split
+from tallyard.operators import live_tables, loaders, reshape, rollover, split, upkeep
 from tallyard.operators.listener import Listener
 from tallyard.operators.messages import STANDARD_TYPES, ListenerSettings, Loader, MessageTypes
 from tallyard.operators.periods import SplitSpec
 from tallyard.plans import all_jobs
 from tallyard.session import local_session
+from tallyard.sources.period_table import PeriodTable
 from tallyard.sources.registry import MAX_MEMBERS
 from tallyard.sources.tables import SCHEMAS
 from tallyard.sources.warehouse import Warehouse
@@ -31,39 +33,55 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _split(options: Namespace) -> None:
     """Split a table into periods and publish them as a view under its name."""
     spec = SplitSpec(options.months, options.start, options.end)
-    warehouse = Warehouse(_session(options), options.database, options.root)
-    table = split.split_table(warehouse, options.table, options.key, options.date_column, spec)
+    warehouse, name = _warehouse(options), options.table
+    if options.source and not (warehouse.exists(name) or warehouse.registry.layout(name)):
+        warehouse.attach(name, options.source, warehouse.spark.read.parquet(options.source).schema)
+    table = split.split_table(warehouse, name, options.key, options.date_column, spec)
     split.manifest(table).orderBy("period_start").show(MAX_MEMBERS, truncate=False)
 
 
 def _roll(options: Namespace) -> None:
     """Give the views that are due their next period."""
-    warehouse = Warehouse(_session(options), options.database, options.root)
-    gained = rollover.roll_forward(
-        warehouse, options.as_of, options.lead_days, options.view, options.months, options.catch_up
-    )
-    gained.select("member_name", "period_start", "period_end").show(MAX_MEMBERS, truncate=False)
+    arguments = options.as_of, options.lead_days, options.view, options.months, options.catch_up
+    due = rollover.roll_forward(_warehouse(options), *arguments)
+    _report(due.select("member_name", "period_start", "period_end", "failure"), "failure IS NOT NULL")
+
+
+def _upkeep(options: Namespace) -> None:
+    """Roll the views that are due, and fill their new periods from their backups."""
+    _report(upkeep.run_daily(_warehouse(options), options.as_of, options.months), "status = 'failed'")
+
+
+def _evolve(options: Namespace) -> None:
+    """Rename and add columns in all members of a partitioned table at once."""
+    table = PeriodTable.open(_warehouse(options), options.table)
+    reshape.evolve_columns(table, dict(options.rename), options.add)
+    table.view().printSchema()
+
+
+def _merge(options: Namespace) -> None:
+    """Make a partitioned view and the rest of its backup one ordinary table again."""
+    warehouse = _warehouse(options)
+    reshape.undo_split(warehouse, options.table)
+    print(warehouse.definition(options.table))
 
 
 def _drain(options: Namespace) -> None:
     """Consume the messages of a queue table that are new since the last run."""
-    spark = _session(options)
-    listener = Listener(spark, options.folder, _listener_settings(options))
-    listener.drain(spark.read.schema(SCHEMAS["queue_messages"]).parquet(options.queue))
+    Listener(*_listener_arguments(options)).drain_files(options.queue)
 
 
 def _listen(options: Namespace) -> None:
     """Consume the message files that arrive in a folder."""
-    spark = _session(options)
-    job = ListenerStream(spark, options.folder, _listener_settings(options))
-    stream = read_inbox(spark, options.inbox, SCHEMAS["queue_messages"], options.files_per_batch)
+    job, schema = ListenerStream(*_listener_arguments(options)), SCHEMAS["queue_messages"]
+    stream = read_inbox(job.spark, options.inbox, schema, options.files_per_batch)
     job.start(stream, options.every).awaitTermination()
 
 
 def _replay(options: Namespace) -> None:
     """Judge the quarantined messages again, for instance with one more payload accepted."""
-    listener = Listener(_session(options), options.folder, _listener_settings(options))
-    listener.replay().groupBy("destination", "outcome").count().show(truncate=False)
+    verdicts = Listener(*_listener_arguments(options)).replay()
+    verdicts.groupBy("destination", "outcome").count().show(truncate=False)
 
 
 def _list(_options: Namespace) -> None:
@@ -85,10 +103,42 @@ def _session(options: Namespace) -> SparkSession:
     return local_session() if options.local else SparkSession.builder.getOrCreate()
 
 
-def _listener_settings(options: Namespace) -> ListenerSettings:
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(_session(options), options.database, options.root)
+
+
+def _report(rows: DataFrame, failed: str) -> None:
+    """Show a job's result, and let a scheduler know through the exit status if a part failed."""
+    rows.show(MAX_MEMBERS, truncate=False)
+    if not rows.where(failed).isEmpty():
+        raise SystemExit("some views failed; the error log has the reasons")
+
+
+def _listener_arguments(options: Namespace) -> tuple:
+    spark, folder, log = _session(options), options.folder, None
     typed = (loaders.SALES, loaders.SESSIONS, loaders.STATUS, loaders.STOCK)
     types = MessageTypes(options.data_type, options.error_type, options.end_dialog_type)
-    return ListenerSettings((*typed, *map(Loader, options.accept)), types)
+    settings = ListenerSettings((*typed, *map(Loader, options.accept)), types)
+
+    def read(table: str, *paths: str) -> DataFrame:
+        return spark.read.schema(SCHEMAS[table]).parquet(*paths)
+
+    sessions = read("device_sessions", *options.sessions)
+    followers = [
+        live_tables.LiveSessions(spark, f"{folder}/sessions", sessions),
+        live_tables.LiveStock(spark, f"{folder}/stock"),
+    ]
+    if options.endpoints:
+        endpoints = partial(read, "dialog_endpoints", options.endpoints)
+        followers.append(live_tables.Outbox(spark, f"{folder}/outbox", endpoints))
+    if options.warehouse:
+        warehouse = Warehouse(spark, *options.warehouse)
+        log = warehouse.log
+        if options.receipts:
+            followers.append(live_tables.LiveReceipts(PeriodTable.open(warehouse, options.receipts)))
+    elif options.receipts:
+        raise SystemExit("--receipts needs --warehouse")
+    return spark, folder, settings, log, followers, options.state_partitions
 
 
 def _parser() -> ArgumentParser:
@@ -102,6 +152,13 @@ def _parser() -> ArgumentParser:
     on_listener = ArgumentParser(add_help=False, parents=[on_spark])
     on_listener.add_argument("folder", help="where the listener keeps its tables")
     on_listener.add_argument("--accept", nargs="+", default=[], help="more payloads to store whole")
+    on_listener.add_argument(
+        "--warehouse", nargs=2, metavar=("DATABASE", "ROOT"), help="share this warehouse's log"
+    )
+    on_listener.add_argument("--receipts", help="the warehouse's view that takes the sales")
+    on_listener.add_argument("--sessions", nargs="+", default=[], help="sessions to start from")
+    on_listener.add_argument("--endpoints", help="the known conversations; they get error replies")
+    on_listener.add_argument("--state-partitions", type=int, help="fixed for good once in use")
     on_listener.add_argument("--data-type", default=STANDARD_TYPES.data)
     on_listener.add_argument("--error-type", default=STANDARD_TYPES.error)
     on_listener.add_argument("--end-dialog-type", default=STANDARD_TYPES.end_dialog)
@@ -118,18 +175,30 @@ def _parser() -> ArgumentParser:
     argument = command("split", _split, on_warehouse)
     argument("table")
     argument("date_column")
+    argument("--source", help="the table's Parquet files, if the catalog does not have it")
     argument("--key", nargs="+", default=[], help="the table's key columns")
     argument("--months", type=int, required=True, help="the width of a period")
     argument("--start", type=datetime.fromisoformat, required=True)
     argument("--end", type=datetime.fromisoformat, required=True)
 
-    argument = command("roll", _roll, on_warehouse)
-    argument("--as-of", type=date.fromisoformat, default=date.today(), help="by default, today")
+    on_day = ArgumentParser(add_help=False, parents=[on_warehouse])
+    on_day.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day")
+    on_day.add_argument("--months", type=int, help="use this width instead of the registered one")
+
+    command("upkeep", _upkeep, on_day)
+    argument = command("roll", _roll, on_day)
     argument("--lead-days", type=int, default=rollover.LEAD_DAYS)
     argument("--view", help="roll only this view")
-    argument("--months", type=int, help="use this width instead of the registered one")
     argument("--catch-up", action="store_true", help="add periods until no view is due")
 
+    argument = command("evolve", _evolve, on_warehouse)
+    argument("table")
+    argument("--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"))
+    argument("--add", default="", help='new columns, such as "note string, seen_at timestamp"')
+
+    argument = command("merge", _merge, on_warehouse)
+    argument("table")
+
     argument = command("drain", _drain, on_listener)
     argument("--queue", required=True, help="the queue's Parquet files")
 

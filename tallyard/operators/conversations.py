@@ -32,12 +32,25 @@ def ending_of_message() -> Column:
     return F.when(F.col("outcome").isin(*ENDINGS), fields)
 
 
+def endings_among(judged: DataFrame) -> DataFrame:
+    """The ``conversation_id`` and ``ending`` of every message that would end its conversation."""
+    return judged.where(F.col("outcome").isin(*ENDINGS)).select(
+        "conversation_id", ending_of_message().alias("ending")
+    )
+
+
 def find_endings(judged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The ``ending`` of every ended conversation, from judged messages and known endings."""
-    endings = judged.select("conversation_id", ending_of_message().alias("ending"))
+    """The ``ending`` of every ended conversation, and whether it ``ended_earlier``.
+
+    An ending among the ``earlier`` ones has been acted on, so it stands even against a message with
+    a smaller ``seq`` that arrives only now.
+    """
+    endings = endings_among(judged).withColumn("is_new", F.lit(True))
     if earlier is not None:
-        endings = endings.unionByName(earlier.select("conversation_id", "ending"))
-    return endings.dropna().groupBy("conversation_id").agg(F.min("ending").alias("ending"))
+        known = earlier.select("conversation_id", "ending", F.lit(False)).dropna()
+        endings = endings.union(known)
+    first = endings.groupBy("conversation_id").agg(F.min(F.struct("is_new", "ending")).alias("first"))
+    return first.selectExpr("conversation_id", "first.ending", "NOT first.is_new AS ended_earlier")
 
 
 def with_ending(messages: DataFrame, endings: DataFrame) -> DataFrame:
@@ -46,8 +59,8 @@ def with_ending(messages: DataFrame, endings: DataFrame) -> DataFrame:
 
 
 def is_after_close() -> Column:
-    """Whether a message comes after the ``ending`` of its conversation."""
-    return F.coalesce(F.col("seq") > F.col("ending.seq"), F.lit(False))
+    """Whether a message comes, or arrives, after the ``ending`` of its conversation."""
+    return F.coalesce(F.col("ended_earlier") | (F.col("seq") > F.col("ending.seq")), F.lit(False))
 
 
 def settle(judged: DataFrame, endings: DataFrame) -> DataFrame:
@@ -63,18 +76,23 @@ def settle(judged: DataFrame, endings: DataFrame) -> DataFrame:
                 **forgotten,
             }
         )
-        .drop("ending")
+        .drop("ending", "ended_earlier")
     )
 
 
-def tally(messages: DataFrame, ending: Column, after_close: Column) -> DataFrame:
-    """Sum up messages per conversation, in a form that :func:`merge_tallies` can combine."""
-    return messages.groupBy("conversation_id").agg(
-        F.min(ending).alias("ending"),
-        F.max("seq").alias("last_seq"),
-        F.count("*").alias("message_count"),
-        F.count_if(after_close).alias("after_close_count"),
-    )
+def tally(placed: DataFrame) -> DataFrame:
+    """Sum up the result of :func:`with_ending`, in a form that :func:`merge_tallies` can combine.
+
+    A conversation has one ending, so grouping by it as well keeps this a hash aggregate.
+    """
+    return placed.groupBy("conversation_id", "ending").agg(*_counts(is_after_close()))
+
+
+def tally_settled(settled: DataFrame) -> DataFrame:
+    """Like :func:`tally`, for the result of :func:`settle`, with only the endings that are in it."""
+    counts = settled.groupBy("conversation_id").agg(*_counts(F.col("outcome") == "after_close"))
+    tallied = counts.join(endings_among(settled), "conversation_id", "left")
+    return tallied.select("conversation_id", "ending", *counts.columns[1:])
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
@@ -106,9 +124,7 @@ def describe_states(tallies: DataFrame) -> DataFrame:
 
 def conversation_state(messages: DataFrame, settings: ListenerSettings) -> DataFrame:
     """The state of every conversation in a queue; see :func:`describe_states`."""
-    endings = find_endings(judge_messages(messages, settings))
-    placed = with_ending(messages.select("conversation_id", "seq"), endings)
-    return describe_states(tally(placed, F.col("ending"), is_after_close()))
+    return describe_states(_tally_queue(messages, settings))
 
 
 def dead_letters(messages: DataFrame, settings: ListenerSettings) -> DataFrame:
@@ -153,19 +169,27 @@ def failure_log_entries(endings: DataFrame) -> DataFrame:
     )
 
 
-def error_replies(states: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """The one reply that ends each failed conversation which the broker still knows."""
-    failed = states.where(F.col("state") == "errored")
+def replies_to(endings: DataFrame, endpoints: DataFrame, *more: Column) -> DataFrame:
+    """The reply to each ending that is a failure, if the broker still knows its conversation."""
+    failed = endings.where(F.col("ending.outcome").isin(*FAILURES))
     return failed.join(endpoints, "conversation_id").select(
         "conversation_id",
         "peer_id",
-        F.col("end_seq").alias("failed_seq"),
-        F.col("failure").alias("error_code"),
-        F.col("detail").alias("description"),
-        F.col("after_close_count").alias("discarded_count"),
+        F.col("ending.seq").alias("failed_seq"),
+        F.col("ending.outcome").alias("error_code"),
+        F.col("ending.detail").alias("description"),
+        *more,
     )
 
 
+def error_replies(
+    messages: DataFrame, settings: ListenerSettings, endpoints: DataFrame
+) -> DataFrame:
+    """The replies for a whole queue, each with the number of messages that its failure discards."""
+    discarded = F.col("after_close_count").alias("discarded_count")
+    return replies_to(_tally_queue(messages, settings), endpoints, discarded)
+
+
 def stale_conversations(endpoints: DataFrame, judged: DataFrame, now: datetime) -> DataFrame:
     """The conversations that expired before ``now`` and that no message has ended."""
     traffic = judged.groupBy("conversation_id").agg(
@@ -210,3 +234,16 @@ def retry_chains(endpoints: DataFrame, messages: DataFrame) -> DataFrame:
         "chain_size",
         "chain_messages",
     )
+
+
+def _tally_queue(messages: DataFrame, settings: ListenerSettings) -> DataFrame:
+    endings = find_endings(judge_messages(messages, settings))
+    return tally(with_ending(messages.select("conversation_id", "seq"), endings))
+
+
+def _counts(after_close: Column) -> list[Column]:
+    return [
+        F.max("seq").alias("last_seq"),
+        F.count("*").alias("message_count"),
+        F.count_if(after_close).alias("after_close_count"),
+    ]

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.times import MICROSECOND, ticks
 from tallyard.operators.ordered import running_in_groups
 from tallyard.operators.skew import parts_per_key, salted_join
+from tallyard.sources.scratch import stage
 
 CELL = ("conversation_id", "cell")
 HALF = (*CELL, "reaches_back")
@@ -61,6 +62,14 @@ def error_context(errors: DataFrame, data: DataFrame, window: timedelta) -> Data
     )
 
 
+def near_errors(errors: DataFrame, data: DataFrame, window: timedelta) -> DataFrame:
+    """The data messages in a cell that some error asks about; usually a small share of them."""
+    cell = ticks(F.col("enqueued_at"), window)
+    cells = errors.select("conversation_id", F.explode(F.array(cell, cell - 1)).alias("cell"))
+    asked = stage(cells.distinct(), "cells")
+    return data.withColumn("cell", cell).join(asked, list(CELL), "left_semi").drop("cell")
+
+
 def _halves(errors: DataFrame, data: DataFrame, window: timedelta) -> tuple[DataFrame, bool]:
     """The errors and messages of every half that an error asks about, and whether a cell is hot.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
 
@@ -17,15 +19,21 @@ from tallyard.operators.messages import (
     of_type,
     run_loader,
 )
-from tallyard.session import cached, run_together
+from tallyard.session import collect_bounded, run_together
 from tallyard.sources.batches import BatchTable, MergedTable, numbered
 from tallyard.sources.error_log import ErrorLog
+from tallyard.sources.scratch import stage, temporary_stages
+from tallyard.sources.tables import SCHEMAS
+from tallyard.streaming.index import BatchIndex
 
 VERDICT_COLUMNS = ("outcome", "device_id", "entity", "detail", "closed_by_seq")
 
 # Marks, in its name, a batch that judges the quarantine again.
 REPLAY = "-replay-"
 
+# The names of a drain's new files go into its query plan.
+MAX_NEW_FILES = 1_000_000
+
 
 def dispatch(
     messages: DataFrame, settings: ListenerSettings, target: BatchTable, batch: str
@@ -50,12 +58,35 @@ def destination() -> Column:
     )
 
 
+@dataclass(frozen=True)
+class StoredBatch:
+    """One batch as a listener hands it to its followers.
+
+    ``job`` is unique among all listeners, ``letters`` are the batch's dead letters, and ``rows``
+    gives the typed rows that an entity's loader made of it.
+    """
+
+    name: str
+    job: str
+    letters: DataFrame
+    rows: Callable[[str], DataFrame]
+
+    @property
+    def is_replay(self) -> bool:
+        """Whether the batch judged old messages again."""
+        return REPLAY in self.name
+
+
 class Listener:
     """The listener's stored outputs, and the jobs that fill them.
 
     Every message goes to exactly one table: its entity's, the control table or the quarantine.
     These are partitions of one write, so a batch appears in all of them or in none. Typed rows,
-    conversation states and log entries are then derived from the batch as it was written.
+    conversation states and log entries are then derived from the batch as it was written, and it is
+    handed to the ``followers``, such as those in :mod:`~tallyard.operators.live_tables`.
+
+    A message that lands after one with a greater ``seq`` is judged when it arrives. If its
+    conversation has ended by then, it is quarantined as after_close.
     """
 
     def __init__(
@@ -64,24 +95,41 @@ class Listener:
         folder: str,
         settings: ListenerSettings,
         log: ErrorLog | None = None,
+        followers: Sequence[Callable[[StoredBatch], None]] = (),
+        state_partitions: int | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.settings = settings
         self.log = log or ErrorLog(spark, f"{folder}/error_log")
+        self.followers = followers
         self._messages = BatchTable(spark, f"{folder}/messages")
+        self._files = BatchTable(spark, f"{folder}/consumed_files")
         self._tallies = MergedTable(spark, f"{folder}/states", conversations.merge_tallies)
+        self._endings = BatchIndex(
+            self._tallies.batches, ["conversation_id"], "ending", state_partitions
+        )
 
     def drain(self, queue: DataFrame) -> None:
-        """Consume, as one batch, all messages after the greatest ``seq`` consumed so far."""
-        earlier = None
-        if self._finish_last_batch():
-            earlier, consumed = self._tallies.read(), self._last_seq()
-            if consumed is not None:
-                queue = queue.where(F.col("seq") > consumed)
-            if queue.isEmpty():
-                return
-        self._consume(self._messages.next_number(), queue, earlier, {"drained": True})
+        """Consume, as one batch, all messages whose ``seq`` has not been consumed yet."""
+        with temporary_stages(self.spark):
+            if self._finish_last_batch():
+                queue = self._unconsumed(queue)
+                if queue.isEmpty():
+                    return
+            self.save(self._messages.next_number(), self._judged(queue), drained=True)
+
+    def drain_files(self, path: str) -> None:
+        """Drain a queue's Parquet files, opening only those that are new or have changed."""
+        listed = self.spark.read.load(path, "binaryFile").select("path", "length", "modificationTime")
+        if self._files.last():
+            listed = listed.join(self._files.read(), listed.columns, "left_anti")
+        with temporary_stages(self.spark):
+            new = stage(listed, "files")
+            paths = [row.path for row in collect_bounded(new, MAX_NEW_FILES, "new files")]
+            self.drain(self.spark.read.schema(SCHEMAS["queue_messages"]).parquet(*paths))
+            if paths:
+                self._files.write(self._files.next_number(), new)
 
     def replay(self) -> DataFrame:
         """Judge the quarantine again under the present settings, and return the new verdicts.
@@ -96,23 +144,25 @@ class Listener:
         after, _, replays = last.partition(REPLAY)
         batch = f"{after}{REPLAY}{numbered(int(replays or 0) + 1)}"
         closed = self._tallies.read().where(F.col("ending.outcome") == "end_dialog")
-        self._consume(batch, self.quarantine(), closed, {"last_seq": self._last_seq()})
+        with temporary_stages(self.spark):
+            judged = self._judged(self.quarantine())
+            ends = closed.select("conversation_id", "ending.*")
+            endings = conversations.find_endings(ends.unionByName(judged.select(ends.columns)))
+            self._store(batch, conversations.settle(judged, endings))
         return self._messages.read([batch]).drop("table_name")
 
-    def save(self, batch: str, judged: DataFrame, endings: DataFrame) -> None:
-        """Store judged messages, given the endings of their conversations, at most once.
+    def save(self, batch: str, judged: DataFrame, drained: bool = False) -> None:
+        """Store a batch of judged and staged messages at most once, and all that follows from it.
 
-        This is for a caller that remembers endings itself. It cannot know of a failure that a
-        replay has lifted since, so where one may be among them, the stored states are used.
+        Endings are found from the narrow columns, so the bodies are shuffled once at most.
         """
-        if self._messages.has(batch) and self._messages.notes(batch).get("drained"):
+        if not self._messages.has(batch):
+            self._finish_last_batch()
+            endings = conversations.find_endings(judged, self._endings.look_up(judged, batch))
+            self._store(batch, conversations.settle(judged, stage(endings)), {"drained": drained})
+        elif self._messages.notes(batch).get("drained"):
             raise ValueError(f"{self.folder} was filled by drain; a stream needs its own folder")
-        if replay := self._messages.last(f"*{REPLAY}*"):
-            self._derive(replay)
-            replayed = F.col("ending.seq") <= self._messages.notes(replay)["last_seq"]
-            if not endings.where(replayed & (F.col("ending.outcome") != "end_dialog")).isEmpty():
-                endings = conversations.find_endings(judged, self._tallies.read())
-        self._store(batch, conversations.settle(judged, endings))
+        self._derive(batch)
 
     def loaded(self, entity: str) -> DataFrame:
         """The messages that went to one loader, with their whole body and device id."""
@@ -141,8 +191,20 @@ class Listener:
         """The present state of every conversation."""
         return conversations.describe_states(self._tallies.read())
 
-    def _last_seq(self) -> int | None:
-        return self._tallies.read().agg(F.max("last_seq")).first()[0]
+    def _judged(self, messages: DataFrame) -> DataFrame:
+        return stage(judge_messages(messages.select(*QUEUE_COLUMNS), self.settings), "judged")
+
+    def _unconsumed(self, queue: DataFrame) -> DataFrame:
+        """Compare ``seq`` alone, and only in the stretch where queue and stored messages overlap."""
+        seq = F.col("seq")
+        (first,) = queue.agg(F.min(seq)).first()
+        consumed = self._messages.read().where(seq >= F.lit(first)).select(seq)
+        (last,) = consumed.agg(F.max(seq)).first()
+        if last is None:
+            return queue
+        overlap = queue.where(seq <= last)
+        late = stage(overlap.select(seq).join(consumed, "seq", "left_anti"), "late")
+        return queue.where(seq > last).unionByName(overlap.join(late, "seq", "left_semi"))
 
     def _finish_last_batch(self) -> str | None:
         """Derive whatever a stopped run still owed for its batch, and return that batch."""
@@ -150,15 +212,6 @@ class Listener:
             self._derive(last)
         return last
 
-    def _consume(
-        self, batch: str, messages: DataFrame, earlier: DataFrame | None, notes: dict
-    ) -> None:
-        """Verdicts are settled without their bodies, which rejoin them on the unique ``seq``."""
-        verdicts = judge_messages(messages.select(*QUEUE_COLUMNS), self.settings).drop("body")
-        with cached(verdicts):
-            settled = conversations.settle(verdicts, conversations.find_endings(verdicts, earlier))
-            self._store(batch, messages.select("seq", "body").join(settled, "seq"), notes)
-
     def _store(self, batch: str, settled: DataFrame, notes: dict | None = None) -> None:
         table_name = F.when(destination() == "loaded", F.concat(F.lit("loaded_"), "entity"))
         rows = settled.select(
@@ -174,31 +227,30 @@ class Listener:
         if self._messages.is_applied(batch):
             return
         written = self._messages.read([batch])
+        # Log and tables may be shared, so their jobs are named after this very write.
+        job = f"listener-{self._messages.folder(batch).rpartition('=')[2]}"
+        letters = _table(written, "quarantined")
+        stored = StoredBatch(batch, job, letters, lambda entity: self._typed(entity).read([batch]))
+
         loads = [partial(self._load, loader) for loader in self.settings.loaders if loader.load]
-        steps = (*loads, self._update_states, self._log_failures)
-        run_together(self.spark, [partial(step, batch, written) for step in steps])
+        steps = [partial(step, batch, written) for step in (*loads, self._update_states)]
+        run_together(self.spark, [*steps, partial(self._log_failures, stored)])
+        run_together(self.spark, [partial(follower, stored) for follower in self.followers])
         self._messages.mark_applied(batch)
 
     def _load(self, loader: Loader, batch: str, written: DataFrame) -> None:
         routed = _table(written, f"loaded_{loader.entity}")
         self._typed(loader.entity).write(batch, run_loader(routed, loader))
 
-    def _log_failures(self, batch: str, written: DataFrame) -> None:
-        letters = _table(written, "quarantined")
-        entries = conversations.failure_log_entries(
-            letters.withColumn("ending", conversations.ending_of_message())
-        )
-        if REPLAY in batch:
+    def _log_failures(self, batch: StoredBatch) -> None:
+        entries = conversations.failure_log_entries(conversations.endings_among(batch.letters))
+        if batch.is_replay:
             self.log.append_missing(entries)
         else:
-            # The log may be shared, so its batch is named after this very write.
-            attempt = self._messages.folder(batch).rpartition("=")[2]
-            self.log.append(f"listener-{attempt}", entries)
+            self.log.append(batch.job, entries)
 
     def _update_states(self, batch: str, written: DataFrame) -> None:
-        tallies = conversations.tally(
-            written, conversations.ending_of_message(), F.col("outcome") == "after_close"
-        )
+        tallies = conversations.tally_settled(written)
         if REPLAY not in batch:
             self._tallies.update(batch, tallies)
             return

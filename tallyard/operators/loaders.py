@@ -14,6 +14,10 @@ from tallyard.operators.messages import ENDINGS, ListenerSettings, Loader, judge
 from tallyard.operators.ordered import first_per_group
 from tallyard.sources.scratch import stage
 
+# The columns of a session that devices report, and what identifies an article's stock.
+REPORTED_COLUMNS = ("created_on", "closed_on", "device_id")
+ARTICLE = ["device_id", "sku"]
+
 
 def load_entity(messages: DataFrame, settings: ListenerSettings, loader: Loader) -> DataFrame:
     """One loader's typed rows straight from a queue, leaving out ended conversations' messages.
@@ -92,24 +96,28 @@ def session_reports(routed: DataFrame) -> DataFrame:
     )
 
 
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """Per session and reported column, the last ``value`` behind its place in the queue."""
+
+    def latest(column: str) -> Column:
+        placed = F.struct("seq", "report_no", F.col(column).alias("value"))
+        return F.max(F.when(F.isnotnull(column), placed)).alias(column)
+
+    usable = reports.dropna(subset="session_id")
+    return usable.groupBy("session_id").agg(*map(latest, REPORTED_COLUMNS))
+
+
 def merge_sessions(sessions: DataFrame, reports: DataFrame) -> DataFrame:
     """The session table with reports merged in; ``origin`` is inserted, updated or kept.
 
     Column by column the last reported value wins, and a column without one keeps what it had.
     """
-    reported = ("created_on", "closed_on", "device_id")
-    order = F.struct("seq", "report_no")
-    latest = (
-        reports.dropna(subset="session_id")
-        .groupBy("session_id")
-        .agg(F.struct(*(F.max_by(c, F.when(F.isnotnull(c), order)).alias(c) for c in reported)))
-        .toDF("session_id", "_latest")
-    )
+    latest = latest_reports(reports).select("session_id", F.struct("*").alias("_latest"))
     origin = F.when(F.isnull("_latest"), "kept").when(F.col("_stored"), "updated")
     return (
         sessions.withColumn("_stored", F.lit(True))
         .join(latest, "session_id", "full")
-        .withColumns({column: F.coalesce(f"_latest.{column}", column) for column in reported})
+        .withColumns({name: F.coalesce(f"_latest.{name}.value", name) for name in REPORTED_COLUMNS})
         .select(*sessions.columns, origin.otherwise("inserted").alias("origin"))
     )
 
@@ -123,18 +131,36 @@ def stock_counts(routed: DataFrame) -> DataFrame:
 
 def current_stock(counts: DataFrame) -> DataFrame:
     """Each device's last count of every article, the count before it and how many there were."""
-    article = ["device_id", "sku"]
-    newest_first = [F.desc("seq"), F.desc("item_no")]
+    return describe_stock(stock_summaries(counts))
+
+
+def stock_summaries(counts: DataFrame) -> DataFrame:
+    """Per device and article, the ``last_two`` counts, newest first, and the ``report_count``."""
     last_two = (
-        first_per_group(counts, article, newest_first, 2, "place")
-        .groupBy(*article)
-        .agg(
-            F.min_by("qty", "place").alias("qty"),
-            F.max("seq").alias("last_seq"),
-            F.max(F.when(F.col("place") == 2, F.col("qty"))).alias("previous_qty"),
-        )
+        first_per_group(counts, ARTICLE, [F.desc("seq"), F.desc("item_no")], 2, "place")
+        .groupBy(*ARTICLE)
+        .agg(_last_two(F.collect_list(F.struct("seq", "item_no", "qty"))))
+    )
+    return last_two.join(counts.groupBy(*ARTICLE).agg(F.count("*").alias("report_count")), ARTICLE)
+
+
+def merge_stock_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine the summaries of a bounded number of batches."""
+    return summaries.groupBy(*ARTICLE).agg(
+        _last_two(F.flatten(F.collect_list("last_two"))), F.sum("report_count").alias("report_count")
+    )
+
+
+def describe_stock(summaries: DataFrame) -> DataFrame:
+    """Spell out summaries as ``qty``, ``last_seq``, ``previous_qty`` and ``report_count``."""
+    last, previous = F.get("last_two", 0), F.get("last_two", 1)
+    return summaries.select(
+        *ARTICLE,
+        last["qty"].alias("qty"),
+        last["seq"].alias("last_seq"),
+        previous["qty"].alias("previous_qty"),
+        "report_count",
     )
-    return last_two.join(counts.groupBy(*article).agg(F.count("*").alias("report_count")), article)
 
 
 def status_readings(routed: DataFrame) -> DataFrame:
@@ -149,6 +175,10 @@ def status_readings(routed: DataFrame) -> DataFrame:
     ).dropna(subset=["device_id", "status_at"])
 
 
+def _last_two(counts: Column) -> Column:
+    return F.slice(F.sort_array(counts, asc=False), 1, 2).alias("last_two")
+
+
 def _children(rows: DataFrame, array: str, name: str) -> DataFrame:
     """One row per child element, as column ``name``, with its position from 1 as ``name_no``."""
     exploded = rows.select("*", F.posexplode(array).alias(f"{name}_no", name))
@@ -166,3 +196,6 @@ STOCK = Loader("Stock", shape(Item=shape("sku", "qty")), stock_counts)
 
 # Stores the four payloads' messages whole; use ``with_loader`` to get typed rows as well.
 DEVICE_SETTINGS = ListenerSettings(tuple(map(Loader, ("Sales", "Sessions", "Status", "Stock"))))
+
+# Makes the typed rows from which receipts, sessions and stock are kept current.
+LIVE_SETTINGS = DEVICE_SETTINGS.with_loader(SALES).with_loader(SESSIONS).with_loader(STOCK)

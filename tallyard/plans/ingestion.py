@@ -13,7 +13,7 @@ from tallyard.operators.listener import Listener
 from tallyard.operators.loaders import DEVICE_SETTINGS
 from tallyard.operators.messages import Loader, judge_messages
 from tallyard.operators.periods import refused_requests
-from tallyard.plans._setting import receipt_table, stored
+from tallyard.plans._setting import log_with_history, receipt_table, stored
 from tallyard.session import run_together
 from tallyard.sources.batches import BatchTable, numbered
 from tallyard.sources.error_log import ErrorLog
@@ -77,14 +77,12 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put one error reply in the outbox for each failed conversation that the broker knows."""
-    states = conversations.conversation_state(read_queue(spark, data_dir), DEVICE_SETTINGS)
-    endpoints = read_table(spark, data_dir, "dialog_endpoints")
-    return stored(conversations.error_replies(states, endpoints), "outbox")
+    queue, endpoints = read_queue(spark, data_dir), read_table(spark, data_dir, "dialog_endpoints")
+    return stored(conversations.error_replies(queue, DEVICE_SETTINGS, endpoints), "outbox")
 
 
 def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the listener's failures and the refused split requests to the existing error log."""
-    history = read_table(spark, data_dir, "app_log").withColumnRenamed("log_id", "source_id")
     judged = judge_messages(read_queue(spark, data_dir), DEVICE_SETTINGS)
     failures = conversations.failure_log_entries(conversations.find_endings(judged))
     refusals = refused_requests(read_table(spark, data_dir, "split_requests")).select(
@@ -93,8 +91,7 @@ def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("split").alias("module_name"),
         F.col("reason").alias("log_text"),
     )
-    log = ErrorLog(spark, new_folder(spark, "error_log"))
-    log.append("history", history.withColumn("origin", F.lit("old")))
+    log = log_with_history(ErrorLog(spark, new_folder(spark, "error_log")), data_dir)
     log.append_missing(failures.unionByName(refusals, allowMissingColumns=True))
     return log.read().select("origin", "source_id", "module_name", "log_text")
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.loaders import DEVICE_SETTINGS
-from tallyard.plans._setting import receipt_table
+from tallyard.functions.values import NO_VALUE, total
+from tallyard.operators import live_tables
+from tallyard.operators.loaders import DEVICE_SETTINGS, LIVE_SETTINGS
+from tallyard.plans._setting import log_with_history, receipt_table
 from tallyard.plans.ingestion import OUTCOME_COLUMNS
 from tallyard.sources.scratch import new_folder
 from tallyard.sources.tables import read_queue, read_table
@@ -17,24 +21,46 @@ from tallyard.streaming.job import StreamJob
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the listener as a stream, and list where every message ended up."""
-    job = ingest.ListenerStream(spark, new_folder(spark, "listener"), DEVICE_SETTINGS)
+    job = _stateful(ingest.ListenerStream, spark, DEVICE_SETTINGS)
     return _over_queue(job, data_dir).select(*OUTCOME_COLUMNS)
 
 
+def stream_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep receipts, sessions, stock, outbox and log current with every batch, and sum them up."""
+    table, folder = receipt_table(spark, data_dir), new_folder(spark, "live")
+    read, log = partial(read_table, spark, data_dir), log_with_history(table.warehouse.log, data_dir)
+    receipts = live_tables.LiveReceipts(table)
+    sessions = live_tables.LiveSessions(spark, f"{folder}/sessions", read("device_sessions"))
+    stock = live_tables.LiveStock(spark, f"{folder}/stock")
+    outbox = live_tables.Outbox(spark, f"{folder}/outbox", partial(read, "dialog_endpoints"))
+    followers = [receipts, sessions, stock, outbox]
+    _over_queue(_stateful(ingest.ListenerStream, spark, LIVE_SETTINGS, log, followers), data_dir)
+
+    month = F.date_format(F.to_date("created_on"), "yyyy-MM")
+    summaries = [
+        _summary("receipts", receipts.read(), "member_name", total("total_cents")),
+        _summary("sessions", sessions.read(), month, F.count("closed_on")),
+        _summary("stock", stock.read(), "sku", total("qty")),
+        _summary("outbox", outbox.read(), "error_code", F.count_distinct("peer_id")),
+        _summary("log", log.read(), "module_name", F.count("log_text")),
+    ]
+    return reduce(DataFrame.unionByName, summaries)
+
+
 def stream_conversation_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every conversation's state up to date as messages arrive."""
-    job = ingest.ConversationStateStream(spark, new_folder(spark, "states"), DEVICE_SETTINGS)
+    job = _stateful(ingest.ConversationStateStream, spark, DEVICE_SETTINGS)
     return _over_queue(job, data_dir).drop("ended_at", "detail")
 
 
 def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each device's newest status reading, however late older ones arrive."""
-    return _over_queue(ingest.DeviceStatusStream(spark, new_folder(spark, "status")), data_dir)
+    return _over_queue(_stateful(ingest.DeviceStatusStream, spark), data_dir)
 
 
 def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each data body once, dropping the copies that devices send again."""
-    passed = _over_queue(ingest.DropResentStream(spark, new_folder(spark, "passed")), data_dir)
+    passed = _over_queue(_stateful(ingest.DropResentStream, spark), data_dir)
     body_chars = F.length("body").alias("body_chars")
     return passed.select("seq", "conversation_id", "enqueued_at", body_chars)
 
@@ -60,7 +86,18 @@ def stream_append_and_roll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly takings per pay method right, however late or often uploads come."""
-    return _over_uploads(uploads.PeriodTotalsStream(spark, new_folder(spark, "totals")), data_dir)
+    return _over_uploads(_stateful(uploads.PeriodTotalsStream, spark), data_dir)
+
+
+def _stateful(kind: type[StreamJob], spark: SparkSession, *arguments: object) -> StreamJob:
+    """A job in a new folder. Its state goes with the application, so one partition per core does."""
+    cores = spark.sparkContext.defaultParallelism
+    return kind(spark, new_folder(spark, kind.__name__), *arguments, state_partitions=cores)
+
+
+def _summary(name: str, rows: DataFrame, group: Column | str, amount: Column) -> DataFrame:
+    named = F.lit(name).alias("live_table"), F.coalesce(group, F.lit(NO_VALUE)).alias("group_name")
+    return rows.groupBy(*named).agg(F.count("*").alias("row_count"), amount.alias("amount"))
 
 
 def _over_queue(job: StreamJob, data_dir: str) -> DataFrame:

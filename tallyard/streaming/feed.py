@@ -14,15 +14,25 @@ from tallyard.streaming.job import StreamJob
 # Small row groups let a delivery of a few files be read by many tasks.
 ROW_GROUP_BYTES = 4 << 20
 
+BYTES_PER_BATCH = 64 << 30
+
 
 def read_inbox(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, oldest first."""
+    """Stream the Parquet files that arrive in a folder, oldest first.
+
+    A batch is limited by its number of files if that is given, and else by its bytes. Either limit
+    only spreads a backlog over more batches.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
 def ascending_parts(rows: DataFrame, position: str, parts: int) -> list[DataFrame]:

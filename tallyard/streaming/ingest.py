@@ -1,4 +1,4 @@
-"""Streaming forms of the listener. Unless said otherwise, batches must ascend in ``seq``.
+"""Streaming forms of the listener. Results are exact for batches that ascend in ``seq``.
 
 Their state lies in Spark's state store, so a batch costs the same however much came before. It
 has no time limit, because a late message must not reopen a conversation or pass as new.
@@ -6,11 +6,13 @@ has no time limit, because a late message must not reopen a conversation or pass
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators import conversations
-from tallyard.operators.listener import Listener
+from tallyard.operators.listener import Listener, StoredBatch
 from tallyard.operators.loaders import STATUS
 from tallyard.operators.messages import (
     STANDARD_TYPES,
@@ -21,7 +23,8 @@ from tallyard.operators.messages import (
 )
 from tallyard.sources.batches import BatchTable, MergedTable
 from tallyard.sources.error_log import ErrorLog
-from tallyard.streaming.job import StreamJob, alongside, apart
+from tallyard.streaming.index import BatchIndex
+from tallyard.streaming.job import StreamJob
 
 
 class ListenerStream(StreamJob):
@@ -33,16 +36,17 @@ class ListenerStream(StreamJob):
         folder: str,
         settings: ListenerSettings,
         log: ErrorLog | None = None,
+        followers: Sequence[Callable[[StoredBatch], None]] = (),
+        state_partitions: int | None = None,
     ):
-        super().__init__(spark, folder)
-        self.listener = Listener(spark, folder, settings, log)
+        super().__init__(spark, folder, state_partitions)
+        self.listener = Listener(spark, folder, settings, log, followers, state_partitions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        judged = judge_messages(stream, self.listener.settings)
-        return alongside(judged, _running_endings(judged))
+        return judge_messages(stream, self.listener.settings)
 
     def save(self, rows: DataFrame, batch: str) -> None:
-        self.listener.save(batch, *apart(rows))
+        self.listener.save(batch, rows)
 
     def result(self) -> DataFrame:
         return self.listener.outcomes()
@@ -51,19 +55,26 @@ class ListenerStream(StreamJob):
 class ConversationStateStream(StreamJob):
     """Keeps a table of every conversation's state; a batch writes only those that it changes."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: ListenerSettings):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: ListenerSettings,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(spark, folder, state_partitions)
         self.settings = settings
         self.tallies = MergedTable(spark, f"{folder}/states", conversations.merge_tallies)
+        self.endings = BatchIndex(
+            self.tallies.batches, ["conversation_id"], "ending", state_partitions
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        endings = _running_endings(judge_messages(stream, self.settings))
-        return alongside(stream.select("conversation_id", "seq"), endings)
+        return judge_messages(stream, self.settings).drop("body")
 
     def save(self, rows: DataFrame, batch: str) -> None:
-        placed = conversations.with_ending(*apart(rows))
-        changes = conversations.tally(placed, F.col("ending"), conversations.is_after_close())
-        self.tallies.update(batch, changes)
+        endings = conversations.find_endings(rows, self.endings.look_up(rows, batch))
+        self.tallies.update(batch, conversations.tally(conversations.with_ending(rows, endings)))
 
     def result(self) -> DataFrame:
         return conversations.describe_states(self.tallies.read())
@@ -72,8 +83,14 @@ class ConversationStateStream(StreamJob):
 class DeviceStatusStream(StreamJob):
     """Keeps each device's newest reading, by its own time. Messages may come in any order."""
 
-    def __init__(self, spark: SparkSession, folder: str, types: MessageTypes = STANDARD_TYPES):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        types: MessageTypes = STANDARD_TYPES,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(spark, folder, state_partitions)
         self.settings = ListenerSettings([STATUS], types)
         self.status = MergedTable(spark, f"{folder}/status", self._latest)
 
@@ -104,25 +121,27 @@ class DeviceStatusStream(StreamJob):
 class DropResentStream(StreamJob):
     """Passes on the first message with each data body. A body is remembered by its SHA-256."""
 
-    def __init__(self, spark: SparkSession, folder: str, types: MessageTypes = STANDARD_TYPES):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        types: MessageTypes = STANDARD_TYPES,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(spark, folder, state_partitions)
         self.types = types
         self.passed = BatchTable(spark, f"{folder}/passed")
+        self.seen = BatchIndex(self.passed, ["digest"], "seq", state_partitions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         data = of_type(stream, self.types.data).dropna(subset="body")
-        digest = F.unhex(F.sha2("body", 256)).alias("digest")
-        return alongside(data, data.groupBy(digest).agg(F.min("seq").alias("seq")).select("seq"))
+        return data.withColumn("digest", F.unhex(F.sha2("body", 256)))
 
     def save(self, rows: DataFrame, batch: str) -> None:
-        data, firsts = apart(rows)
-        self.passed.write(batch, data.join(firsts, "seq", "left_semi"))
+        firsts = rows.groupBy("digest").agg(F.min("seq").alias("seq"))
+        if seen := self.seen.look_up(rows, batch):
+            firsts = firsts.join(seen, "digest", "left_anti")
+        self.passed.write(batch, rows.join(firsts, "seq", "left_semi"))
 
     def result(self) -> DataFrame:
-        return self.passed.read()
-
-
-def _running_endings(judged: DataFrame) -> DataFrame:
-    """The ending so far, or null, of every conversation that has a message in the batch."""
-    ending = F.min(conversations.ending_of_message()).alias("ending")
-    return judged.groupBy("conversation_id").agg(ending)
+        return self.passed.read().drop("digest")

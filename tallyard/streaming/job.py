@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyard.session import cached, default_settings, is_local
+from tallyard.session import changed_settings, default_settings
 from tallyard.sources.batches import numbered
+from tallyard.sources.scratch import stage_folder, temporary_stages
 
 # State here has no time limit, so unless the session says otherwise it is kept off the heap.
 STATE_ON_DISK = {
@@ -19,6 +20,17 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
+
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, state_partitions: int | None
+) -> StreamingQuery:
+    """Start a query that reports changed state, with its checkpoint in ``folder``."""
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with _starting, default_settings(spark, STATE_ON_DISK), changed_settings(spark, sizing):
+        return writer.start(outputMode="update", checkpointLocation=f"{folder}/checkpoint")
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and outputs lie together in one folder.
@@ -26,32 +38,21 @@ class StreamJob(ABC):
     After a stop, Spark offers the unfinished batch again under the same number. Outputs are
     written once per batch name, so every row takes effect exactly once. To resume, make the job
     again on the same folder and start it on the same source.
-    """
 
-    # Whether ``prepare`` keeps anything in Spark's state store.
-    keeps_state = True
+    A job that keeps state cuts it into ``state_partitions``, by default as many as the session
+    shuffles into. The first run fixes the number for good.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         self.spark = spark
         self.folder = folder
+        self.state_partitions = state_partitions
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume what has arrived and stop, or with ``every`` (say, "1 minute") keep running."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._on_batch)
-            .trigger(**trigger)
-        )
-        defaults = dict(STATE_ON_DISK)
-        if is_local(self.spark):
-            # State partitions are never coalesced, and Spark's 200 would swamp one machine.
-            cores = self.spark.sparkContext.defaultParallelism
-            defaults["spark.sql.shuffle.partitions"] = str(cores)
-        with default_settings(self.spark, defaults):
-            return writer.start()
+        writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
+        return start_query(self.spark, writer, self.folder, self.state_partitions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
@@ -66,28 +67,7 @@ class StreamJob(ABC):
         """What has been stored so far."""
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            if self.keeps_state:
-                # State is committed only by computing all of a batch, even one that is stored.
-                rows.count()
-            self.save(rows, numbered(number))
-
-
-def alongside(rows: DataFrame, state: DataFrame) -> DataFrame:
-    """One stream with a batch's rows and the running aggregates of the keys that they touch.
-
-    A streaming aggregate is combined within each partition before it is shuffled, so unlike a
-    per-key state function it never sends all rows of a hot key to one task. This hands both sides
-    to ``save``, where :func:`apart` separates them again.
-    """
-    packed_rows = rows.select(F.struct("*").alias("row"))
-    packed_state = state.select(F.struct("*").alias("state"))
-    return packed_rows.unionByName(packed_state, allowMissingColumns=True)
-
-
-def apart(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows and the state in a batch made by :func:`alongside`."""
-    return (
-        batch.where(F.isnotnull("row")).select("row.*"),
-        batch.where(F.isnotnull("state")).select("state.*"),
-    )
+        """Compute a batch once, into columns that ``save`` can read one by one, and free it after."""
+        with temporary_stages(self.spark):
+            rows.write.parquet(path := stage_folder(self.spark, "batch"))
+            self.save(self.spark.read.schema(rows.schema).parquet(path), numbered(number))

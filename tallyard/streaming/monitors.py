@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions import calendar
 from tallyard.functions.times import MICROSECOND, floor_to_hour, ticks
-from tallyard.operators.error_context import error_context
+from tallyard.operators.error_context import error_context, near_errors
 from tallyard.operators.messages import (
     STANDARD_TYPES,
     ListenerSettings,
@@ -18,8 +18,8 @@ from tallyard.operators.messages import (
     of_type,
 )
 from tallyard.operators.ordered import max_before
-from tallyard.session import collect_bounded
 from tallyard.sources.batches import BatchTable, MergedTable
+from tallyard.sources.scratch import stage
 from tallyard.streaming.job import StreamJob
 
 
@@ -31,7 +31,6 @@ class HourlyOutcomesStream(StreamJob):
     """
 
     COUNTS = ("message_count", "late_count", "body_bytes")
-    keeps_state = False
 
     def __init__(
         self,
@@ -82,11 +81,10 @@ class ErrorContextStream(StreamJob):
     """Writes each broker error with a summary of the data messages that led up to it.
 
     An error may carry an old time, so no message can ever be forgotten. Their times are kept in a
-    narrow table partitioned by month, of which a batch reads only the months that it asks about.
+    narrow table in time order. A batch opens only the earlier batches that reach the days that it
+    asks about, and reads only those days of them, once.
     """
 
-    keeps_state = False
-
     def __init__(
         self,
         spark: SparkSession,
@@ -105,17 +103,32 @@ class ErrorContextStream(StreamJob):
 
     def save(self, rows: DataFrame, batch: str) -> None:
         errors, time = of_type(rows, self.types.error), F.col("enqueued_at")
-        data = of_type(rows, self.types.data).drop("message_type")
-        self.history.write(batch, data.withColumn("month", calendar.month_index(time)), ["month"])
-        nearby = self.history.read().where(self._months_asked(errors))
+        day, first_day = (F.unix_date(F.to_date(at)) for at in (time, time - F.lit(self.window)))
+        is_error = F.col("message_type") == self.types.error
+        # There are only so many days, so these sets are bounded.
+        last_day, own_days, days_before = rows.agg(
+            F.max(day), *(F.collect_set(F.when(is_error, each)) for each in (day, first_day))
+        ).first()
+
+        data = of_type(rows, self.types.data).drop("message_type").withColumn("day", day)
+        notes = self.history.running_maximum("last_day", last_day, batch)
+        self.history.write(batch, data.sortWithinPartitions("day"), notes=notes)
+        asked = sorted({*own_days, *days_before})
+        earlier = self.history.reaching("last_day", asked[0], batch) if asked else []
+        on_those_days = self.history.read([batch, *earlier]).where(_in_runs(F.col("day"), asked))
+        nearby = stage(near_errors(errors, on_those_days, self.window), "nearby")
         self.contexts.write(batch, error_context(errors, nearby, self.window))
 
     def result(self) -> DataFrame:
         return self.contexts.read()
 
-    def _months_asked(self, errors: DataFrame) -> Column:
-        time = F.col("enqueued_at")
-        span = F.sequence(*map(calendar.month_index, (time - F.lit(self.window), time)))
-        months = errors.select(F.explode(span)).distinct()
-        asked = collect_bounded(months, calendar.CALENDAR_MONTHS, "months")
-        return F.col("month").isin([month for (month,) in asked])
+
+def _in_runs(number: Column, wanted: Sequence[int]) -> Column:
+    """Whether a number is one of the sorted ``wanted``, as ranges by which Parquet can skip pages."""
+    if not wanted:
+        return F.lit(False)
+    if wanted[-1] - wanted[0] < len(wanted):
+        return number.between(wanted[0], wanted[-1])
+    gaps = [place for place in range(1, len(wanted)) if wanted[place] > wanted[place - 1] + 1]
+    middle = gaps[len(gaps) // 2]
+    return _in_runs(number, wanted[:middle]) | _in_runs(number, wanted[middle:])

@@ -16,6 +16,8 @@ from tallyard.operators.writes import decide_appends, store_appends
 from tallyard.session import collect_bounded
 from tallyard.sources.batches import BatchTable, MergedTable
 from tallyard.sources.period_table import PeriodTable
+from tallyard.sources.scratch import stage
+from tallyard.streaming.index import BatchIndex
 from tallyard.streaming.job import StreamJob
 
 
@@ -27,8 +29,6 @@ class AppendAndRollStream(StreamJob):
     write to the same table.
     """
 
-    keeps_state = False
-
     def __init__(
         self,
         table: PeriodTable,
@@ -43,8 +43,9 @@ class AppendAndRollStream(StreamJob):
         self.ledger = BatchTable(self.spark, f"{self.folder}/ledger")
 
     def save(self, rows: DataFrame, batch: str) -> None:
-        uploads = self._unseen(rows, batch)
-        members = self.table.members()
+        first, last = rows.agg(F.min("upload_no"), F.max("upload_no")).first()
+        uploads = self._unseen(rows, first, batch)
+        members = self.table.refresh()
         openings = self._openings(uploads, members)
 
         home = self.table.home([*members, *openings])
@@ -53,21 +54,19 @@ class AppendAndRollStream(StreamJob):
             opens_at = F.try_element_at(F.map_from_arrays(F.lit(names), F.lit(first_uploads)), home)
             home = F.when(opens_at.isNull() | (F.col("upload_no") >= opens_at), home)
         decided = decide_appends(self.table, uploads, ["upload_no"], home)
-        store_appends(self.table, decided, self.ledger, batch, list(openings))
+        notes = self.ledger.running_maximum("last_upload", last, batch)
+        store_appends(self.table, decided, self.ledger, batch, notes, list(openings))
 
     def result(self) -> DataFrame:
         """Every upload so far with its ``write_status`` and, if inserted, its ``member_name``."""
         return self.ledger.read()
 
-    def _unseen(self, uploads: DataFrame, batch: str) -> DataFrame:
-        """Leave out repeats of uploads that an earlier batch has judged."""
-        earlier = [name for name in self.ledger.backwards() if name < batch]
-        if not earlier:
+    def _unseen(self, uploads: DataFrame, first: int | None, batch: str) -> DataFrame:
+        """Leave out repeats of judged uploads. As uploads ascend, few batches can hold any."""
+        if first is None or not (earlier := self.ledger.reaching("last_upload", first, batch)):
             return uploads
-        # Uploads ascend, so this bound lets Parquet skip all but the end of the ledger.
-        (first,) = uploads.agg(F.min("upload_no")).first()
-        judged = self.ledger.read(earlier).where(F.col("upload_no") >= F.lit(first))
-        return uploads.dropDuplicates(["upload_no"]).join(judged, "upload_no", "left_anti")
+        judged = self.ledger.read(earlier).where(F.col("upload_no") >= first)
+        return stage(uploads.dropDuplicates(["upload_no"]).join(judged, "upload_no", "left_anti"))
 
     def _openings(self, uploads: DataFrame, members: Sequence[Member]) -> dict[Member, int]:
         """The members that this batch adds, each with the first upload that finds it there."""
@@ -92,17 +91,16 @@ class PeriodTotalsStream(StreamJob):
     """Keeps takings per month and pay method; uploads may come in any order, and again.
 
     A ledger records, per batch, each key's new winning upload and the one that it displaced. The
-    totals change by the difference, so they are never recomputed. Spark's state store cannot tell
-    what an aggregate was before a batch, so the ledger is searched instead, in the years of sale
-    that the batch touches.
+    totals change by the difference, so they are never recomputed. Earlier winners come from an
+    index in Spark's state store, so a batch costs the same however much came before.
     """
 
     FIGURES = ("receipt_count", "total_cents", "refund_count")
-    keeps_state = False
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        super().__init__(spark, folder, state_partitions)
         self.winners = BatchTable(spark, f"{folder}/winners")
+        self.earlier = BatchIndex(self.winners, RECEIPT_KEY, "upload", state_partitions)
         self.totals = MergedTable(spark, f"{folder}/totals", self._add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -111,15 +109,10 @@ class PeriodTotalsStream(StreamJob):
 
     def save(self, rows: DataFrame, batch: str) -> None:
         newest = rows.groupBy(*RECEIPT_KEY).agg(F.max("upload").alias("upload"))
-        displaced = (
-            self._earlier_winners(rows)
-            .join(newest, RECEIPT_KEY, "left_semi")
-            .groupBy(*RECEIPT_KEY)
-            .agg(F.max("upload").alias("displaced"))
-        )
+        earlier = self.earlier.look_up(rows, batch) or rows.limit(0)
+        displaced = earlier.withColumnRenamed("upload", "displaced")
         wins = F.isnull("displaced") | (F.col("upload.upload_no") > F.col("displaced.upload_no"))
-        changed = newest.join(displaced, RECEIPT_KEY, "left").where(wins)
-        changed = self.winners.write(batch, changed.withColumn("year", F.year("sold_at")), ["year"])
+        changed = self.winners.write(batch, newest.join(displaced, RECEIPT_KEY, "left").where(wins))
 
         sides = F.create_map(F.lit(1), "upload", F.lit(-1), "displaced")
         sign, cents = F.col("sign"), F.col("side.total_cents")
@@ -139,13 +132,6 @@ class PeriodTotalsStream(StreamJob):
     def result(self) -> DataFrame:
         return self.totals.read().where(F.col("receipt_count") > 0)
 
-    def _earlier_winners(self, rows: DataFrame) -> DataFrame:
-        if self.winners.last() is None:
-            return rows.limit(0)
-        years = rows.select(F.year("sold_at")).distinct()
-        touched = [year for (year,) in collect_bounded(years, calendar.LAST_YEAR, "years")]
-        return self.winners.read().where(F.col("year").isin(touched))
-
     @classmethod
     def _add_up(cls, shares: DataFrame) -> DataFrame:
         return shares.groupBy("month_start", "pay_method").agg(

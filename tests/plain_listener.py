@@ -441,6 +441,27 @@ def ingest_sales_to_periods(data_dir):
         yield seq, number, receipt_id, *view.insert(receipt_id, sold_at)
 
 
+def stream_live_tables(data_dir):
+    listed = {member[0] for member in ReceiptView(data_dir).members}
+    stored = read_records(data_dir, "stored_receipts")
+    sales = zip(ingest_sales_to_periods(data_dir), load_sales(data_dir), strict=True)
+    replies = list(error_replies(data_dir))
+    first_of_peer = {(code, peer): handle for handle, peer, _, code, _ in replies if peer is not None}
+    tables = {
+        "receipts": [
+            *((r["member_name"], r["total_cents"]) for r in stored if r["member_name"] in listed),
+            *((verdict[-1], sale[-1]) for verdict, sale in sales if verdict[-1]),
+        ],
+        "sessions": [(s[1] and f"{s[1]:%Y-%m}", bool(s[2])) for s in merge_sessions(data_dir)],
+        "stock": [row[1:3] for row in merge_stock(data_dir)],
+        "outbox": [(r[3], first_of_peer.get((r[3], r[1])) == r[0]) for r in replies],
+        "log": [(e[2], e[3] is not None) for e in error_log(data_dir) if e[0] != "split"],
+    }
+    for name, rows in tables.items():
+        for group, own in grouped(rows, lambda r: "(none)" if r[0] is None else r[0]).items():
+            yield name, group, len(own), sum(amount or 0 for _, amount in own)
+
+
 def stream_append_and_roll(data_dir):
     view = ReceiptView(data_dir)
     for number, upload in sorted(by_key(data_dir, "receipt_uploads").items()):

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 from tallyard.cli import main
+from tallyard.operators import writes
 from tallyard.operators.listener import Listener
 from tallyard.operators.loaders import DEVICE_SETTINGS
+from tallyard.sources.period_table import PeriodTable
 from tests import shifts
-from tests.support import assert_same_rows, body_of, queue_of
+from tests.support import DATA, assert_same_rows, body_of, queue_of, table_frame
 
 
 def test_split_and_roll(warehouse, capsys):
@@ -20,6 +26,38 @@ def test_split_and_roll(warehouse, capsys):
     assert_same_rows(warehouse.read("shifts"), shifts.COVERED)
 
 
+def test_another_process_needs_only_the_folder(spark, warehouse):
+    changed = (1, shifts.APRIL, 99)
+    writes.upsert_rows(shifts.partitioned(warehouse), shifts.incoming(spark, changed), ["no"], "job")
+    upkeep = ["upkeep", "later", "--root", warehouse.root, "--as-of", "2014-06-21", "--local"]
+    script = (
+        "from tallyard.cli import main; from tallyard.session import local_session\n"
+        f"main({upkeep})\n"
+        "print('cents', *local_session().sql('SELECT sum(cents) FROM later.shifts').first())"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])
+    assert b"rolled" in printed and b"cents 159" in printed
+    expected = [changed, *shifts.COVERED[1:], shifts.UNCOVERED[1]]
+    assert_same_rows(PeriodTable.open(warehouse, "shifts").view(), expected)
+
+
+def test_split_files_evolve_feed_and_merge(spark, warehouse, tmp_path):
+    source, queue = str(tmp_path / "receipts"), str(tmp_path / "queue")
+    table_frame(spark, "receipt_backup", [(1, None, *[None] * 5)]).write.parquet(source)
+    sale = body_of('<Sales><Sale id="2" at="2016-01-05T00:00:00" cents="5"/></Sales>')
+    queue_of(spark, ("a", DATA, sale), ("a", DATA, "<cut")).write.parquet(queue)
+
+    place = [warehouse.database, "--root", warehouse.root, "receipts"]
+    periods = ["--months", "6", "--start", "2016-01-01", "--end", "2016-07-01"]
+    main(["split", *place, "sold_at", "--source", source, "--key", "receipt_id", *periods])
+    main(["evolve", *place, "--rename", "total_cents", "cents", "--add", "checked boolean"])
+    shared = ["--warehouse", warehouse.database, warehouse.root, "--receipts", "receipts"]
+    main(["drain", str(tmp_path / "listener"), "--queue", queue, *shared])
+    main(["merge", *place])
+    assert_same_rows(warehouse.read("receipts").select("receipt_id", "cents"), [(1, None), (2, 5)])
+    assert_same_rows(warehouse.log.read().select("log_text"), [("malformed_xml",)])
+
+
 def test_drain_listen_and_replay(spark, tmp_path):
     queue = str(tmp_path / "queue")
     queue_of(spark, ("a", "Till", body_of("<Refunds/>"))).write.parquet(queue)

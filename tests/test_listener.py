@@ -93,6 +93,27 @@ def test_a_growing_queue_is_drained_in_steps(listener, queue):
     assert_drained(listener)
 
 
+def test_a_message_that_lands_late_is_loaded_or_quarantined(spark, listener):
+    kinds = [("a", DATA, GOOD)] * 3 + [("b", DATA, "<cut"), ("b", DATA, GOOD), ("b", DATA, "<cut")]
+    queue = queue_of(spark, *kinds)
+    listener.drain(queue.where("seq IN (1, 3, 6)"))
+    listener.drain(queue)
+    outcomes = ["routed"] * 3 + ["after_close"] * 2 + ["malformed_xml"]
+    assert_same_rows(listener.outcomes().select("seq", "outcome"), enumerate(outcomes, 1))
+    assert rows_of(listener.log.read(), "source_id") == [(6,)]
+
+
+def test_a_drain_of_files_opens_only_the_new_ones(tmp_path, listener, queue, monkeypatch):
+    path, offered, drain = str(tmp_path / "the queue"), [], listener.drain
+    monkeypatch.setattr(listener, "drain", lambda rows: [offered.append(rows.count()), drain(rows)])
+    for arrived in ("seq IN (1, 2, 3, 11)", "seq BETWEEN 3 AND 10"):
+        queue.where(arrived).write.mode("append").parquet(path)
+        listener.drain_files(path)
+    listener.drain_files(path)
+    assert offered == [4, 8, 0]
+    assert_drained(listener)
+
+
 @pytest.mark.parametrize(
     "step",
     [(BatchTable, "write"), (ErrorLog, "append"), (Listener, "_load"), (MergedTable, "update")],

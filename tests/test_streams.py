@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from itertools import pairwise
 from random import Random
 
@@ -17,6 +16,7 @@ from tallyard.plans import all_jobs, jobs_with_sql, result_sql, streams
 from tallyard.sources.batches import MergedTable, numbered
 from tallyard.sources.tables import SCHEMAS, read_table
 from tallyard.streaming.feed import ascending_parts, play_back, read_inbox
+from tallyard.streaming.index import BatchIndex
 from tallyard.streaming.ingest import ListenerStream
 from tallyard.streaming.uploads import AppendAndRollStream
 from tests import awkward_tables, plain_listener, shifts
@@ -74,8 +74,9 @@ def test_uneven_batches_and_a_crash_after_writing(spark, tmp_path, monkeypatch,
 
 @pytest.mark.parametrize("name", ["ingest_stream", "stream_drop_resent"])
 def test_a_batch_can_be_recomputed_from_its_state(spark, monkeypatch, tables, name):
-    """With no cache, every use of a batch computes it anew, as after a lost executor."""
-    monkeypatch.setattr("tallyard.streaming.job.cached", nullcontext)
+    """Every lookup is made twice, as after a stop between asking the state and writing."""
+    look_up = BatchIndex.look_up
+    monkeypatch.setattr(BatchIndex, "look_up", lambda *given: [look_up(*given) for _ in "12"][1])
     assert_right_result(spark, tables, name)
 
 
@@ -103,7 +104,7 @@ def test_a_listener_resumes_after_a_stop_and_a_stopped_replay(spark, tmp_path, m
 
     outcomes = resumed.result().select("seq", "outcome")
     assert_same_rows(outcomes, enumerate(["end_dialog", "routed", "after_close", "routed"], 1))
-    assert list(tmp_path.glob("listener/checkpoint/state/*/*/*.changelog"))
+    assert list(tmp_path.glob("listener/states_index/checkpoint/state/*/*/*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
