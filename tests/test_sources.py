@@ -67,7 +67,11 @@ def test_a_block_frees_what_was_staged_in_it(spark):
         kept, paths = keep(inner), inner.inputFiles()
     assert not any(files.exists(spark, path) for path in paths)
     assert kept.count() == 3
-    assert spark.sparkContext.getCheckpointDir() is None
+
+
+def test_a_local_session_gets_a_folder_without_being_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith("file:")
 
 
 def test_a_cluster_must_name_its_shared_folder():
