@@ -51,9 +51,14 @@ class MinHash:
         return least.reshape(len(texts), self.bins)
 
     def pack(self, minima: np.ndarray) -> np.ndarray:
-        """The lowest bits of each bin, side by side in 64-bit words."""
+        """The lowest bits of each bin, side by side in 64-bit words.
+
+        Values are first scrambled with their bin's number. Otherwise all the copies of a short
+        text's few shingles would agree with another text's by chance together, not one by one.
+        """
         shifts = np.arange(0, 64, self.bits, dtype=np.uint64)
-        low = minima.reshape(len(minima), -1, len(shifts)) & np.uint64(2**self.bits - 1)
+        low = mix(minima + np.arange(self.bins, dtype=np.uint64)) & np.uint64(2**self.bits - 1)
+        low = low.reshape(len(minima), -1, len(shifts))
         return np.bitwise_or.reduce(low << shifts, axis=2).view(np.int64)
 
 
