@@ -117,7 +117,7 @@ def with_range(rows: DataFrame, position: str, count: int, name: str) -> DataFra
     """
     number = spare_name()
     placed = rows.withColumn(number, F.coalesce(F.col(position).cast("double"), F.lit(-inf)))
-    cuts = placed.approxQuantile(number, [n / count for n in range(1, count)], 0.1 / count)
+    cuts = placed.approxQuantile(number, [n / count for n in range(count)], 0.1 / count)[1:]
     splits = [-inf, *(sorted(set(cuts) - {-inf}) or [0.0]), inf]
     ranged = Bucketizer(splits=splits, inputCol=number, outputCol=name).transform(placed)
     return ranged.withColumn(name, F.least(F.col(name).cast("int"), F.lit(count - 1))).drop(number)

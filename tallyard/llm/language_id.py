@@ -128,9 +128,10 @@ def fit_languages(
     hash of the text, so repeated rows weigh no more than single ones. A model keeps its
     ``grams_per_language`` commonest n-grams, which bounds what is sent to the executors.
 
-    A language's limit rejects about the share ``false_rejections`` of its own texts at most, and
-    never lies nearer to them than to the texts of the closest other language. Rows with a null
-    label or without letters teach nothing; an empty table gives models of no language.
+    A language's limit rejects about the share ``false_rejections`` of its own texts at most. It
+    also leaves them room up to twice their usual cross-entropy, or halfway to that of the closest
+    other language's texts if that is less. Rows with a null label or without letters teach nothing;
+    an empty table gives models of no language.
     """
     rows = labelled.select(
         F.col(label).cast("string").alias("lang"), whole_text(text).alias("text")
@@ -297,9 +298,9 @@ def _calibrate(models: LanguageModels, sample: DataFrame, rate: float) -> Langua
         own, bits = truth == number, entropies[:, number]
         usual[number] = np.median(bits[own])
         rivals = [np.median(bits[truth == other]) for other in present if other != number]
-        halfway = (min(rivals, default=2 * usual[number]) - usual[number]) / 2
+        room = min(usual[number], (min(rivals, default=np.inf) - usual[number]) / 2)
         excess = _excess(sizes[own], bits[own], usual[number])
-        margins[number] = max(np.quantile(excess, 1 - rate, method="higher"), halfway)
+        margins[number] = max(np.quantile(excess, 1 - rate, method="higher"), room)
 
     def log_loss(sharpness: float) -> float:
         right = _posteriors(sizes, entropies, sharpness)[np.arange(len(truth)), truth]

@@ -108,8 +108,13 @@ def judge_urls(
 
 
 def _with_features(rows: DataFrame, host: Column, path: Column, size: int, name: str) -> DataFrame:
-    """Hash the n-grams of both parts. The host's are in upper case, which keeps the two apart."""
-    parts = [F.upper(F.concat(F.lit("."), host, F.lit("."))), F.lower(F.concat(path, F.lit("/")))]
+    """Hash the n-grams of both parts.
+
+    What is learned about a word in one part carries over to the other. The host's n-grams count
+    once more in upper case, so the model can still tell where a word stands.
+    """
+    dotted = F.concat(F.lit("."), host, F.lit("."))
+    parts = [dotted, F.upper(dotted), F.lower(F.concat(path, F.lit("/")))]
     overlapping = [F.lit(f"(?s)(?=(.{{{length}}}))") for length in GRAM_SIZES]
     grams, listed = spare_name(), [F.regexp_extract_all(p, n) for p in parts for n in overlapping]
     hashing = HashingTF(numFeatures=size, binary=True, inputCol=grams, outputCol=name)
