@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
 from random import Random
 
 import numpy as np
@@ -52,3 +54,10 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
 def test_an_empty_corpus(spark, folder):
     small_frame(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_the_example_in_the_guide_runs(spark, sample_root, tmp_path, tokenizer_dir):
+    names = {"spark": spark, "data_dir": f"{sample_root}/sf0.001", "out": str(tmp_path)}
+    guide = (files("tallyard.llm") / "README.md").read_text(encoding="utf-8")
+    exec(re.search(r"```python\n(.*?)```", guide, re.DOTALL)[1], names)
+    assert_same_rows(names["tokens"].select("doc_id"), names["docs"].select("doc_id"))
