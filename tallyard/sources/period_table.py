@@ -134,9 +134,11 @@ class PeriodTable:
         self.create_members(names - layout.moved.keys())
 
         done = known.moved if known and known.location == layout.location else {}
-        if moved := dict(layout.moved.items() - done.items()):
-            self.unlink_members([name for name, path in moved.items() if path is None])
-            self._link_members({name: path for name, path in moved.items() if path})
+        moved = dict(layout.moved.items() - done.items())
+        if gone := [name for name, path in moved.items() if path is None]:
+            self.unlink_members(gone)
+        if elsewhere := {name: path for name, path in moved.items() if path}:
+            self._link_members(elsewhere)
 
     def commit(self, **changes: object) -> None:
         """Change fields of the layout in the registry; :meth:`refresh` then makes it visible."""

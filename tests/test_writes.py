@@ -268,7 +268,8 @@ def test_a_table_opened_before_a_resplit_reads_the_new_members(warehouse, table)
     maintenance.resplit_table(table, 2)
     assert split.read_range(stale[0], MAY, JUNE).count() == 2
     assert sorted(rows_of(split.manifest(stale[1]), "row_count")) == [(0,), (3,)]
-    assert split.verify_split(stale[2], warehouse.read("shifts_bck")).where("NOT intact").isEmpty()
+    copied = small_frame(warehouse.spark, COVERED, shifts.SCHEMA)
+    assert rows_of(split.verify_split(stale[2], copied), "intact") == [(True,), (True,)]
 
 
 @pytest.mark.parametrize(
