@@ -111,7 +111,8 @@ def fit_context_tree(training: DataFrame, text: str, depth: int, common_keys: in
 
     def predict(grams: DataFrame) -> DataFrame:
         compute = partial(_predict, depth, crown)
-        return map_batches(_by_branch(grams, depth), compute, "key long, weight double, known boolean")
+        schema = "key bigint, weight double, known boolean"
+        return map_batches(_by_branch(grams, depth), compute, schema)
 
     def weigh(rows: DataFrame) -> DataFrame:
         asked = rows.select("key").distinct().withColumns({"count": F.lit(0), "asked": F.lit(True)})

@@ -40,7 +40,8 @@ def listed_paths(spark: SparkSession, folder: str) -> DataFrame:
     if not files.exists(spark, f"{folder}/{MANIFEST}/_SUCCESS"):
         raise FileNotFoundError(f"{folder} holds no finished files")
     manifest = spark.read.schema("name string").parquet(f"{folder}/{MANIFEST}")
-    return manifest.select(F.concat(F.lit(f"{files.absolute(spark, folder)}/"), "name").alias("path"))
+    path = F.concat(F.lit(f"{files.absolute(spark, folder)}/"), "name")
+    return manifest.select(path.alias("path"))
 
 
 def dealt_out(paths: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class Similarity:
 
     Words lie between white space, and A to Z count as a to z. A document with fewer than
     ``shingle_words`` words has one shingle. One side of a tile holds about ``tile_sets`` sets and
-    ``tile_shingles`` shingles at most. More ``counters`` tell rare shingles apart in a larger corpus.
+    ``tile_shingles`` shingles at most. A larger corpus profits from more ``counters`` for rarity.
     """
 
     shingle_words: int = 5
@@ -80,8 +80,8 @@ def similar_groups(
     a null ``component_id``. Other columns are ignored, and an empty table gives an empty result.
     """
     with temporary_stages(docs.sparkSession, free_shuffles=True) as keep:
-        rows = _Join(docs, rule, id_column, text).rows_with_roots().withColumn("id", F.col("key.id"))
-        groups = with_group_extreme(rows.drop("key"), "root", F.min, "id", "component_id")
+        rows = _Join(docs, rule, id_column, text).rows_with_roots().select("key.id", "size", "root")
+        groups = with_group_extreme(rows, "root", F.min, "id", "component_id")
         named = F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id"
         return keep(groups.select(*named), "groups")
 
@@ -156,7 +156,8 @@ class _Join:
             .join(self.sketches.select(F.col("row").alias("node"), "key"), "node")
         )
         fetched = texts.join(members, "key").drop("key").dropDuplicates(["node"])
-        sets = with_computed(fetched, F.col("text"), partial(_elements, shingler), "elements binary")
+        elements = partial(_elements, shingler)
+        sets = with_computed(fetched, F.col("text"), elements, "elements binary")
         self.members = stage(sets.drop("text"), "members")
 
     def rows_with_nodes(self) -> DataFrame:
@@ -198,9 +199,11 @@ class _Join:
         rest is ``needed``. ``reach`` is the largest set for which the shingle can be among them.
         """
         nodes = self.sketches.groupBy("digest").agg(
-            F.min("row").alias("node"), F.first("size").alias("size"), F.first("rarest").alias("all")
+            F.min("row").alias("node"),
+            F.first("size").alias("size"),
+            F.first("rarest").alias("rarest"),
         )
-        entries = nodes.select("node", "size", F.posexplode("all").alias("pos", "shingle"))
+        entries = nodes.select("node", "size", F.posexplode("rarest").alias("pos", "shingle"))
         holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"))
         repeated = stage(holders.where(F.col("holders") > 1), "repeated")
 
@@ -261,7 +264,8 @@ class _Join:
 
     def _crowded(self, seated: DataFrame) -> DataFrame:
         """The cells that do not fit one side of a tile, with their number of ``chunks``."""
-        load = F.greatest(F.count("*") / self.rule.tile_sets, F.sum("size") / self.rule.tile_shingles)
+        rule = self.rule
+        load = F.greatest(F.count("*") / rule.tile_sets, F.sum("size") / rule.tile_shingles)
         cut = seated.groupBy("cell").agg(F.least(F.ceil(load), F.count("*")).alias("chunks"))
         return stage(cut.where(F.col("chunks") > 1), "crowded")
 
@@ -330,17 +334,19 @@ class _Join:
 
 
 def _gather(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each cell's ``host``, the greatest among itself and those that it meets; and the hosts' pairs."""
+    """Each cell's ``host``, the greatest of itself and those it meets, and the hosts' pairs."""
     lesser, greater = F.least("left", "right"), F.greatest("left", "right")
     sides = pairs.select(F.explode(F.array("left", "right")).alias("cell"), greater.alias("host"))
     hosts = stage(sides.groupBy("cell").agg(F.max("host").alias("host")), "hosts")
     for side in ("left", "right"):
-        pairs = pairs.join(hosts.toDF(side, "host"), side).drop(side).withColumnRenamed("host", side)
-    return hosts, stage(pairs.select(lesser, greater).toDF("left", "right").distinct(), "host-pairs")
+        hosted = pairs.join(hosts.toDF(side, "host"), side)
+        pairs = hosted.drop(side).withColumnRenamed("host", side)
+    ordered = pairs.select(lesser.alias("left"), greater.alias("right"))
+    return hosts, stage(ordered.distinct(), "host-pairs")
 
 
 def _band(size: Column, threshold: Fraction) -> Column:
-    """Bands widen by a little more than ``1 / threshold``, so similar sets are at most one apart."""
+    """Bands widen by just over ``1 / threshold``, so similar sets are at most one apart."""
     return F.floor(F.log(size) / (1e-6 - math.log(threshold)))
 
 
@@ -356,14 +362,15 @@ def _first_tiles(pairs: DataFrame) -> DataFrame:
 
 
 def _sketch(shingler: Shingler, threshold: Fraction, column: pa.Array) -> Iterator[Columns]:
-    """Each set's size and digest, and so many of its rarest shingles that a similar set has some."""
+    """Each set's size and digest, and enough of its rarest shingles for a similar set to share."""
     for sets in map(shingler.sets, Ragged.from_bytes(column).slices()):
         sizes = sets.lengths
         needed = -(-sizes * threshold.numerator // threshold.denominator)
         lengths = sizes - needed + 1 + needed // _SPARE_EVERY
         rarest = ranges(sets.offsets[:-1], np.minimum(lengths, sizes))
         digests = [hashlib.sha256(elements).digest()[:16] for elements in sets]
-        yield sizes, digests, Ragged(sets.values[rarest.values].view("i8"), rarest.offsets).to_lists()
+        prefixes = Ragged(sets.values[rarest.values].view(np.int64), rarest.offsets)
+        yield sizes, digests, prefixes.to_lists()
 
 
 def _elements(shingler: Shingler, column: pa.Array) -> Iterator[Columns]:

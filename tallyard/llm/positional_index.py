@@ -81,7 +81,8 @@ def search(index: DataFrame, queries: DataFrame, slop: int = 0) -> DataFrame:
     lists = index.drop("documents").join(stage(terms, "terms"), "term", "left_semi")
     lists = stage(lists, "postings")
 
-    frequencies = lists.where(F.col("term") != "").groupBy("term").agg(F.sum("count").alias("total"))
+    total = F.sum("count").alias("total")
+    frequencies = lists.where(F.col("term") != "").groupBy("term").agg(total)
     rarest = (
         asked.join(frequencies, "term", "left")
         .groupBy("query_id")
@@ -128,7 +129,8 @@ class _Segment:
                 query, start, stop = self._follow(queries, query, start, slop)
             document = np.searchsorted(self.bounds, start, "right") - 1
             inside, base = stop <= self.bounds[document + 1], self.bounds[document]
-            yield tuple(each[inside] for each in (complete[query], document, start - base, stop - base))
+            found = complete[query], document, start - base, stop - base
+            yield tuple(column[inside] for column in found)
 
     def _intersect(
         self, queries: Ragged, by_rarity: np.ndarray, chosen: np.ndarray, slop: int
@@ -154,7 +156,8 @@ class _Segment:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """From each first term up to ``slop`` before a candidate, take the others in order."""
         first = queries.values[queries.offsets[query]] << _POSITION_BITS
-        edges = np.searchsorted(self.postings, np.column_stack([latest - slop, latest + 1]) + first[:, None])
+        spans = np.column_stack([first + latest - slop, first + latest + 1])
+        edges = np.searchsorted(self.postings, spans)
         beginnings = Ragged(self.postings, edges.ravel()).take(2 * np.arange(len(query)))
         pairs = np.repeat((query << _POSITION_BITS) - first, beginnings.lengths) + beginnings.values
         query, start = np.divmod(np.unique(pairs), 1 << _POSITION_BITS)
@@ -183,7 +186,8 @@ def _index_batches(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Ite
         texts = Ragged.from_bytes(batch["text"])
         for start, stop in even_runs(texts.offsets, segment_bytes):
             terms, gaps, n_words = _invert(texts.between(start, stop))
-            listed = pa.StructArray.from_arrays([batch["key"][start:stop], n_words], ["key", "n_words"])
+            keys = batch["key"][start:stop]
+            listed = pa.StructArray.from_arrays([keys, n_words], ["key", "n_words"])
             documents = pa.ListArray.from_arrays([0, len(listed)], listed)
             yield [segment], [""], [len(listed)], [n_words.astype("<u4").tobytes()], documents
             for first, last in even_runs(gaps.offsets, SLICE // 4):
@@ -194,7 +198,7 @@ def _index_batches(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _invert(texts: Ragged) -> tuple[pa.Array, Ragged, np.ndarray]:
-    """A segment's terms, the gaps between each term's positions, and each text's number of words."""
+    """A segment's terms, the gaps between each term's positions, and each text's word count."""
     words = pa.concat_arrays([split_words(some, NOT_ALPHANUMERIC) for some in texts.slices()])
     numbered = words.values.dictionary_encode()
     postings = numbered.indices.to_numpy().astype(np.int64)

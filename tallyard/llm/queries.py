@@ -29,7 +29,8 @@ END_OF_DOCUMENT = 2
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict them for all."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _held_out(4, 2))
+    columns = "doc_id", "text", "lang", _held_out(4, 2)
+    docs = read_table(spark, data_dir, "documents").select(*columns)
     models = language_id.fit_languages(docs.where(~F.col("held_out")))
     return language_id.identify_language(docs, models).drop("text", "lang")
 

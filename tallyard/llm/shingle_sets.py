@@ -85,6 +85,7 @@ def _count(width: int, counters: int, batches: Iterator[pa.RecordBatch]) -> Iter
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for stripe, counts in zip(batch["stripe"].tolist(), Ragged.from_bytes(batch["counts"], "i8")):
+        arrays = Ragged.from_bytes(batch["counts"], "i8")
+        for stripe, counts in zip(batch["stripe"].tolist(), arrays, strict=True):
             totals[stripe] = totals.get(stripe, 0) + counts
     yield list(totals), [counts.tobytes() for counts in totals.values()]

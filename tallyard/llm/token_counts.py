@@ -40,7 +40,7 @@ class Neighbours(dict):
     def __init__(self, merges: list[list[int]]):
         super().__init__()
         self.ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self.origins = {made: (rank, left, right) for rank, (left, right, made) in enumerate(merges)}
+        self.origins = {made: (rank, *halves) for rank, (*halves, made) in enumerate(merges)}
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
         if len(self) > SLICE // 2:
@@ -69,7 +69,7 @@ class PrefixCounter:
 
     A *cell* stands for the bytes of a piece so far: ``(last token, tokens, byte, previous cell)``.
     A *state* stands for a text so far: ``(tokens, tokens before the open piece, its cell, its kind,
-    last character, previous state)``. Neither is ever changed, so words that begin alike share them.
+    last character, previous state)``. Neither ever changes, so words that begin alike share them.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -134,7 +134,9 @@ class PrefixCounter:
         else:
             cluster += character
             old, normal = normal, self.forms.normalize(cluster)
-            state, fresh = (state, normal[len(old) :]) if normal.startswith(old) else (anchor, normal)
+            if not normal.startswith(old):
+                state, old = anchor, ""
+            fresh = normal[len(old) :]
         for character in fresh:
             state = self._advance(state, character)
         return state, anchor, cluster, normal
@@ -205,7 +207,7 @@ def count_tokens(
     text: str = "text",
     keep_prefixes: bool = False,
 ) -> DataFrame:
-    """Add ``n_tokens``, and the ``fit_chars`` and ``fit_tokens`` of the longest prefix in ``limit``.
+    """Add ``n_tokens``, and ``fit_chars`` and ``fit_tokens`` of the longest prefix in ``limit``.
 
     Encoding the first ``fit_chars`` characters on their own gives exactly ``fit_tokens`` tokens.
     ``keep_prefixes`` also adds ``prefix_tokens``, the count after each character, from which

@@ -128,7 +128,8 @@ def read_archives(paths: DataFrame) -> DataFrame:
     records = reassemble(map_batches(spread, _read_files, f"{schema}, block binary"))
 
     sound = F.col("problem").isNull()
-    is_http = (F.col("record_type") == "response") & F.col("content_type").ilike("application/http%")
+    is_response = F.col("record_type") == "response"
+    is_http = is_response & F.col("content_type").ilike("application/http%")
     parsed = with_computed(
         records,
         F.when(sound & is_http, F.col("block")),
@@ -203,7 +204,7 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
 
 
 def _plan_records(rows: DataFrame, least_bytes: int) -> DataFrame:
-    """Name each row's record and the response that it revisits, in one salted shuffle of payloads."""
+    """Name each row's record and the response that it revisits, in one salted shuffle."""
     page = F.struct("page_id", "url")
     keyed = rows.withColumns({"digest": F.sha2("payload", 256), "salt": salt(rows, page)})
     large = F.octet_length("payload") >= least_bytes

@@ -38,7 +38,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, str
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip(" \t")
         length = fields.get("content-length", "")
-        if not (length.isascii() and length.isdigit() and len(length) <= 10 and int(length) < 2**31):
+        if not re.fullmatch("[0-9]{1,10}", length) or int(length) >= 2**31:
             yield fields, b"", "bad_header"
             continue
         block = stream.read(int(length))
@@ -48,7 +48,8 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, str
 def response_head(length: int, chunked: bool) -> bytes:
     """The status line and header of a response with an HTML payload."""
     framing = "Transfer-Encoding: chunked" if chunked else f"Content-Length: {length}"
-    return f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{framing}\r\n\r\n".encode()
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{framing}\r\n\r\n"
+    return head.encode()
 
 
 def encode_chunks(payload: bytes, size: int) -> bytes:

@@ -76,7 +76,8 @@ def test_pairs_and_classes_lose_no_link(spark, rule):
 
 
 def test_a_pair_exactly_on_the_threshold_links(spark):
-    texts = [" ".join(f"{family}{n}" for n in range(size)) for family, size in zip("aabb", [100, 90, 100, 89])]
+    sizes = zip("aabb", [100, 90, 100, 89], strict=True)
+    texts = [" ".join(f"{family}{n}" for n in range(size)) for family, size in sizes]
     found = similar_groups(numbered(spark, texts), Similarity(1, 0.9))
     assert_same_rows(found.select("doc_id", "component_id"), enumerate([0, 0, 2, 3]))
 

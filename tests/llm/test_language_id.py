@@ -79,7 +79,8 @@ def test_new_texts_get_their_language_and_are_kept(spark, models):
 
 
 def test_languages_that_were_not_learned_are_rejected(spark, models):
-    unknown = ["привет как дела сегодня " * 5, "kaksi pientä kissaa nukkuu pöydällä " * 5, "𐐀𐐁" * 30]
+    unknown = [5 * "привет как дела сегодня ", 5 * "kaksi pientä kissaa nukkuu pöydällä "]
+    unknown.append(30 * "\U00010400\U00010401")
     judged = language_id.identify_language(numbered(spark, unknown), models)
     assert all(row.rejected and row.lang_pred in models.languages for row in judged.collect())
 
@@ -102,7 +103,7 @@ def test_a_tie_goes_to_the_first_name(spark):
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     nothing = language_id.fit_languages(small_frame(spark, [], LABELLED))
     judged = language_id.identify_language(numbered(spark, ["abc", "1\u0301"]), nothing)
-    assert_same_rows(judged.select("doc_id", "lang_pred", "rejected"), [(0, "und", 0), (1, "und", 1)])
+    assert_same_rows(judged["doc_id", "lang_pred", "rejected"], [(0, "und", 0), (1, "und", 1)])
 
 
 def test_the_bounds_limit_the_model(spark):

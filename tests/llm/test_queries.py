@@ -33,7 +33,8 @@ def encoded(texts, name, tokenizer_dir):
 
 @pytest.mark.parametrize("name", ["benchmark_overlap", "jaccard_groups", "warc_round_trip"])
 def test_job_matches_its_sql(spark, folder, name):
-    actual, expected = getattr(queries, name)(spark, folder), run_sql(folder, queries.result_sql(name))
+    actual = getattr(queries, name)(spark, folder)
+    expected = run_sql(folder, queries.result_sql(name))
     assert actual.toArrow().schema.types == expected.schema.types
     assert actual.columns == expected.schema.names
     assert_same_rows(actual, [row.values() for row in expected.to_pylist()])
@@ -52,7 +53,8 @@ def test_held_out_languages_are_predicted(spark, folder):
 def test_word_frequency_scores_match_their_sql(spark, folder, texts):
     held_out = [doc_id for doc_id in texts if zlib.crc32(b"%d" % doc_id) % 10 == 0]
     query = queries.result_sql("word_frequency_scores")
-    expected = run_sql(folder, f"WITH held_out AS (SELECT unnest({held_out}) doc_id) FROM ({query})")
+    fold = f"SELECT unnest({held_out}) AS doc_id"
+    expected = run_sql(folder, f"WITH held_out AS ({fold}) FROM ({query})")
     scores = queries.lm_scores(spark, folder).toArrow().sort_by("doc_id")
     for name, column in zip(expected.schema.names, expected.sort_by("doc_id").columns, strict=True):
         assert scores[name].to_pylist() == pytest.approx(column.to_pylist(), rel=1e-10)
@@ -61,7 +63,7 @@ def test_word_frequency_scores_match_their_sql(spark, folder, texts):
 
 def test_token_counts(spark, folder, texts, tokenizer_dir):
     ids = encoded(texts, queries.WORD_VOCABULARY, tokenizer_dir)
-    expected = [(n, len(text.encode()), len(ids[n]), len(ids[n]) > 2048) for n, text in texts.items()]
+    expected = [(n, len(texts[n].encode()), len(own), len(own) > 2048) for n, own in ids.items()]
     assert_same_rows(queries.token_counts(spark, folder).drop("fit_chars", "fit_tokens"), expected)
 
 

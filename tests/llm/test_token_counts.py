@@ -25,7 +25,8 @@ def count(path):
 def test_every_prefix_has_the_count_of_its_own_encoding(spark, path, count):
     counted = count_tokens(numbered(spark, awkward(1_000)), read_vocabulary(path), 4, "text", True)
     asked = tokens_in_prefix("prefix_tokens", 7), chars_within("prefix_tokens", 2)
-    for _, text, total, chars, tokens, prefixes, at_seven, within_two in rows_of(counted, "*", *asked):
+    rows = rows_of(counted.drop("doc_id"), "*", *asked)
+    for text, total, chars, tokens, prefixes, at_seven, within_two in rows:
         expected = [count(text[:end]) for end in range(len(text) + 1)]
         assert [0, *prefixes] == expected, repr(text)
         assert (total, tokens, at_seven) == (expected[-1], expected[chars], count(text[:7]))
@@ -37,6 +38,7 @@ def test_odd_rows_and_clashing_columns(spark, path, count):
     docs, vocabulary = documents(spark, odd_rows(), "n_tokens fit_chars"), read_vocabulary(path)
     counted = count_tokens(docs, vocabulary, limit=2048).collect()
     assert [(row.doc_id, row.n_tokens) for row in counted] == [(n, count(t)) for n, t in odd_rows()]
-    assert all(count((row.text or "")[: row.fit_chars]) == row.fit_tokens <= 2048 for row in counted)
+    for row in counted:
+        assert count((row.text or "")[: row.fit_chars]) == row.fit_tokens <= 2048
     assert count_tokens(docs.limit(0), vocabulary, limit=0).isEmpty()
     assert rows_of(count_tokens(docs.limit(2), vocabulary, limit=0), "n_tokens") == [(0,), (0,)]

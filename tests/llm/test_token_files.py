@@ -68,7 +68,7 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, end_id):
     assert coded_bits < 0.5 - np.dot(shares, np.log2(shares))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, [])], [(1, [3] * 300)]], ids=["no row", "no id", "one id"])
+@pytest.mark.parametrize("rows", [[], [(1, [])], [(1, [3] * 300)]])
 def test_tables_with_hardly_anything_to_code(spark, tmp_path, rows):
     write_token_files(small_frame(spark, rows, DOCS), str(tmp_path))
     assert_same_rows(read_token_files(spark, str(tmp_path)).select("doc_id", "token_ids"), rows)

@@ -24,11 +24,13 @@ PAYLOAD = b"ab\r\n\xff\xfe\x000\r\n\r\nyz"
 
 
 def segment(origin, number, block, total=None):
-    first = f"WARC-Type: response\r\nWARC-Record-ID: <{origin}>\r\nContent-Type:\r\n application/http"
+    first = f"WARC-Type: response\r\nWARC-Record-ID: <{origin}>\r\n"
+    first += "Content-Type:\r\n application/http"
     later = f"warc-type: continuation\r\nWARC-Segment-Origin-ID: <{origin}>"
     lines = ["WARC/1.0", first if number == 1 else later, f"WARC-Segment-Number: {number}"]
     lines += [f"WARC-Segment-Total-Length: {total}"] * bool(total)
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n\r\n"
+    header = "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"])
+    return header.encode() + block + b"\r\n\r\n"
 
 
 def segments(origin, block=BLOCK, total=None):

@@ -19,7 +19,8 @@ SYLLABLES = {
 # Fragments at which tokenizers and word splitters tend to go wrong.
 FRAGMENTS = [
     *" \n\t\x0b\x1c\x85\u00a0\u2003\u3000'relsA1!\x00İΣß漢😀",
-    *["  ", "'s", "'re", "'ll", "'S", "the", "ing", "aaaa", "23", "..", "\u00e9", "e\u0301", "\u0323"],
+    *["  ", "'s", "'re", "'ll", "'S", "the", "ing", "aaaa", "23", ".."],
+    *["é", "é", "̣"],
     *["\u1100\u1161\u11a8", "=\u0338", "<|endoftext|>", "<|startoftext|>", "<|end", "oftext|>"],
 ]
 
@@ -27,7 +28,8 @@ FRAGMENTS = [
 def prose(random: Random, words: int, lang: str = "en") -> str:
     """Invented words with the sound of a language."""
     syllables = SYLLABLES[lang]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    invented = ("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    return " ".join(invented)
 
 
 def awkward(count: int, seed: int = 0) -> list[str]:
