@@ -44,12 +44,14 @@ def _roll(options: Namespace) -> None:
     """Give the views that are due their next period."""
     arguments = options.as_of, options.lead_days, options.view, options.months, options.catch_up
     due = rollover.roll_forward(_warehouse(options), *arguments)
-    _report(due.select("member_name", "period_start", "period_end", "failure"), "failure IS NOT NULL")
+    periods = due.select("member_name", "period_start", "period_end", "failure")
+    _report(periods, failed="failure IS NOT NULL")
 
 
 def _upkeep(options: Namespace) -> None:
     """Roll the views that are due, and fill their new periods from their backups."""
-    _report(upkeep.run_daily(_warehouse(options), options.as_of, options.months), "status = 'failed'")
+    views = upkeep.run_daily(_warehouse(options), options.as_of, options.months)
+    _report(views, failed="status = 'failed'")
 
 
 def _evolve(options: Namespace) -> None:
@@ -135,7 +137,8 @@ def _listener_arguments(options: Namespace) -> tuple:
         warehouse = Warehouse(spark, *options.warehouse)
         log = warehouse.log
         if options.receipts:
-            followers.append(live_tables.LiveReceipts(PeriodTable.open(warehouse, options.receipts)))
+            receipts = PeriodTable.open(warehouse, options.receipts)
+            followers.append(live_tables.LiveReceipts(receipts))
     elif options.receipts:
         raise SystemExit("--receipts needs --warehouse")
     return spark, folder, settings, log, followers, options.state_partitions

@@ -49,7 +49,8 @@ def find_endings(judged: DataFrame, earlier: DataFrame | None = None) -> DataFra
     if earlier is not None:
         known = earlier.select("conversation_id", "ending", F.lit(False)).dropna()
         endings = endings.union(known)
-    first = endings.groupBy("conversation_id").agg(F.min(F.struct("is_new", "ending")).alias("first"))
+    earliest = F.min(F.struct("is_new", "ending")).alias("first")
+    first = endings.groupBy("conversation_id").agg(earliest)
     return first.selectExpr("conversation_id", "first.ending", "NOT first.is_new AS ended_earlier")
 
 
@@ -89,7 +90,7 @@ def tally(placed: DataFrame) -> DataFrame:
 
 
 def tally_settled(settled: DataFrame) -> DataFrame:
-    """Like :func:`tally`, for the result of :func:`settle`, with only the endings that are in it."""
+    """Like :func:`tally`, for the result of :func:`settle` and only the endings among it."""
     counts = settled.groupBy("conversation_id").agg(*_counts(F.col("outcome") == "after_close"))
     tallied = counts.join(endings_among(settled), "conversation_id", "left")
     return tallied.select("conversation_id", "ending", *counts.columns[1:])

@@ -121,7 +121,7 @@ class Listener:
 
     def drain_files(self, path: str) -> None:
         """Drain a queue's Parquet files, opening only those that are new or have changed."""
-        listed = self.spark.read.load(path, "binaryFile").select("path", "length", "modificationTime")
+        listed = self.spark.read.load(path, "binaryFile").drop("content")
         if self._files.last():
             listed = listed.join(self._files.read(), listed.columns, "left_anti")
         with temporary_stages(self.spark):
@@ -195,7 +195,7 @@ class Listener:
         return stage(judge_messages(messages.select(*QUEUE_COLUMNS), self.settings), "judged")
 
     def _unconsumed(self, queue: DataFrame) -> DataFrame:
-        """Compare ``seq`` alone, and only in the stretch where queue and stored messages overlap."""
+        """Compare ``seq`` alone, and only where queue and stored messages overlap."""
         seq = F.col("seq")
         (first,) = queue.agg(F.min(seq)).first()
         consumed = self._messages.read().where(seq >= F.lit(first)).select(seq)

@@ -30,7 +30,8 @@ class LiveReceipts:
     def __call__(self, batch: StoredBatch) -> None:
         self.table.refresh()
         sales = batch.rows(loaders.SALES.entity)
-        append_rows(self.table, self.table.as_shown(sales, "seq", "sale_no"), ["seq", "sale_no"], batch.job)
+        order = ["seq", "sale_no"]
+        append_rows(self.table, self.table.as_shown(sales, *order), order, batch.job)
 
     def read(self) -> DataFrame:
         """The view's rows, each with its ``member_name``."""
@@ -47,8 +48,9 @@ class LiveSessions:
     def __call__(self, batch: StoredBatch) -> None:
         reported = loaders.latest_reports(batch.rows(loaders.SESSIONS.entity))
         stored = self.initial.select("session_id", F.struct("*").alias("stored"))
-        self.table.replace(_INITIAL, stored.unionByName(reported.limit(0), allowMissingColumns=True))
-        self.table.update(batch.name, stored.limit(0).unionByName(reported, allowMissingColumns=True))
+        widened = partial(DataFrame.unionByName, allowMissingColumns=True)
+        self.table.replace(_INITIAL, widened(stored, reported.limit(0)))
+        self.table.update(batch.name, widened(stored.limit(0), reported))
 
     def read(self) -> DataFrame:
         """One row per session, with the columns of ``initial``."""
@@ -88,7 +90,8 @@ class Outbox:
         self.endpoints = endpoints
 
     def __call__(self, batch: StoredBatch) -> None:
-        replies = conversations.replies_to(conversations.endings_among(batch.letters), self.endpoints())
+        failures = conversations.endings_among(batch.letters)
+        replies = conversations.replies_to(failures, self.endpoints())
         if batch.is_replay and self.replies.last():
             replies = replies.join(self.read(), "conversation_id", "left_anti")
         self.replies.write(batch.name, replies)

@@ -147,7 +147,8 @@ def stock_summaries(counts: DataFrame) -> DataFrame:
 def merge_stock_summaries(summaries: DataFrame) -> DataFrame:
     """Combine the summaries of a bounded number of batches."""
     return summaries.groupBy(*ARTICLE).agg(
-        _last_two(F.flatten(F.collect_list("last_two"))), F.sum("report_count").alias("report_count")
+        _last_two(F.flatten(F.collect_list("last_two"))),
+        F.sum("report_count").alias("report_count"),
     )
 
 

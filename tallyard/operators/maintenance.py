@@ -87,8 +87,8 @@ def resplit_table(table: PeriodTable, months: int, sum_columns: Sequence[str] =
 
     Rows go by their date; of rows that share a key, the one from the least member name is copied.
     The switch happens only if the new members' counts and sums match the old view's, and the old
-    members stay readable as a backup view. ``sum_columns`` must be integers or decimals. Writing the
-    registry is the switch: before it, readers and writers all use the old members.
+    members stay readable as a backup view. ``sum_columns`` must be integers or decimals. Writing
+    the registry is the switch: before it, readers and writers all use the old members.
 
     Returns the account: rows and sums per ``old_member`` and ``new_member``.
     """

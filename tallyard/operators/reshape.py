@@ -38,7 +38,8 @@ def evolve_columns(table: PeriodTable, rename: Mapping[str, str] = {}, add: str
             # A renamed column keeps its stored name, which a new column must not read from.
             taken = {name.lower() for name in schema.names}
             spellings = (f"{field.name}{number or ''}" for number in count())
-            schema.add(next(each for each in spellings if each.lower() not in taken), field.dataType)
+            stored_name = next(each for each in spellings if each.lower() not in taken)
+            schema.add(stored_name, field.dataType)
         shown = [*(rename.get(name, name) for name in table.columns), *added.names]
         renamed = {old: new for old, new in zip(schema.names, shown, strict=True) if old != new}
         table.commit(structure=schema.json(), renamed=renamed, last_change=change)

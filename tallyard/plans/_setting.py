@@ -69,7 +69,7 @@ def warehouse_to_roll(spark: SparkSession, data_dir: str) -> Warehouse:
 def log_with_history(log: ErrorLog, data_dir: str) -> ErrorLog:
     """Start a log with the entries that earlier runs have left."""
     history = read_table(log.spark, data_dir, "app_log")
-    log.append("history", history.withColumns({"origin": F.lit("old"), "source_id": F.col("log_id")}))
+    log.append("history", history.selectExpr("*", "'old' AS origin", "log_id AS source_id"))
     return log
 
 

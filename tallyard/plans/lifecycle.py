@@ -179,7 +179,8 @@ def _after_upkeep(warehouse: Warehouse, today: date, statuses: DataFrame) -> Dat
         "visible_rows": reduce(DataFrame.union, visible),
         "logged_failures": failures.select(F.col("detail").alias("view_name")),
     }
-    tagged = reduce(DataFrame.union, (rows.withColumn("of", F.lit(n)) for n, rows in counted.items()))
-    counts = tagged.groupBy("view_name").agg(*(F.count_if(F.col("of") == n).alias(n) for n in counted))
-    report = statuses.join(counts, "view_name")
-    return report.select(F.lit(today).alias("run_day"), "view_name", "status", "last_date", *counted)
+    tagged = (rows.withColumn("figure", F.lit(name)) for name, rows in counted.items())
+    figures = (F.count_if(F.col("figure") == name).alias(name) for name in counted)
+    counts = reduce(DataFrame.union, tagged).groupBy("view_name").agg(*figures)
+    report = statuses.join(counts, "view_name").withColumn("run_day", F.lit(today))
+    return report.select("run_day", "view_name", "status", "last_date", *counted)

@@ -28,7 +28,8 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep receipts, sessions, stock, outbox and log current with every batch, and sum them up."""
     table, folder = receipt_table(spark, data_dir), new_folder(spark, "live")
-    read, log = partial(read_table, spark, data_dir), log_with_history(table.warehouse.log, data_dir)
+    read = partial(read_table, spark, data_dir)
+    log = log_with_history(table.warehouse.log, data_dir)
     receipts = live_tables.LiveReceipts(table)
     sessions = live_tables.LiveSessions(spark, f"{folder}/sessions", read("device_sessions"))
     stock = live_tables.LiveStock(spark, f"{folder}/stock")
@@ -90,7 +91,7 @@ def stream_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stateful(kind: type[StreamJob], spark: SparkSession, *arguments: object) -> StreamJob:
-    """A job in a new folder. Its state goes with the application, so one partition per core does."""
+    """A job in a new folder. Its state is short-lived, so one partition per core is enough."""
     cores = spark.sparkContext.defaultParallelism
     return kind(spark, new_folder(spark, kind.__name__), *arguments, state_partitions=cores)
 

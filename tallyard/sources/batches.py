@@ -60,7 +60,7 @@ class BatchTable:
         return sorted(self._folders())
 
     def reaching(self, note: str, least: object, before: str) -> list[str]:
-        """The latest batches before one, back as far as a running maximum in ``note`` is ``least``."""
+        """The batches before one whose running maximum in ``note`` is ``least`` or more."""
         earlier = (batch for batch in self.backwards() if batch < before)
         marks = ((batch, self.notes(batch)[note]) for batch in earlier)
         reached = takewhile(lambda mark: mark[1] is not None and mark[1] >= least, marks)

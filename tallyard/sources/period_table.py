@@ -108,7 +108,7 @@ class PeriodTable:
         return members
 
     def mirror(self, members: Sequence[Member]) -> None:
-        """Make the catalog's storage table, backup and view agree with the layout and a calendar."""
+        """Make the catalog's storage table, backup and view agree with layout and calendar."""
         warehouse, backup = self.warehouse, backup_name(self.name)
         known, shown = warehouse.attached.get(self.name, (None, None))
         if (known, shown) == (self.layout, members):

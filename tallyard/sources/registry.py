@@ -42,7 +42,7 @@ class Layout(NamedTuple):
     row is known to lie inside its member's range, which lets writers skip the other members.
 
     The members are folders in ``location``, except those in ``moved``, which lie elsewhere or, with
-    None, have left. ``structure`` is the files' schema as JSON, and ``renamed`` has the columns that
+    None, have left. ``structure`` is the files' schema as JSON; ``renamed`` has the columns that
     the view shows under another name. ``backup`` defines the original table, and ``copied`` is the
     half-open range of days that the split took from it.
     """

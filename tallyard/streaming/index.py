@@ -58,10 +58,11 @@ class BatchIndex:
         rows = self.table.read([batch])
         if not self.table.notes(batch).get("whole"):
             rows = rows.where(F.isnotnull(self.value))
-        return rows.select(*self.keys, F.struct(F.lit(batch).alias("batch"), self.value).alias("entry"))
+        entry = F.struct(F.lit(batch).alias("batch"), self.value)
+        return rows.select(*self.keys, entry.alias("entry"))
 
     def _run(self, feed: DataFrame) -> DataFrame:
-        """Consume the feed. If a stopped run left a batch to repeat, the last answer is the new one."""
+        """Consume the feed. If a stopped run left a batch to repeat, the last answer counts."""
         latest = (
             self.spark.readStream.schema(feed.schema)
             .parquet(f"{self.folder}/feed")

@@ -67,7 +67,7 @@ class StreamJob(ABC):
         """What has been stored so far."""
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        """Compute a batch once, into columns that ``save`` can read one by one, and free it after."""
+        """Compute a batch once, into columns that ``save`` can read singly, and then free it."""
         with temporary_stages(self.spark):
             rows.write.parquet(path := stage_folder(self.spark, "batch"))
             self.save(self.spark.read.schema(rows.schema).parquet(path), numbered(number))

@@ -124,7 +124,7 @@ class ErrorContextStream(StreamJob):
 
 
 def _in_runs(number: Column, wanted: Sequence[int]) -> Column:
-    """Whether a number is one of the sorted ``wanted``, as ranges by which Parquet can skip pages."""
+    """Whether a number is among the sorted ``wanted``, as ranges that let Parquet skip pages."""
     if not wanted:
         return F.lit(False)
     if wanted[-1] - wanted[0] < len(wanted):

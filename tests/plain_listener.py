@@ -446,7 +446,7 @@ def stream_live_tables(data_dir):
     stored = read_records(data_dir, "stored_receipts")
     sales = zip(ingest_sales_to_periods(data_dir), load_sales(data_dir), strict=True)
     replies = list(error_replies(data_dir))
-    first_of_peer = {(code, peer): handle for handle, peer, _, code, _ in replies if peer is not None}
+    first_of_peer = {(r[3], r[1]): r[0] for r in replies if r[1] is not None}
     tables = {
         "receipts": [
             *((r["member_name"], r["total_cents"]) for r in stored if r["member_name"] in listed),

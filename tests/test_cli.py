@@ -28,7 +28,8 @@ def test_split_and_roll(warehouse, capsys):
 
 def test_another_process_needs_only_the_folder(spark, warehouse):
     changed = (1, shifts.APRIL, 99)
-    writes.upsert_rows(shifts.partitioned(warehouse), shifts.incoming(spark, changed), ["no"], "job")
+    table = shifts.partitioned(warehouse)
+    writes.upsert_rows(table, shifts.incoming(spark, changed), ["no"], "job")
     upkeep = ["upkeep", "later", "--root", warehouse.root, "--as-of", "2014-06-21", "--local"]
     script = (
         "from tallyard.cli import main; from tallyard.session import local_session\n"

@@ -25,7 +25,8 @@ def test_every_table_takes_each_batch_once(spark, tmp_path, monkeypatch):
     stock = live_tables.LiveStock(spark, f"{tmp_path}/stock")
     outbox = live_tables.Outbox(spark, f"{tmp_path}/outbox", partial(read, "dialog_endpoints"))
     followers = [live_tables.LiveReceipts(table), sessions, stock, outbox]
-    listener = Listener(spark, f"{tmp_path}/listener", LIVE_SETTINGS, table.warehouse.log, followers)
+    log = table.warehouse.log
+    listener = Listener(spark, f"{tmp_path}/listener", LIVE_SETTINGS, log, followers)
 
     stops = [(PeriodTable, "insert"), (live_tables.LiveStock, "__call__")]
     for part, stop in zip(ascending_parts(read("queue_messages"), "seq", 2), stops, strict=True):

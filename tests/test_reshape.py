@@ -89,7 +89,9 @@ def test_undoing_keeps_later_changes_and_repeats_no_backfilled_row(spark, wareho
 
 
 @pytest.mark.parametrize("step", UNDO_STEPS, ids=lambda step: f"{step[1]}-{step[2]}")
-def test_a_failed_undo_leaves_the_view_and_a_stopped_one_resumes(warehouse, table, monkeypatch, step):
+def test_a_failed_undo_leaves_the_view_and_a_stopped_one_resumes(
+    warehouse, table, monkeypatch, step
+):
     for error in (OSError("disk full"), Stop()):
         assert warehouse.is_view("shifts")
         assert_same_rows(table.view(), COVERED)

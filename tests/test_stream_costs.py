@@ -30,7 +30,8 @@ def rows_counted(spark, counts: list, metric: str):
 
     def stages_after(number):
         context.listenerBus().waitUntilEmpty()
-        no_quantiles, anything = gateway.new_array(gateway.jvm.double, 0), gateway.jvm.java.util.ArrayList()
+        no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+        anything = gateway.jvm.java.util.ArrayList()
         newest_first = context.statusStore().stageList(None, False, False, no_quantiles, anything)
         stages = newest_first.iterator()
         while stages.hasNext() and (stage := stages.next()).stageId() > number:
@@ -45,7 +46,7 @@ def made_up_batch(spark, number):
     """Rows that serve as messages and as uploads; each batch has a month and keys of its own."""
     time = f"make_timestamp_ntz(2016, {number + 1}, 15, 0, id % 60, 0)"
     return spark.range(number * ROWS, (number + 1) * ROWS, numPartitions=1).selectExpr(
-        *(f"id AS {name}" for name in ("seq", "upload_no", "receipt_id", "device_id", "session_id")),
+        *(f"id AS {name}" for name in "seq upload_no receipt_id device_id session_id".split()),
         *(f"{time} AS {name}" for name in ("enqueued_at", "received_at", "sold_at")),
         "if(id % 3 = 0, 'always', string(id div 10)) AS conversation_id",
         f"if(id % 7 = 0, '{ERROR}', '{DATA}') AS message_type",

@@ -70,8 +70,9 @@ def test_an_append_opens_only_the_home_members_of_an_imported_table(spark, untid
     rows = shifts.incoming(spark, (2, JUNE, 0), (8, JUNE, 0), (9, JUNE, 0))
     # Deliberately corrupted files: opening any other member would fail.
     for name, folder in untidy.locations().items():
-        for file in Path(folder.removeprefix("file:")).glob("*.parquet") if name != MEMBERS[2] else ():
-            file.write_bytes(b"unreadable")
+        if name != MEMBERS[2]:
+            for file in Path(folder.removeprefix("file:")).glob("*.parquet"):
+                file.write_bytes(b"unreadable")
     ledger = writes.append_rows(untidy, rows, ["no"], "second")
     assert statuses(ledger) == ["duplicate_key", "duplicate_key", "inserted"]
 
