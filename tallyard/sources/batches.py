@@ -55,20 +55,19 @@ class BatchTable:
             raise FileNotFoundError(f"there is no such finished batch in {self.path}")
         return self._scan(folders, StructType.fromJson(self._header(folders[-1])["schema"]))
 
-    def names(self) -> list[str]:
-        """The finished batches in name order, from a single listing."""
-        return sorted(self._folders())
+    def before(self, batch: str) -> Iterator[str]:
+        """The finished batches that sort before a name, last first."""
+        return (earlier for earlier in self.backwards() if earlier < batch)
 
     def reaching(self, note: str, least: object, before: str) -> list[str]:
         """The batches before one whose running maximum in ``note`` is ``least`` or more."""
-        earlier = (batch for batch in self.backwards() if batch < before)
-        marks = ((batch, self.notes(batch)[note]) for batch in earlier)
+        marks = ((batch, self.notes(batch)[note]) for batch in self.before(before))
         reached = takewhile(lambda mark: mark[1] is not None and mark[1] >= least, marks)
         return [batch for batch, _ in reached]
 
     def running_maximum(self, note: str, value: object, before: str) -> dict:
         """The notes for a batch whose own greatest value is ``value``; see :meth:`reaching`."""
-        last = next((batch for batch in self.backwards() if batch < before), None)
+        last = next(self.before(before), None)
         values = [value, last and self.notes(last)[note]]
         return {note: max((each for each in values if each is not None), default=None)}
 

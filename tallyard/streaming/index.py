@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,17 +42,16 @@ class BatchIndex:
 
         None if the table has no earlier batch.
         """
-        earlier = [batch for batch in self.table.names() if batch < before]
-        if not earlier:
+        earlier = self.table.before(before)
+        if (latest := next(earlier, None)) is None:
             return None
-        marks = files.find_backwards(self.spark, f"{self.folder}/fed/*")
-        fed = next(marks, "").rpartition("/")[2]
-        news = [self._entries(batch) for batch in earlier if batch > fed or batch == earlier[-1]]
+        fed = next(files.find_backwards(self.spark, f"{self.folder}/fed/*"), "").rpartition("/")[2]
+        news = map(self._entries, [latest, *takewhile(lambda batch: batch > fed, earlier)])
         asked = rows.select(*self.keys)
         feed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*news, asked])
         feed.write.mode("append").parquet(f"{self.folder}/feed")
         answer = self._run(feed)
-        files.make_folder(self.spark, f"{self.folder}/fed/{earlier[-1]}")
+        files.make_folder(self.spark, f"{self.folder}/fed/{latest}")
         return answer
 
     def _entries(self, batch: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -24,22 +26,26 @@ BATCHES, ROWS = 12, 200
 
 
 @contextmanager
-def rows_counted(spark, counts: list, metric: str):
-    """Append the total of a stage metric over all stages that run in a block."""
-    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
-
-    def stages_after(number):
+def rows_counted(spark, folder: Path, counts: list, metric: str):
+    """Write Spark's event log during a block, and append a metric's total over its tasks."""
+    context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, f"events-{len(counts)}"
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    writer = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name,
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    writer.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(writer)
+    try:
+        yield
+    finally:
         context.listenerBus().waitUntilEmpty()
-        no_quantiles = gateway.new_array(gateway.jvm.double, 0)
-        anything = gateway.jvm.java.util.ArrayList()
-        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, anything)
-        stages = newest_first.iterator()
-        while stages.hasNext() and (stage := stages.next()).stageId() > number:
-            yield stage
-
-    last = next((stage.stageId() for stage in stages_after(-1)), -1)
-    yield
-    counts.append(sum(getattr(stage, metric)() for stage in stages_after(last)))
+        context.removeSparkListener(writer)
+        writer.stop()
+    counts.append(sum(map(int, re.findall(rf'"{metric}":(\d+)', (folder / name).read_text()))))
 
 
 def made_up_batch(spark, number):
@@ -79,7 +85,7 @@ def test_the_last_batch_reads_no_more_than_the_third(spark, warehouse, tmp_path,
     staged_before = files.find(spark, f"{working_space}/*")
 
     def counting_save(rows, batch):
-        with rows_counted(spark, counts, "inputRecords"):
+        with rows_counted(spark, tmp_path, counts, "Records Read"):
             save(rows, batch)
 
     job.save = counting_save
@@ -103,6 +109,6 @@ def test_a_backlog_is_spread_over_batches_and_parsed_once(spark, tmp_path):
 def test_a_drain_shuffles_each_message_about_once(spark, sample_root, tmp_path):
     queue, counts = read_table(spark, f"{sample_root}/sf0.01", "queue_messages"), []
     no_broadcasts = changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    with no_broadcasts, rows_counted(spark, counts, "shuffleWriteRecords"):
+    with no_broadcasts, rows_counted(spark, tmp_path, counts, "Shuffle Records Written"):
         Listener(spark, str(tmp_path), DEVICE_SETTINGS).drain(queue)
     assert counts[0] < 1.6 * queue.count()
