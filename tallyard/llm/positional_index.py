@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.arrays import SLICE, Ragged, even_runs, offsets_of, run_starts
 from tallyard.llm.frames import Columns, ascii_lower, map_batches, row_key, whole_text
 from tallyard.llm.words import NOT_ALPHANUMERIC, split_words
+from tallyard.operators.skew import join_lookup
 from tallyard.sources.scratch import stage
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -84,7 +85,7 @@ def search(index: DataFrame, queries: DataFrame, slop: int = 0) -> DataFrame:
     total = F.sum("count").alias("total")
     frequencies = lists.where(F.col("term") != "").groupBy("term").agg(total)
     rarest = (
-        asked.join(frequencies, "term", "left")
+        join_lookup(asked, frequencies, ["term"], spread_by=["query_id"])
         .groupBy("query_id")
         .agg(F.min(F.struct("total", "term")).alias("rarest"))
         .where(F.col("rarest.total").isNotNull())
