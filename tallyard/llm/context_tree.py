@@ -5,9 +5,10 @@ A byte is eight binary decisions. Each decision has a tree whose nodes are the p
 own estimate as far as that explained the training data better than its children together did, which
 mixes the trees of all shapes up to the full depth.
 
-The model is the table of counts of the longest contexts; all else follows from it. Below the two
+The model is the table of counts of the longest contexts; all else follows from it. Below the three
 most recent bytes, a tree falls into branches that are worked out independently, each with at most
-``256 ** (depth - 1)`` entries. Only the crown above them, whose size is fixed, is fetched.
+``256 ** (depth - 2)`` entries. Only the crown above them is fetched: the nodes with up to two bytes
+of context that were seen, of which even an endless corpus has only some 17 million.
 """
 
 from __future__ import annotations
@@ -22,15 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.arrays import Ragged, offsets_of, ranges, run_starts, windows
+from tallyard.llm.arrays import Ragged, look_up, offsets_of, ranges, run_starts, windows
 from tallyard.llm.frames import Columns, map_batches, whole_groups
 from tallyard.llm.key_sums import KeyWeights, count_keys
 from tallyard.sources.scratch import stage
 
 # UTF-8 never has this byte. It ends a text and is the context before its start.
 BOUNDARY = 0xFF
-BRANCH_DEPTH = 2
-MAX_DEPTH = 6
+BRANCH_DEPTH = 3
+MIN_DEPTH, MAX_DEPTH = 2, 6
 
 
 class Level(NamedTuple):
@@ -63,21 +64,28 @@ class Level(NamedTuple):
         return Level(self.nodes[starts] >> 8, *sums), np.cumsum(first) - 1
 
 
-class Crown(NamedTuple):
-    """Per node of depth 1: ``P(bit) = own[node, bit] + rest[node] * P(bit in the branch)``."""
+class Crown:
+    """The ``height`` levels from a complete ``level`` up to the roots."""
 
-    own: np.ndarray
-    rest: np.ndarray
+    def __init__(self, level: Level, height: int):
+        self.levels = []
+        for _ in range(height):
+            weighted, trust = level.weigh()
+            self.levels.append((level.nodes, trust, *level.estimates().T))
+            level = level.parents(weighted)[0]
 
-    @classmethod
-    def above(cls, level: Level) -> Crown:
-        """Mix the estimates of a complete level of depth 1 with those of the roots."""
-        weighted, trust = level.weigh()
-        roots, root = level.parents(weighted)
-        root_trust = roots.weigh()[1][root]
-        own = root_trust[:, None] * roots.estimates()[root]
-        own += ((1 - root_trust) * trust)[:, None] * level.estimates()
-        return cls(own, (1 - root_trust) * (1 - trust))
+    def mix(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per node of the lowest level, the terms of ``P(bit) = own[bit] + rest * P(bit below)``.
+
+        A node that was never seen estimates one half for both bits, and is trusted by half.
+        """
+        own, rest = np.zeros((2, len(nodes))), np.ones(len(nodes))
+        for seen, *figures in self.levels:
+            trust, *estimates = (look_up(seen, figure, nodes, 0.5) for figure in figures)
+            own = trust * np.array(estimates) + (1 - trust) * own
+            rest *= 1 - trust
+            nodes = nodes >> 8
+        return own, rest
 
 
 def log_kt(counts: np.ndarray) -> np.ndarray:
@@ -103,8 +111,8 @@ def byte_grams(depth: int, texts: Ragged) -> pa.ListArray:
 
 def fit_context_tree(training: DataFrame, text: str, depth: int, common_keys: int) -> KeyWeights:
     """Learn from all texts; the weight of a gram is the log10 probability of its last byte."""
-    if not BRANCH_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must lie between {BRANCH_DEPTH} and {MAX_DEPTH}")
+    if not MIN_DEPTH <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must lie between {MIN_DEPTH} and {MAX_DEPTH}")
     grams_of = partial(byte_grams, depth)
     counts = count_keys(training, text, grams_of, "bigint", common_keys)
     crown = _crown(counts.table, depth)
@@ -123,26 +131,30 @@ def fit_context_tree(training: DataFrame, text: str, depth: int, common_keys: in
     return KeyWeights(grams_of, "bigint", common.combine_chunks(), weigh)
 
 
+def _branch_depth(depth: int) -> int:
+    return min(depth, BRANCH_DEPTH)
+
+
 def _by_branch(grams: DataFrame, depth: int) -> DataFrame:
-    branch = F.shiftright("key", 8 * (depth - BRANCH_DEPTH)) % (1 << 8 * BRANCH_DEPTH)
+    recent = _branch_depth(depth)
+    branch = F.shiftright("key", 8 * (depth - recent)) % (1 << 8 * recent)
     return grams.withColumn("branch", branch).repartition("branch").sortWithinPartitions("branch")
 
 
 def _crown(counts: DataFrame, depth: int) -> Crown:
     schema = "node bigint, zeros double, ones double, below double"
     tops = map_batches(_by_branch(counts, depth), partial(_branch_tops, depth), schema)
-    nodes, *sums = (column.to_numpy() for column in tops.groupBy("node").sum().toArrow().columns)
-    dense = np.zeros((256 * 256, 3))
-    dense[nodes] = np.column_stack(sums[1:])
-    return Crown.above(Level(np.arange(len(dense)), dense[:, :2], dense[:, 2]))
+    summed = tops.groupBy("node").sum("zeros", "ones", "below").toArrow().sort_by("node")
+    nodes, zeros, ones, below = (column.to_numpy() for column in summed.columns)
+    return Crown(Level(nodes, np.column_stack([zeros, ones]), below), _branch_depth(depth))
 
 
 def _climb(
     grams: pa.RecordBatch, depth: int, decision: int
 ) -> tuple[Level, np.ndarray, np.ndarray, np.ndarray]:
-    """Work out one of the eight decisions for whole branches, from their leaves up to depth 1.
+    """Work out one of the eight decisions for whole branches, from their leaves to the crown.
 
-    Returns that level, and per gram its place there, its bit and that bit's probability so far.
+    Returns its lowest level, and per gram its place there, its bit and that bit's chance so far.
     """
     keys = grams["key"].to_numpy()
     symbols, contexts = keys >> 8 * depth, keys & ((1 << 8 * depth) - 1)
@@ -153,7 +165,7 @@ def _climb(
 
     level = Level(nodes, counts, log_kt(counts))
     chance = level.estimates()[place, bits]
-    for _ in range(depth - 1):
+    for _ in range(depth - _branch_depth(depth) + 1):
         weighted, trust = level.weigh()
         chance += trust[place] * (level.estimates()[place, bits] - chance)
         level, parent = level.parents(weighted)
@@ -173,8 +185,8 @@ def _predict(depth: int, crown: Crown, batches: Iterator[pa.RecordBatch]) -> Ite
         log_chance = np.zeros(len(grams))
         for decision in range(8):
             level, place, bits, chance = _climb(grams, depth, decision)
-            nodes = level.nodes[place]
-            log_chance += np.log10(crown.own[nodes, bits] + crown.rest[nodes] * chance)
+            own, rest = crown.mix(level.nodes)
+            log_chance += np.log10(own[bits, place] + rest[place] * chance)
         keys, asked = grams["key"].to_numpy(), grams["asked"].to_numpy(zero_copy_only=False)
         seen = keys[grams["count"].to_numpy() > 0]
         yield keys[asked], log_chance[asked], np.isin(keys[asked], seen)

@@ -94,7 +94,7 @@ def sum_weights(
 
 def _count_batches(keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for texts in Ragged.from_bytes(batch["text"]).slices(32 * SLICE):
+        for texts in Ragged.from_bytes(batch["text"]).slices(16 * SLICE):
             counted = [pc.value_counts(keys_of(some).values) for some in texts.slices(2 * SLICE)]
             keys, counts = pa.concat_arrays(counted).flatten()
             numbered = keys.dictionary_encode()
@@ -108,10 +108,19 @@ def _sum_common(tables: list[tuple[KeysOf, pa.Table]], column: pa.Array) -> Iter
 
 
 def _split(keys: pa.ListArray, common: pa.Table) -> Columns:
-    """Per text: its number of keys, the number and weight of the common ones, and the others."""
-    found = pc.index_in(keys.values, common["key"]).fill_null(len(common)).to_numpy()
-    places, rare = Ragged(found, keys.offsets.to_numpy()), np.flatnonzero(found == len(common))
-    weights = np.append(common["weight"].to_numpy(), 0.0)
+    """Per text: its number of keys, the number and weight of the common ones, and the others.
+
+    The hash table is built from the keys at hand, which are far fewer than the common ones.
+    """
+    numbered = keys.values.dictionary_encode()
+    distinct = len(numbered.dictionary)
+    found = pc.index_in(common["key"], numbered.dictionary).fill_null(distinct).to_numpy()
+    weights, is_rare = np.zeros(distinct + 1), np.ones(distinct + 1, bool)
+    weights[found], is_rare[found] = common["weight"].to_numpy(), False
+
+    places = Ragged(numbered.indices.to_numpy(), keys.offsets.to_numpy())
+    rare = np.flatnonzero(is_rare[places.values])
     n_rare = np.diff(np.searchsorted(rare, places.offsets))
     others = pa.ListArray.from_arrays(offsets_of(n_rare).astype(np.int32), keys.values.take(rare))
-    return places.lengths, places.lengths - n_rare, places.sums(weights[found], float), others
+    sums = places.sums(weights[places.values], float)
+    return places.lengths, places.lengths - n_rare, sums, others

@@ -16,6 +16,9 @@ from tallyard.sources.scratch import temporary_stages
 
 SMOOTHING = 0.1
 
+# A longer word is never sent to the tasks, so that what they get is bounded in bytes too.
+COMMON_WORD_BYTES = 64
+
 _tokens_of = partial(split_words, separators=WHITE_SPACE, end_mark=True)
 
 
@@ -29,15 +32,16 @@ class CorpusModel:
 
 
 def fit_corpus_model(
-    training: DataFrame, text: str = "text", depth: int = 4, common_keys: int = 1 << 18
+    training: DataFrame, text: str = "text", depth: int = 5, common_keys: int = 1 << 20
 ) -> CorpusModel:
     """Count the contexts of ``depth`` bytes, and the words, of all training texts.
 
-    Nothing is sampled or pruned: both tables stay distributed, and ``common_keys`` only bounds how
-    many entries of each are sent to the tasks and changes no score. A null text is empty, repeated
-    rows count each time, and a model of no text gives every bit the probability one half.
+    Nothing is sampled or pruned, and both tables stay distributed. The tasks are sent at most
+    ``common_keys`` contexts and a quarter as many words, which changes no score. A null text is
+    empty, repeated rows count each time, and a model of no text gives every bit the probability
+    one half.
     """
-    words = count_keys(training, text, _tokens_of, "binary", common_keys)
+    words = count_keys(training, text, _tokens_of, "binary", common_keys // 4)
     tree = fit_context_tree(training, text, depth, common_keys)
     return CorpusModel(tree, _word_weights(words), words.total)
 
@@ -74,5 +78,6 @@ def _word_weights(counts: KeyCounts) -> KeyWeights:
         counted = rows.join(counts.table, "key", "left")
         return counted.withColumns({"weight": weight, "known": F.col("count").isNotNull()})
 
-    common = counts.table.where(counts.is_common).select("key", weight.alias("weight")).toArrow()
+    short = counts.table.where(counts.is_common & (F.length("key") <= COMMON_WORD_BYTES))
+    common = short.select("key", weight.alias("weight")).toArrow()
     return KeyWeights(_tokens_of, "binary", common.combine_chunks(), weigh)

@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallyard.llm.lm_scoring import fit_corpus_model, score_texts
+from tallyard.llm.lm_scoring import COMMON_WORD_BYTES, fit_corpus_model, score_texts
 from tests.llm.texts import documents, numbered, odd_rows, prose, words
 from tests.support import assert_same_rows
 
@@ -54,7 +54,7 @@ def plain_scores(text, depth):
     return len(seen), np.count_nonzero(seen), counts.total(), base, sum(gains) / math.log(10)
 
 
-@pytest.mark.parametrize(("depth", "common_keys"), [(2, 0), (4, 20), (6, 10_000)])
+@pytest.mark.parametrize(("depth", "common_keys"), [(2, 0), (4, 20), (5, 200), (6, 10_000)])
 def test_scores_equal_the_definition_however_many_keys_are_common(spark, depth, common_keys):
     model = fit_corpus_model(numbered(spark, TRAINING), depth=depth, common_keys=common_keys)
     assert max(len(model.tree.common), len(model.words.common)) <= common_keys
@@ -76,6 +76,14 @@ def test_odd_rows_and_clashing_columns(spark):
     assert like < 2 and unlike > 6
 
 
+def test_a_long_word_is_known_but_not_sent_to_the_tasks(spark):
+    long_word = "x" * (COMMON_WORD_BYTES + 1)
+    docs = numbered(spark, [f"{long_word} short {long_word}"] * 3)
+    model = fit_corpus_model(docs)
+    assert sorted(model.words.common["key"].to_pylist()) == [b"", b"short"]
+    assert_same_rows(score_texts(docs, model).select("n_tokens", "n_known"), [(4, 4)] * 3)
+
+
 def test_a_model_of_nothing_needs_eight_bits_per_byte(spark):
     scores = score_texts(numbered(spark, ASKED), fit_corpus_model(numbered(spark, [])))
     assert_same_rows(scores.select("n_known", "base_score", "bits_per_byte"), [(0, 0.0, 8.0)] * 5)
