@@ -3,6 +3,9 @@
 A table of keys grows with the corpus, so it cannot be sent to the tasks, and a row per occurrence
 is too much to shuffle. The commonest keys, whose number is bounded, therefore travel with the
 tasks, and only occurrences of the others are joined. That also keeps hot keys out of the join.
+
+A key is a binary or a non-negative integer. Within a task, binaries are hashed and integers are
+sorted, which is about three times as fast once a hash table would outgrow the processor's cache.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.arrays import SLICE, Ragged, offsets_of
+from tallyard.llm.arrays import SLICE, Ragged, look_up, run_starts
 from tallyard.llm.frames import Columns, map_batches, whole_text, with_computed
 from tallyard.sources.scratch import stage
 
@@ -76,7 +79,7 @@ def sum_weights(
         f" {name}_rare array<{table.key_type}>"
         for name, table in tables.items()
     )
-    shipped = [(table.keys_of, table.common) for table in tables.values()]
+    shipped = [(table.keys_of, table.common.sort_by("key")) for table in tables.values()]
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     summed = with_computed(rows, whole_text("text"), partial(_sum_common, shipped), schema)
     stored = stage(summed.drop("text").withColumn("row", F.monotonically_increasing_id()), "sums")
@@ -94,12 +97,28 @@ def sum_weights(
 
 def _count_batches(keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for texts in Ragged.from_bytes(batch["text"]).slices(16 * SLICE):
-            counted = [pc.value_counts(keys_of(some).values) for some in texts.slices(2 * SLICE)]
-            keys, counts = pa.concat_arrays(counted).flatten()
-            numbered = keys.dictionary_encode()
-            totals = np.bincount(numbered.indices.to_numpy(), counts.to_numpy())
-            yield numbered.dictionary, totals.astype(np.int64)
+        for texts in Ragged.from_bytes(batch["text"]).slices(32 * SLICE):
+            keys, counts = zip(*(_count(keys_of(some).values) for some in texts.slices(2 * SLICE)))
+            yield _add_counts(pa.concat_arrays(keys), np.concatenate(counts))
+
+
+def _count(keys: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    if pa.types.is_integer(keys.type):
+        distinct, counts = np.unique(keys.to_numpy(), return_counts=True)
+        return pa.array(distinct), counts
+    distinct, counts = pc.value_counts(keys).flatten()
+    return distinct, counts.to_numpy()
+
+
+def _add_counts(keys: pa.Array, counts: np.ndarray) -> Columns:
+    if pa.types.is_integer(keys.type):
+        # A stable sort only has to merge the runs that are sorted already.
+        order = np.argsort(keys.to_numpy(), kind="stable")
+        ordered = keys.to_numpy()[order]
+        starts = np.flatnonzero(run_starts(ordered))
+        return ordered[starts], np.add.reduceat(counts[order], starts)
+    numbered = keys.dictionary_encode()
+    return numbered.dictionary, np.bincount(numbered.indices.to_numpy(), counts).astype(np.int64)
 
 
 def _sum_common(tables: list[tuple[KeysOf, pa.Table]], column: pa.Array) -> Iterator[Columns]:
@@ -108,19 +127,41 @@ def _sum_common(tables: list[tuple[KeysOf, pa.Table]], column: pa.Array) -> Iter
 
 
 def _split(keys: pa.ListArray, common: pa.Table) -> Columns:
-    """Per text: its number of keys, the number and weight of the common ones, and the others.
-
-    The hash table is built from the keys at hand, which are far fewer than the common ones.
-    """
-    numbered = keys.values.dictionary_encode()
-    distinct = len(numbered.dictionary)
-    found = pc.index_in(common["key"], numbered.dictionary).fill_null(distinct).to_numpy()
-    weights, is_rare = np.zeros(distinct + 1), np.ones(distinct + 1, bool)
-    weights[found], is_rare[found] = common["weight"].to_numpy(), False
-
-    places = Ragged(numbered.indices.to_numpy(), keys.offsets.to_numpy())
-    rare = np.flatnonzero(is_rare[places.values])
-    n_rare = np.diff(np.searchsorted(rare, places.offsets))
-    others = pa.ListArray.from_arrays(offsets_of(n_rare).astype(np.int32), keys.values.take(rare))
-    sums = places.sums(weights[places.values], float)
-    return places.lengths, places.lengths - n_rare, sums, others
+    """Per text: its number of keys, the number and weight of the common ones, and the others."""
+    split = _split_by_sorting if pa.types.is_integer(keys.type.value_type) else _split_by_hashing
+    sums, others = split(keys, common)
+    n_keys = keys.value_lengths()
+    return n_keys, pc.subtract(n_keys, others.value_lengths()), sums, others
+
+
+def _split_by_hashing(keys: pa.ListArray, common: pa.Table) -> tuple[np.ndarray, pa.ListArray]:
+    found = pc.index_in(keys.values, common["key"]).fill_null(len(common)).to_numpy()
+    places, rare = Ragged(found, keys.offsets.to_numpy()), np.flatnonzero(found == len(common))
+    weights = np.append(common["weight"].to_numpy(), 0.0)
+    offsets = np.searchsorted(rare, places.offsets).astype(np.int32)
+    others = pa.ListArray.from_arrays(offsets, keys.values.take(rare))
+    return places.sums(weights[found], float), others
+
+
+def _split_by_sorting(keys: pa.ListArray, common: pa.Table) -> tuple[np.ndarray, pa.ListArray]:
+    """Sort the keys with their text's number in the spare bits, and look each one up once."""
+    numbers = Ragged.from_lists(keys)
+    spare_bits = 63 - int(numbers.values.max(initial=1)).bit_length()
+    if len(keys) > 1 << spare_bits:
+        halves = keys[: len(keys) // 2], keys[len(keys) // 2 :]
+        sums, others = zip(*(_split_by_sorting(half, common) for half in halves))
+        return np.concatenate(sums), pa.concat_arrays(others)
+
+    uses = numbers.values << spare_bits
+    uses |= numbers.row_numbers()
+    uses.sort()
+    ordered, texts = uses >> spare_bits, np.bitwise_and(uses, (1 << spare_bits) - 1, out=uses)
+    starts = np.flatnonzero(run_starts(ordered))
+    found = look_up(common["key"].to_numpy(), common["weight"].to_numpy(), ordered[starts], np.nan)
+    weights = np.repeat(found, np.diff(starts, append=len(ordered)))
+
+    rare = np.flatnonzero(np.isnan(weights))
+    weights[rare] = 0
+    rare = rare[np.argsort(texts[rare], kind="stable")]
+    others = Ragged.from_lengths(ordered[rare], np.bincount(texts[rare], minlength=len(keys)))
+    return np.bincount(texts, weights, len(keys)), others.to_lists()

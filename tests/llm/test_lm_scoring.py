@@ -63,6 +63,13 @@ def test_scores_equal_the_definition_however_many_keys_are_common(spark, depth,
         assert row[1:6] == pytest.approx(plain_scores(text, depth), rel=1e-9)
 
 
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(spark):
+    model = fit_corpus_model(numbered(spark, TRAINING), depth=6, common_keys=200)
+    scored = sorted(score_texts(numbered(spark, ASKED * 60).coalesce(1), model).collect())
+    expected = [plain_scores(text, 6)[-1] for text in ASKED] * 60
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-9)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, odd_rows(), "key count row id score")
     model = fit_corpus_model(docs)

@@ -61,8 +61,8 @@ def test_word_frequency_scores_match_their_sql(spark, folder, texts):
     assert 0 < scores["bits_per_byte"].to_numpy().min() < np.median(scores["bits_per_byte"]) < 3
 
 
-def test_the_context_tree_beats_word_frequencies_on_held_out_texts(spark, folder):
-    held_out = queries.lm_scores(spark, folder).where("held_out").collect()
+def test_a_context_tree_of_thousands_of_texts_beats_word_frequencies(spark, sample_root):
+    held_out = queries.lm_scores(spark, f"{sample_root}/sf0.1").where("held_out").collect()
     assert np.mean([row.score > row.base_score for row in held_out]) > 0.8
 
 
