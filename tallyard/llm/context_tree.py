@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.arrays import Ragged, look_up, offsets_of, ranges, run_starts, windows
+from tallyard.llm.arrays import Ragged, look_up, offsets_of, run_starts, windows
 from tallyard.llm.frames import Columns, map_batches, whole_groups
 from tallyard.llm.key_sums import KeyWeights, count_keys
 from tallyard.sources.scratch import stage
@@ -33,6 +33,8 @@ BOUNDARY = 0xFF
 BRANCH_DEPTH = 3
 MIN_DEPTH, MAX_DEPTH = 2, 6
 
+_LOG_GAMMA = np.array([math.lgamma(halves / 2) for halves in range(1, 1025)])
+
 
 class Level(NamedTuple):
     """The nodes of one depth.
@@ -54,7 +56,7 @@ class Level(NamedTuple):
 
     def estimates(self) -> np.ndarray:
         """Each node's KT probabilities for a next 0 and a next 1."""
-        return (self.counts + 0.5) / (self.counts.sum(axis=1, keepdims=True) + 1)
+        return (self.counts + 0.5) / (self.counts[:, :1] + self.counts[:, 1:] + 1)
 
     def parents(self, weighted: np.ndarray) -> tuple[Level, np.ndarray]:
         """The level above, and the place of each node's parent in it."""
@@ -90,10 +92,20 @@ class Crown:
 
 def log_kt(counts: np.ndarray) -> np.ndarray:
     """The natural log of the KT probability of a sequence with these numbers of 0s and 1s."""
-    arguments = np.column_stack([counts + 0.5, counts.sum(axis=1) + 1])
-    distinct, places = np.unique(arguments.ravel(), return_inverse=True)
-    log_gamma = np.array([math.lgamma(value) for value in distinct.tolist()])[places].reshape(-1, 3)
-    return log_gamma[:, 0] + log_gamma[:, 1] - log_gamma[:, 2] - math.log(math.pi)
+    zeros, ones = counts.T
+    above = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)
+    return above - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+
+
+def _log_gamma(halves: np.ndarray) -> np.ndarray:
+    """For positive multiples of one half: from a table, and beyond it by Stirling's series."""
+    places = (2 * halves).astype(np.int64) - 1
+    logs = _LOG_GAMMA.take(places, mode="clip")
+    beyond = np.flatnonzero(places >= len(_LOG_GAMMA))
+    x = halves[beyond]
+    correction = math.log(math.tau) / 2 + (1 - 1 / (30 * x * x)) / (12 * x)
+    logs[beyond] = (x - 0.5) * np.log(x) - x + correction
+    return logs
 
 
 def byte_grams(depth: int, texts: Ragged) -> pa.ListArray:
@@ -103,10 +115,12 @@ def byte_grams(depth: int, texts: Ragged) -> pa.ListArray:
     """
     lower = np.frombuffer(texts.values.tobytes().lower() + bytes(8), np.uint8)
     spaced = np.insert(lower, np.repeat(texts.offsets, depth), BOUNDARY)
-    places = ranges(offsets_of(texts.lengths + depth)[:-1], texts.lengths + 1)
-    grams = windows(spaced, "<i8")[places.values]
-    grams &= (1 << 8 * (depth + 1)) - 1
-    return Ragged(grams, places.offsets).to_lists()
+    starts = offsets_of(texts.lengths + depth)
+    grams = windows(spaced, "<i8")[: starts[-1]] & (1 << 8 * (depth + 1)) - 1
+    # Of the boundary bytes behind a text, only the first is predicted.
+    predicted = np.ones(len(grams), bool)
+    predicted[starts[1:, None] - np.arange(1, depth)] = False
+    return Ragged.from_lengths(grams[predicted], texts.lengths + 1).to_lists()
 
 
 def fit_context_tree(training: DataFrame, text: str, depth: int, common_keys: int) -> KeyWeights:
@@ -119,7 +133,7 @@ def fit_context_tree(training: DataFrame, text: str, depth: int, common_keys: in
 
     def predict(grams: DataFrame) -> DataFrame:
         compute = partial(_predict, depth, crown)
-        schema = "key bigint, weight double, known boolean"
+        schema = "key bigint, weight double, count bigint"
         return map_batches(_by_branch(grams, depth), compute, schema)
 
     def weigh(rows: DataFrame) -> DataFrame:
@@ -127,7 +141,7 @@ def fit_context_tree(training: DataFrame, text: str, depth: int, common_keys: in
         grams = counts.table.withColumn("asked", F.lit(False)).unionByName(asked)
         return rows.join(stage(predict(grams), "code-lengths"), "key")
 
-    common = predict(counts.table.withColumn("asked", counts.is_common)).drop("known").toArrow()
+    common = predict(counts.table.withColumn("asked", counts.is_common)).toArrow()
     return KeyWeights(grams_of, "bigint", common.combine_chunks(), weigh)
 
 
@@ -188,5 +202,6 @@ def _predict(depth: int, crown: Crown, batches: Iterator[pa.RecordBatch]) -> Ite
             own, rest = crown.mix(level.nodes)
             log_chance += np.log10(own[bits, place] + rest[place] * chance)
         keys, asked = grams["key"].to_numpy(), grams["asked"].to_numpy(zero_copy_only=False)
-        seen = keys[grams["count"].to_numpy() > 0]
-        yield keys[asked], log_chance[asked], np.isin(keys[asked], seen)
+        same_key = np.unique(keys, return_inverse=True)[1]
+        seen = np.bincount(same_key, grams["count"].to_numpy()).astype(np.int64)
+        yield keys[asked], log_chance[asked], seen[same_key[asked]]

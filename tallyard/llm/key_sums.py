@@ -4,8 +4,8 @@ A table of keys grows with the corpus, so it cannot be sent to the tasks, and a
 is too much to shuffle. The commonest keys, whose number is bounded, therefore travel with the
 tasks, and only occurrences of the others are joined. That also keeps hot keys out of the join.
 
-A key is a binary or a non-negative integer. Within a task, binaries are hashed and integers are
-sorted, which is about three times as fast once a hash table would outgrow the processor's cache.
+A key is a binary or a non-negative integer. A task counts binaries by hashing, and integers by
+sorting, which is about three times as fast once a hash table would outgrow the processor's cache.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.arrays import SLICE, Ragged, look_up, run_starts
+from tallyard.llm.arrays import SLICE, Ragged, run_starts
 from tallyard.llm.frames import Columns, map_batches, whole_text, with_computed
+from tallyard.llm.weight_tables import WeightTable, weight_table
 from tallyard.sources.scratch import stage
 
 KeysOf = Callable[[Ragged], pa.ListArray]
@@ -41,8 +42,8 @@ class KeyCounts:
 class KeyWeights:
     """A weight for every possible key.
 
-    ``common`` lists ``key`` and ``weight`` for the commonest keys. ``weigh`` adds ``weight`` and
-    ``known`` to rows with any other ``key``.
+    ``common`` lists ``key``, ``weight`` and the training ``count`` of the commonest keys. ``weigh``
+    adds ``weight`` and ``count`` to rows with any other ``key``.
     """
 
     keys_of: KeysOf
@@ -79,26 +80,37 @@ def sum_weights(
         f" {name}_rare array<{table.key_type}>"
         for name, table in tables.items()
     )
-    shipped = [(table.keys_of, table.common.sort_by("key")) for table in tables.values()]
+    shipped = [
+        (table.keys_of, weight_table(table.common.sort_by([("count", "descending")])))
+        for table in tables.values()
+    ]
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     summed = with_computed(rows, whole_text("text"), partial(_sum_common, shipped), schema)
     stored = stage(summed.drop("text").withColumn("row", F.monotonically_increasing_id()), "sums")
 
     figures = [f"{name}_{figure}" for name in tables for figure in ("keys", "known", "sum")]
-    parts = [stored.select("row", *figures)]
+    parts = [stored.select("row", "id", *figures)]
     for name, table in tables.items():
         weighed = table.weigh(stored.select("row", F.explode(f"{name}_rare").alias("key")))
-        sums = F.count_if("known").alias(f"{name}_known"), F.sum("weight").alias(f"{name}_sum")
-        parts.append(weighed.groupBy("row").agg(*sums))
+        known = (F.col("count") > 0).cast("bigint").alias(f"{name}_known")
+        parts.append(weighed.select("row", known, F.col("weight").alias(f"{name}_sum")))
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    totals = together.groupBy("row").agg(*(F.sum(figure).alias(figure) for figure in figures))
-    return stored.select("row", "id").join(totals, "row").drop("row")
+    totals = (F.sum(figure).alias(figure) for figure in figures)
+    own_id = F.first("id", ignorenulls=True).alias("id")
+    return together.groupBy("row").agg(own_id, *totals).drop("row")
+
+
+def _keys(keys_of: KeysOf, texts: Ragged) -> pa.ListArray:
+    """Find the keys a little text at a time, so that the working arrays stay in the cache."""
+    parts = [keys_of(some) for some in texts.slices(SLICE // 8)]
+    return pa.concat_arrays(parts) if len(parts) > 1 else parts[0]
 
 
 def _count_batches(keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for texts in Ragged.from_bytes(batch["text"]).slices(32 * SLICE):
-            keys, counts = zip(*(_count(keys_of(some).values) for some in texts.slices(2 * SLICE)))
+            found = (_keys(keys_of, some).values for some in texts.slices(2 * SLICE))
+            keys, counts = zip(*map(_count, found))
             yield _add_counts(pa.concat_arrays(keys), np.concatenate(counts))
 
 
@@ -121,47 +133,21 @@ def _add_counts(keys: pa.Array, counts: np.ndarray) -> Columns:
     return numbered.dictionary, np.bincount(numbered.indices.to_numpy(), counts).astype(np.int64)
 
 
-def _sum_common(tables: list[tuple[KeysOf, pa.Table]], column: pa.Array) -> Iterator[Columns]:
-    for texts in Ragged.from_bytes(column).slices(2 * SLICE):
-        yield [figure for keys_of, common in tables for figure in _split(keys_of(texts), common)]
+def _sum_common(tables: list[tuple[KeysOf, WeightTable]], column: pa.Array) -> Iterator[Columns]:
+    for texts in Ragged.from_bytes(column).slices(8 * SLICE):
+        figures = []
+        for keys_of, table in tables:
+            parts = (_split(_keys(keys_of, some), table) for some in texts.slices(table.text_bytes))
+            figures += map(pa.concat_arrays, zip(*parts))
+        yield figures
 
 
-def _split(keys: pa.ListArray, common: pa.Table) -> Columns:
+def _split(keys: pa.ListArray, table: WeightTable) -> tuple[pa.Array, ...]:
     """Per text: its number of keys, the number and weight of the common ones, and the others."""
-    split = _split_by_sorting if pa.types.is_integer(keys.type.value_type) else _split_by_hashing
-    sums, others = split(keys, common)
-    n_keys = keys.value_lengths()
-    return n_keys, pc.subtract(n_keys, others.value_lengths()), sums, others
-
-
-def _split_by_hashing(keys: pa.ListArray, common: pa.Table) -> tuple[np.ndarray, pa.ListArray]:
-    found = pc.index_in(keys.values, common["key"]).fill_null(len(common)).to_numpy()
-    places, rare = Ragged(found, keys.offsets.to_numpy()), np.flatnonzero(found == len(common))
-    weights = np.append(common["weight"].to_numpy(), 0.0)
-    offsets = np.searchsorted(rare, places.offsets).astype(np.int32)
-    others = pa.ListArray.from_arrays(offsets, keys.values.take(rare))
-    return places.sums(weights[found], float), others
-
-
-def _split_by_sorting(keys: pa.ListArray, common: pa.Table) -> tuple[np.ndarray, pa.ListArray]:
-    """Sort the keys with their text's number in the spare bits, and look each one up once."""
-    numbers = Ragged.from_lists(keys)
-    spare_bits = 63 - int(numbers.values.max(initial=1)).bit_length()
-    if len(keys) > 1 << spare_bits:
-        halves = keys[: len(keys) // 2], keys[len(keys) // 2 :]
-        sums, others = zip(*(_split_by_sorting(half, common) for half in halves))
-        return np.concatenate(sums), pa.concat_arrays(others)
-
-    uses = numbers.values << spare_bits
-    uses |= numbers.row_numbers()
-    uses.sort()
-    ordered, texts = uses >> spare_bits, np.bitwise_and(uses, (1 << spare_bits) - 1, out=uses)
-    starts = np.flatnonzero(run_starts(ordered))
-    found = look_up(common["key"].to_numpy(), common["weight"].to_numpy(), ordered[starts], np.nan)
-    weights = np.repeat(found, np.diff(starts, append=len(ordered)))
-
-    rare = np.flatnonzero(np.isnan(weights))
-    weights[rare] = 0
-    rare = rare[np.argsort(texts[rare], kind="stable")]
-    others = Ragged.from_lengths(ordered[rare], np.bincount(texts[rare], minlength=len(keys)))
-    return np.bincount(texts, weights, len(keys)), others.to_lists()
+    weights = Ragged(table.weights_of(keys.values), keys.offsets.to_numpy())
+    rare = np.flatnonzero(np.isnan(weights.values))
+    weights.values[rare] = 0
+    offsets = np.searchsorted(rare, weights.offsets).astype(np.int32)
+    n_keys = weights.lengths
+    figures = n_keys, n_keys - np.diff(offsets), weights.sums(weights.values, float)
+    return *map(pa.array, figures), pa.ListArray.from_arrays(offsets, keys.values.take(rare))

@@ -72,12 +72,12 @@ def score_texts(
 
 def _word_weights(counts: KeyCounts) -> KeyWeights:
     mass = counts.total + SMOOTHING * (counts.distinct + 1)
-    weight = F.log10((F.coalesce("count", F.lit(0)) + SMOOTHING) / mass)
+    weight = F.log10((F.col("count") + SMOOTHING) / mass)
 
     def weigh(rows: DataFrame) -> DataFrame:
-        counted = rows.join(counts.table, "key", "left")
-        return counted.withColumns({"weight": weight, "known": F.col("count").isNotNull()})
+        counted = rows.join(counts.table, "key", "left").fillna(0, "count")
+        return counted.withColumn("weight", weight)
 
     short = counts.table.where(counts.is_common & (F.length("key") <= COMMON_WORD_BYTES))
-    common = short.select("key", weight.alias("weight")).toArrow()
+    common = short.select("key", weight.alias("weight"), "count").toArrow()
     return KeyWeights(_tokens_of, "binary", common.combine_chunks(), weigh)

@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tallyard.llm.context_tree import log_kt
 from tallyard.llm.lm_scoring import COMMON_WORD_BYTES, fit_corpus_model, score_texts
 from tests.llm.texts import documents, numbered, odd_rows, prose, words
 from tests.support import assert_same_rows
@@ -54,6 +55,15 @@ def plain_scores(text, depth):
     return len(seen), np.count_nonzero(seen), counts.total(), base, sum(gains) / math.log(10)
 
 
+def test_kt_probabilities_are_exact_for_small_and_huge_counts():
+    sizes = [0, 1, 2, 255, 256, 510, 511, 512, 513, 10_000, 10**9, 10**14]
+    for zeros, ones in ((zeros, ones) for zeros in sizes for ones in sizes):
+        whole = math.lgamma(zeros + ones + 1)
+        expected = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - whole - math.log(math.pi)
+        found = log_kt(np.array([[zeros, ones]], float))[0]
+        assert found == pytest.approx(expected, abs=1e-14 * (1 + whole))
+
+
 @pytest.mark.parametrize(("depth", "common_keys"), [(2, 0), (4, 20), (5, 200), (6, 10_000)])
 def test_scores_equal_the_definition_however_many_keys_are_common(spark, depth, common_keys):
     model = fit_corpus_model(numbered(spark, TRAINING), depth=depth, common_keys=common_keys)
