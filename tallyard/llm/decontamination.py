@@ -13,6 +13,7 @@ from tallyard.llm.positional_index import (
     search,
     words_of,
 )
+from tallyard.operators.skew import join_lookup
 from tallyard.sources.scratch import stage, temporary_stages
 
 
@@ -56,7 +57,7 @@ def find_contamination(
         matches = stage(search(index, queries, slop), "matches")
 
         found_items = (
-            matches.join(owners, "query_id")
+            join_lookup(matches, owners, ["query_id"], spread_by=DOCUMENT, how="inner")
             .groupBy(*DOCUMENT)
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )

@@ -80,6 +80,15 @@ def test_windows_shares_and_items(spark):
     assert_same_rows(drop_contaminated(docs, items, slop=1).select("doc_id"), [(1,), (2,), (3,)])
 
 
+def test_a_passage_in_a_third_of_all_documents_is_found_in_each(spark):
+    passage = prose(Random(0), 13, "de")
+    docs = numbered(spark, [f"{n} {passage}" if n % 3 == 0 else f"{n} clean" for n in range(9_000)])
+    items = small_frame(spark, [(1, passage), (2, passage), (3, "4 clean")], ITEMS)
+    hits = {4: (2, [3]), **dict.fromkeys(range(0, 9_000, 3), (13, [1, 2]))}
+    found = find_contamination(docs, items).select("doc_id", "n_hit", "item_ids")
+    assert_same_rows(found, [(n, *hits.get(n, (0, []))) for n in range(9_000)])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows()
     docs = documents(spark, rows, "segment number key n_hit contaminated text_hash")
