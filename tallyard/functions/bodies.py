@@ -4,7 +4,8 @@ This is the only per-row Python for messages. Spark's ``xpath_*`` functions fail
 broken body and parse it again for every path, and ``from_xml`` accepts trailing junk. Here expat
 parses each body once, in Arrow batches, and hands back plain text; every rule about that text is
 a Spark expression elsewhere. Elements go by local name, and a DOCTYPE is refused before anything
-that it declares can be expanded.
+that it declares can be expanded. Envelopes of plainly written bodies need no call per body; see
+:mod:`~tallyard.functions.plain_bodies`.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Mapping
+from functools import partial
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
+from tallyard.functions.plain_bodies import are_plain, read_envelopes
+
 # The functions below travel with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,6 +40,10 @@ PLAIN_START = re.compile(
 # Results become Arrow data this many at a time, which keeps few Python objects alive.
 CHUNK_ROWS = 256
 
+# This many bodies of each Arrow batch, unless they are long, show which tags are usual in it.
+EXAMPLES = 100
+EXAMPLE_BYTES = 1 << 16
+
 
 def shape(*attributes: str, **children: StructType) -> StructType:
     """Declare what to read from an element: attributes as text, child elements as arrays.
@@ -86,7 +95,8 @@ def read_envelope(body: Column, payloads: Mapping[str, StructType]) -> Column:
             return _data_fields(root, readers)
         return _error_fields(root) if root_name == "Error" else {}
 
-    return _each_body(body, read, result, "read_envelope")
+    fields = {entity: field for entity, (field, _) in readers.items()}
+    return _each_body(body, read, result, "read_envelope", partial(read_envelopes, fields=fields))
 
 
 def list_payloads(body: Column) -> Column:
@@ -123,20 +133,38 @@ def list_nodes(body: Column) -> Column:
     return _each_body(body, read, ArrayType(entry), "list_nodes")
 
 
-def _each_body(body: Column, read: Callable, result: DataType, name: str) -> Column:
-    """Apply ``read`` to each body as bytes, so that even invalid UTF-8 cannot fail the task."""
+def _each_body(
+    body: Column, read: Callable, result: DataType, name: str, read_plain: Callable | None = None
+) -> Column:
+    """Apply ``read`` to each body as bytes, so that even invalid UTF-8 cannot fail the task.
+
+    ``read_plain``, if given, gets the same results for all plain bodies of a batch at once.
+    """
     arrow_type = to_arrow_type(result)
 
-    def read_batch(bodies: pa.Array) -> pa.Array:
+    def read_singly(bodies: pa.Array) -> pa.Array:
         texts = bodies.to_numpy(zero_copy_only=False)
         chunks = (texts[start : start + CHUNK_ROWS] for start in range(0, len(texts), CHUNK_ROWS))
         results = [pa.array(list(map(read, chunk)), arrow_type) for chunk in chunks]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
+    def read_batch(bodies: pa.Array) -> pa.Array:
+        if read_plain is None or not (plain := are_plain(bodies, _examples(bodies))).any():
+            return read_singly(bodies)
+        results = [read_plain(bodies.filter(plain), arrow_type), read_singly(bodies.filter(~plain))]
+        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        return pa.concat_arrays(results).take(places)
+
     read_batch.__name__ = name
     return F.arrow_udf(read_batch, result)(body.cast("binary"))
 
 
+def _examples(bodies: pa.Array) -> list[Element]:
+    texts = (bodies[at].as_py() for at in range(0, len(bodies), len(bodies) // EXAMPLES + 1))
+    trees = (_tree(text) for text in texts if text and len(text) <= EXAMPLE_BYTES)
+    return [root for root, problem in trees if not problem]
+
+
 def _parse(text: bytes | None, builder: TreeBuilder | None = None) -> str | None:
     """Parse a whole body, feeding ``builder`` if given, and return its problem if it has one."""
     if not text:

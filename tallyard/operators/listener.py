@@ -19,7 +19,7 @@ from tallyard.operators.messages import (
     of_type,
     run_loader,
 )
-from tallyard.session import collect_bounded, run_together
+from tallyard.session import collect_bounded, default_settings, run_together
 from tallyard.sources.batches import BatchTable, MergedTable, numbered
 from tallyard.sources.error_log import ErrorLog
 from tallyard.sources.scratch import stage, temporary_stages
@@ -34,6 +34,18 @@ REPLAY = "-replay-"
 # The names of a drain's new files go into its query plan.
 MAX_NEW_FILES = 1_000_000
 
+# Unless the session says otherwise, a batch sorts little: a task writes to its tables side by side,
+# and a join whose partitions prove small uses a hash table. Its steps are also cut finely, because
+# most of a batch goes to one member, which would else be written by one or two tasks.
+BATCH_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
+# Small row groups bound the memory of the open files, and let many tasks share a loader's files.
+MESSAGE_FILES = {"parquet.block.size": str(4 << 20)}
+
 
 def dispatch(
     messages: DataFrame, settings: ListenerSettings, target: BatchTable, batch: str
@@ -103,7 +115,7 @@ class Listener:
         self.settings = settings
         self.log = log or ErrorLog(spark, f"{folder}/error_log")
         self.followers = followers
-        self._messages = BatchTable(spark, f"{folder}/messages")
+        self._messages = BatchTable(spark, f"{folder}/messages", MESSAGE_FILES)
         self._files = BatchTable(spark, f"{folder}/consumed_files")
         self._tallies = MergedTable(spark, f"{folder}/states", conversations.merge_tallies)
         self._endings = BatchIndex(
@@ -154,12 +166,13 @@ class Listener:
     def save(self, batch: str, judged: DataFrame, drained: bool = False) -> None:
         """Store a batch of judged and staged messages at most once, and all that follows from it.
 
-        Endings are found from the narrow columns, so the bodies are shuffled once at most.
+        Endings are found from the narrow columns, and bodies are shuffled only for conversations
+        that go on after theirs.
         """
         if not self._messages.has(batch):
             self._finish_last_batch()
             endings = conversations.find_endings(judged, self._endings.look_up(judged, batch))
-            self._store(batch, conversations.settle(judged, stage(endings)), {"drained": drained})
+            self._store(batch, conversations.settle(judged, endings), {"drained": drained})
         elif self._messages.notes(batch).get("drained"):
             raise ValueError(f"{self.folder} was filled by drain; a stream needs its own folder")
         self._derive(batch)
@@ -220,8 +233,9 @@ class Listener:
             destination().alias("destination"),
             table_name.otherwise(destination()).alias("table_name"),
         )
-        self._messages.write(batch, rows, ["table_name"], notes)
-        self._derive(batch)
+        with default_settings(self.spark, BATCH_SETTINGS):
+            self._messages.write(batch, rows, ["table_name"], notes)
+            self._derive(batch)
 
     def _derive(self, batch: str) -> None:
         if self._messages.is_applied(batch):

@@ -136,10 +136,16 @@ def current_stock(counts: DataFrame) -> DataFrame:
 
 def stock_summaries(counts: DataFrame) -> DataFrame:
     """Per device and article, the ``last_two`` counts, newest first, and the ``report_count``."""
+
+    def count_at(place: int) -> Column:
+        # Unlike a list, plain numbers can be aggregated without sorting.
+        here, names = F.col("place") == place, ("seq", "item_no", "qty")
+        return F.struct(*(F.max(F.when(here, F.col(name))).alias(name) for name in names))
+
     last_two = (
         first_per_group(counts, ARTICLE, [F.desc("seq"), F.desc("item_no")], 2, "place")
         .groupBy(*ARTICLE)
-        .agg(_last_two(F.collect_list(F.struct("seq", "item_no", "qty"))))
+        .agg(_last_two(F.slice(F.array(count_at(1), count_at(2)), 1, F.max("place"))))
     )
     return last_two.join(counts.groupBy(*ARTICLE).agg(F.count("*").alias("report_count")), ARTICLE)
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tallyard.functions.calendar import Member
 from tallyard.operators.checks import check_bounds, checksum, has_null
 from tallyard.operators.rollover import provision_periods
+from tallyard.operators.sieve import KeySieve
 from tallyard.sources.batches import BatchTable
 from tallyard.sources.period_table import PeriodTable, member_names
-from tallyard.sources.scratch import stage
+from tallyard.sources.scratch import stage, temporary_stages
 
 
 def has_status(*statuses: str) -> Column:
@@ -40,22 +41,31 @@ def append_rows(
     """
     ledger = table.ledger("appends")
     notes = _claim(ledger, job, incoming)
-    decided = decide_appends(table, incoming, order, table.home(table.members()))
-    return store_appends(table, decided, ledger, job, notes)
+    with temporary_stages(table.spark):
+        decided = decide_appends(table, incoming, order, table.home(table.members()))
+        return store_appends(table, decided, ledger, job, notes)
 
 
 def decide_appends(
     table: PeriodTable, incoming: DataFrame, order: Sequence[str], home: Column
 ) -> DataFrame:
-    """The ledger of :func:`append_rows`, if ``home`` gives each row its member."""
+    """The ledger of :func:`append_rows`, if ``home`` gives each row its member.
+
+    Repeated and stored keys are found from the key columns alone. A row with any other key has no
+    rival, so it is decided where it lies.
+    """
     _begin(table)
     rows = table.with_own_types(incoming).withColumn("member_name", home)
-    firsts = _one_per_key(table, rows, order, F.min)
-    taken = _keys_near(table, rows).join(firsts, table.key, "left_semi")
-    accepted = firsts.join(taken, table.key, "left_anti")
-    verdicts = accepted.withColumn("write_status", F.lit("inserted"))
-    return _with_verdicts(table, rows, order, verdicts, otherwise="duplicate_key").withColumn(
-        "member_name", F.when(has_status("inserted"), F.col("member_name"))
+    contested = stage(_contested_keys(table, rows), "contested")
+    rivals, others = KeySieve(contested.select(*table.key)).split(rows)
+    firsts = _one_per_key(table, rivals, order, F.min)
+    accepted = firsts.join(contested.where("_taken"), table.key, "left_anti")
+    inserted = F.lit("inserted")
+    verdicts = accepted.withColumn("write_status", inserted)
+    return (
+        _with_verdicts(table, rivals, order, verdicts, otherwise="duplicate_key")
+        .unionByName(others.withColumn("write_status", F.coalesce(_refusal(table), inserted)))
+        .withColumn("member_name", F.when(has_status("inserted"), F.col("member_name")))
     )
 
 
@@ -193,6 +203,15 @@ def _refusal(table: PeriodTable) -> Column:
     return F.when(has_null(table.key), "null_key").when(F.isnull("member_name"), "no_period")
 
 
+def _contested_keys(table: PeriodTable, rows: DataFrame) -> DataFrame:
+    """The keys that several of the rows have and, marked as ``_taken``, those that are stored."""
+    claims = rows.groupBy(*table.key).agg(F.count("*").alias("_claims"))
+    repeated = claims.where(F.col("_claims") > 1).select(*table.key, F.lit(False).alias("_taken"))
+    # Asking for the count here as well lets both branches share one shuffle.
+    taken = _keys_near(table, rows).join(claims.where(F.col("_claims") > 0), table.key, "left_semi")
+    return repeated.union(taken.select(*table.key, F.lit(True)))
+
+
 def _one_per_key(
     table: PeriodTable, rows: DataFrame, order: Sequence[str], pick: Callable
 ) -> DataFrame:

@@ -25,11 +25,15 @@ def numbered(number: int) -> str:
 
 
 class BatchTable:
-    """A Parquet table that grows by named batches, each written at most once."""
+    """A Parquet table that grows by named batches, each written at most once.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``options`` go to the Parquet writer.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path
+        self.options = dict(options or {})
 
     def write(
         self,
@@ -42,7 +46,7 @@ class BatchTable:
         if self.has(batch):
             return self.read([batch])
         folder = self._attempt(batch, uuid4().hex[:12])
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.options(**self.options).partitionBy(*partition_by).parquet(folder)
         header = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
         files.write_text(self.spark, f"{folder}/_batch.json", json.dumps(header))
         files.write_text(self.spark, f"{folder}/_FINISHED")

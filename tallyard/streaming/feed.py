@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyard.session import default_settings
 from tallyard.sources.scratch import new_folder
 from tallyard.streaming.job import StreamJob
 
@@ -53,7 +54,10 @@ def play_back(job: StreamJob, rows: DataFrame, position: str, deliveries: int =
     delivery and resumes from its checkpoint for the next, as a scheduled job would.
     """
     inbox = new_folder(job.spark, "inbox")
+    # A delivery from an ordered table has only its share of the splits to keep the cores busy.
+    splits = str(max(deliveries, 1) * job.spark.sparkContext.defaultParallelism)
     for part in ascending_parts(rows, position, deliveries):
-        part.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(inbox)
+        with default_settings(job.spark, {"spark.sql.files.minPartitionNum": splits}):
+            part.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(inbox)
         job.start(read_inbox(job.spark, inbox, rows.schema)).awaitTermination()
     return job.result()
