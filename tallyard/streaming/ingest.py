@@ -21,6 +21,7 @@ from tallyard.operators.messages import (
     judge_messages,
     of_type,
 )
+from tallyard.operators.sieve import KeySieve
 from tallyard.sources.batches import BatchTable, MergedTable
 from tallyard.sources.error_log import ErrorLog
 from tallyard.streaming.index import BatchIndex
@@ -119,7 +120,13 @@ class DeviceStatusStream(StreamJob):
 
 
 class DropResentStream(StreamJob):
-    """Passes on the first message with each data body. A body is remembered by its SHA-256."""
+    """Passes on the first message with each data body. A body is remembered by its SHA-256.
+
+    Only messages that may be copies of each other, or of an earlier one, are shuffled and compared.
+    The others are written from where they lie.
+    """
+
+    file_options = {"compression": "zstd"}
 
     def __init__(
         self,
@@ -130,7 +137,7 @@ class DropResentStream(StreamJob):
     ):
         super().__init__(spark, folder, state_partitions)
         self.types = types
-        self.passed = BatchTable(spark, f"{folder}/passed")
+        self.passed = BatchTable(spark, f"{folder}/passed", self.file_options)
         self.seen = BatchIndex(self.passed, ["digest"], "seq", state_partitions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -138,10 +145,16 @@ class DropResentStream(StreamJob):
         return data.withColumn("digest", F.unhex(F.sha2("body", 256)))
 
     def save(self, rows: DataFrame, batch: str) -> None:
-        firsts = rows.groupBy("digest").agg(F.min("seq").alias("seq"))
-        if seen := self.seen.look_up(rows, batch):
-            firsts = firsts.join(seen, "digest", "left_anti")
-        self.passed.write(batch, rows.join(firsts, "seq", "left_semi"))
+        seen = self.seen.look_up(rows, batch) or rows.limit(0)
+        # A short mark is enough to find the suspects; their whole digests then decide.
+        rows, seen = (each.withColumn("_mark", F.xxhash64("digest")) for each in (rows, seen))
+        marks = rows.select("_mark").union(seen.select("_mark")).groupBy("_mark").count()
+        repeated = KeySieve(marks.where(F.col("count") > 1).select("_mark"))
+        (suspects, unique), (seen_again, _) = repeated.split(rows), repeated.split(seen)
+
+        firsts = suspects.groupBy("digest").agg(F.min("seq").alias("seq"))
+        new = suspects.join(firsts.join(seen_again, "digest", "left_anti"), "seq", "left_semi")
+        self.passed.write(batch, new.unionByName(unique).drop("_mark"))
 
     def result(self) -> DataFrame:
         return self.passed.read().drop("digest")

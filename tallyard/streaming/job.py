@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,9 @@ class StreamJob(ABC):
     shuffles into. The first run fixes the number for good.
     """
 
+    # Options of the Parquet writer, for the copy of a batch that ``save`` reads.
+    file_options: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         self.spark = spark
         self.folder = folder
@@ -69,5 +73,6 @@ class StreamJob(ABC):
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         """Compute a batch once, into columns that ``save`` can read singly, and then free it."""
         with temporary_stages(self.spark):
-            rows.write.parquet(path := stage_folder(self.spark, "batch"))
+            path = stage_folder(self.spark, "batch")
+            rows.write.options(**self.file_options).parquet(path)
             self.save(self.spark.read.schema(rows.schema).parquet(path), numbered(number))

@@ -9,6 +9,8 @@ from tallyard.operators.listener import Listener
 from tallyard.operators.loaders import DEVICE_SETTINGS
 from tallyard.operators.writes import append_rows, decide_appends
 from tallyard.session import changed_settings
+from tallyard.streaming.feed import play_back
+from tallyard.streaming.ingest import DropResentStream
 from tests.support import DATA, END, assert_same_rows, body_of
 from tests.test_stream_costs import appender, rows_counted
 
@@ -70,3 +72,10 @@ def test_an_append_shuffles_only_rows_with_contested_keys(spark, warehouse, tmp_
     assert share_shuffled(spark, tmp_path, decide) < 0.2
     append_rows(table, rows, ["upload_no"], "job")
     assert_same_rows(table.view().select("total_cents"), zip(range(ROWS - 10)))
+
+
+def test_dropping_resent_bodies_shuffles_only_the_copies(spark, tmp_path):
+    queue = long_messages(spark, key="CASE id % 100 WHEN 50 THEN id - 1 WHEN 99 THEN 0 ELSE id END")
+    job = DropResentStream(spark, str(tmp_path / "job"), state_partitions=2)
+    assert share_shuffled(spark, tmp_path, lambda: play_back(job, queue, "seq")) < 0.3
+    assert_same_rows(job.result(), queue.where("seq % 100 NOT IN (50, 99)"))
